@@ -1,0 +1,49 @@
+"""Tables with one row per key that small batches update."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from marketflow.operators.keys import clustered, within_range_of
+from marketflow.sources.store import Commit, Store
+
+
+class KeyedTable:
+    """A large table plus a small one, `<name>_recent`, of the rows that have been set since it was last rewritten.
+
+    Updates spread over all files of a table, so rewriting for every batch would cost as much as the whole table.
+    Instead a batch is merged into the recent rows, which take precedence, and every `fold_every` batches these are
+    folded into the large table. Files are ordered by the key, so put the column that batches are narrow in first.
+    """
+
+    def __init__(self, store: Store, name: str, key: Sequence[str], start: DataFrame | str, fold_every: int = 100):
+        """Open the table; if absent, it starts with the given rows or, empty, with the given DDL schema."""
+        self.store = store
+        self._name, self._recent = name, f"{name}_recent"
+        self._key = list(key)
+        self._fold_every = fold_every
+        store.create(**{name: start if isinstance(start, str) else clustered(start, *key)})
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay(self.store.read(self._name), self.store.read_if_written(self._recent))
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that can share a key with `rows`."""
+        return within_range_of(self.read(), rows, self._key[0])
+
+    def upsert(self, commit: Commit, rows: DataFrame) -> None:
+        """Set whole rows, at most one per key, whether or not their keys exist."""
+        earlier = self.store.read_if_written(self._recent)
+        recent = rows if earlier is None else self._overlay(earlier, rows)
+        batches = commit.counters[self._recent] = (self.store.counter(self._recent) + 1) % self._fold_every
+        if batches:
+            commit.replace(self._recent, recent.sortWithinPartitions(*self._key))
+        else:
+            commit.replace(self._name, clustered(self._overlay(self.store.read(self._name), recent), *self._key))
+            commit.declare(self._recent, recent.schema)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame | None) -> DataFrame:
+        if newer is None:
+            return older
+        return older.join(newer.select(*self._key), self._key, "left_anti").unionByName(newer)
