@@ -1 +1,5 @@
-"""Column expressions. Each takes column names or SQL text and stays inside the JVM."""
+"""Scalar functions made of Spark's built-in ones.
+
+Each takes column names or SQL expressions and returns an SQL expression for `selectExpr`, `where` or `F.expr`. A
+whole expression thus reaches the JVM in one call, which counts in streams that build their plan for every batch.
+"""

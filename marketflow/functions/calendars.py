@@ -2,42 +2,38 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _FRIDAY = 4
 
 
-def is_weekend(day: str) -> Column:
+def is_weekend(day: str) -> str:
     """True on Saturday and Sunday."""
-    return F.expr(f"weekday({day}) > {_FRIDAY}")
+    return f"(weekday({day}) > {_FRIDAY})"
 
 
-def previous_business_day(day: str) -> Column:
+def previous_business_day(day: str) -> str:
     """The latest business day strictly before the date."""
-    return F.expr(f"date_sub({day}, CASE weekday({day}) WHEN 0 THEN 3 WHEN 6 THEN 2 ELSE 1 END)")
-
-
-def trading_date(as_of: date) -> date:
-    """The date itself on a business day, else the Friday before it."""
-    return as_of - timedelta(days=max(as_of.weekday() - _FRIDAY, 0))
+    return f"date_sub({day}, CASE weekday({day}) WHEN 0 THEN 3 WHEN 6 THEN 2 ELSE 1 END)"
 
 
-def business_days(year: int) -> Column:
+def business_days(year: int) -> str:
     """The array of a year's business days."""
     days = f"sequence(make_date({year}, 1, 1), make_date({year}, 12, 31))"
-    return F.expr(f"filter({days}, day -> weekday(day) <= {_FRIDAY})")
+    return f"filter({days}, day -> NOT {is_weekend('day')})"
 
 
-def calendar_fields(column: str) -> dict[str, Column]:
+def calendar_fields(moment: str) -> dict[str, str]:
     """The time dimension's fields by name; `day_of_week` runs from 1 for Monday to 7 for Sunday."""
-    fields = {
-        "year": f"year({column})",
-        "quarter": f"quarter({column})",
-        "month": f"month({column})",
-        "day": f"day({column})",
-        "day_of_week": f"weekday({column}) + 1",
-        "hour": f"hour({column})",
-        "minute": f"minute({column})",
+    return {
+        "year": f"year({moment})",
+        "quarter": f"quarter({moment})",
+        "month": f"month({moment})",
+        "day": f"day({moment})",
+        "day_of_week": f"weekday({moment}) + 1",
+        "hour": f"hour({moment})",
+        "minute": f"minute({moment})",
     }
-    return {name: F.expr(sql) for name, sql in fields.items()}
+
+
+def trading_date(as_of: date) -> date:
+    """A job's date parameter itself on a business day, else the Friday before it."""
+    return as_of - timedelta(days=max(as_of.weekday() - _FRIDAY, 0))

@@ -1,14 +1,15 @@
 """Strict reading of JSON text, with no coercion between JSON types."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Everything up to the next NaN that stands outside a string.
 _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+
+# Text that could be the spelling of an object, an array, a boolean or a number.
+_LIKE_OTHER_TYPE = r"\A([\[{]|(true|false|-?\d[\d.eE+-]*)\z)"
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def json_object(text: str, schema: str, nan_as: str | None = None) -> Column:
+def json_object(text: str, schema: str, nan_as: str | None = None) -> str:
     """Parse text that is exactly one JSON object as the struct or map type `schema`; anything else gives null.
 
     A field of the wrong type is null without spoiling the others. A bare `NaN` makes the text invalid unless
@@ -23,19 +24,33 @@ def json_object(text: str, schema: str, nan_as: str | None = None) -> Column:
     wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
     parsed = f"from_json({wrapped}, 'items ARRAY<{schema}>, closed BOOLEAN', {_STRICT})"
     only_item = "IF(parsed.closed AND size(parsed.items) = 1, get(parsed.items, 0), NULL)"
-    return F.expr(f"explode(transform(array({parsed}), parsed -> {only_item}))")
+    return f"explode(transform(array({parsed}), parsed -> {only_item}))"
+
+
+def string_field(value: str, text: str, key: str) -> str:
+    """A STRING field's `value` if the top-level `key` of the JSON `text` really holds a string, else null.
+
+    Spark fills such a field with the spelling of a value of any type. The few values that leave doubt are read again.
+    """
+    typed = f"from_json({text}, '{key} VARIANT').{key}"
+    return f"IF({value} RLIKE r'{_LIKE_OTHER_TYPE}', {json_string(typed)}, {value})"
 
 
 def json_string(variant: str) -> str:
-    """SQL text for the value if it is a JSON string, else null."""
+    """The value if it is a JSON string, else null."""
     return f"IF(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS STRING), NULL)"
 
 
-def json_integer(variant: str) -> str:
-    """SQL text for the value if it is a number without fraction or exponent that fits 64 bits, else null."""
-    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS BIGINT), NULL)"
+def json_integer(variant: str, kind: str = "BIGINT") -> str:
+    """The value if it is a number without fraction or exponent that fits the integer type `kind`, else null."""
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {kind}), NULL)"
+
+
+def json_number(variant: str) -> str:
+    """The value as a double if it is a JSON number, else null."""
+    return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS DOUBLE))"
 
 
-def to_json_with_nulls(value: Column) -> Column:
+def json_line(struct: str) -> str:
     """One line of JSON in which null fields are written as `null` instead of being left out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    return f"to_json({struct}, map('ignoreNullFields', 'false'))"

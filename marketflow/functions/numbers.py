@@ -1,8 +1,5 @@
 """Numbers as people write them: `1,234.50`, `-0.53%`, `12.34M`, `512 kB`."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _DECIMAL = r"[+-]?\d+(\.\d+)?"
 
 # Size units in steps of 1024; a size is shown in the first unit that keeps it below the limit.
@@ -10,37 +7,41 @@ _SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 _SIZE_LIMIT = 10240
 
 
-def is_finite(column: str) -> str:
-    """SQL text that is true for a number, false for NaN and the infinities, and null for null."""
-    return f"abs({column}) < DOUBLE('Infinity')"
+def is_finite(number: str) -> str:
+    """True for a number, false for NaN and the infinities, and null for null."""
+    return f"(abs({number}) < DOUBLE('Infinity'))"
 
 
-def parse_decimal(text: str) -> Column:
+def parse_decimal(text: str) -> str:
     """A decimal with optional thousands commas, else null."""
-    cell = _bare(text)
-    return F.expr(rf"IF({cell} RLIKE r'\A{_DECIMAL}\z', try_cast({cell} AS DOUBLE), NULL)")
+    return _plain_decimal(_bare(text))
 
 
-def parse_percent(text: str) -> Column:
+def parse_percent(text: str) -> str:
     """A percentage in percent points, else null."""
-    cell = f"replace({_bare(text)}, '%', '')"
-    return F.expr(rf"IF({cell} RLIKE r'\A{_DECIMAL}\z', try_cast({cell} AS DOUBLE), NULL)")
+    return _plain_decimal(f"replace({_bare(text)}, '%', '')")
 
 
-def parse_volume(text: str) -> Column:
+def parse_volume(text: str) -> str:
     """A decimal that may end in `M` for millions or `K` for thousands, else null."""
     cell = _bare(text)
     scientific = f"replace(replace({cell}, 'M', 'e6'), 'K', 'e3')"
-    return F.expr(rf"IF({cell} RLIKE r'\A{_DECIMAL}[MK]?\z', try_cast({scientific} AS DOUBLE), NULL)")
+    return rf"IF({cell} RLIKE r'\A{_DECIMAL}[MK]?\z', try_cast({scientific} AS DOUBLE), NULL)"
 
 
-def format_size(size: str) -> Column:
+def format_size(size: str) -> str:
     """A byte count as a whole number with its unit."""
-    amounts = {unit: f"CAST(round({size} / {1024**power}) AS BIGINT)" for power, unit in enumerate(_SIZE_UNITS)}
-    *smaller, largest = _SIZE_UNITS
-    cases = " ".join(f"WHEN {amounts[unit]} < {_SIZE_LIMIT} THEN concat({amounts[unit]}, ' {unit}')" for unit in smaller)
-    return F.expr(f"CASE {cases} ELSE concat({amounts[largest]}, ' {largest}') END")
+    cases = []
+    for power, unit in enumerate(_SIZE_UNITS):
+        amount = f"BIGINT(round({size} / {1024**power}))"
+        fits = "true" if unit == _SIZE_UNITS[-1] else f"{amount} < {_SIZE_LIMIT}"
+        cases.append(f"WHEN {fits} THEN concat({amount}, ' {unit}')")
+    return f"CASE {' '.join(cases)} END"
 
 
 def _bare(text: str) -> str:
     return f"replace(trim({text}), ',', '')"
+
+
+def _plain_decimal(cell: str) -> str:
+    return rf"IF({cell} RLIKE r'\A{_DECIMAL}\z', try_cast({cell} AS DOUBLE), NULL)"

@@ -1,14 +1,11 @@
 """Text for line files and for generated SQL."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def one_line(text: str) -> Column:
+def one_line(text: str) -> str:
     """The text with each carriage return and line feed replaced by a space."""
-    return F.expr(rf"replace(replace({text}, '\r', ' '), '\n', ' ')")
+    return rf"replace(replace({text}, '\r', ' '), '\n', ' ')"
 
 
 def quoted_name(name: str) -> str:
-    """A column name made safe for SQL text, whatever characters it holds."""
+    """A column name made safe for an SQL expression, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,9 +5,6 @@ Nothing here passes through the session's time zone, so a bar stamped in a dayli
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -18,56 +15,56 @@ _LAST_MILLIS = 253_402_300_799_999
 
 
 def time_literal(moment: date | datetime) -> str:
-    """SQL text for a time; a date stands for its midnight."""
+    """A constant time; a date stands for its midnight."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min)
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def in_period(column: str, start: date | datetime, end: date | datetime) -> str:
-    """SQL text for `start <= column < end`, in the form that Parquet statistics can answer."""
-    return f"({column} >= {time_literal(start)} AND {column} < {time_literal(end)})"
+def in_period(moment: str, start: date | datetime, end: date | datetime) -> str:
+    """`start <= moment < end`, in the form that Parquet statistics can answer."""
+    return f"({moment} >= {time_literal(start)} AND {moment} < {time_literal(end)})"
 
 
-def parse_time(text: str) -> Column:
+def parse_time(text: str) -> str:
     """A real time written exactly `yyyy-MM-dd HH:mm:ss`, else null."""
-    return F.expr(rf"IF({text} RLIKE r'\A{_DATE} {_CLOCK}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
+    return rf"IF({text} RLIKE r'\A{_DATE} {_CLOCK}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_iso_time(text: str) -> Column:
+def parse_iso_time(text: str) -> str:
     """A real time written exactly like `2024-03-05T14:30:00.000Z`, else null."""
     pattern = rf"\A{_DATE}T{_CLOCK}\.\d\d\dZ\z"
-    return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast(left({text}, 23) AS TIMESTAMP_NTZ), NULL)")
+    return f"IF({text} RLIKE r'{pattern}', try_cast(left({text}, 23) AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_us_date(text: str) -> Column:
+def parse_us_date(text: str) -> str:
     """A real date written exactly `MM/dd/yyyy`, else null."""
     iso = f"concat_ws('-', right({text}, 4), left({text}, 2), substring({text}, 4, 2))"
-    return F.expr(rf"IF({text} RLIKE r'\A\d\d/\d\d/(?!0000)\d{{4}}\z', try_cast({iso} AS DATE), NULL)")
+    return rf"IF({text} RLIKE r'\A\d\d/\d\d/(?!0000)\d{{4}}\z', try_cast({iso} AS DATE), NULL)"
 
 
-def format_time(column: str) -> Column:
+def format_time(moment: str) -> str:
     """The time as `yyyy-MM-dd HH:mm:ss`."""
-    return F.expr(f"left(CAST({column} AS STRING), 19)")
+    return f"left(CAST({moment} AS STRING), 19)"
 
 
-def epoch_seconds(column: str) -> Column:
+def epoch_seconds(moment: str) -> str:
     """Seconds since 1970 of a whole-second time taken as UTC."""
-    return F.expr(f"CAST({column} - {_EPOCH} AS BIGINT)")
+    return f"CAST({moment} - {_EPOCH} AS BIGINT)"
 
 
-def epoch_millis(column: str) -> Column:
+def epoch_millis(moment: str) -> str:
     """Milliseconds since 1970 of a time taken as UTC; finer digits are cut off."""
-    return F.expr(f"CAST(floor(CAST({column} - {_EPOCH} AS DECIMAL(18, 6)) * 1000) AS BIGINT)")
+    return f"CAST(floor(CAST({moment} - {_EPOCH} AS DECIMAL(18, 6)) * 1000) AS BIGINT)"
 
 
-def from_epoch_millis(millis: str) -> Column:
+def from_epoch_millis(millis: str) -> str:
     """The UTC time of epoch milliseconds; null outside the years 1 to 9999."""
-    moment = f"{_EPOCH} + INTERVAL '0.001' SECOND * {millis}"
-    return F.expr(f"IF({millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}, {moment}, NULL)")
+    moment = f"{_EPOCH} + INTERVAL '0.001' SECOND * ({millis})"
+    return f"IF({millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}, {moment}, NULL)"
 
 
-def period_start(column: str, minutes: str | int) -> Column:
+def period_start(moment: str, minutes: str | int) -> str:
     """The start of the period holding the time, when days are cut into periods of `minutes` from midnight on."""
-    elapsed = f"(hour({column}) * 60 + minute({column})) DIV {minutes} * {minutes}"
-    return F.expr(f"CAST(CAST({column} AS DATE) AS TIMESTAMP_NTZ) + INTERVAL '1' MINUTE * ({elapsed})")
+    elapsed = f"(hour({moment}) * 60 + minute({moment})) DIV {minutes} * {minutes}"
+    return f"(CAST(DATE({moment}) AS TIMESTAMP_NTZ) + INTERVAL '1' MINUTE * ({elapsed}))"

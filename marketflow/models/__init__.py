@@ -1 +1,5 @@
 """The NumPy arithmetic that tasks run on one bounded block of rows. Spark splits, groups and combines the work."""
+
+# A next-close model sees this many rows of these columns.
+WINDOW_STEPS = 30
+CHANNELS = ("close_price", "ma30", "ma90")

@@ -19,8 +19,8 @@ def summed_predictions(
     total = np.zeros(len(queries))
     at_once = max(_SAMPLES_AT_ONCE // rows, 1)
     for first in range(0, len(trees), at_once):
-        draws = [np.random.default_rng([seed, tree]).integers(rows, size=rows) for tree in trees[first : first + at_once]]
-        counts = np.stack([np.bincount(draw, minlength=rows) for draw in draws])
+        randoms = (np.random.default_rng([seed, tree]) for tree in trees[first : first + at_once])
+        counts = np.stack([np.bincount(random.integers(rows, size=rows), minlength=rows) for random in randoms])
         total += grow_and_predict(features, labels, counts, queries).sum(axis=0)
     return total
 
@@ -29,52 +29,59 @@ def grow_and_predict(features: np.ndarray, labels: np.ndarray, counts: np.ndarra
     """Predictions by tree and query, where `counts` tells how often each tree has drawn each row.
 
     All trees advance one level at a time, and the queries move down with them. So no tree is ever stored, and a
-    node that no query reaches is not split further. `order[f]` lists the open samples node by node, each node
-    sorted by feature f.
+    node that no query reaches is not split further. A sample is a row that a tree has drawn. `order[f]` lists the
+    samples of the level's nodes, which have the `sizes`, node by node and each node sorted by feature f.
     """
     tree, row = np.nonzero(counts)
     values, label, weight = features[row].T.copy(), labels[row], counts[tree, row].astype(float)
     sample = np.cumsum(counts > 0).reshape(counts.shape) - 1
     order = np.stack([sample[:, by][counts[:, by] > 0] for by in np.argsort(features, axis=0, kind="stable").T])
     feature_start = np.arange(len(values))[:, None] * len(row)
-    sizes = np.bincount(tree)
-    centred = np.empty(len(row))
-    goes_left = np.empty(len(row), bool)
+    sizes, centred, goes_left = np.bincount(tree), np.empty(len(row)), np.empty(len(row), bool)
 
     predictions = np.empty(len(counts) * len(queries))
     waiting = np.arange(len(predictions))
     reached = waiting // len(queries)
     while len(waiting):
-        starts, node, members = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes), order[0]
-        node_weight = np.add.reduceat(weight[members], starts)
-        mean = np.add.reduceat(weight[members] * label[members], starts) / node_weight
-        centred[members] = weight[members] * (label[members] - mean[node])
-
-        # Centred labels add up to zero in each node, so one running sum serves all nodes.
-        sorted_values = values.ravel()[order + feature_start]
-        left_weight = np.cumsum(weight[order], axis=1) - (np.cumsum(node_weight) - node_weight)[node]
-        gain = np.cumsum(centred[order], axis=1) ** 2 / np.maximum(left_weight * (node_weight[node] - left_weight), 1)
-        gain[:, :-1][sorted_values[:, :-1] == sorted_values[:, 1:]] = -1
-        gain[:, starts + sizes - 1] = -1
-
-        at_cut = gain.max(axis=0)
-        best = np.maximum.reduceat(at_cut, starts)
-        position = np.arange(len(node))
-        cut = np.minimum.reduceat(np.where(at_cut == best[node], position, len(node)), starts)
-        feature = gain[:, cut].argmax(axis=0)
+        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        weights, targets = weight.take(order[0]), label.take(order[0])
+        mean = np.bincount(node, weights * targets) / np.bincount(node, weights)
+        centred[order[0]] = weights * (targets - mean[node])
+        sorted_values = values.take(order + feature_start)
+        feature, cut, can_cut = _best_cuts(sorted_values, centred.take(order), weight.take(order), starts, node)
         threshold = (sorted_values[feature, cut] + sorted_values[feature, np.minimum(cut + 1, len(node) - 1)]) / 2
-        splits = (best >= 0) & (np.minimum.reduceat(label[members], starts) < np.maximum.reduceat(label[members], starts))
 
         predictions[waiting] = mean[reached]
-        waiting, reached = waiting[splits[reached]], reached[splits[reached]]
+        goes_on = (can_cut & (np.bincount(node, targets != targets[starts][node]) > 0))[reached]
+        waiting, reached = waiting.compress(goes_on), reached.compress(goes_on)
         child = reached + len(sizes) * (queries[waiting % len(queries), feature[reached]] > threshold[reached])
         visited = np.bincount(child, minlength=2 * len(sizes)) > 0
         reached = (np.cumsum(visited) - 1)[child]
 
         # The next level lists all visited left children and then all visited right ones, which keeps each sorted.
-        goes_left[order[feature[node], position]] = position <= cut[node]
-        left = goes_left[order]
-        keep = (left & visited[node], ~left & visited[len(sizes) + node])
-        order = np.hstack([order[side].reshape(len(order), -1) for side in keep])
+        position = np.arange(len(node))
+        goes_left[order.take(feature[node] * len(node) + position)] = position <= cut[node]
+        left = goes_left.take(order)
+        sides = (left & visited[node], ~left & visited[len(sizes) + node])
+        order = np.hstack([order.compress(side.ravel()).reshape(len(order), -1) for side in sides])
         sizes = np.concatenate([cut + 1 - starts, starts + sizes - cut - 1])[visited]
     return predictions.reshape(len(counts), len(queries))
+
+
+def _best_cuts(
+    values: np.ndarray, centred: np.ndarray, weights: np.ndarray, starts: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the feature and the position after which a cut removes most squared error, and whether there is any.
+
+    The centred labels add up to zero in each node, so one running sum serves all nodes.
+    """
+    totals = np.bincount(node, weights[0])
+    left = np.cumsum(weights, axis=1) - (np.cumsum(totals) - totals)[node]
+    gain = np.cumsum(centred, axis=1) ** 2 / np.maximum(left * (totals[node] - left), 1)
+    gain[:, :-1][values[:, :-1] == values[:, 1:]] = -1
+    at_cut = gain.max(axis=0)
+    at_cut[starts - 1] = -1
+    best = np.maximum.reduceat(at_cut, starts)
+    winners = np.flatnonzero(at_cut == best[node])
+    cut = winners[np.searchsorted(winners, starts)]
+    return gain[:, cut].argmax(axis=0), cut, best >= 0

@@ -7,8 +7,9 @@ from math import gcd
 from pyspark.sql import DataFrame
 
 from marketflow.functions.times import period_start, time_literal
-from marketflow.operators.keys import aggregate, first_rows
-from marketflow.schemas import BAR_VALUES
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.keys import first_rows
+from marketflow.schemas import BAR_VALUES, TIME_KEY
 
 # Intraday timeframes and their length in minutes.
 INTRADAY_MINUTES = {"5m": 5, "15m": 15, "1h": 60}
@@ -16,7 +17,7 @@ INTRADAY_MINUTES = {"5m": 5, "15m": 15, "1h": 60}
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """The first staged bar per ticker and time, all timeframes together."""
-    return first_rows(bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL"), ["ticker", "bar_time"], "bar_id")
+    return first_rows(bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL"), TIME_KEY, "bar_id")
 
 
 def minute_bars(bars: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def combined_bar(latest: str = "bar_time") -> dict[str, str]:
 def daily_bars(minutes: DataFrame) -> DataFrame:
     """One bar per ticker and date, with the earliest bar's open, the latest bar's time and the number of bars."""
     return aggregate(
-        minutes.selectExpr("*", "DATE(bar_time) AS bar_date"),
+        with_columns(minutes, bar_date="DATE(bar_time)"),
         ["ticker", "bar_date"],
         **combined_bar(),
         first_open="min_by(open_price, bar_time)",
@@ -50,21 +51,21 @@ def daily_bars(minutes: DataFrame) -> DataFrame:
 def intraday_bars(minutes: DataFrame, timeframes: Mapping[str, int] = INTRADAY_MINUTES) -> DataFrame:
     """Bars of several timeframes, all built from one roll-up to the longest period that divides them."""
     pieces = aggregate(
-        minutes.withColumn("piece", period_start("bar_time", gcd(*timeframes.values()))),
+        with_columns(minutes, piece=period_start("bar_time", gcd(*timeframes.values()))),
         ["ticker", "piece"],
         **combined_bar(),
         bars="count(*)",
     )
     lengths = ", ".join(f"'{timeframe}', {length}" for timeframe, length in timeframes.items())
     periods = pieces.selectExpr("*", f"explode(map({lengths})) AS (timeframe, length)")
-    periods = periods.withColumn("bar_time", period_start("piece", "length"))
+    periods = with_columns(periods, bar_time=period_start("piece", "length"))
     return aggregate(periods, ["ticker", "timeframe", "bar_time"], **combined_bar("piece"), bars="sum(bars)")
 
 
 def consolidated_bars(day_rows: DataFrame, day: date) -> DataFrame:
     """One daily staging row per ticker from all its rows of a day. It takes over the highest of their ids."""
     bars = aggregate(day_rows, ["ticker"], bar_id="max(bar_id)", **combined_bar("struct(bar_time, bar_id)"))
-    return bars.selectExpr("*", f"{time_literal(day)} AS bar_time", "'1d' AS timeframe", "true AS consolidated")
+    return with_columns(bars, bar_time=time_literal(day), timeframe="'1d'", consolidated="true")
 
 
 def latest_bars(bars: DataFrame, count: int) -> DataFrame:

@@ -3,17 +3,11 @@
 Each check reads its table once, however many rules it has, and reports clean rules too.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import aggregate
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+from marketflow.operators.frames import aggregate
 
 
 def null_counts(rows: DataFrame, table: str, columns: Sequence[str], row_id: str) -> DataFrame:

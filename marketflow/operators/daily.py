@@ -7,9 +7,9 @@ bars it has. Windows here can therefore span whole tickers.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketflow.functions.calendars import is_weekend, previous_business_day
+from marketflow.operators.frames import with_columns
 from marketflow.operators.keys import first_rows
 
 SEASON_DAYS = 30
@@ -21,13 +21,13 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     """`ticker`, `bar_date` and `close_price` of the first staged daily bar with a close on each date."""
     daily = bars.where("timeframe = '1d' AND ticker IS NOT NULL AND bar_time IS NOT NULL AND close_price IS NOT NULL")
     dated = daily.selectExpr("ticker", "DATE(bar_time) AS bar_date", "close_price", "bar_id")
-    return first_rows(dated, ["ticker", "bar_date"], "bar_id").drop("bar_id")
+    return first_rows(dated, ["bar_date", "ticker"], "bar_id").drop("bar_id")
 
 
 def with_previous_close(closes: DataFrame) -> DataFrame:
-    """Add `is_weekend`, `previous_business_day` and the close of exactly that day, which is at most three rows back."""
-    dated = closes.withColumns(
-        {"is_weekend": is_weekend("bar_date"), "previous_business_day": previous_business_day("bar_date")}
+    """Add `is_weekend`, `previous_business_day` and the close of exactly that day, at most three rows back."""
+    dated = with_columns(
+        closes, is_weekend=is_weekend("bar_date"), previous_business_day=previous_business_day("bar_date")
     )
     candidates = " ".join(
         f"WHEN lag(bar_date, {back}) OVER ({_BY_DATE}) THEN lag(close_price, {back}) OVER ({_BY_DATE})"
@@ -67,8 +67,8 @@ def fill_business_days(rows: DataFrame, date: str, columns: Sequence[str]) -> Da
     )
     so_far = f"OVER ({by_date} ROWS UNBOUNDED PRECEDING)"
     overall = f"OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    filled = {name: F.expr(f"coalesce(last({name}, true) {so_far}, first({name}, true) {overall})") for name in columns}
-    return calendar.where(~is_weekend(date)).withColumns(filled)
+    filled = {name: f"coalesce(last({name}, true) {so_far}, first({name}, true) {overall})" for name in columns}
+    return with_columns(calendar.where(f"NOT {is_weekend(date)}"), **filled)
 
 
 def decompose(closes: DataFrame, period: int = SEASON_DAYS) -> DataFrame:

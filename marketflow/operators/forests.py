@@ -2,56 +2,43 @@
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from marketflow.models.trees import summed_predictions
-from marketflow.operators.blockwise import flat_map
-from marketflow.operators.keys import aggregate
-from marketflow.session import block_rows, parallelism
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.skew import spread_work
+from marketflow.session import block_rows
 
 TREES = 100
 SEED = 42
 
-# A task grows as many of a forest's trees as amount to this many blocks of rows.
-_BLOCKS_PER_TASK = 4
+# A group grows as many of a forest's trees as amount to this many blocks of rows.
+_BLOCKS_PER_GROUP = 3
 
 
 def forest_predictions(days: DataFrame, features: Sequence[str], trees: int = TREES, seed: int = SEED) -> DataFrame:
     """Per `ticker` and `fit`, learn `price` from the days marked `learn`; return those marked `predict`, `predicted`.
 
-    A forest has one row per date and role, so the calendar bounds its input. The longer that is, the more tasks
-    share its trees, and Spark averages their votes.
+    A forest has one row per `price_date` and role, so the calendar bounds its input. The more days `n` a ticker has,
+    the more groups share its trees, and Spark averages their votes.
     """
-    inputs = f"array({', '.join(f'DOUBLE({feature})' for feature in features)}) AS inputs"
-    forests = aggregate(
-        days,
-        ["ticker", "fit"],
-        known=f"sort_array(collect_list(struct(price_date, price, {inputs})) FILTER (WHERE learn))",
-        asked=f"collect_list(struct(price_date, {inputs})) FILTER (WHERE predict)",
-    ).where("size(known) > 0 AND size(asked) > 0")
-    share = f"INT(greatest({_BLOCKS_PER_TASK * block_rows(days.sparkSession)} DIV size(known), 1))"
-    tasks = forests.selectExpr(
-        "ticker",
-        "fit",
-        "flatten(known.inputs) AS features",
-        "known.price AS labels",
-        "flatten(asked.inputs) AS queries",
-        "asked.price_date AS dates",
-        f"{share} AS share",
-    ).selectExpr("*", f"explode(sequence(0, {trees - 1}, share)) AS first_tree")
-
-    def grow(task: dict) -> list[dict]:
-        labels = task["labels"]
-        own_trees = range(task["first_tree"], min(task["first_tree"] + task["share"], trees))
-        known, asked = (task[part].reshape(-1, len(features)) for part in ("features", "queries"))
-        votes = summed_predictions(known, labels, asked, own_trees, seed)
-        return [task | {"votes": votes, "lowest": labels.min(), "highest": labels.max()}]
-
-    schema = "ticker STRING, fit INT, dates ARRAY<DATE>, votes ARRAY<DOUBLE>, lowest DOUBLE, highest DOUBLE"
-    votes = flat_map(tasks.repartition(parallelism(days.sparkSession)), grow, schema).selectExpr(
-        "ticker", "fit", "lowest", "highest", "inline(arrays_zip(dates, votes)) AS (price_date, vote)"
-    )
-    key = ["ticker", "fit", "price_date"]
+    used = days.where("learn OR predict")
+    shares = with_columns(used, share=f"INT(greatest({_BLOCKS_PER_GROUP * block_rows(days.sparkSession)} DIV n, 1))")
+    copies = with_columns(shares, first_tree=f"explode(sequence(0, {trees - 1}, share))")
+    columns, inputs = days.columns, list(features)
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        known, asked = rows[rows["learn"]].sort_values("price_date"), rows[rows["predict"]]
+        if known.empty or asked.empty:
+            return pd.DataFrame()
+        first, share = rows["first_tree"].iat[0], rows["share"].iat[0]
+        prices, numbers = known["price"].to_numpy(), range(first, min(first + share, trees))
+        votes = summed_predictions(known[inputs].to_numpy(float), prices, asked[inputs].to_numpy(float), numbers, seed)
+        return asked[columns].assign(votes=votes, lowest=prices.min(), highest=prices.max())
+
+    group = ("ticker", "fit", "first_tree")
+    schema = f"{days.schema.toNullable().toDDL()}, votes DOUBLE, lowest DOUBLE, highest DOUBLE"
+    voted = spread_work(copies, group).groupBy(*group).applyInPandas(grow, schema)
     # The mean is clipped only against rounding: it can't really leave the range of the labels.
-    predicted = aggregate(votes, key, predicted=f"least(greatest(sum(vote) / {trees}, min(lowest)), max(highest))")
-    return days.where("predict").join(predicted, key)
+    return aggregate(voted, columns, predicted=f"least(greatest(sum(votes) / {trees}, min(lowest)), max(highest))")

@@ -1,53 +1,49 @@
-"""Rows by key: one per key, aggregates per key, and matching against stored keys."""
+"""Rows by key: picking one per key, and matching a batch against a stored table.
+
+Keys list their time or id column first. Sorts then mostly compare one number, and stored files come out ordered by
+the column in which a batch is narrow.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The row with the lowest `order` per key. Copies collapse before the shuffle, however many there are."""
-    return _pick_rows(rows, key, "min_by", order)
-
-
-def last_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The row with the highest `order` per key."""
-    return _pick_rows(rows, key, "max_by", order)
+from marketflow.operators.skew import measured_bytes
+from marketflow.session import broadcast_bytes
 
 
-def aggregate(rows: DataFrame, key: Sequence[str], **measures: str) -> DataFrame:
-    """Group by `key` and compute the named SQL aggregates."""
-    return rows.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
+def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key in an `order` such as `bar_id` or `msg_offset DESC`.
 
-def bounds(rows: DataFrame, column: str) -> tuple[int, int] | tuple[None, None]:
-    """The lowest and highest value of an integer column."""
-    return tuple(rows.selectExpr(f"min({column})", f"max({column})").collect()[0])
+    Spark applies the rank limit in every task before the shuffle, so a key with countless copies sends on only one
+    row per task.
+    """
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS copy_no")
+    return ranked.where("copy_no = 1").drop("copy_no")
 
 
-def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the lowest and highest `column` of `rows`.
+def candidate_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow a large table, without shuffling it, to a part that holds every row with a key of the batch.
 
-    The bounds become literals that reach the Parquet scan, so matching a batch against a large table skips the
-    files that can't hold a match.
+    The batch's range in the first key column reaches the scan, which skips what lies outside. If the batch's keys
+    are measured to be small, they are broadcast to filter the rest.
     """
-    kind = rows.schema[column].dataType.simpleString()
-    low, high = rows.selectExpr(f"STRING(min({column}))", f"STRING(max({column}))").collect()[0]
-    return stored.where(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    keys, leading = batch.select(*key), key[0]
+    extent = (f"STRING(min({leading}))", f"STRING(max({leading}))", measured_bytes(keys))
+    low, high, size = keys.selectExpr(*extent).first()
+    kind = keys.schema[leading].dataType.simpleString()
+    in_range = stored.where(F.col(leading).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    if size > broadcast_bytes(batch.sparkSession):
+        return in_range
+    return in_range.join(F.broadcast(keys), list(key), "left_semi")
 
 
-def absent_rows(rows: DataFrame, stored: DataFrame | None, key: Sequence[str], clustered_by: str) -> DataFrame:
-    """The rows whose key isn't stored yet. `clustered_by` is the key column that orders the stored files."""
-    if stored is None:
-        return rows
-    return rows.join(within_range_of(stored, rows, clustered_by).select(*key).distinct(), list(key), "left_anti")
+def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose key isn't stored yet."""
+    return batch.join(candidate_matches(stored.select(*key), batch, key).distinct(), list(key), "left_anti")
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Order rows across and within files, so that Parquet statistics on the leading columns skip most of them."""
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
-
-def _pick_rows(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
-    return aggregate(rows, key, **{name: f"{pick}({name}, {order})" for name in rows.columns if name not in key})

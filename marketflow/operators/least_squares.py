@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 
 # An input depends on the others if they leave less than these shares of its variance or of its squared mean.
 _VARIANCE_LEFT = 1e-12
@@ -35,7 +35,8 @@ def fit_least_squares(examples: DataFrame, key: str, inputs: Sequence[str], labe
         for j in range(pivot + 1, size + 1):
             ratio = f"cell_{pivot}_{j} / {divisor}"
             for i in range(size):
-                reduced.append(f"{ratio if i == pivot else f'cell_{i}_{j} - cell_{i}_{pivot} * {ratio}'} AS cell_{i}_{j}")
+                cell = ratio if i == pivot else f"cell_{i}_{j} - cell_{i}_{pivot} * {ratio}"
+                reduced.append(f"{cell} AS cell_{i}_{j}")
         system = system.selectExpr(key, *means, *floors, *reduced)
     explained = " + ".join(f"cell_{i}_{size} * mean_{i}" for i in range(size))
     weights = [f"cell_{i}_{size} AS {name}_weight" for i, name in enumerate(inputs)]

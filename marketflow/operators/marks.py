@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from marketflow.functions.times import time_literal
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 
 # Where a ticker without a mark starts: its daily history at a fixed date, its intraday bars a week back.
 HISTORY_START = datetime(2015, 1, 1)
@@ -19,15 +19,13 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
 
 def resume_points(watchlist: DataFrame, marks: DataFrame, now: datetime) -> DataFrame:
     """Where each watched ticker's daily and intraday loads start."""
-    return (
-        watched_tickers(watchlist)
-        .join(marks, "ticker", "left")
-        .selectExpr(
-            "ticker",
-            "last_processed_time IS NOT NULL AS has_mark",
-            f"coalesce(last_processed_time, {time_literal(HISTORY_START)}) AS history_start",
-            f"coalesce(last_processed_time, {time_literal(now - INTRADAY_REACH)}) AS intraday_start",
-        )
+    listed = watchlist.selectExpr("ticker", "true AS watched").unionByName(marks, allowMissingColumns=True)
+    tickers = aggregate(listed, ["ticker"], watched="any(watched)", mark="max(last_processed_time)")
+    return tickers.where("watched AND ticker IS NOT NULL").selectExpr(
+        "ticker",
+        "mark IS NOT NULL AS has_mark",
+        f"coalesce(mark, {time_literal(HISTORY_START)}) AS history_start",
+        f"coalesce(mark, {time_literal(now - INTRADAY_REACH)}) AS intraday_start",
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from marketflow.functions.numbers import parse_decimal, parse_percent, parse_volume
 from marketflow.functions.times import parse_us_date
 from marketflow.operators.daily import fill_business_days
-from marketflow.operators.keys import aggregate, first_rows
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.keys import first_rows
 
 # Each typed column, the text column it comes from, and its parser.
 _CELLS = {
@@ -22,13 +23,13 @@ PRICE_COLUMNS = tuple(_CELLS)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `price_date` and the typed columns, null where a cell can't be read."""
     cells = {column: parse(text) for column, (text, parse) in _CELLS.items()}
-    return lines.withColumns({"price_date": parse_us_date("date_text"), **cells})
+    return with_columns(lines, price_date=parse_us_date("date_text"), **cells)
 
 
 def daily_prices(parsed: DataFrame) -> DataFrame:
     """The first parsed line per ticker and real date."""
     dated = parsed.where("price_date IS NOT NULL").selectExpr("ticker", "price_date", "line_id", *PRICE_COLUMNS)
-    return first_rows(dated, ["ticker", "price_date"], "line_id")
+    return first_rows(dated, ["price_date", "ticker"], "line_id")
 
 
 def rejected_lines(parsed: DataFrame, kept: DataFrame) -> DataFrame:

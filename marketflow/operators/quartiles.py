@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 from marketflow.operators.series import Series
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import is_finite
 from marketflow.functions.times import time_literal
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 from marketflow.operators.skew import lookup
 from marketflow.schemas import BAR_VALUES, PRICES
 

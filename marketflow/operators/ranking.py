@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 from marketflow.operators.skew import split_by_key_size
 from marketflow.session import checkpoint, parallelism
 

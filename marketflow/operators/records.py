@@ -2,12 +2,13 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_text import json_integer, json_object, to_json_with_nulls
+from marketflow.functions.json_text import json_integer, json_line, json_object
 from marketflow.functions.text import quoted_name
 from marketflow.functions.times import epoch_millis
+from marketflow.operators.frames import with_columns
 
 SENTINEL_MILLIS = 9_999_999_999_999
 
@@ -30,18 +31,18 @@ _OBJECT = "MAP<STRING, VARIANT>"
 def with_records(messages: DataFrame) -> DataFrame:
     """Add the parsed `document` of each `message` and its `record`, as maps of variants; null if not an object."""
     record = f"IF(map_contains_key(document, 'payload'), try_cast(document['payload'] AS {_OBJECT}), document)"
-    return messages.withColumn("document", json_object("message", _OBJECT)).selectExpr("*", f"{record} AS record")
+    return with_columns(with_columns(messages, document=json_object("message", _OBJECT)), record=record)
 
 
-def envelope(rows: DataFrame, name: str, key: str) -> Column:
-    """The message that carries a row as `payload`, with a `schema` in which all fields but `key` are optional."""
+def with_envelope(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """Add the `message` that carries each row as `payload`, with a `schema` in which only `key` is required."""
     fields, values = [], []
     for column, kind in rows.dtypes:
         fields.append({**_FIELD_TYPES.get(kind, _FIELD_TYPES["string"]), "optional": column != key, "field": column})
-        value = epoch_millis(quoted_name(column)) if kind == "timestamp_ntz" else F.col(quoted_name(column))
-        values.append((value if kind in _FIELD_TYPES else value.cast("string")).alias(column))
+        values.append(f"{_payload_value(quoted_name(column), kind)} AS {quoted_name(column)}")
     schema = json.dumps({"type": "struct", "fields": fields, "optional": False, "name": name}, separators=(",", ":"))
-    return F.concat(F.lit(f'{{"schema":{schema},"payload":'), to_json_with_nulls(F.struct(*values)), F.lit("}"))
+    payload = F.expr(json_line(f"struct({', '.join(values)})"))
+    return rows.withColumn("message", F.concat(F.lit(f'{{"schema":{schema},"payload":'), payload, F.lit("}")))
 
 
 def shift_epoch_field(messages: DataFrame, field: str, amount: int) -> DataFrame:
@@ -51,10 +52,13 @@ def shift_epoch_field(messages: DataFrame, field: str, amount: int) -> DataFrame
     """
     if not field or not isinstance(amount, int):
         raise ValueError("Shifting needs a field name and a whole number of milliseconds.")
-    values = with_records(messages).withColumn("value", F.col("record")[field])
-    shifted = values.selectExpr("*", f"try_subtract({json_integer('value')}, {amount}L) AS new_millis")
-    return _with_field_set(shifted, field, "new_millis").selectExpr(
-        "msg_offset", "new_millis IS NOT NULL AS shifted", f"new_millis + {amount}L AS old_millis", "new_millis", "message"
+    records = with_records(messages).withColumn("field", F.lit(field))
+    return _with_field_set(records, f"try_subtract({json_integer('record[field]')}, {amount}L)").selectExpr(
+        "msg_offset",
+        "new_value IS NOT NULL AS shifted",
+        f"new_value + {amount}L AS old_millis",
+        "new_value AS new_millis",
+        "message",
     )
 
 
@@ -62,15 +66,20 @@ def replace_field(messages: DataFrame, field: str, sentinel: int = SENTINEL_MILL
     """Set `field` to the sentinel in each record that has it, whatever its value; adds `replaced` and `new_date`."""
     if not field:
         raise ValueError("Replacing needs a field name.")
-    new_value = F.when(F.map_contains_key("record", field), F.lit(sentinel).cast("bigint"))
-    replaced = _with_field_set(with_records(messages).withColumn("new_date", new_value), field, "new_date")
-    return replaced.selectExpr("msg_offset", "new_date IS NOT NULL AS replaced", "new_date", "message")
+    records = with_records(messages).withColumn("field", F.lit(field))
+    replaced = _with_field_set(records, f"IF(map_contains_key(record, field), {sentinel}L, NULL)")
+    return replaced.selectExpr("msg_offset", "new_value IS NOT NULL AS replaced", "new_value AS new_date", "message")
 
 
-def _with_field_set(records: DataFrame, field: str, value: str) -> DataFrame:
-    """Rewrite `message` with the record's field set to the column `value`, wherever that isn't null."""
-    record = f"transform_values(record, (name, old) -> IF(name = edited_field, CAST({value} AS VARIANT), old))"
+def _payload_value(column: str, kind: str) -> str:
+    if kind == "timestamp_ntz":
+        return epoch_millis(column)
+    return column if kind in _FIELD_TYPES else f"STRING({column})"
+
+
+def _with_field_set(records: DataFrame, new_value: str) -> DataFrame:
+    """Add `new_value`, and wherever it isn't null rewrite `message` with the record's `field` set to it."""
+    record = "transform_values(record, (name, old) -> IF(name = field, CAST(new_value AS VARIANT), old))"
     wrapped = f"transform_values(document, (name, old) -> IF(name = 'payload', to_variant_object({record}), old))"
     edited = f"to_json(IF(map_contains_key(document, 'payload'), {wrapped}, {record}))"
-    named = records.withColumn("edited_field", F.lit(field))
-    return named.withColumn("message", F.expr(f"IF({value} IS NULL, message, {edited})"))
+    return with_columns(with_columns(records, new_value=new_value), message=f"IF(new_value IS NULL, message, {edited})")

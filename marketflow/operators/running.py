@@ -2,24 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import aggregate, bounds
+from marketflow.operators.frames import aggregate, bounds
 from marketflow.operators.skew import lookup, split_by_key_size
 from marketflow.session import block_rows
 
 
-def with_marks(ticks: DataFrame, marks: DataFrame | None) -> DataFrame:
+def with_marks(ticks: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `mark_before` and `accepted` to ticks that have a ticker, a time and a unique `msg_offset`.
 
     `mark_before` is the latest of the ticker's `last_processed_time` in `marks` and the times of its earlier
     ticks. A tick is accepted if it is strictly later, so arrivals 1, 3, 2, 3, 5 accept 1, 3 and 5.
     """
-    if marks is None:
-        started = ticks.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS last_processed_time")
-    else:
-        started = lookup(ticks, marks, "ticker")
-    marked = with_previous_max(started, "ticker", "msg_offset", "bar_time").selectExpr(
-        *ticks.columns, "greatest(previous_max, last_processed_time) AS mark_before"
-    )
+    scanned = lookup(with_previous_max(ticks, "ticker", "msg_offset", "bar_time"), marks, "ticker")
+    marked = scanned.selectExpr(*ticks.columns, "greatest(previous_max, last_processed_time) AS mark_before")
     return marked.selectExpr("*", "coalesce(bar_time > mark_before, true) AS accepted")
 
 

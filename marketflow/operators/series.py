@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketflow.operators.keys import aggregate, first_rows
+from marketflow.operators.frames import aggregate
+from marketflow.operators.keys import first_rows
 from marketflow.operators.skew import split_by_key_size
+from marketflow.schemas import TIME_KEY
 from marketflow.session import block_rows
 
 # The window of one block in time order, for use in `OVER (...)`.
@@ -26,8 +27,8 @@ class Series:
     """The series of all tickers, one row per ticker and time.
 
     Besides `ticker`, `bar_time` and its values, a row has `row_no` (from 1), `n` (the length of its series),
-    `block` and `borrowed`. `whole` holds the short tickers and `split` the long ones, if there are any. No series
-    is longer than `most_rows`.
+    `block` and `borrowed`. `whole` holds the short tickers and `split` the long ones, if there are any, none of
+    which has more than `most_rows` rows.
     """
 
     whole: DataFrame
@@ -42,15 +43,17 @@ class Series:
         values: Sequence[str] = ("close_price",),
         lookback: int | Callable[[int], int] = 0,
         arrival: str = "bar_id",
+        counted_on: DataFrame | None = None,
     ) -> "Series":
         """Order the bars that have a ticker and a time, keeping the lowest `arrival` per ticker and time.
 
         `lookback` is the number of earlier rows that windows will need, or a function of the greatest length.
+        `counted_on` may give each bar's ticker more cheaply than `bars` does.
         """
         bars = bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL")
         bars = bars.selectExpr("ticker", "bar_time", f"{arrival} AS arrival", *values)
         size = block_rows(bars.sparkSession)
-        short, long, most_rows = split_by_key_size(bars, "ticker")
+        short, long, most_rows = split_by_key_size(bars, "ticker", counted_on)
         if long is not None:
             long = _cut_into_blocks(_number_by_day(long), size, lookback(most_rows) if callable(lookback) else lookback)
         return cls(_number_whole(short), long, size, most_rows)
@@ -60,6 +63,11 @@ class Series:
         """The series of non-null closes, all timeframes together."""
         return cls.of(bars.where("close_price IS NOT NULL"), lookback=lookback)
 
+    @property
+    def most_blocks(self) -> int:
+        """A bound on the blocks of one long ticker."""
+        return -(-self.most_rows // self.block_rows)
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a step that works row by row or through `IN_BLOCK` windows within the lookback."""
         return replace(self, whole=step(self.whole), split=None if self.split is None else step(self.split))
@@ -109,7 +117,7 @@ def _number_whole(bars: DataFrame) -> DataFrame:
 
 def _number_by_day(bars: DataFrame) -> DataFrame:
     """Number rows within their day, which has at most 86,400 seconds, and add the counts of all earlier days."""
-    dated = first_rows(bars, ["ticker", "bar_time"], "arrival").withColumn("day", F.expr("DATE(bar_time)"))
+    dated = first_rows(bars, TIME_KEY, "arrival").selectExpr("*", "DATE(bar_time) AS day")
     by_day = "PARTITION BY ticker ORDER BY day"
     days = aggregate(dated, ["ticker", "day"], bars="count(*)").selectExpr(
         "ticker",

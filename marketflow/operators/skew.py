@@ -1,5 +1,6 @@
-"""Finding heavy keys, and joins that they can't unbalance."""
+"""Checking the sizes of tables and keys, and joins that a heavy key can't unbalance."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,42 +11,45 @@ from marketflow.session import block_rows, broadcast_bytes, parallelism
 # Heavy keys are listed in query plans only up to this number.
 MAX_LISTED_KEYS = 1000
 
-_ROW_OVERHEAD_BYTES = 32
+# What a row costs in memory besides its values, and how many times its size in Parquet a table may take there.
+_ROW_OVERHEAD_BYTES = 48
+_UNPACKING_FACTOR = 8
+
+# Less compressed input than this doesn't repay a task of its own.
+_MIN_TASK_BYTES = 256 * 1024
+
+# Costly keys differ in their cost, so they get more tasks than there are cores to even them out.
+_TASKS_PER_CORE = 3
 
 
 class SizeSplit(NamedTuple):
-    """Rows whose keys fit one task, the remaining rows if there are any, and a bound on the rows per key."""
+    """Rows whose keys fit one task, the remaining rows if there are any, and the rows of the heaviest such key."""
 
     light: DataFrame
     heavy: DataFrame | None
     most_rows: int
 
 
-def split_by_key_size(rows: DataFrame, key: str) -> SizeSplit:
+def split_by_key_size(rows: DataFrame, key: str, counted_on: DataFrame | None = None) -> SizeSplit:
     """Separate the keys with more than one block of rows from the others. Keys must not be null.
 
-    If there are too many heavy keys to list, all rows count as heavy: that treatment is right for any key.
+    `counted_on` may give the same keys more cheaply than `rows`. Nothing is counted if the whole input is no larger
+    than a block. If there are too many heavy keys to list, all rows count as heavy, which is right for any key.
     """
-    sizes = _heaviest_keys(rows, key)
+    keys = rows if counted_on is None else counted_on
+    fits_one_task = estimated_bytes(keys) <= block_rows(rows.sparkSession) * _ROW_OVERHEAD_BYTES
+    sizes = {} if fits_one_task else _heaviest_keys(keys, key)
     if not sizes:
-        return SizeSplit(rows, None, block_rows(rows.sparkSession))
+        return SizeSplit(rows, None, 0)
     is_heavy = F.col(key).isin(list(sizes)) if len(sizes) < MAX_LISTED_KEYS else F.lit(True)
     return SizeSplit(rows.where(~is_heavy), rows.where(is_heavy), max(sizes.values()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of plain columns against the broadcast limit."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L", *texts])
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return size <= broadcast_bytes(table.sparkSession)
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool | None = None) -> DataFrame:
     """Join `rows` to a table with at most one row per key, as an inner, left or left-semi join.
 
-    The table is broadcast if it is measured to be small; pass `small` if `fits_broadcast` has been asked already.
-    Otherwise both sides are shuffled, and the rows of heavy and null keys are salted over all tasks.
+    The table is broadcast if `fits_broadcast` allows; pass `small` if that has been asked already. Otherwise both
+    sides are shuffled, and the rows of heavy and null keys are salted over all tasks.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), key, how)
@@ -56,6 +60,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
+def spread_scan(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Redistribute freshly read rows ahead of costly work, but only if their few splits would leave most cores idle."""
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _MIN_TASK_BYTES)
+    return scan.repartition(tasks, unique_column) if tasks > 2 and tasks > 2 * scan.rdd.getNumPartitions() else scan
+
+
+def spread_work(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal out keys that have few bytes but cost much, such as models to train, which Spark would lump together."""
+    return rows.repartition(_TASKS_PER_CORE * parallelism(rows.sparkSession), *key)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of plain columns is within the broadcast limit, by its files' size or else by measuring."""
+    limit = broadcast_bytes(table.sparkSession)
+    if estimated_bytes(table) * _UNPACKING_FACTOR <= limit:
+        return True
+    return table.selectExpr(measured_bytes(table)).first()[0] <= limit
+
+
+def measured_bytes(table: DataFrame) -> str:
+    """The aggregate that measures a table of plain columns in memory."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L", *texts])
+    return f"coalesce(sum({row_bytes}), 0)"
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer derives from the input files, without running anything; huge if unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _heaviest_keys(rows: DataFrame, key: str) -> dict:
     sizes = rows.groupBy(key).count().where(f"count > {block_rows(rows.sparkSession)}")
     return dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())

@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketflow.functions.json_text import json_object, json_string, to_json_with_nulls
+from marketflow.functions.json_text import json_line, json_object, string_field
 from marketflow.functions.numbers import is_finite
 from marketflow.functions.times import format_time, parse_time
-from marketflow.schemas import PRICES
+from marketflow.operators.frames import with_columns
 
 # The keys of a tick message, in the order in which faults are reported, and their columns.
 TICK_FIELDS = {
@@ -21,10 +20,8 @@ TICK_FIELDS = {
     "Close": "close_price",
     "Volume": "volume",
 }
-
-# Names are read as variants because a STRING field would also accept numbers and objects.
 TICK_SCHEMA = (
-    "STRUCT<Ticker: VARIANT, Datetime: STRING, Timeframe: VARIANT, "
+    "STRUCT<Ticker: STRING, Datetime: STRING, Timeframe: STRING, "
     "Open: DOUBLE, High: DOUBLE, Low: DOUBLE, Close: DOUBLE, Volume: BIGINT>"
 )
 
@@ -34,31 +31,28 @@ MAX_NAME_LENGTH = 10
 _NAN_AS = "false"
 
 
-def tick_message(**extra_keys: str) -> Column:
-    """The JSON message of a bar; `extra_keys` maps further keys to columns."""
-    fields = [
-        format_time(column).alias(key) if column == "bar_time" else F.expr(f"{column} AS {key}")
-        for key, column in (extra_keys | TICK_FIELDS).items()
-    ]
-    return to_json_with_nulls(F.struct(*fields))
+def with_tick_message(bars: DataFrame, **extra_keys: str) -> DataFrame:
+    """Add each bar's JSON `message`; `extra_keys` maps further keys to columns."""
+    values = extra_keys | TICK_FIELDS | {"Datetime": format_time("bar_time")}
+    fields = ", ".join(f"{value} AS {key}" for key, value in values.items())
+    return with_columns(bars, message=json_line(f"struct({fields})"))
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Add the bar columns to each `message`, null where a field is absent or unusable, and `is_object`."""
     prices = {
-        column: F.expr(f"IF({is_finite(f'tick.{key}')}, tick.{key}, NULL)")
-        for key, column in TICK_FIELDS.items()
-        if column in PRICES
+        TICK_FIELDS[key]: f"IF({is_finite(f'tick.{key}')}, tick.{key}, NULL)"
+        for key in ("Open", "High", "Low", "Close")
     }
-    columns = {
-        "is_object": F.expr("tick IS NOT NULL"),
-        "ticker": F.expr(json_string("tick.Ticker")),
-        "bar_time": parse_time("tick.Datetime"),
-        "timeframe": F.expr(json_string("tick.Timeframe")),
+    return with_columns(
+        with_columns(messages, tick=json_object("message", TICK_SCHEMA, _NAN_AS)),
+        is_object="tick IS NOT NULL",
+        ticker=string_field("tick.Ticker", "message", "Ticker"),
+        bar_time=parse_time("tick.Datetime"),
+        timeframe=string_field("tick.Timeframe", "message", "Timeframe"),
         **prices,
-        "volume": F.expr("tick.Volume"),
-    }
-    return messages.withColumn("tick", json_object("message", TICK_SCHEMA, _NAN_AS)).withColumns(columns).drop("tick")
+        volume="tick.Volume",
+    ).drop("tick")
 
 
 @dataclass(frozen=True)
@@ -69,10 +63,10 @@ class TickRule:
     limit_names: bool = True
 
     def check(self, messages: DataFrame) -> DataFrame:
-        """Parse messages and add `bad_field`, the first required key that is unusable. Only bad ones keep their text."""
+        """Parse messages and add `bad_field`, the first unusable required key. Only bad ones keep their text."""
         faults = " ".join(f"WHEN {self._is_unusable(key)} THEN '{key}'" for key in self.required)
-        checked = parse_ticks(messages).selectExpr("*", f"CASE {faults} END AS bad_field")
-        return checked.withColumn("message", F.expr("IF(bad_field IS NULL, NULL, message)"))
+        checked = with_columns(parse_ticks(messages), bad_field=f"CASE {faults} END")
+        return with_columns(checked, message="IF(bad_field IS NULL, NULL, message)")
 
     @staticmethod
     def accepted(checked: DataFrame) -> DataFrame:
@@ -85,9 +79,9 @@ class TickRule:
         Only these few are parsed a second time, to tell an absent field from an unusable one.
         """
         bad = checked.where("bad_field IS NOT NULL")
-        bad = bad.withColumn("fields", json_object("message", "MAP<STRING, STRING>", _NAN_AS))
+        bad = with_columns(bad, fields=json_object("message", "MAP<STRING, STRING>", _NAN_AS))
         missing = " ".join(f"WHEN fields['{key}'] IS NULL THEN '{key}'" for key in self.required)
-        return bad.selectExpr("*", f"CASE {missing} END AS missing_field").selectExpr(
+        return with_columns(bad, missing_field=f"CASE {missing} END").selectExpr(
             "msg_offset",
             """CASE WHEN NOT is_object THEN 'not_json_object'
                     WHEN missing_field IS NOT NULL THEN 'missing_field'
@@ -99,7 +93,7 @@ class TickRule:
     def _is_unusable(self, key: str) -> str:
         column = TICK_FIELDS[key]
         if self.limit_names and key in ("Ticker", "Timeframe"):
-            return f"{column} IS NULL OR length({column}) = 0 OR length({column}) > {MAX_NAME_LENGTH}"
+            return f"(length({column}) BETWEEN 1 AND {MAX_NAME_LENGTH}) IS NOT TRUE"
         return f"{column} IS NULL"
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketflow.functions.json_text import json_integer, json_string
 from marketflow.functions.text import quoted_name
 from marketflow.functions.times import epoch_millis, from_epoch_millis, parse_iso_time
+from marketflow.operators.frames import with_columns
+from marketflow.operators.records import SENTINEL_MILLIS
 
 NINE_HOURS_MILLIS = 32_400_000
 
@@ -20,20 +22,26 @@ def convert_time(records: DataFrame, field: str, target: str | None = None, firs
     Anything else, or a time outside the years `first_year` to 9999, gives null.
     """
     value = quoted_name(field)
-    parts = records.selectExpr("*", f"{json_integer(value)} AS _millis", f"{json_string(value)} AS _text")
-    moment = F.coalesce(from_epoch_millis("_millis"), parse_iso_time("_text"))
-    return parts.withColumn(target or field, F.when(F.year(moment) >= first_year, moment)).drop("_millis", "_text")
+    parts = with_columns(records, _millis=json_integer(value), _text=json_string(value))
+    timed = with_columns(parts, _time=f"coalesce({from_epoch_millis('_millis')}, {parse_iso_time('_text')})")
+    converted = timed.withColumn(target or field, F.expr(f"IF(year(_time) >= {first_year:d}, _time, NULL)"))
+    return converted.drop("_millis", "_text", "_time")
 
 
 def subtract_millis(records: DataFrame, field: str, amount: int, target: str | None = None) -> DataFrame:
     """Move back a time, cut to the millisecond, or a 64-bit epoch. Absent fields and other types pass unchanged."""
-    kind = dict(records.dtypes).get(field)
-    if kind == "bigint":
-        return records.withColumn(target or field, F.try_subtract(quoted_name(field), F.lit(amount)))
-    if kind == "timestamp_ntz":
-        moved = records.withColumn("_millis", epoch_millis(quoted_name(field)) - amount)
-        return moved.withColumn(target or field, from_epoch_millis("_millis")).drop("_millis")
-    return records
+    value = quoted_name(field)
+    by_type = {
+        "bigint": f"try_subtract({value}, {amount:d}L)",
+        "timestamp_ntz": from_epoch_millis(f"{epoch_millis(value)} - {amount:d}L"),
+    }
+    moved = by_type.get(dict(records.dtypes).get(field))
+    return records if moved is None else records.withColumn(target or field, F.expr(moved))
+
+
+def set_sentinel(records: DataFrame, field: str, sentinel: int = SENTINEL_MILLIS) -> DataFrame:
+    """Overwrite a field with a fixed epoch. Records without the field pass unchanged."""
+    return records.withColumn(field, F.lit(sentinel).cast("bigint")) if field in records.columns else records
 
 
 def log_range(records: DataFrame, field: str, name: str) -> DataFrame:
@@ -43,7 +51,7 @@ def log_range(records: DataFrame, field: str, name: str) -> DataFrame:
     return records.observe(name, *map(F.expr, measures))
 
 
-TRANSFORMS = {"convert_time": convert_time, "subtract_millis": subtract_millis, "log_range": log_range}
+TRANSFORMS = {transform.__name__: transform for transform in (convert_time, subtract_millis, set_sentinel, log_range)}
 
 
 def build_chain(steps: Sequence[Mapping]) -> Callable[[DataFrame], DataFrame]:

@@ -6,15 +6,15 @@ refitting it need no second pass; the few extra rows of the refit come from the
 """
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import TypedDict
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from marketflow.operators.blockwise import Block, pack, reduce_blocks
-from marketflow.operators.keys import aggregate
+from marketflow.operators.blockwise import Block, Reduction, pack, reduce_series
+from marketflow.operators.frames import aggregate
 from marketflow.operators.series import Series
 
 MIN_VALUES = 20
@@ -36,12 +36,12 @@ _CRITICAL_VALUES = {
 _NOISE = 1e-12
 
 _RESULT = (
-    "diff_order INT, n BIGINT, used_lag INT, n_obs BIGINT, adf_statistic DOUBLE, p_value DOUBLE, "
+    "ticker STRING, diff_order INT, n BIGINT, used_lag INT, n_obs BIGINT, adf_statistic DOUBLE, p_value DOUBLE, "
     "critical_1 DOUBLE, critical_5 DOUBLE, critical_10 DOUBLE"
 )
 
 
-class _Regression(NamedTuple):
+class _Regression(TypedDict):
     factor: np.ndarray
     head: np.ndarray
     largest_close: float
@@ -64,17 +64,18 @@ def unit_root_tests(series: Series, diff_orders: Sequence[int]) -> DataFrame:
     largest regression is singular or fits perfectly.
     """
 
-    def summarise(block: Block) -> list[_Regression]:
-        return [_summarise(block, order) for order in diff_orders]
+    def summarise(row: dict) -> list[_Regression]:
+        return [_summarise(Block.unpack(row), order) for order in diff_orders]
 
     def merge(summaries: list[list[_Regression]]) -> list[_Regression]:
         return [_merge(parts) for parts in zip(*summaries)]
 
-    def finish(summary: list[_Regression], _ticker: str, n: int) -> list[dict]:
-        tested = [(order, regression) for order, regression in zip(diff_orders, summary) if n > order]
-        return [{"diff_order": order, "n": n - order, **_test(regression, n - order)} for order, regression in tested]
+    def finish(key: dict, summary: list[_Regression]) -> Iterator[dict]:
+        for order, regression in zip(diff_orders, summary):
+            if (n := key["n"] - order) > 0:
+                yield {"diff_order": order, "n": n, **_test(n, **regression)}
 
-    return reduce_blocks(pack(series, ["close_price"]), summarise, merge, finish, _RESULT)
+    return reduce_series(pack(series, ["close_price"]), Reduction(summarise, merge, finish, _RESULT))
 
 
 def differencing_orders(series: Series) -> DataFrame:
@@ -110,20 +111,22 @@ def _summarise(block: Block, order: int) -> _Regression:
     first_needed = max(block.first_own - block.start - (lags + 1 + order), 0)
     values = np.diff(closes[first_needed:], order)
     head = np.diff(closes, order)[: lags + 1] if block.start == 0 else values[:0]
-    return _Regression(_triangular(_design(values, lags)), head, np.abs(closes).max())
+    return _Regression(factor=_triangular(_design(values, lags)), head=head, largest_close=np.abs(closes).max())
 
 
 def _merge(parts: Sequence[_Regression]) -> _Regression:
-    factors, heads, closes = zip(*parts)
-    return _Regression(_triangular(*factors), max(heads, key=len), max(closes))
+    return _Regression(
+        factor=_triangular(*(part["factor"] for part in parts)),
+        head=max((part["head"] for part in parts), key=len),
+        largest_close=max(part["largest_close"] for part in parts),
+    )
 
 
-def _test(regression: _Regression, n: int) -> dict:
+def _test(n: int, factor: np.ndarray, head: np.ndarray, largest_close: float) -> dict:
     if n < MIN_VALUES:
         return {}
-    factor = regression.factor
     common_rows = n - 1 - max_lag(n)
-    if not np.all(np.abs(factor.diagonal()[1:]) > _NOISE * regression.largest_close * math.sqrt(common_rows)):
+    if not np.all(np.abs(factor.diagonal()[1:]) > _NOISE * largest_close * math.sqrt(common_rows)):
         return {}
 
     squared_errors = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
@@ -131,7 +134,7 @@ def _test(regression: _Regression, n: int) -> dict:
 
     # With the previous value as the last regressor, its t-statistic can be read off the refitted factor.
     columns = [0, *range(2, lag + 2), 1, -1]
-    refit = _triangular(factor[:, columns], _design(regression.head, lag)[:, columns])
+    refit = _triangular(factor[:, columns], _design(head, lag)[:, columns])
     n_obs = n - 1 - lag
     statistic = float(np.sign(refit[-2, -2]) * refit[-2, -1] / abs(refit[-1, -1]) * math.sqrt(n_obs - lag - 2))
     critical = {name: _polynomial(terms, 1 / n_obs) for name, terms in _CRITICAL_VALUES.items()}

@@ -8,29 +8,29 @@ from marketflow.functions.calendars import trading_date
 from marketflow.functions.times import in_period, time_literal
 from marketflow.operators.bars import daily_bars, distinct_bars, intraday_bars, latest_bars, minute_bars
 from marketflow.schemas import BAR_VALUES
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 
 
 def minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll all staged minute bars up to one bar per ticker and day."""
-    return daily_bars(minute_bars(read_table(spark, data_dir, "stock_data")))
+    return daily_bars(minute_bars(read_bars(spark, data_dir)))
 
 
 def intraday_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive five-minute, quarter-hour and hourly bars from the staged minute bars."""
-    return intraday_bars(minute_bars(read_table(spark, data_dir, "stock_data")))
+    return intraday_bars(minute_bars(read_bars(spark, data_dir)))
 
 
 def latest_bars_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the most recent bars of every ticker, by their own time and not by when they were staged."""
-    return latest_bars(read_table(spark, data_dir, "stock_data"), count)
+    return latest_bars(read_bars(spark, data_dir), count)
 
 
 def target_date_bars(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 29)) -> DataFrame:
     """Fetch the bars of the current trading date, which on a weekend is the Friday before."""
     target = trading_date(as_of)
-    bars = read_table(spark, data_dir, "stock_data").where(in_period("bar_time", target, target + timedelta(days=1)))
+    bars = read_bars(spark, data_dir).where(in_period("bar_time", target, target + timedelta(days=1)))
     return distinct_bars(bars).selectExpr(
         "ticker", "bar_time", f"DATE '{target}' AS target_date", "timeframe", *BAR_VALUES
     )
@@ -40,7 +40,7 @@ def history_today_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = date(2024, 12, 30)
 ) -> DataFrame:
     """Store settled bars as the table `history` and today's as `today`, and return both with their `period`."""
-    bars = read_table(spark, data_dir, "stock_data").where(f"bar_time < {time_literal(today + timedelta(days=1))}")
+    bars = read_bars(spark, data_dir).where(f"bar_time < {time_literal(today + timedelta(days=1))}")
     bars = distinct_bars(bars).selectExpr("ticker", "bar_time", "close_price", "volume")
     store = Store.for_job(spark, "history_today_split", output_dir)
     with store.commit() as commit:

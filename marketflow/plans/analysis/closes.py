@@ -1,4 +1,4 @@
-"""Statistics of each ticker's closes, taken in time order with all timeframes together."""
+"""Statistics of each ticker's closes, in time order and with all timeframes together unless one is named."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,61 +7,65 @@ from marketflow.operators.quartiles import approximate_quartiles, box_plot, outl
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_differences, with_moving_averages
 from marketflow.operators.series import Series
 from marketflow.operators.unit_root import differencing_orders, unit_root_lookback, unit_root_tests
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 
 
-def moving_averages_full_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages_full_window(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Compute 30- and 90-row moving averages for charts, which stay empty until their window is full."""
-    series = Series.of(read_table(spark, data_dir, "stock_data"), lookback=AVERAGE_LOOKBACK)
+    series = Series.of(read_bars(spark, data_dir, timeframe), lookback=AVERAGE_LOOKBACK)
     averaged = with_moving_averages(series, full_windows=True).rows()
     return averaged.selectExpr("ticker", "bar_time", "close_price", "ma30", "ma90")
 
 
-def close_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_differences(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Difference each ticker's closes once. A null close takes out its own row and the next."""
-    differenced = with_differences(Series.of(read_table(spark, data_dir, "stock_data"), lookback=1)).rows()
+    differenced = with_differences(Series.of(read_bars(spark, data_dir, timeframe), lookback=1)).rows()
     return differenced.where("close_diff IS NOT NULL").selectExpr("ticker", "bar_time", "previous_time", "close_diff")
 
 
-def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def stationarity_test(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Test each ticker's closes for a unit root (augmented Dickey-Fuller)."""
-    series = Series.of_closes(read_table(spark, data_dir, "stock_data"), unit_root_lookback)
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), unit_root_lookback)
     return unit_root_tests(series, [0]).drop("diff_order")
 
 
-def stationarity_test_differenced(spark: SparkSession, data_dir: str) -> DataFrame:
+def stationarity_test_differenced(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Test each ticker's price changes for a unit root, to see whether one differencing is enough."""
-    series = Series.of_closes(read_table(spark, data_dir, "stock_data"), unit_root_lookback)
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), unit_root_lookback)
     return unit_root_tests(series, [1]).drop("diff_order")
 
 
-def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def differencing_order(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Find how often each ticker's closes must be differenced to be stationary."""
-    return differencing_orders(Series.of_closes(read_table(spark, data_dir, "stock_data"), unit_root_lookback))
+    return differencing_orders(Series.of_closes(read_bars(spark, data_dir, timeframe), unit_root_lookback))
 
 
-def close_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_box_plot(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Compute the exact box-plot figures of each ticker's closes."""
-    return box_plot(Series.of_closes(read_table(spark, data_dir, "stock_data")))
+    return box_plot(Series.of_closes(read_bars(spark, data_dir, timeframe)))
 
 
-def close_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_outliers(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """List the closes that lie beyond the fences of their ticker's box plot."""
-    return outliers(Series.of_closes(read_table(spark, data_dir, "stock_data")))
+    return outliers(Series.of_closes(read_bars(spark, data_dir, timeframe)))
 
 
-def close_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_quartiles_approx(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Approximate the quartiles of all staged closes per ticker, in one cheap pass."""
-    return approximate_quartiles(read_table(spark, data_dir, "stock_data"))
+    return approximate_quartiles(read_bars(spark, data_dir, timeframe))
 
 
-def close_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
+def close_autocorrelation(
+    spark: SparkSession, data_dir: str, timeframe: str | None = None, max_lag: int = MAX_LAG
+) -> DataFrame:
     """Compute each ticker's autocorrelation by lag, with its 95% band."""
-    series = Series.of_closes(read_table(spark, data_dir, "stock_data"), max_lag)
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), max_lag)
     return autocorrelations(correlograms(series, max_lag))
 
 
-def close_partial_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
+def close_partial_autocorrelation(
+    spark: SparkSession, data_dir: str, timeframe: str | None = None, max_lag: int = MAX_LAG
+) -> DataFrame:
     """Compute each ticker's partial autocorrelation by lag, with its 95% band."""
-    series = Series.of_closes(read_table(spark, data_dir, "stock_data"), max_lag)
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), max_lag)
     return partial_autocorrelations(correlograms(series, max_lag), max_lag)

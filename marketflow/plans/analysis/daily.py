@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import price_files
 from marketflow.operators.daily import SEASON_DAYS, daily_closes, decompose, interpolate, with_previous_close
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_price_history
 
 
 def previous_business_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each daily close beside that of the previous business day; an older close never stands in."""
-    return with_previous_close(daily_closes(read_table(spark, data_dir, "stock_data")))
+    return with_previous_close(daily_closes(read_bars(spark, data_dir)))
 
 
 def daily_close_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each ticker's daily closes on a full calendar and interpolate the missing days."""
-    return interpolate(daily_closes(read_table(spark, data_dir, "stock_data")))
+    return interpolate(daily_closes(read_bars(spark, data_dir)))
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = SEASON_DAYS) -> DataFrame:
     """Split each ticker's daily price into a trend, a repeating pattern and a residual."""
-    return decompose(daily_closes(read_table(spark, data_dir, "stock_data")), period)
+    return decompose(daily_closes(read_bars(spark, data_dir)), period)
 
 
 def price_history_clean(

@@ -9,23 +9,27 @@ from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.series import Series
 from marketflow.operators.unit_root import unit_root_lookback, unit_root_tests
 from marketflow.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 from marketflow.tables.star import Star
 
 
 def moving_average_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the joined star schema with 30- and 90-row moving averages as CSV, and return the export.
-
-    Staged bars that the star tables in `output_dir` lack are loaded first. The export is `moving_averages`.
-    """
+    """Load the staged bars into star tables, then export these joined and with moving averages as CSV."""
     store = Store.for_job(spark, "moving_average_export", output_dir)
     star = Star(store)
     with store.commit() as commit:
-        star.insert(commit, read_table(spark, data_dir, "stock_data").dropna(subset=BAR_KEY), "bar_id")
-    series = Series.of(star.joined(), ["timeframe", *BAR_VALUES], AVERAGE_LOOKBACK, arrival="price_id")
+        star.insert(commit, read_bars(spark, data_dir).dropna(subset=BAR_KEY), "bar_id")
+    return export_star(spark, store.root)
+
+
+def export_star(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Join the stored star tables, add 30- and 90-row moving averages and replace the CSV export `moving_averages`."""
+    star = Star(Store(spark, output_dir))
+    values = ["timeframe", *BAR_VALUES]
+    series = Series.of(star.joined(), values, AVERAGE_LOOKBACK, arrival="price_id", counted_on=star.named_facts())
     averaged = with_moving_averages(series).rows().selectExpr(*BAR_COLUMNS, "ma30", "ma90")
-    return store.save("moving_averages", averaged, form="csv")
+    return star.store.save("moving_averages", averaged, form="csv")
 
 
 def ticker_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +37,7 @@ def ticker_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The series is ordered once and shared. A rerun replaces all results together.
     """
-    bars = read_table(spark, data_dir, "stock_data")
+    bars = read_bars(spark, data_dir)
     closes = Series.of_closes(bars, lambda most_rows: max(AVERAGE_LOOKBACK, MAX_LAG, unit_root_lookback(most_rows)))
     store = Store.for_job(spark, "ticker_analysis_run", output_dir)
     with store.commit() as commit:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.text import quoted_name
-from marketflow.operators.records import envelope
+from marketflow.operators.records import with_envelope
 from marketflow.operators.transforms import NINE_HOURS_MILLIS, build_chain
 from marketflow.sources.databases import Database
 from marketflow.sources.store import Store
@@ -33,7 +33,9 @@ def snapshot_tables(
     }
 
 
-def extract_new_rows(source: DataFrame, table: str, key: str, column: str, store: Store, topic_prefix: str) -> DataFrame:
+def extract_new_rows(
+    source: DataFrame, table: str, key: str, column: str, store: Store, topic_prefix: str
+) -> DataFrame:
     """Publish the rows whose increasing `column` is beyond the stored mark, then store the highest value published.
 
     Returns these rows with their `message`, the `run_no` and the `mark_after` it. A run that stopped before its
@@ -73,4 +75,4 @@ def database_increment(
 
 
 def _publish(rows: DataFrame, table: str, key: str, topic: Topic, label: str | None = None) -> DataFrame:
-    return topic.publish(rows.withColumn("message", envelope(rows, table, key)), key, label)
+    return topic.publish(with_envelope(rows, table, key), key, label)

@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.models.window_regression import CHANNELS, WINDOW_STEPS
+from marketflow.models import CHANNELS, WINDOW_STEPS
 from marketflow.operators.least_squares import fit_least_squares, fitted_value
 from marketflow.operators.metrics import error_metrics
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.series import IN_BLOCK, Series
 from marketflow.operators.skew import lookup
 from marketflow.operators.splits import is_held_out
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 
 MIN_CLOSES = 100
 
 
-def linear_forecast_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def linear_forecast_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timeframe: str | None = None
+) -> DataFrame:
     """Fit each ticker's close to the previous close and moving averages, and predict its hold-out period.
 
     The least-squares `coefficients` are stored. Tickers that are too short or too regular to fit give no rows.
     """
-    series = with_moving_averages(Series.of_closes(read_table(spark, data_dir, "stock_data"), AVERAGE_LOOKBACK + 1))
+    series = with_moving_averages(Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK + 1))
     inputs = {f"previous_{channel}": f"lag({channel}) OVER ({IN_BLOCK})" for channel in CHANNELS}
     examples = series.with_columns(**inputs).rows().where(f"n >= {MIN_CLOSES} AND row_no > {WINDOW_STEPS}")
     held_out = is_held_out(WINDOW_STEPS)
@@ -33,4 +35,5 @@ def linear_forecast_baseline(spark: SparkSession, data_dir: str, output_dir: str
 
 def score_forecasts(forecasts: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the error `metrics` per ticker of rows with `ticker`, `actual` and `predicted`, and return them."""
-    return Store.for_job(forecasts.sparkSession, "score_forecasts", output_dir).save("metrics", error_metrics(forecasts))
+    store = Store.for_job(forecasts.sparkSession, "score_forecasts", output_dir)
+    return store.save("metrics", error_metrics(forecasts))

@@ -2,28 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.models.window_regression import CHANNELS, WINDOW_STEPS
+from marketflow.models import CHANNELS, WINDOW_STEPS
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_history, with_moving_averages
-from marketflow.operators.scaling import Scaler, extremes
+from marketflow.operators.scaling import Scaler
 from marketflow.operators.series import Series
 from marketflow.operators.splits import fold_number, is_held_out
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 
 
-def feature_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_scaling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timeframe: str | None = None
+) -> DataFrame:
     """Scale the close and its moving averages to 0 to 1 across all tickers, keeping their ranges in `scalers`."""
-    series = with_moving_averages(Series.of_closes(read_table(spark, data_dir, "stock_data"), AVERAGE_LOOKBACK))
-    ranges = Store.for_job(spark, "feature_scaling", output_dir).save("scalers", _ranges(series))
-    scaler = Scaler.load(ranges, CHANNELS)
+    series = with_moving_averages(Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK))
+    scaler = Scaler.fit(series.rows(), CHANNELS)
+    Store.for_job(spark, "feature_scaling", output_dir).save("scalers", scaler.as_table(spark))
     scaled = (f"{scaler.sql(channel)} AS {channel.removesuffix('_price')}_scaled" for channel in CHANNELS)
     return series.rows().selectExpr("ticker", "bar_time", "close_price", *scaled)
 
 
-def sequence_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_STEPS) -> DataFrame:
+def sequence_windows(
+    spark: SparkSession, data_dir: str, timeframe: str | None = None, steps: int = WINDOW_STEPS
+) -> DataFrame:
     """Cut each ticker's scaled series into sliding windows, each labelled with the close that follows it."""
-    series = with_moving_averages(Series.of_closes(read_table(spark, data_dir, "stock_data"), AVERAGE_LOOKBACK + steps))
-    scaler = Scaler.load(_ranges(series), CHANNELS)
+    series = with_moving_averages(Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK + steps))
+    scaler = Scaler.fit(series.rows(), CHANNELS)
     scaled = series.with_columns(label=scaler.sql("close_price"), short=scaler.sql("ma30"), long=scaler.sql("ma90"))
     windows = with_history(scaled, steps, closes="label", ma30s="short", ma90s="long").rows()
     return windows.where(f"row_no > {steps}").selectExpr(
@@ -31,13 +35,9 @@ def sequence_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_STE
     )
 
 
-def chronological_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronological_split_folds(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Assign each ticker's rows, in time order, to an 80/20 hold-out split and to five contiguous folds."""
-    rows = Series.of_closes(read_table(spark, data_dir, "stock_data")).rows()
+    rows = Series.of_closes(read_bars(spark, data_dir, timeframe)).rows()
     return rows.selectExpr(
         "ticker", "bar_time", "row_no", f"IF({is_held_out()}, 'test', 'train') AS split", f"{fold_number()} AS fold"
     )
-
-
-def _ranges(series: Series) -> DataFrame:
-    return series.rows().selectExpr(f"{extremes(CHANNELS)} AS ranges").selectExpr("inline(ranges)")

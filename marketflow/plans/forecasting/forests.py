@@ -1,11 +1,10 @@
 """A random forest per ticker that learns the day's price from the other figures of its price file."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.functions.calendars import business_days
 from marketflow.operators.forests import forest_predictions
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate, union_all, with_columns
 from marketflow.operators.metrics import error_metrics
 from marketflow.operators.price_files import PRICE_COLUMNS, business_day_prices
 from marketflow.operators.splits import FOLDS, fold_number, is_held_out
@@ -66,8 +65,8 @@ def forest_next_year_forecast(
     with store.commit() as commit:
         days = _usable_days(commit, read_price_history(spark, data_dir, csv_dir))
         past = days.where(f"NOT ({is_held_out()})").selectExpr("*", *_roles(_FINAL, "true", "false"))
-        future = days.where("row_no = n").withColumn("price_date", F.explode(business_days(year)))
-        roles = past.unionByName(future.selectExpr("*", *_roles(_FINAL, "false", "true"))).unionByName(_fold_roles(days))
+        future = with_columns(days.where("row_no = n"), price_date=f"explode({business_days(year)})")
+        roles = union_all([past, future.selectExpr("*", *_roles(_FINAL, "false", "true")), _fold_roles(days)])
         dated = roles.selectExpr("*", "dayofyear(price_date) AS day_of_year")
         predicted = commit.cache(forest_predictions(dated, [*FEATURES, "day_of_year"]))
         forecasts = predicted.where(f"fit = {_FINAL}").selectExpr(

@@ -1,4 +1,4 @@
-"""Next-close models on 30-step windows of the close and its moving averages, one model per ticker."""
+"""Linear next-close models on 30-step windows of the close and its moving averages, one model per ticker."""
 
 import json
 from collections.abc import Callable, Iterable
@@ -6,54 +6,63 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.models import CHANNELS, WINDOW_STEPS
 from marketflow.models import window_regression as regression
-from marketflow.models.early_stopping import EarlyStopping, best_epoch
-from marketflow.models.window_regression import CHANNELS, WINDOW_STEPS, Settings
-from marketflow.operators.blockwise import Block, flat_map, reduce_blocks
-from marketflow.operators.keys import aggregate
-from marketflow.operators.metrics import error_metrics
+from marketflow.models.early_stopping import MAX_EPOCHS, PATIENCE, EarlyStopping, best_epoch
+from marketflow.models.window_regression import Settings
+from marketflow.operators.blockwise import Reduction, flat_map, reduce_series
+from marketflow.operators.frames import aggregate
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.scaling import Scaler
 from marketflow.operators.series import Series
 from marketflow.plans.forecasting.search import SEED, TRIALS, run_search, trial_random
-from marketflow.plans.forecasting.training_set import SCALERS, Examples, TrainingSet
-from marketflow.sources.inputs import read_table
+from marketflow.plans.forecasting.training_set import (
+    MODELS,
+    SCALERS,
+    TrainingSet,
+    block_examples,
+    loss_curves,
+    predict,
+)
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 
-MODELS = "models"
+_MODEL = "ticker STRING, n BIGINT, weights ARRAY<DOUBLE>"
+_TRIAL = "ticker STRING, trial_no INT, n_train BIGINT, n_validation BIGINT, settings STRING, val_loss DOUBLE"
 
-_MODEL = "n BIGINT, weights ARRAY<DOUBLE>"
 
-
-def sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sequence_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timeframe: str | None = None
+) -> DataFrame:
     """Train each ticker's model on all but the last fifth of its windows, and predict that fifth.
 
     Stores `models`, `scalers`, `predictions`, their `metrics` and the `skipped_tickers` that are too short.
     """
     store = Store.for_job(spark, "sequence_forecast", output_dir)
-    data = TrainingSet.build(store, read_table(spark, data_dir, "stock_data"))
+    data = TrainingSet.build(store, read_bars(spark, data_dir, timeframe))
 
     def train(training: np.ndarray, _held_out: np.ndarray, _ticker: str) -> list[dict]:
         return [{"weights": regression.fit(training, Settings())}]
 
     with store.commit() as commit:
-        models = commit.cache(_from_moments(data, train, _MODEL))
-        predictions = commit.cache(
-            data.predict_hold_out(models, lambda windows, model: regression.predict(windows, model["weights"]))
-        )
-        commit.replace(MODELS, models)
-        commit.replace("predictions", predictions)
-        commit.replace("metrics", error_metrics(predictions))
-        commit.replace("skipped_tickers", data.too_short)
+        data.save_forecast(commit, _from_moments(data, train, _MODEL))
     return store.read("predictions")
 
 
 def sequence_model_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = TRIALS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    timeframe: str | None = None,
+    trials: int = TRIALS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Try random settings for each ticker's model and mark those with the least validation loss."""
+    """Try random settings for each ticker's model and mark those with the least validation loss.
+
+    Stores all `trials` and the `best_trials`. A restart skips the trials that are finished.
+    """
     store = Store.for_job(spark, "sequence_model_search", output_dir)
-    data = TrainingSet.resume(store, read_table(spark, data_dir, "stock_data"))
+    data = TrainingSet.resume(store, read_bars(spark, data_dir, timeframe))
 
     def run_trials(numbers: range) -> DataFrame:
         def try_settings(training: np.ndarray, validation: np.ndarray, ticker: str) -> Iterable[dict]:
@@ -61,24 +70,28 @@ def sequence_model_search(
                 settings = Settings.draw(trial_random(seed, ticker, number))
                 yield {
                     "trial_no": number,
-                    "n_train": int(training[0, 0]),
-                    "n_validation": int(validation[0, 0]),
+                    "n_train": regression.example_count(training),
+                    "n_validation": regression.example_count(validation),
                     "settings": json.dumps(settings._asdict()),
                     "val_loss": regression.mean_squared_error(validation, regression.fit(training, settings)),
                 }
 
-        schema = "trial_no INT, n_train BIGINT, n_validation BIGINT, settings STRING, val_loss DOUBLE"
-        return _from_moments(data, try_settings, schema)
+        return _from_moments(data, try_settings, _TRIAL)
 
     return run_search(store, trials, run_trials)
 
 
 def sequence_training_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_epochs: int = 50, patience: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    timeframe: str | None = None,
+    max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Train each ticker's model epoch by epoch with early stopping; store the `history` and the best `models`."""
     store = Store.for_job(spark, "sequence_training_history", output_dir)
-    data = TrainingSet.build(store, read_table(spark, data_dir, "stock_data"))
+    data = TrainingSet.build(store, read_bars(spark, data_dir, timeframe))
     stopping = EarlyStopping(max_epochs, patience)
 
     def train(training: np.ndarray, validation: np.ndarray, _ticker: str) -> list[dict]:
@@ -87,37 +100,35 @@ def sequence_training_history(
             models.append(next(epochs))
             val_losses.append(regression.mean_squared_error(validation, models[-1]))
         losses = [regression.mean_squared_error(training, weights) for weights in models]
-        best = best_epoch(val_losses)
-        return [{"weights": models[best - 1], "best_epoch": best, "loss": losses, "val_loss": val_losses}]
+        return [{"weights": models[best_epoch(val_losses) - 1], "losses": losses, "val_losses": val_losses}]
 
     with store.commit() as commit:
-        schema = f"{_MODEL}, best_epoch INT, loss ARRAY<DOUBLE>, val_loss ARRAY<DOUBLE>"
-        trained = commit.cache(_from_moments(data, train, schema))
-        curves = trained.selectExpr("ticker", "best_epoch", "posexplode(arrays_zip(loss, val_loss)) AS (done, losses)")
-        commit.replace(MODELS, trained.drop("loss", "val_loss"))
-        commit.replace(
-            "history", curves.selectExpr("ticker", "done + 1 AS epoch", "losses.*", "done + 1 = best_epoch AS is_best")
-        )
+        trained = commit.cache(_from_moments(data, train, f"{_MODEL}, losses ARRAY<DOUBLE>, val_losses ARRAY<DOUBLE>"))
+        data.save_models(commit, trained)
+        commit.replace("history", loss_curves(trained))
     return store.read("history")
 
 
-def next_close_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def next_close_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timeframe: str | None = None
+) -> DataFrame:
     """Train and save each ticker's model on all its windows, then predict its next close from the saved files."""
     store = Store.for_job(spark, "next_close_scoring", output_dir)
-    data = TrainingSet.build(store, read_table(spark, data_dir, "stock_data"))
+    data = TrainingSet.build(store, read_bars(spark, data_dir, timeframe))
 
     def train(earlier: np.ndarray, latest: np.ndarray, _ticker: str) -> list[dict]:
         return [{"weights": regression.fit(earlier + latest, Settings())}]
 
-    store.save(MODELS, _from_moments(data, train, _MODEL))
-    return score_latest_bars(spark, data_dir, store.root)
+    with store.commit() as commit:
+        data.save_models(commit, _from_moments(data, train, _MODEL))
+    return score_latest_bars(spark, data_dir, store.root, timeframe)
 
 
-def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Predict each ticker's next close from its latest 30 bars, with the models and scalers saved in `model_dir`."""
+def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str, timeframe: str | None = None) -> DataFrame:
+    """Predict each ticker's next close from its latest 30 bars, with the linear or recurrent models in `model_dir`."""
     saved = Store(spark, model_dir)
     scaler = Scaler.load(saved.read(SCALERS), CHANNELS)
-    series = Series.of_closes(read_table(spark, data_dir, "stock_data"), AVERAGE_LOOKBACK)
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK)
     recent = series.transform(lambda rows: rows.where(f"row_no > n - {WINDOW_STEPS + AVERAGE_LOOKBACK}"))
     windows = aggregate(
         with_moving_averages(recent).rows().where(f"n >= {WINDOW_STEPS} AND row_no > n - {WINDOW_STEPS}"),
@@ -129,7 +140,7 @@ def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
 
     def score(row: dict) -> list[dict]:
         window = scaler.scale(row["cells"].reshape(1, WINDOW_STEPS, len(CHANNELS)))
-        return [row | {"predicted": scaler.restore(regression.predict(window, row["weights"]), "close_price")[0]}]
+        return [row | {"predicted": scaler.restore(predict(window, row), "close_price")[0]}]
 
     schema = "ticker STRING, last_time TIMESTAMP_NTZ, last_close DOUBLE, predicted DOUBLE"
     return flat_map(windows.join(saved.read(MODELS), "ticker"), score, schema)
@@ -141,12 +152,10 @@ def _from_moments(
     """Add up each ticker's training and held-out moments over its blocks, and let `learn` make rows of them."""
     scaler = data.scaler
 
-    def summarise(block: Block) -> np.ndarray:
-        windows, labels, training = Examples.of(block, scaler)
-        parts = (slice(training), slice(training, None))
-        return np.stack([regression.moments(windows[part], labels[part]) for part in parts])
+    def summarise(row: dict) -> np.ndarray:
+        return np.stack([regression.moments(*examples) for examples in block_examples(row, scaler)])
 
-    def finish(moments: np.ndarray, ticker: str, n: int) -> list[dict]:
-        return [{"n": n, **row} for row in learn(*moments, ticker)]
+    def finish(key: dict, moments: np.ndarray) -> Iterable[dict]:
+        return learn(*moments, key["ticker"])
 
-    return reduce_blocks(data.blocks, summarise, sum, finish, schema)
+    return reduce_series(data.blocks, Reduction(summarise, sum, finish, schema))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.functions.json_text import json_object, json_string
+from marketflow.functions.json_text import json_integer, json_number, json_object, json_string
 from marketflow.functions.numbers import is_finite
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.ranking import with_places
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_trial_files
@@ -12,24 +12,32 @@ from marketflow.sources.text_files import read_trial_files
 # A trial file's path names its ticker and its number.
 _TRIAL_PATH = r"lstm_stock_model_([^/]+)/trial_(\d+)/trial\.json\z"
 
-# Units are read for this many layers, which is far more than any search stacks.
-_MAX_LAYERS = 16
-_UNITS = tuple(f"units_{layer}" for layer in range(_MAX_LAYERS))
-
-_TRIAL = f"""STRUCT<
+_TRIAL = """STRUCT<
     status: VARIANT, score: DOUBLE, best_step: INT,
-    hyperparameters: STRUCT<`values`: STRUCT<
-        num_layers: INT, learning_rate: DOUBLE, {", ".join(f"{units}: INT" for units in _UNITS)}>>,
+    hyperparameters: STRUCT<`values`: MAP<STRING, VARIANT>>,
     metrics: STRUCT<metrics: STRUCT<loss: STRUCT<observations: VARIANT>>>>"""
 
-_IS_CANDIDATE = f"(status = 'COMPLETED' AND {is_finite('score')}) IS TRUE"
+_IS_CANDIDATE = f"((status = 'COMPLETED' AND {is_finite('score')}) IS TRUE)"
 _BEST_FIRST = ("score", "trial_no", "file_path")
 
+_REPORT = r"""concat_ws('\n',
+    concat('Ticker: ', ticker),
+    concat('Best of ', candidates, ' completed trials: number ', trial_no, ' with validation loss ', score),
+    concat('Layers: ', coalesce(STRING(num_layers), 'unknown')),
+    transform(layer_units, (units, i) -> concat('Layer ', i + 1, ': ', coalesce(STRING(units), 'unknown'), ' units')),
+    concat('Learning rate: ', coalesce(STRING(learning_rate), 'unknown'), '\n')) AS report"""
+
 
 def parse_trials(files: DataFrame) -> DataFrame:
     """One flat row per trial file, with `readable` false and null fields if it isn't one whole JSON object."""
-    parsed = files.where(f"file_path RLIKE r'{_TRIAL_PATH}'").withColumn("trial", json_object("content", _TRIAL, "null"))
-    loss = "try_variant_get(trial.metrics.metrics.loss.observations, '$[0].value[0]')"
+    trial_files = files.where(f"file_path RLIKE r'{_TRIAL_PATH}'")
+    parsed = with_columns(
+        with_columns(trial_files, trial=json_object("content", _TRIAL, nan_as="null")),
+        settings="trial.hyperparameters.`values`",
+        first_loss="try_variant_get(trial.metrics.metrics.loss.observations, '$[0].value[0]')",
+    )
+    layers = json_integer("settings.num_layers", "INT")
+    units_of_layer = json_integer("settings[concat('units_', layer)]", "INT")
     return parsed.selectExpr(
         "file_path",
         f"regexp_extract(file_path, r'{_TRIAL_PATH}', 1) AS ticker",
@@ -38,8 +46,11 @@ def parse_trials(files: DataFrame) -> DataFrame:
         f"{json_string('trial.status')} AS status",
         "trial.score",
         "trial.best_step",
-        "trial.hyperparameters.`values`.*",
-        f"IF(schema_of_variant({loss}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({loss} AS DOUBLE)) AS train_loss",
+        f"{layers} AS num_layers",
+        f"{json_number('settings.learning_rate')} AS learning_rate",
+        *(f"{json_integer(f'settings.{units}', 'INT')} AS {units}" for units in ("units_0", "units_1", "units_2")),
+        f"transform(array_repeat(0, {layers}), (unused, layer) -> {units_of_layer}) AS layer_units",
+        f"{json_number('first_loss')} AS train_loss",
     )
 
 
@@ -47,36 +58,37 @@ def trial_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning_dir: str | None = None
 ) -> DataFrame:
     """Flatten all trials into a `leaderboard` that ranks each ticker's completed ones; list `unreadable_files`."""
-    fields = ("file_path", "ticker", "trial_no", "status", "score", "best_step", "num_layers", "learning_rate")
     store = Store.for_job(spark, "trial_leaderboard", output_dir)
     with store.commit() as commit:
-        files = commit.cache(parse_trials(read_trial_files(spark, data_dir, tuning_dir)).drop(*_UNITS[3:]))
-        trials = files.where("readable").selectExpr(*fields, *_UNITS[:3], "train_loss")
+        files = commit.cache(parse_trials(read_trial_files(spark, data_dir, tuning_dir)).drop("layer_units"))
+        trials = files.where("readable").drop("readable")
         placed = with_places(trials.where(_IS_CANDIDATE), "ticker", _BEST_FIRST)
-        commit.replace("leaderboard", placed.unionByName(trials.where(f"NOT ({_IS_CANDIDATE})"), True))
+        others = trials.where(f"NOT {_IS_CANDIDATE}")
+        commit.replace("leaderboard", placed.unionByName(others, allowMissingColumns=True))
         commit.replace("unreadable_files", files.where("NOT readable").select("file_path", "ticker", "trial_no"))
     return store.read("leaderboard")
 
 
 def best_trial_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tuning_dir: str | None = None,
+    file_per_ticker: bool = False,
 ) -> DataFrame:
-    """Find each ticker's best completed trial, and write its settings as a text file under `reports`."""
+    """Find each ticker's best completed trial, and write its layers, units and learning rate as a text report.
+
+    The `reports` share their files, a paragraph each, unless there are few enough tickers for `file_per_ticker`.
+    """
     candidates = parse_trials(read_trial_files(spark, data_dir, tuning_dir)).where(_IS_CANDIDATE)
-    trial = f"struct({', '.join(_BEST_FIRST)}, num_layers, array({', '.join(_UNITS)}) AS units, learning_rate)"
+    trial = f"struct({', '.join(_BEST_FIRST)}, num_layers, layer_units, learning_rate)"
+    fields = ("trial_no", "score", "num_layers", "layer_units", "learning_rate")
     best = aggregate(candidates, ["ticker"], candidates="count(*)", best=f"min({trial})").selectExpr(
-        *("ticker", "candidates", "best.trial_no", "best.score", "best.num_layers"),
-        "transform(array_repeat(0, best.num_layers), (unused, layer) -> get(best.units, layer)) AS layer_units",
-        "best.learning_rate",
+        "ticker", "candidates", *(f"best.{field}" for field in fields)
     )
-    report = r"""concat_ws('\n',
-        concat('Ticker: ', ticker),
-        concat('Best of ', candidates, ' completed trials: number ', trial_no, ' with validation loss ', score),
-        concat('Layers: ', coalesce(STRING(num_layers), 'unknown')),
-        transform(layer_units, (units, i) -> concat('Layer ', i + 1, ': ', coalesce(STRING(units), 'unknown'), ' units')),
-        concat('Learning rate: ', coalesce(STRING(learning_rate), 'unknown'))) AS report"""
     store = Store.for_job(spark, "best_trial_report", output_dir)
     with store.commit() as commit:
         commit.replace("best_trials", commit.cache(best))
-        commit.replace("reports", best.selectExpr(report, "ticker"), ["ticker"], "text")
+        folders = ["ticker"] if file_per_ticker else []
+        commit.replace("reports", best.selectExpr(_REPORT, *folders), folders, "text")
     return store.read("best_trials")

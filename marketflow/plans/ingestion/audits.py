@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import aggregate
-from marketflow.operators.skew import lookup
+from marketflow.operators.frames import aggregate
+from marketflow.operators.skew import lookup, spread_scan
 from marketflow.operators.ticks import COMPLETE_TICK
 from marketflow.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from marketflow.sources.inputs import read_table
@@ -14,7 +14,7 @@ def tick_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Part tick messages into `clean_ticks` and a `quarantine` with reasons, so that no bad message stops a load."""
     store = Store.for_job(spark, "tick_quarantine", output_dir)
     with store.commit() as commit:
-        checked = commit.cache(COMPLETE_TICK.check(read_table(spark, data_dir, "tick_messages")))
+        checked = commit.cache(_checked_ticks(spark, data_dir))
         commit.replace("clean_ticks", COMPLETE_TICK.accepted(checked))
         commit.replace("quarantine", COMPLETE_TICK.rejected(checked))
     return store.read("quarantine")
@@ -25,7 +25,7 @@ def topic_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
     One aggregation picks each side's first version of a bar and pairs the two, so no join is needed.
     """
-    ticks = COMPLETE_TICK.accepted(COMPLETE_TICK.check(read_table(spark, data_dir, "tick_messages")))
+    ticks = COMPLETE_TICK.accepted(_checked_ticks(spark, data_dir))
     staged = read_table(spark, data_dir, "stock_data").dropna(subset=BAR_KEY)
     both = ticks.selectExpr("msg_offset", *BAR_COLUMNS).unionByName(staged, allowMissingColumns=True)
     bars = aggregate(
@@ -64,3 +64,7 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         mark="max(last_processed_time)",
         bars_after_mark="count_if(last_processed_time IS NULL OR bar_time > last_processed_time)",
     )
+
+
+def _checked_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return COMPLETE_TICK.check(spread_scan(read_table(spark, data_dir, "tick_messages"), "msg_offset"))

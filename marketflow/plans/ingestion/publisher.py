@@ -1,6 +1,6 @@
 """Publishing the vendor's quotes for the watched tickers to the tick topic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from marketflow.functions.times import time_literal
 from marketflow.operators.marks import latest_times, resume_points, upsert_marks, watched_tickers
 from marketflow.operators.quotes import INTRADAY_TIMEFRAMES, due_quotes, finest_latest_times
-from marketflow.operators.ticks import tick_message
-from marketflow.sources.inputs import read_table
+from marketflow.operators.ticks import with_tick_message
+from marketflow.sources.inputs import TICK_TOPIC, read_table
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_watchlist
 from marketflow.sources.topics import Topic
 from marketflow.tables.staging import MARKS
 
-TICK_TOPIC = "ticks"
-
 
 class QuotePublisher:
     """Publishes quotes from each ticker's stored mark on.
@@ -33,17 +31,18 @@ class QuotePublisher:
 
     def backfill(self, now: datetime) -> DataFrame:
         """Publish the daily bars since the marks, and return them."""
-        return self._publish_and_mark("backfill", self._history(now), latest_times)
+        return self._publish_and_mark("backfill", self._since_marks("history_start", ["1d"], now), latest_times)
 
     def poll(self, now: datetime) -> DataFrame:
         """Publish the hourly to one-minute bars since the marks, and return them."""
-        starts = resume_points(self.watchlist, self.store.read(MARKS), now).selectExpr("ticker", "intraday_start AS start")
-        return self._publish_and_mark("poll", due_quotes(self._quotes, starts, INTRADAY_TIMEFRAMES, now), finest_latest_times)
+        due = self._since_marks("intraday_start", INTRADAY_TIMEFRAMES, now)
+        return self._publish_and_mark("poll", due, finest_latest_times)
 
     def publish_day(self, day: date) -> DataFrame:
         """Publish the daily bars since the marks up to a day and all minute bars of that day, and return them."""
         minutes = self.between("1m", day, day + timedelta(days=1))
-        return self._publish_and_mark("day", self._history(day).unionByName(minutes), latest_times)
+        history = self._since_marks("history_start", ["1d"], day)
+        return self._publish_and_mark("day", history.unionByName(minutes), latest_times)
 
     def between(self, timeframe: str, start: date | datetime, end: date | datetime) -> DataFrame:
         """The watched tickers' complete quotes of one timeframe in a period, whatever the marks."""
@@ -52,11 +51,11 @@ class QuotePublisher:
 
     def publish(self, quotes: DataFrame, label: str) -> DataFrame:
         """Publish quotes as tick messages in the order of their ids, without touching the marks."""
-        return self.topic.publish(quotes.withColumn("message", tick_message()), "quote_id", label)
+        return self.topic.publish(with_tick_message(quotes), "quote_id", label)
 
-    def _history(self, end: date | datetime) -> DataFrame:
-        starts = resume_points(self.watchlist, self.store.read(MARKS), end).selectExpr("ticker", "history_start AS start")
-        return due_quotes(self._quotes, starts, ["1d"], end)
+    def _since_marks(self, start: str, timeframes: Sequence[str], end: date | datetime) -> DataFrame:
+        starts = resume_points(self.watchlist, self.store.read(MARKS), end).selectExpr("ticker", f"{start} AS start")
+        return due_quotes(self._quotes, starts, timeframes, end)
 
     def _publish_and_mark(self, step: str, quotes: DataFrame, marks_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         run = self.store.counter(step) + 1

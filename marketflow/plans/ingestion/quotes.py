@@ -12,7 +12,7 @@ from marketflow.operators.marks import HISTORY_START, latest_times, mark_changes
 from marketflow.operators.quotes import timed_quotes
 from marketflow.operators.skew import lookup
 from marketflow.plans.ingestion.publisher import QuotePublisher
-from marketflow.schemas import BAR_COLUMNS, BAR_VALUES, PRICES
+from marketflow.schemas import BAR_COLUMNS, BAR_VALUES, PRICES, TIME_KEY
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_watchlist
@@ -23,6 +23,8 @@ from marketflow.tables.star import Star
 DEFAULT_NOW = datetime(2025, 1, 1)
 POLL_PERIOD = timedelta(minutes=10)
 
+_LANDING_ORDER = ("timeframe", "bar_time", "quote_id")
+
 
 def quote_backfill_publish(
     spark: SparkSession,
@@ -91,12 +93,12 @@ def ingest_day_cycle(
     A day that is already consolidated is left alone, because its minutes would otherwise be counted twice.
     """
     store = Store.for_job(spark, "ingest_day_cycle", output_dir)
-    staging = Staging(store, read_table(spark, data_dir, STAGING), read_table(spark, data_dir, MARKS))
+    staging = Staging(store, read_table(spark, data_dir, STAGING), read_table(spark, data_dir, MARKS), TIME_KEY)
     finished = f"consolidated-{day}"
     if not store.counter(finished):
         publisher = QuotePublisher(store, data_dir, watchlist_csv)
         publisher.publish_day(day)
-        load_staging(publisher.topic.stream(), staging, key=("ticker", "bar_time"))
+        load_staging(publisher.topic.stream(), staging)
         with store.commit() as commit:
             staging.consolidate(commit, day, publisher.watchlist)
             commit.counters[finished] = 1
@@ -134,8 +136,9 @@ def ticker_mark_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Overwrite the stored marks with the latest times in the delivered quotes, and report what changed."""
     store = Store.for_job(spark, "ticker_mark_upsert", output_dir)
     marks = store.read(MARKS) if MARKS in store else read_table(spark, data_dir, MARKS)
+    batch_marks = latest_times(timed_quotes(read_table(spark, data_dir, "quote_bars")))
     with store.commit() as commit:
-        changes = commit.cache(mark_changes(marks, latest_times(timed_quotes(read_table(spark, data_dir, "quote_bars")))))
+        changes = commit.cache(mark_changes(marks, batch_marks))
         commit.replace(MARKS, changes.selectExpr("ticker", "new_mark AS last_processed_time"))
         commit.replace("mark_changes", changes)
     return store.read("mark_changes")
@@ -151,7 +154,7 @@ def bar_range_scan(
     watchlist_csv: str | None = None,
 ) -> DataFrame:
     """Land all quotes by timeframe and time, then serve one request for the listed tickers from the landed copy."""
-    quotes = clustered(timed_quotes(read_table(spark, data_dir, "quote_bars")).distinct(), "timeframe", "bar_time", "quote_id")
+    quotes = clustered(timed_quotes(read_table(spark, data_dir, "quote_bars")).distinct(), *_LANDING_ORDER)
     landed = Store.for_job(spark, "bar_range_scan", output_dir).save("landed_quotes", quotes)
     return requested_bars(landed, read_watchlist(spark, data_dir, watchlist_csv), timeframe, start, end)
 

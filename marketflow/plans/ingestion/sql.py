@@ -25,7 +25,8 @@ _BACKFILL = f"{_OFFERED} AND timeframe = '1d' AND bar_time >= {_HISTORY_START}"
 _INTRADAY = f"{_OFFERED} AND timeframe IN ('1h', '15m', '5m', '1m')"
 
 BACKFILLED_QUOTES_SQL = f"""
-    SELECT quote_id, ticker, bar_time, {VALUES}, max(bar_time) OVER (PARTITION BY ticker) AS new_mark FROM ({_BACKFILL})"""
+    SELECT quote_id, ticker, bar_time, {VALUES}, max(bar_time) OVER (PARTITION BY ticker) AS new_mark
+    FROM ({_BACKFILL})"""
 
 POLLED_QUOTES_SQL = f"""
     SELECT quote_id, ticker, timeframe, bar_time, {VALUES}, {_FINEST_LATEST} AS new_mark
@@ -83,11 +84,13 @@ MARK_CHANGES_SQL = f"""
         ON kept.ticker = batch.ticker"""
 
 REQUESTED_BARS_SQL = f"""
-    SELECT quote_id, ticker, bar_time, nullif(COLUMNS('_price$'), 'NaN'::DOUBLE), volume FROM ({_QUOTES})
+    SELECT quote_id, ticker, bar_time, CASE WHEN NOT isnan(COLUMNS('_price$')) THEN COLUMNS('_price$') END, volume
+    FROM ({_QUOTES})
     WHERE {_WATCHED} AND timeframe = '5m'
         AND bar_time >= TIMESTAMP '2024-12-24 10:00:00' AND bar_time < TIMESTAMP '2024-12-30 12:00:00'"""
 
-PUBLISHED_STAGING_SQL = "SELECT bar_id, ticker, strftime(bar_time, '%Y-%m-%d %H:%M:%S') AS datetime_text FROM stock_data"
+PUBLISHED_STAGING_SQL = """
+    SELECT bar_id, ticker, strftime(bar_time, '%Y-%m-%d %H:%M:%S') AS datetime_text FROM stock_data"""
 
 FLAT_STAGING_SQL = f"SELECT {BAR} FROM stock_data"
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.operators.frames import with_columns
 from marketflow.operators.skew import fits_broadcast, lookup
 from marketflow.session import checkpoint
 from marketflow.sources.inputs import read_table
@@ -22,10 +23,10 @@ def warehouse_cascade_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     members = _settled_members(read_table(spark, data_dir, "dim_members"))
     few_members = fits_broadcast(members)
-    stocks = read_table(spark, data_dir, "dim_stocks").selectExpr("*", "'stock' AS entity", "stock_id AS row_id")
+    stocks = with_columns(read_table(spark, data_dir, "dim_stocks"), entity="'stock'", row_id="stock_id")
     stocks = _judge(stocks, RANGES["stock"], [(parent, members, few_members) for parent in PARENTS["stock"]])
     few_stocks = fits_broadcast(stocks)
-    trades = read_table(spark, data_dir, "market_trades").selectExpr("*", "'trade' AS entity", "STRING(load_seq) AS row_id")
+    trades = with_columns(read_table(spark, data_dir, "market_trades"), entity="'trade'", row_id="STRING(load_seq)")
     parents = [("stock", stocks, few_stocks), *((kind, members, few_members) for kind in MEMBER_KINDS)]
     trades = _judge(trades, RANGES["trade"], parents)
     return members.unionByName(stocks).unionByName(trades).where("reject_round IS NOT NULL")
@@ -33,7 +34,7 @@ def warehouse_cascade_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _settled_members(members: DataFrame) -> DataFrame:
     """Judge the members by the previous verdicts until a pass rejects no further one."""
-    members = members.selectExpr("*", "dim_kind AS entity", "member_id AS row_id")
+    members = with_columns(members, entity="dim_kind", row_id="member_id")
     verdicts = members.selectExpr("entity", "row_id", "INT(NULL) AS reject_round")
     small = fits_broadcast(verdicts)
     previous, rejected = -1, 0

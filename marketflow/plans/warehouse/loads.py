@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import within_range_of
+from marketflow.operators.keys import candidate_matches
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.tables.dimensions import TIME_DIMENSION, Dimensions, add_times
 from marketflow.tables.trades import (
     FACT,
     PARTITION_YEARS,
+    TIME_FIRST_KEY,
     TRADE_KEY,
     add_trades,
     check_lines,
@@ -38,7 +39,7 @@ def warehouse_load(
         loaded = add_trades(commit, checked)
         add_times(commit, loaded)
         if FACT in store:
-            loaded = loaded.unionByName(within_range_of(store.read(FACT), checked, "transaction_time"))
+            loaded = loaded.unionByName(candidate_matches(store.read(FACT), checked, TIME_FIRST_KEY))
         commit.replace(REJECTED_LINES, refused_lines(checked, loaded))
     return store.read(FACT).selectExpr(
         *TRADE_KEY, "load_seq", "stock_id", "company_id", "price", "volume", "transaction_type", "partition_year"

@@ -2,14 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.constraints import (
-    null_counts,
-    orphan_counts,
-    range_violations,
-    references,
-    repeated_keys,
-    union_all,
-)
+from marketflow.operators.constraints import null_counts, orphan_counts, range_violations, references, repeated_keys
+from marketflow.operators.frames import union_all
 from marketflow.schemas import BAR_KEY
 from marketflow.sources.inputs import read_table
 from marketflow.tables.dimensions import MEMBER_KINDS, MEMBER_PARENTS, PARENTS, RANGES

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import format_size
 from marketflow.functions.times import in_period
-from marketflow.operators.keys import aggregate, clustered
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.keys import clustered
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.tables.dimensions import Dimensions
@@ -22,8 +23,8 @@ _TRADE_PERIOD = ("year(transaction_time) AS trade_year", "quarter(transaction_ti
 
 def stock_summary_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored `stock_summary` of mean price and total volume; a failed refresh leaves the old one."""
-    trades = loadable_trades(check_lines(read_table(spark, data_dir, "market_trades"), Dimensions.read(spark, data_dir)))
-    summary = aggregate(trades, ["stock_id"], avg_price="avg(price)", total_volume="sum(volume)")
+    checked = check_lines(read_table(spark, data_dir, "market_trades"), Dimensions.read(spark, data_dir))
+    summary = aggregate(loadable_trades(checked), ["stock_id"], avg_price="avg(price)", total_volume="sum(volume)")
     return Store.for_job(spark, "stock_summary_view", output_dir).save("stock_summary", summary)
 
 
@@ -90,7 +91,7 @@ def fact_partition_stats(
         total_bytes="coalesce(sum(file_size), 0)",
     )
     named = partitions.selectExpr(f"concat('{FACT}_', partition_year) AS partition_name", "row_count", "total_bytes")
-    return named.withColumn("total_size", format_size("total_bytes"))
+    return with_columns(named, total_size=format_size("total_bytes"))
 
 
 def fact_partition_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

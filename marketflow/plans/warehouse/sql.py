@@ -161,5 +161,6 @@ CASCADED_REJECTS_SQL = f"""
 
 LOOKED_UP_TRADES_SQL = """
     SELECT load_seq, transaction_id, transaction_time, stock_id, price, volume FROM market_trades
-    WHERE year(transaction_time) = 2024 AND quarter(transaction_time) = 2 AND volume >= 100 AND transaction_type = 'SELL'
+    WHERE year(transaction_time) = 2024 AND quarter(transaction_time) = 2
+        AND volume >= 100 AND transaction_type = 'SELL'
 """

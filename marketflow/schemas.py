@@ -2,18 +2,23 @@
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "volume")
-BAR_KEY = ("ticker", "bar_time", "timeframe")
-BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES)
+BAR_COLUMNS = ("ticker", "bar_time", "timeframe", *BAR_VALUES)
 
-_VALUES = "open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, volume BIGINT"
-_BAR = f"ticker STRING, bar_time TIMESTAMP_NTZ, {_VALUES}, timeframe STRING"
+# What identifies a bar where timeframes are taken together, and where they are kept apart.
+TIME_KEY = ("bar_time", "ticker")
+BAR_KEY = (*TIME_KEY, "timeframe")
+
+BAR_VALUE_TYPES = "open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, volume BIGINT"
+_BAR = f"ticker STRING, bar_time TIMESTAMP_NTZ, {BAR_VALUE_TYPES}, timeframe STRING"
 _MESSAGES = "msg_offset BIGINT, received_at TIMESTAMP_NTZ, message STRING"
 
 INPUT_SCHEMAS = {
     "stock_data": f"bar_id BIGINT, {_BAR}",
     "tick_messages": _MESSAGES,
     "date_records": _MESSAGES,
-    "quote_bars": f"quote_id BIGINT, ticker STRING, timeframe STRING, bar_date DATE, bar_time TIMESTAMP_NTZ, {_VALUES}",
+    "quote_bars": (
+        f"quote_id BIGINT, ticker STRING, timeframe STRING, bar_date DATE, bar_time TIMESTAMP_NTZ, {BAR_VALUE_TYPES}"
+    ),
     "watchlist": "ticker STRING",
     "ticker_status": "ticker STRING, last_processed_time TIMESTAMP_NTZ",
     "stock_changes": (

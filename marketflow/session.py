@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_ROWS = "spark.marketflow.blockRows"
 BROADCAST_BYTES = "spark.marketflow.broadcastBytes"
 
+# Jobs give the same results without these settings, only more slowly.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "marketflow") -> SparkSession:
     """Return the active session, or start one; master and resources come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given; keys with more are split."""
-    return int(spark.conf.get(BLOCK_ROWS, "50000"))
+    return int(spark.conf.get(BLOCK_ROWS, "100000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is broadcast."""
+    """The size in memory up to which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
@@ -62,8 +63,7 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, which cuts their lineage and outlives any executor."""
+    folder = work_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,20 +1,26 @@
 """SQL databases, written and read by all executors over JDBC."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from marketflow.operators.frames import bounds, with_columns
 from marketflow.session import is_single_process, work_folder
 
 URL = "spark.marketflow.jdbc.url"
 USER = "spark.marketflow.jdbc.user"
 PASSWORD = "spark.marketflow.jdbc.password"
 
+# The embedded database writes no log file, and its writers wait for each other's locks.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.locks.waitTimeout": "-1",
+}
+
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_REQUEST = "10000"
 
@@ -42,13 +48,16 @@ class Database:
             return cls(spark, url, spark.conf.get(USER, None), spark.conf.get(PASSWORD, None))
         if not is_single_process(spark):
             raise ValueError(f"Set {URL} to a database that all executors can reach.")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for name, value in _EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:{work_folder(spark, 'database').removeprefix('file:')};create=true")
 
     def create_table(self, table: str, like: DataFrame, key: str) -> None:
-        """Create a table with the columns of `like` and a primary key, unless it exists."""
-        self._writer(like.limit(0), table).mode("ignore").save()
-        with self._connection() as connection:
+        """Create a table with the columns of `like` and an integer primary key, unless it exists."""
+        # Spark declares a column NOT NULL, as a key must be, only if its expression can't be null.
+        self._writer(with_columns(like.limit(0), **{key: f"coalesce({key}, 0)"}), table).mode("ignore").save()
+        connect = self.spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, self.user, self.password)) as connection:
             catalog = connection.getMetaData()
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             with closing(catalog.getPrimaryKeys(connection.getCatalog(), None, stored_name)) as keys:
@@ -58,16 +67,19 @@ class Database:
                     statement.executeUpdate(f"ALTER TABLE {table} ADD PRIMARY KEY ({self._quoted(key)})")
 
     def insert_absent(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert the rows whose integer key the table lacks, one transaction per task.
+        """Insert the rows whose integer key the table lacks. Each task takes a range of keys in one transaction.
 
         A task that is lost just after its commit makes its own retry break the primary key. The write then starts
         again from what the table holds.
         """
+        low, high = bounds(rows, key)
+        if low is None:
+            return
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            absent = rows.join(self.read(table, key).select(key), key, "left_anti")
+            stored = self._scan(table, key, low, high).where(f"{key} >= {low}L AND {key} <= {high}L").select(key)
+            absent = rows.join(stored, key, "left_anti").repartitionByRange(self.connections, key)
             try:
-                spread = absent.repartition(self.connections, key).sortWithinPartitions(key)
-                self._writer(spread, table).mode("append").save()
+                self._writer(absent.sortWithinPartitions(key), table).mode("append").save()
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
@@ -76,15 +88,16 @@ class Database:
 
     def read(self, table: str, key: str) -> DataFrame:
         """Scan a table over several connections, each taking a range of its integer key."""
-        reader = self.spark.read.format("jdbc").options(**self._options())
         column = self._quoted(key)
         ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) AS ends"
-        low, high = reader.load(dbtable=ends).collect()[0]
-        if low is not None:
-            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return reader.load(dbtable=table, fetchsize=_ROWS_PER_REQUEST)
+        low, high = self.spark.read.load(format="jdbc", dbtable=ends, **self._options()).first()
+        return self._scan(table, key, low or 0, high or 0)
+
+    def _scan(self, table: str, key: str, low: int, high: int) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=table, fetchsize=_ROWS_PER_REQUEST)
+        return reader.load(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
 
-    def _writer(self, rows: DataFrame, table: str):
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options(), dbtable=table, batchsize=_ROWS_PER_REQUEST)
 
     def _options(self) -> dict[str, str]:
@@ -93,8 +106,3 @@ class Database:
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)) as opened:
-            yield opened

@@ -1,17 +1,26 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, under a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.schemas import INPUT_SCHEMAS
 from marketflow.sources import kafka
 from marketflow.sources.folders import Folder
 
+TICK_TOPIC = "tick_messages"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_bars(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
+    """The staged bars of one timeframe, or of all."""
+    bars = read_table(spark, data_dir, "stock_data")
+    return bars if timeframe is None else bars.where(F.col("timeframe") == timeframe)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream.
 
@@ -28,3 +37,8 @@ def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a topic: from Kafka if the session names brokers, else from the input table of that name."""
     servers = spark.conf.get(kafka.SERVERS, None)
     return kafka.read_topic(spark, servers, name) if servers else stream_table(spark, data_dir, name)
+
+
+def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the topic of tick messages."""
+    return stream_messages(spark, data_dir, TICK_TOPIC)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketflow.functions.times import from_epoch_millis
+
 SERVERS = "spark.marketflow.kafka.servers"
 BATCH_MESSAGES = "spark.marketflow.kafka.batchMessages"
 
@@ -14,7 +16,12 @@ _PRODUCER = {"kafka.compression.type": "gzip", "kafka.batch.size": 16384, "kafka
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
     """Stream a topic as `msg_offset`, `received_at` and `message`; `start` applies until there is a checkpoint."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": start,
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
     if batch_messages := spark.conf.get(BATCH_MESSAGES, None):
         options["maxOffsetsPerTrigger"] = batch_messages
     return as_messages(spark.readStream.format("kafka").options(**options).load())
@@ -24,7 +31,7 @@ def as_messages(records: DataFrame) -> DataFrame:
     """Turn Kafka records into messages whose offsets are unique in the topic and keep each partition's order."""
     return records.selectExpr(
         f"`offset` * {_MAX_PARTITIONS} + `partition` AS msg_offset",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.001' SECOND * unix_millis(`timestamp`) AS received_at",
+        f"{from_epoch_millis('unix_millis(`timestamp`)')} AS received_at",
         "CAST(value AS STRING) AS message",
     )
 

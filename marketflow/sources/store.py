@@ -1,8 +1,8 @@
 """A job's output tables, which change together or not at all.
 
-Spark writes every append or replacement to a new folder `<root>/<table>/write=<id>`. A small JSON file under
-`<root>/_commits`, published last, names the folders that make up each table and how far each stream or step has
-come. A job that stops midway thus leaves the previous tables readable, and a restart sees what is already done.
+Spark writes every append or replacement to a new folder `<root>/<table>/write=v<version>-<id>`. A small JSON file
+under `<root>/_commits`, published last, names the folders that make up each table and how far each stream or step
+has come. A job that stops midway thus leaves the previous tables readable, and a restart sees what is already done.
 Files are never changed or removed, so a DataFrame stays valid after its table is replaced.
 
 A store has one writer at a time; a second one fails at its commit.
@@ -16,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from marketflow.operators.keys import bounds
+from marketflow.operators.frames import bounds
+from marketflow.operators.keys import absent_rows
 from marketflow.session import work_folder
 from marketflow.sources.folders import Folder
 
@@ -33,7 +34,10 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_OPTIONS = {"parquet": {}, "text": {}, "csv": _CSV}
+_WRITE_OPTIONS = {"parquet": {}, "text": {}, "csv": _CSV}
+
+# An empty CSV cell is always read as null. Naming another null marker keeps a quoted empty text from being one too.
+_READ_OPTIONS = _WRITE_OPTIONS | {"csv": _CSV | {"nullValue": "<unused null marker>"}}
 
 
 class Store:
@@ -43,9 +47,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
-        latest = self._commits.last("*.json")
         self._state = {"version": 0, "tables": {}, "counters": {}}
-        if latest:
+        if latest := self._commits.last("*.json"):
             self._state = json.loads(self._commits.read_text(latest))
 
     @classmethod
@@ -60,7 +63,7 @@ class Store:
         """The names of all tables."""
         return sorted(self._state["tables"])
 
-    def counter(self, name: str, default: int | None = 0) -> int | None:
+    def counter(self, name: str, default: int = 0) -> int:
         """A committed counter, such as a stream's last batch or the last id given out."""
         return self._state["counters"].get(name, default)
 
@@ -69,29 +72,28 @@ class Store:
         layers = self._state["tables"][table]["layers"] if table in self else []
         return [f"{self.root}/{table}/{folder}" for layer in layers for folder in layer["folders"]]
 
-    def read(self, table: str) -> DataFrame:
-        """A table as last committed, read with its recorded schema."""
-        entry = self._state["tables"][table]
-        location = f"{self.root}/{table}"
+    def read(self, table: str, if_absent: str | None = None) -> DataFrame:
+        """A table as last committed, with its recorded schema. If it is absent, no rows of the DDL `if_absent`."""
+        if table not in self:
+            if if_absent is None:
+                raise LookupError(f"There is no table {table} in {self.root}.")
+            return self.spark.read.schema(if_absent).parquet()
+        entry, location = self._state["tables"][table], f"{self.root}/{table}"
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).format(entry["format"])
         if not entry["layers"]:
             return reader.load([])
-        reader = reader.options(basePath=location, **_OPTIONS[entry["format"]])
+        reader = reader.options(basePath=location, **_READ_OPTIONS[entry["format"]])
         rows = None
         for layer in entry["layers"]:
             added = reader.load([f"{location}/{folder}" for folder in layer["folders"]]).drop("write")
             rows = added if rows is None else rows.where(f"({layer['replaces']}) IS NOT TRUE").unionByName(added)
         return rows
 
-    def read_if_written(self, table: str) -> DataFrame | None:
-        """The table, or None if nothing was ever written to it, which saves a first load all its lookups."""
-        return self.read(table) if self.folders(table) else None
-
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes to tables and counters, then write them side by side and publish them together."""
         state = copy.deepcopy(self._state)
-        commit = Commit(self, state["tables"], state["counters"])
+        commit = Commit(self, state["version"] + 1, state["tables"], state["counters"])
         try:
             yield commit
             commit.write()
@@ -99,10 +101,10 @@ class Store:
             commit.release()
         if state == self._state:
             return
-        state["version"] += 1
+        state["version"] = commit.version
         draft = f"{uuid.uuid4().hex}.draft"
         self._commits.write_text(draft, json.dumps(state))
-        self._commits.publish(draft, f"{state['version']:012d}.json")
+        self._commits.publish(draft, f"{commit.version:012d}.json")
         self._state = state
 
     def create(self, **tables: DataFrame | str) -> None:
@@ -122,30 +124,40 @@ class Store:
             commit.replace(table, rows, partition_by, form)
         return self.read(table)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have scattered into one folder of well-sized files."""
+    def compact(self, table: str, order: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small appends have scattered into well-sized files, each sorted by `order`."""
         entry = self._state["tables"][table]
         rows = self.read(table).hint("rebalance", *entry["partition_by"])
+        if order:
+            rows = rows.sortWithinPartitions(*entry["partition_by"], *order)
         self.save(table, rows, entry["partition_by"], entry["format"])
 
 
 class Commit:
     """Changes to a store that are not visible yet; `store.read` still gives the tables as they were."""
 
-    def __init__(self, store: Store, tables: dict, counters: dict[str, int]):
+    def __init__(self, store: Store, version: int, tables: dict, counters: dict[str, int]):
         self.store = store
-        self.tables = tables
+        self.version = version
         self.counters = counters
-        self._writes: list[tuple[DataFrameWriter, str]] = []
+        self._tables = tables
+        self._writes: list[tuple[DataFrame, dict, str]] = []
         self._cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need until the commit ends."""
-        self._cached.append(rows.persist())
+        """Keep rows that several writes need until the commit ends. What an executor loses is computed again."""
+        if not rows.is_cached:
+            self._cached.append(rows.persist())
         return rows
 
+    def absent(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table lacks. A first load needs no lookup."""
+        if not self.store.folders(table):
+            return rows
+        return absent_rows(self.cache(rows), self.store.read(table), key)
+
     def reserve_ids(self, counter: str, rows: DataFrame, order: str) -> str:
-        """SQL for unused ids that rise with the unique integer column `order`.
+        """The expression for unused ids that rise with the unique integer column `order`.
 
         The ids are `order` moved up by a constant. They have gaps, but need no sort and are the same on a retry.
         """
@@ -158,7 +170,7 @@ class Commit:
 
     def declare(self, table: str, schema: StructType, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
         """Make the table an empty one with this schema."""
-        self.tables[table] = {
+        self._tables[table] = {
             "schema": schema.jsonValue(),
             "partition_by": list(partition_by),
             "format": form,
@@ -172,30 +184,26 @@ class Commit:
 
     def replace_where(self, table: str, condition: str, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that meet an SQL condition, without rewriting the others."""
-        self.tables[table]["layers"].append({"replaces": condition, "folders": []})
+        self._tables[table]["layers"].append({"replaces": condition, "folders": []})
         self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
         """Add rows, creating the table or giving it further nullable columns as needed."""
-        if table not in self.tables:
+        if table not in self._tables:
             self.declare(table, rows.schema, partition_by, form)
-        entry = self.tables[table]
+        entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
         added = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in schema.names]
         entry["schema"] = StructType(schema.fields + added).jsonValue()
         entry["layers"] = entry["layers"] or [{"replaces": None, "folders": []}]
-        folder = f"write=w{uuid.uuid4().hex[:16]}"
+        folder = f"write=v{self.version:06d}-{uuid.uuid4().hex[:12]}"
         entry["layers"][-1]["folders"].append(folder)
-        writer = rows.write.format(entry["format"]).options(**_OPTIONS[entry["format"]])
-        self._writes.append((writer.partitionBy(*entry["partition_by"]), f"{self.store.root}/{table}/{folder}"))
+        self._writes.append((rows, entry, f"{self.store.root}/{table}/{folder}"))
 
     def write(self) -> None:
         """Run the collected writes as concurrent Spark jobs."""
         with ThreadPoolExecutor(max_workers=max(len(self._writes), 1)) as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(self.store.spark)(writer.save), folder)
-                for writer, folder in self._writes
-            ]
+            jobs = [pool.submit(inheritable_thread_target(self.store.spark)(_write), *write) for write in self._writes]
         for job in jobs:
             job.result()
 
@@ -203,3 +211,8 @@ class Commit:
         """Free what `cache` kept."""
         for rows in reversed(self._cached):
             rows.unpersist()
+
+
+def _write(rows: DataFrame, entry: dict, folder: str) -> None:
+    form = entry["format"]
+    rows.write.save(folder, form, partitionBy=entry["partition_by"] or None, **_WRITE_OPTIONS[form])

@@ -34,7 +34,7 @@ def read_price_history(spark: SparkSession, data_dir: str, csv_dir: str | None =
     files = _read_files(spark, csv_dir, "*.csv").selectExpr(
         "*", f"regexp_extract(file_path, r'{_TICKER_IN_PATH}') AS ticker"
     )
-    numbered = files.selectExpr("*", "BIGINT(row_number() OVER (PARTITION BY ticker ORDER BY file_path)) - 1 AS file_no")
+    numbered = files.selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY file_path) - 1L AS file_no")
     lines = numbered.selectExpr("ticker", "file_no", r"posexplode(split(content, r'\r?\n')) AS (line_no, line)")
     cells = ", ".join(f"{cell} STRING" for cell in _PRICE_CELLS)
     parsed = lines.where("line_no > 0 AND line != ''").selectExpr(

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import bounds
+from marketflow.operators.frames import bounds
 from marketflow.sources.folders import Folder
 from marketflow.sources.store import Store
 
@@ -28,6 +28,10 @@ class Topic:
         """The topic of this name beside a job's tables."""
         return cls(store.spark, f"{store.root}/topics/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything was ever published."""
+        return self._folder.last(_SEGMENTS) is not None
+
     def publish(self, rows: DataFrame, order: str, label: str | None = None) -> DataFrame:
         """Append the `message` of each row and return the segment as stored.
 
@@ -51,9 +55,7 @@ class Topic:
 
     def read(self, schema: str = _MESSAGES) -> DataFrame:
         """All messages published so far; a wider `schema` adds headers."""
-        if self._folder.last(_SEGMENTS) is None:
-            return self.spark.read.schema(schema).parquet()
-        return self._read(_SEGMENTS, schema)
+        return self._read(_SEGMENTS, schema) if self.exists() else self.spark.read.schema(schema).parquet()
 
     def stream(self) -> DataFrame:
         """Follow the topic from its first message on."""

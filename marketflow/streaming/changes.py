@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import last_rows
+from marketflow.operators.keys import first_rows
 from marketflow.schemas import BAR_COLUMNS
 from marketflow.sources.inputs import read_table, stream_table
 from marketflow.sources.store import Commit, Store
@@ -30,8 +30,8 @@ def change_apply_stream(
         changes = events.where(_USABLE).selectExpr(
             "bar_id", "new_row.*", "change_seq AS last_change_seq", "change_type = 'd' AS deleted"
         )
-        latest = commit.cache(last_rows(changes, ["bar_id"], "last_change_seq"))
-        applied = replica.near(latest).selectExpr("bar_id", "last_change_seq AS applied").where("applied IS NOT NULL")
+        latest = commit.cache(first_rows(changes, ["bar_id"], "last_change_seq DESC"))
+        applied = replica.matching(latest).selectExpr("bar_id", "last_change_seq AS applied").dropna()
         newer = latest.join(applied, "bar_id", "left").where("applied IS NULL OR last_change_seq > applied")
         replica.upsert(commit, newer.drop("applied"))
 

@@ -1,40 +1,25 @@
 """Consumers of the tick topic that carry state per ticker from batch to batch.
 
 The state lives in tables that commit together with the output. Each batch is thus an ordinary Spark job in which a
-busy ticker is split over tasks, whereas a stateful operator would hand all its ticks to one.
+busy ticker is split over tasks, whereas a stateful function per key would hand all its ticks to one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.bars import combined_bar
-from marketflow.operators.keys import absent_rows, aggregate, first_rows
-from marketflow.operators.marks import latest_times, upsert_marks
+from marketflow.operators.marks import latest_times
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.running import with_marks
 from marketflow.operators.series import Series
-from marketflow.operators.ticks import COMPLETE_TICK, KEYED_TICK, TickRule
-from marketflow.schemas import BAR_VALUES
-from marketflow.sources.inputs import read_table, stream_messages
+from marketflow.operators.ticks import KEYED_TICK, TickRule
+from marketflow.sources.inputs import read_table, stream_ticks
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import consume_ticks
-from marketflow.tables.keyed import KeyedTable
-from marketflow.tables.staging import MARKS
+from marketflow.tables.staging import MARKS, advance_marks
 
 _CLOSING_TICK = TickRule((*KEYED_TICK.required, "Close"))
 
 _MARKED_TICKS = "msg_offset BIGINT, ticker STRING, bar_time TIMESTAMP_NTZ, mark_before TIMESTAMP_NTZ, accepted BOOLEAN"
 _CLOSES = "ticker STRING, bar_time TIMESTAMP_NTZ, msg_offset BIGINT, close_price DOUBLE"
-_DAILY_BARS = (
-    "ticker STRING, bar_date DATE, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, "
-    "volume BIGINT, close_time TIMESTAMP_NTZ, bars BIGINT"
-)
-
-
-def advance_marks(commit: Commit, ticks: DataFrame) -> DataFrame:
-    """Judge a batch by the stored marks, which move on in the same commit. Adds `mark_before` and `accepted`."""
-    marked = commit.cache(with_marks(ticks, commit.store.read_if_written(MARKS)))
-    commit.replace(MARKS, upsert_marks(commit.store.read(MARKS), latest_times(marked.where("accepted"))))
-    return marked
 
 
 def late_tick_filter_stream(
@@ -42,14 +27,15 @@ def late_tick_filter_stream(
 ) -> DataFrame:
     """Resume from the stored marks and part `accepted_ticks` from the late or replayed `skipped_ticks`."""
     store = Store.for_job(spark, "late_tick_filter_stream", output_dir)
-    store.create(accepted_ticks=_MARKED_TICKS, skipped_ticks=_MARKED_TICKS, **{MARKS: read_table(spark, data_dir, MARKS)})
+    marks = read_table(spark, data_dir, MARKS)
+    store.create(accepted_ticks=_MARKED_TICKS, skipped_ticks=_MARKED_TICKS, **{MARKS: marks})
 
     def part(commit: Commit, ticks: DataFrame) -> None:
         marked = advance_marks(commit, ticks.selectExpr("msg_offset", "ticker", "bar_time"))
         commit.append("accepted_ticks", marked.where("accepted"))
         commit.append("skipped_ticks", marked.where("NOT accepted"))
 
-    consume_ticks(stream_messages(spark, data_dir, "tick_messages"), store, "late_ticks", KEYED_TICK, part, every)
+    consume_ticks(stream_ticks(spark, data_dir), store, "late_ticks", KEYED_TICK, part, every)
     return store.read("accepted_ticks").unionByName(store.read("skipped_ticks"))
 
 
@@ -61,49 +47,20 @@ def moving_averages_stream(
     Each ticker's last 89 closes are kept in `recent_closes`, from which the next batch carries on.
     """
     store = Store.for_job(spark, "moving_averages_stream", output_dir)
-    store.create(recent_closes=_CLOSES, moving_averages=f"{_CLOSES}, ma30 DOUBLE, ma90 DOUBLE")
 
     def extend(commit: Commit, ticks: DataFrame) -> None:
-        recent = store.read("recent_closes")
-        marks = latest_times(recent) if store.folders("recent_closes") else None
-        arrived = with_marks(ticks.selectExpr(*recent.columns), marks).where("accepted").drop("mark_before")
-        closes = commit.cache(arrived.unionByName(recent, allowMissingColumns=True))
-        series = Series.of(closes, ["msg_offset", "close_price", "accepted"], AVERAGE_LOOKBACK, arrival="msg_offset")
+        recent = store.read("recent_closes", if_absent=_CLOSES)
+        arrived = with_marks(ticks.selectExpr(*recent.columns), latest_times(recent)).where("accepted")
+        series = Series.of(
+            arrived.unionByName(recent, allowMissingColumns=True),
+            ["msg_offset", "close_price", "accepted"],
+            AVERAGE_LOOKBACK,
+            arrival="msg_offset",
+            counted_on=ticks.select("ticker"),
+        )
         averaged = commit.cache(with_moving_averages(series).rows())
         commit.append("moving_averages", averaged.where("accepted").selectExpr(*recent.columns, "ma30", "ma90"))
         commit.replace("recent_closes", averaged.where(f"row_no > n - {AVERAGE_LOOKBACK}").selectExpr(*recent.columns))
 
-    consume_ticks(stream_messages(spark, data_dir, "tick_messages"), store, "averages", _CLOSING_TICK, extend, every)
-    return store.read("moving_averages")
-
-
-def daily_bars_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    max_delay_hours: int = 24,
-) -> DataFrame:
-    """Keep one daily bar per ticker and day current from minute ticks, leaving out replays and overdue ticks.
-
-    A tick's delay is measured against its own arrival time, not a watermark, so batch boundaries decide nothing
-    and the latest days are in the table at once.
-    """
-    store = Store.for_job(spark, "daily_bars_stream", output_dir)
-    days = KeyedTable(store, "daily_bars", ["bar_date", "ticker"], _DAILY_BARS)
-    minute_key, day_key = ["ticker", "bar_time"], ["ticker", "bar_date"]
-
-    def add_minutes(commit: Commit, ticks: DataFrame) -> None:
-        timely = ticks.where(f"timeframe = '1m' AND received_at <= bar_time + INTERVAL {max_delay_hours} HOURS")
-        firsts = first_rows(timely.selectExpr("msg_offset", *minute_key, *BAR_VALUES), minute_key, "msg_offset")
-        minutes = commit.cache(absent_rows(firsts, store.read_if_written("counted_minutes"), minute_key, "bar_time"))
-        parts = minutes.selectExpr(
-            "ticker", "DATE(bar_time) AS bar_date", *BAR_VALUES, "bar_time AS close_time", "1L AS bars"
-        )
-        so_far = days.near(parts).join(parts.select(*day_key).distinct(), day_key, "left_semi")
-        totals = {**combined_bar("close_time"), "close_time": "max(close_time)", "bars": "sum(bars)"}
-        days.upsert(commit, aggregate(parts.unionByName(so_far), day_key, **totals))
-        commit.append("counted_minutes", minutes.select(*minute_key).sortWithinPartitions("bar_time"))
-
-    consume_ticks(stream_messages(spark, data_dir, "tick_messages"), store, "daily_bars", COMPLETE_TICK, add_minutes, every)
-    return days.read().selectExpr(*day_key, *BAR_VALUES, "close_time", "bars")
+    consume_ticks(stream_ticks(spark, data_dir), store, "averages", _CLOSING_TICK, extend, every)
+    return store.read("moving_averages", if_absent=f"{_CLOSES}, ma30 DOUBLE, ma90 DOUBLE")

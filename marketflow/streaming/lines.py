@@ -22,16 +22,15 @@ def topic_audit_log_stream(
     Returns `audit_index`, which ties each line to its offset.
     """
     store = Store.for_job(spark, "topic_audit_log_stream", output_dir)
-    store.create(audit_index="msg_offset BIGINT, line STRING")
 
     def write_lines(commit: Commit, batch: DataFrame) -> None:
         line = one_line("concat('Received message: ', coalesce(message, 'null'))")
-        lines = commit.cache(batch.select("msg_offset", line.alias("line")))
+        lines = commit.cache(batch.selectExpr("msg_offset", f"{line} AS line"))
         commit.append("audit_log", lines.select("line"), form="text")
         commit.append("audit_index", lines)
 
     consume(stream_messages(spark, data_dir, topic), store, "audit", write_lines, every)
-    return store.read("audit_index")
+    return store.read("audit_index", if_absent="msg_offset BIGINT, line STRING")
 
 
 def relay_line_files(
@@ -49,7 +48,8 @@ def relay_line_files(
         if every is None:
             wait_for(source, "line_source")
         messages = spark.readStream.schema(lines.schema).parquet(topic)
-        wait_for(start(messages.writeStream.format("text").option("path", output), store, "line_sink", every), "line_sink")
+        sink = start(messages.writeStream.format("text").option("path", output), store, "line_sink", every)
+        wait_for(sink, "line_sink")
     finally:
         source.stop()
     return spark.read.text(output).groupBy("value").count().toDF("line", "copies")

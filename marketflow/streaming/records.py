@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.json_text import json_integer, json_string
 from marketflow.operators.records import with_records
+from marketflow.operators.skew import spread_scan
 from marketflow.operators.transforms import NINE_HOURS_MILLIS, build_chain, convert_time
 from marketflow.sources.inputs import stream_messages
 from marketflow.sources.store import Commit, Store
-from marketflow.streaming.runner import REJECTED, consume, start, wait_for
+from marketflow.streaming.runner import REJECTED, consume, write_to_folder
 from marketflow.tables.widening import append_widening
 
 # Times of the year 1 are left out because moving them back could leave the calendar.
@@ -29,12 +30,11 @@ def date_sink_stream(
 ) -> DataFrame:
     """Unwrap connector messages and append their records to `dim_date`, which gains a column per new field."""
     store = Store.for_job(spark, "date_sink_stream", output_dir)
-    store.create(dim_date="msg_offset BIGINT, date_id BIGINT, date_time TIMESTAMP_NTZ")
     others = "map_filter(record, (name, value) -> name NOT IN ('date_id', 'date'))"
     as_text = f"IF(name IN {_TEXT_FIELDS}, {json_string('value')}, try_cast(value AS STRING))"
 
     def sink(commit: Commit, batch: DataFrame) -> None:
-        unwrapped = with_records(batch).selectExpr(
+        unwrapped = with_records(spread_scan(batch, "msg_offset")).selectExpr(
             "msg_offset",
             "message",
             "record IS NOT NULL AS has_record",
@@ -48,7 +48,7 @@ def date_sink_stream(
         append_widening(commit, "dim_date", records.where("date_id IS NOT NULL").drop("message", "has_record"))
 
     consume(stream_messages(spark, data_dir, "date_records"), store, "date_sink", sink, every)
-    table = store.read("dim_date")
+    table = store.read("dim_date", if_absent="msg_offset BIGINT, date_id BIGINT, date_time TIMESTAMP_NTZ")
     texts = [name if name in table.columns else f"STRING(NULL) AS {name}" for name in _TEXT_FIELDS]
     return table.selectExpr("msg_offset", "date_id", "date_time", *texts)
 
@@ -75,6 +75,4 @@ def record_transform_chain_stream(
     transformed = transform(fields)
     typed = transformed.select(*(name for name, kind in transformed.dtypes if kind != "variant"))
     store = Store.for_job(spark, "record_transform_chain_stream", output_dir)
-    folder = f"{store.root}/transformed_records"
-    wait_for(start(typed.writeStream.format("parquet").option("path", folder), store, "chain", every), "chain")
-    return spark.read.schema(typed.schema).parquet(folder)
+    return write_to_folder(typed, store, "transformed_records", every)

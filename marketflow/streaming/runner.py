@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketflow.operators.skew import spread_scan
 from marketflow.operators.ticks import TickRule
 from marketflow.sources.store import Commit, Store
 
@@ -41,13 +42,20 @@ def consume_ticks(
     """Parse each batch once, keep the messages that break `rule` with a reason, and hand on the others as bars."""
 
     def check_and_handle(commit: Commit, batch: DataFrame) -> None:
-        checked = commit.cache(rule.check(batch))
+        checked = commit.cache(rule.check(spread_scan(batch, "msg_offset")))
         commit.append(REJECTED, rule.rejected(checked))
         handle(commit, rule.accepted(checked))
 
     consume(messages, store, name, check_and_handle, every)
 
 
+def write_to_folder(stream: DataFrame, store: Store, name: str, every: str | None = None) -> DataFrame:
+    """Append a stream with a single output to the folder `name` through Spark's own file sink, and return it."""
+    folder = f"{store.root}/{name}"
+    wait_for(start(stream.writeStream.format("parquet").option("path", folder), store, name, every), name)
+    return store.spark.read.schema(stream.schema).parquet(folder)
+
+
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint beside the store's tables."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

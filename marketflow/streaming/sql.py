@@ -79,7 +79,8 @@ REVISED_BARS_SQL = f"""
     QUALIFY row_number() OVER (same_bar ORDER BY msg_offset DESC NULLS LAST) = 1"""
 
 TICK_FIELD_USAGE_SQL = f"""
-    WITH accepted AS (SELECT *, count(*) OVER () AS table_rows FROM ({_documents("tick_messages")}) WHERE doc IS NOT NULL)
+    WITH accepted AS (
+        SELECT *, count(*) OVER () AS table_rows FROM ({_documents("tick_messages")}) WHERE doc IS NOT NULL)
     SELECT lower(name) AS column_name, min(msg_offset) AS first_offset, count(DISTINCT msg_offset) AS filled_rows,
         table_rows
     FROM (SELECT *, unnest(json_keys(doc)) AS name FROM accepted)
@@ -97,11 +98,20 @@ TICK_AVERAGES_SQL = f"""
     FROM ({_VALID} AND close_price IS NOT NULL QUALIFY coalesce(bar_time > {earlier_max()}, true))"""
 
 _TIMELY_MINUTES = f"{COMPLETE_TICKS} AND timeframe = '1m' AND received_at <= bar_time + INTERVAL 24 HOUR"
+_PAST_MINUTES = f"{_TIMELY_MINUTES} AND bar_time <= received_at"
 
-DAILY_TICK_BARS_SQL = f"""
-    SELECT ticker, bar_time::DATE AS bar_date, {COMBINED_BAR}, max(bar_time) AS close_time, count(*) AS bars
-    FROM (SELECT *, msg_offset AS bar_id FROM ({first_per(_TIMELY_MINUTES, "ticker, bar_time")}))
-    GROUP BY ticker, bar_date"""
+
+def _daily_bars(minutes: str) -> str:
+    return f"""
+        SELECT ticker, bar_time::DATE AS bar_date, {COMBINED_BAR}, max(bar_time) AS close_time, count(*) AS bars
+        FROM (SELECT *, msg_offset AS bar_id FROM ({first_per(minutes, "ticker, bar_time")}))
+        GROUP BY ticker, bar_date"""
+
+
+DAILY_TICK_BARS_SQL = _daily_bars(_TIMELY_MINUTES)
+
+SETTLED_TICK_BARS_SQL = f"""
+    SELECT * FROM ({_daily_bars(_PAST_MINUTES)}) QUALIFY bar_date + INTERVAL 2 DAY <= max(close_time) OVER ()"""
 
 REPLICA_SQL = f"""
     WITH versions AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 from marketflow.sources.inputs import stream_table
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import consume
@@ -10,7 +10,8 @@ from marketflow.tables.dimensions import Dimensions
 from marketflow.tables.trades import add_trades, check_lines
 
 _TOTALS = (
-    "stock_id STRING, trades BIGINT, price_sum DOUBLE, prices BIGINT, total_volume BIGINT, last_trade_time TIMESTAMP_NTZ"
+    "stock_id STRING, trades BIGINT, price_sum DOUBLE, prices BIGINT, total_volume BIGINT, "
+    "last_trade_time TIMESTAMP_NTZ"
 )
 
 
@@ -20,7 +21,6 @@ def stock_summary_stream(
     """Append new trades to the fact and add just these to the running `stock_totals`, so resends never count twice."""
     dimensions = Dimensions.read(spark, data_dir)
     store = Store.for_job(spark, "stock_summary_stream", output_dir)
-    store.create(stock_totals=_TOTALS)
 
     def add_batch(commit: Commit, lines: DataFrame) -> None:
         additions = add_trades(commit, check_lines(lines, dimensions)).selectExpr(
@@ -32,7 +32,7 @@ def stock_summary_stream(
             "transaction_time AS last_trade_time",
         )
         totals = aggregate(
-            additions.unionByName(store.read("stock_totals")),
+            additions.unionByName(store.read("stock_totals", if_absent=_TOTALS)),
             ["stock_id"],
             **{name: f"sum({name})" for name in ("trades", "price_sum", "prices", "total_volume")},
             last_trade_time="max(last_trade_time)",
@@ -40,6 +40,6 @@ def stock_summary_stream(
         commit.replace("stock_totals", totals)
 
     consume(stream_table(spark, data_dir, "market_trades"), store, "trades", add_batch, every)
-    return store.read("stock_totals").selectExpr(
+    return store.read("stock_totals", if_absent=_TOTALS).selectExpr(
         "stock_id", "trades", "try_divide(price_sum, prices) AS avg_price", "total_volume", "last_trade_time"
     )

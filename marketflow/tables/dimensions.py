@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.calendars import calendar_fields
-from marketflow.operators.keys import absent_rows
+from marketflow.operators.frames import with_columns
 from marketflow.operators.skew import fits_broadcast, lookup
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Commit
@@ -83,7 +83,7 @@ def out_of_range(ranges: dict[str, str]) -> str:
 
 
 class Dimensions:
-    """The nine delivered dimensions. Their sizes are measured once, and decide whether joins broadcast them."""
+    """The nine delivered dimensions. Their sizes are checked once, and decide whether joins broadcast them."""
 
     def __init__(self, stocks: DataFrame, members: DataFrame):
         self.stocks = stocks
@@ -126,8 +126,8 @@ class Dimensions:
 def add_times(commit: Commit, trades: DataFrame) -> None:
     """Give the time dimension the trades' times that it lacks. A field out of range fails the commit."""
     times = trades.select("transaction_time").dropna().distinct()
-    new = absent_rows(times, commit.store.read_if_written(TIME_DIMENSION), ["transaction_time"], "transaction_time")
-    checked = new.withColumns(calendar_fields("transaction_time")).where(
+    new = commit.absent(TIME_DIMENSION, times, ["transaction_time"])
+    checked = with_columns(new, **calendar_fields("transaction_time")).where(
         f"assert_true(NOT {out_of_range(TIME_RANGES)}, 'A calendar field is out of range.') IS NULL"
     )
     commit.append(TIME_DIMENSION, checked.sortWithinPartitions("transaction_time"))

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketflow.operators.keys import clustered, within_range_of
+from marketflow.operators.keys import candidate_matches, clustered
+from marketflow.operators.skew import fits_broadcast
 from marketflow.sources.store import Commit, Store
 
 
@@ -13,7 +15,7 @@ class KeyedTable:
 
     Updates spread over all files of a table, so rewriting for every batch would cost as much as the whole table.
     Instead a batch is merged into the recent rows, which take precedence, and every `fold_every` batches these are
-    folded into the large table. Files are ordered by the key, so put the column that batches are narrow in first.
+    folded into the large table. Files are ordered by the key's first column, so choose one that batches are narrow in.
     """
 
     def __init__(self, store: Store, name: str, key: Sequence[str], start: DataFrame | str, fold_every: int = 100):
@@ -22,28 +24,29 @@ class KeyedTable:
         self._name, self._recent = name, f"{name}_recent"
         self._key = list(key)
         self._fold_every = fold_every
-        store.create(**{name: start if isinstance(start, str) else clustered(start, *key)})
+        store.create(**{name: start if isinstance(start, str) else start.sortWithinPartitions(key[0])})
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay(self.store.read(self._name), self.store.read_if_written(self._recent))
+        rows = self.store.read(self._name)
+        return self._overlay(rows, self.store.read(self._recent)) if self.store.folders(self._recent) else rows
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can share a key with `rows`."""
-        return within_range_of(self.read(), rows, self._key[0])
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """A part of the table that holds all keys of the batch."""
+        return candidate_matches(self.read(), batch, self._key)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
         """Set whole rows, at most one per key, whether or not their keys exist."""
-        earlier = self.store.read_if_written(self._recent)
-        recent = rows if earlier is None else self._overlay(earlier, rows)
+        if self.store.folders(self._recent):
+            rows = self._overlay(self.store.read(self._recent), commit.cache(rows))
         batches = commit.counters[self._recent] = (self.store.counter(self._recent) + 1) % self._fold_every
         if batches:
-            commit.replace(self._recent, recent.sortWithinPartitions(*self._key))
+            commit.replace(self._recent, rows.sortWithinPartitions(self._key[0]))
         else:
-            commit.replace(self._name, clustered(self._overlay(self.store.read(self._name), recent), *self._key))
-            commit.declare(self._recent, recent.schema)
+            commit.replace(self._name, clustered(self._overlay(self.store.read(self._name), rows), *self._key))
+            commit.declare(self._recent, rows.schema)
 
-    def _overlay(self, older: DataFrame, newer: DataFrame | None) -> DataFrame:
-        if newer is None:
-            return older
-        return older.join(newer.select(*self._key), self._key, "left_anti").unionByName(newer)
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        keys = newer.select(*self._key)
+        untouched = older.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self._key, "left_anti")
+        return untouched.unionByName(newer)

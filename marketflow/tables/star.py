@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 
 from marketflow.functions.times import epoch_seconds
-from marketflow.operators.keys import absent_rows, aggregate, first_rows
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.keys import first_rows
 from marketflow.operators.skew import lookup
-from marketflow.schemas import BAR_VALUES, PRICES
+from marketflow.schemas import BAR_VALUES, PRICES, TIME_KEY
 from marketflow.sources.store import Commit, Store
 
+# The four tables and the integer column that is unique in each.
+STAR_KEYS = {"dim_stock": "stock_id", "dim_date": "date_id", "dim_price": "price_id", "fact_stock": "price_id"}
+
 _PRICES = ", ".join(f"{price} DOUBLE" for price in PRICES)
 _FULL_TABLES = {
     "dim_stock": "stock_id BIGINT, ticker STRING",
@@ -38,32 +42,36 @@ class Star:
 
     def insert(self, commit: Commit, bars: DataFrame, arrival: str = "msg_offset") -> None:
         """Add to all tables what they lack of these bars, whose order is the unique integer column `arrival`."""
-        stored = self.store.read_if_written
-        bars = bars.selectExpr(f"{arrival} AS arrival", "ticker", *self._date_columns, *BAR_VALUES)
-        firsts = first_rows(bars, ["ticker", "bar_time"], "arrival").withColumn("date_id", epoch_seconds("bar_time"))
-        new_id = commit.reserve_ids("last_star_id", commit.cache(firsts), "arrival")
+        bars = bars.selectExpr(arrival, "ticker", *self._date_columns, *BAR_VALUES)
+        self.insert_distinct(commit, commit.cache(first_rows(bars, TIME_KEY, arrival)), arrival)
 
-        stocks = aggregate(firsts, ["ticker"], stock_id=f"min({new_id})")
-        new_stocks = commit.cache(absent_rows(stocks, stored("dim_stock"), ["ticker"], "ticker"))
-        dates = first_rows(firsts.selectExpr("date_id", *self._date_columns, "arrival"), ["date_id"], "arrival")
-        new_dates = absent_rows(dates, stored("dim_date"), ["date_id"], "date_id")
-        keyed = lookup(firsts, self.store.read("dim_stock").unionByName(new_stocks), "ticker", "inner")
-        facts = absent_rows(keyed, stored("fact_stock"), ["stock_id", "date_id"], "date_id")
+    def insert_distinct(self, commit: Commit, bars: DataFrame, arrival: str = "msg_offset") -> None:
+        """Like `insert`, for cached bars of which no two share ticker and time."""
+        new_id = commit.reserve_ids("last_star_id", bars, arrival)
+        bars = with_columns(bars, date_id=epoch_seconds("bar_time"), price_id=new_id)
 
+        stocks = aggregate(bars, ["ticker"], stock_id=f"min({new_id})")
+        new_stocks = commit.cache(commit.absent("dim_stock", stocks, ["ticker"]))
         commit.append("dim_stock", new_stocks.hint("rebalance"))
-        commit.append("dim_date", new_dates.drop("arrival").sortWithinPartitions("date_id"))
-        if self._compact:
-            facts = facts.selectExpr("stock_id", "date_id", *BAR_VALUES)
-        else:
-            commit.append("dim_price", facts.selectExpr(f"{new_id} AS price_id", *PRICES))
-            facts = facts.selectExpr("stock_id", "date_id", f"{new_id} AS price_id", "volume")
-        commit.append("fact_stock", facts.sortWithinPartitions("date_id"))
+
+        dates = first_rows(bars, ["date_id"], arrival).selectExpr("date_id", *self._date_columns)
+        commit.append("dim_date", commit.absent("dim_date", dates, ["date_id"]).sortWithinPartitions("date_id"))
+
+        facts = lookup(bars, self.store.read("dim_stock").unionByName(new_stocks), "ticker", "inner")
+        if self.store.folders("fact_stock"):
+            bars = facts = commit.cache(commit.absent("fact_stock", facts, ["date_id", "stock_id"]))
+        if not self._compact:
+            commit.append("dim_price", bars.selectExpr("price_id", *PRICES))
+        measures = BAR_VALUES if self._compact else ("price_id", "volume")
+        commit.append("fact_stock", facts.selectExpr("stock_id", "date_id", *measures).sortWithinPartitions("date_id"))
+
+    def named_facts(self) -> DataFrame:
+        """The facts with their `ticker`."""
+        return lookup(self.store.read("fact_stock"), self.store.read("dim_stock"), "stock_id", "inner")
 
     def joined(self) -> DataFrame:
         """One row per fact with the values of its dimensions and their ids."""
-        rows, ids = self.store.read("fact_stock"), ["stock_id", "date_id"]
+        rows, ids = lookup(self.named_facts(), self.store.read("dim_date"), "date_id", "inner"), ["stock_id", "date_id"]
         if not self._compact:
             rows, ids = rows.join(self.store.read("dim_price"), "price_id"), [*ids, "price_id"]
-        rows = lookup(rows, self.store.read("dim_date"), "date_id", "inner")
-        rows = lookup(rows, self.store.read("dim_stock"), "stock_id", "inner")
         return rows.selectExpr("ticker", *self._date_columns, *BAR_VALUES, *ids)

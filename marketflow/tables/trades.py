@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.keys import absent_rows, first_rows
+from marketflow.operators.keys import first_rows
 from marketflow.sources.store import Commit
 from marketflow.tables.dimensions import PARENTS, RANGES, Dimensions, out_of_range
 
@@ -12,6 +12,7 @@ FACT = "fact_stock_market"
 PARTITION_YEARS = (2023, 2024)
 
 TRADE_KEY = ("transaction_id", "transaction_time")
+TIME_FIRST_KEY = ("transaction_time", "transaction_id")
 REQUIRED_COLUMNS = (*TRADE_KEY, *(f"{parent}_id" for parent in PARENTS["trade"]))
 
 
@@ -35,8 +36,8 @@ def check_lines(lines: DataFrame, dimensions: Dimensions, years: Sequence[int] =
 
 def loadable_trades(checked: DataFrame) -> DataFrame:
     """The first faultless line of each trade, with its `partition_year`."""
-    trades = first_rows(checked.where("reason IS NULL").drop("reason", "unknown_references"), TRADE_KEY, "load_seq")
-    return trades.selectExpr("*", "year(transaction_time) AS partition_year")
+    faultless = checked.where("reason IS NULL").drop("reason", "unknown_references")
+    return first_rows(faultless, TIME_FIRST_KEY, "load_seq").selectExpr("*", "year(transaction_time) AS partition_year")
 
 
 def refused_lines(checked: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -51,8 +52,6 @@ def refused_lines(checked: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def add_trades(commit: Commit, checked: DataFrame) -> DataFrame:
     """Append the loadable trades that the fact lacks, one partition per year, and return them."""
-    stored = commit.store.read_if_written(FACT)
-    trades = commit.cache(loadable_trades(checked))
-    new = trades if stored is None else commit.cache(absent_rows(trades, stored, TRADE_KEY, "transaction_time"))
+    new = commit.cache(commit.absent(FACT, loadable_trades(checked), TIME_FIRST_KEY))
     commit.append(FACT, new.sortWithinPartitions("partition_year", "transaction_time"), ["partition_year"])
     return new

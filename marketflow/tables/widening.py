@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.text import quoted_name
-from marketflow.operators.keys import aggregate
+from marketflow.operators.frames import aggregate
 from marketflow.sources.store import Commit
 
 # Fields that can't have a column of their own stay in this map, so that no value is lost.
