@@ -50,7 +50,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
-    elif default is parameter.empty:
+    elif default is parameter.empty or parameter.annotation in (date, datetime):
+        # No job reads the clock, and a scheduled run must not fall back on a fixed date.
         command.add_argument(flag, type=_reader(parameter.annotation), required=True)
     else:
         hint = None if default is None else "default: %(default)s"

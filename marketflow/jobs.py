@@ -104,5 +104,6 @@ JOBS = (
     upkeep.list_tables,
     upkeep.show_table,
     upkeep.compact_table,
+    upkeep.read_database_table,
     upkeep.tables_to_database,
 )

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 
 from marketflow.functions.times import period_start, time_literal
 from marketflow.operators.frames import aggregate, with_columns
-from marketflow.operators.keys import first_rows
+from marketflow.operators.keys import first_rows, first_rows_of_tickers
+from marketflow.operators.skew import lookup
 from marketflow.schemas import BAR_VALUES, TIME_KEY
+from marketflow.session import checkpoint
 
 # Intraday timeframes and their length in minutes.
 INTRADAY_MINUTES = {"5m": 5, "15m": 15, "1h": 60}
 
+_DAY = ("ticker", "bar_date")
+
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """The first staged bar per ticker and time, all timeframes together."""
@@ -21,8 +25,9 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
 
 
 def minute_bars(bars: DataFrame) -> DataFrame:
-    """The first staged one-minute bar per ticker and time."""
-    return distinct_bars(bars.where("timeframe = '1m'").drop("timeframe"))
+    """The first staged one-minute bar per ticker and time, with its `bar_date` and each day in one partition."""
+    minutes = bars.where("timeframe = '1m' AND ticker IS NOT NULL AND bar_time IS NOT NULL").drop("timeframe")
+    return first_rows_of_tickers(with_columns(minutes, bar_date="DATE(bar_time)"), "bar_time", "bar_id", _DAY)
 
 
 def combined_bar(latest: str = "bar_time") -> dict[str, str]:
@@ -37,10 +42,10 @@ def combined_bar(latest: str = "bar_time") -> dict[str, str]:
 
 
 def daily_bars(minutes: DataFrame) -> DataFrame:
-    """One bar per ticker and date, with the earliest bar's open, the latest bar's time and the number of bars."""
+    """One bar per ticker and `bar_date`, with the earliest bar's open, the latest bar's time and the number of bars."""
     return aggregate(
-        with_columns(minutes, bar_date="DATE(bar_time)"),
-        ["ticker", "bar_date"],
+        minutes,
+        _DAY,
         **combined_bar(),
         first_open="min_by(open_price, bar_time)",
         close_time="max(bar_time)",
@@ -52,14 +57,15 @@ def intraday_bars(minutes: DataFrame, timeframes: Mapping[str, int] = INTRADAY_M
     """Bars of several timeframes, all built from one roll-up to the longest period that divides them."""
     pieces = aggregate(
         with_columns(minutes, piece=period_start("bar_time", gcd(*timeframes.values()))),
-        ["ticker", "piece"],
+        [*_DAY, "piece"],
         **combined_bar(),
         bars="count(*)",
     )
     lengths = ", ".join(f"'{timeframe}', {length}" for timeframe, length in timeframes.items())
     periods = pieces.selectExpr("*", f"explode(map({lengths})) AS (timeframe, length)")
     periods = with_columns(periods, bar_time=period_start("piece", "length"))
-    return aggregate(periods, ["ticker", "timeframe", "bar_time"], **combined_bar("piece"), bars="sum(bars)")
+    bars = aggregate(periods, [*_DAY, "timeframe", "bar_time"], **combined_bar("piece"), bars="sum(bars)")
+    return bars.drop("bar_date")
 
 
 def consolidated_bars(day_rows: DataFrame, day: date) -> DataFrame:
@@ -71,8 +77,17 @@ def consolidated_bars(day_rows: DataFrame, day: date) -> DataFrame:
 def latest_bars(bars: DataFrame, count: int) -> DataFrame:
     """Each ticker's `count` latest bars, numbered by `recency`.
 
-    Spark applies the rank limit in every task before the shuffle, so a long ticker is never gathered.
+    Only a few rows per ticker are sorted and shuffled. Its times are hashed into classes, whose latest times all
+    differ, so none of its latest bars is older than the `count`-th latest of those.
     """
+    timed = bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL")
+    classes = with_columns(timed, time_class=f"pmod(hash(bar_time), {4 * count})")
+    cutoffs = aggregate(
+        aggregate(classes, ["ticker", "time_class"], latest="max(bar_time)"),
+        ["ticker"],
+        cutoff=f"get(sort_array(collect_list(latest), false), {count - 1})",
+    )
+    recent = lookup(timed, checkpoint(cutoffs), "ticker", "inner").where("cutoff IS NULL OR bar_time >= cutoff")
     recency = "row_number() OVER (PARTITION BY ticker ORDER BY bar_time DESC) AS recency"
-    ranked = distinct_bars(bars).selectExpr("ticker", recency, "bar_id", "bar_time", "timeframe", *BAR_VALUES)
+    ranked = distinct_bars(recent).selectExpr("ticker", recency, "bar_id", "bar_time", "timeframe", *BAR_VALUES)
     return ranked.where(f"recency <= {count}")

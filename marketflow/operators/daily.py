@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from marketflow.functions.calendars import is_weekend, previous_business_day
 from marketflow.operators.frames import with_columns
-from marketflow.operators.keys import first_rows
+from marketflow.operators.keys import first_rows_of_tickers
 
 SEASON_DAYS = 30
 
@@ -21,7 +21,7 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     """`ticker`, `bar_date` and `close_price` of the first staged daily bar with a close on each date."""
     daily = bars.where("timeframe = '1d' AND ticker IS NOT NULL AND bar_time IS NOT NULL AND close_price IS NOT NULL")
     dated = daily.selectExpr("ticker", "DATE(bar_time) AS bar_date", "close_price", "bar_id")
-    return first_rows(dated, ["bar_date", "ticker"], "bar_id").drop("bar_id")
+    return first_rows_of_tickers(dated, "bar_date", "bar_id").drop("bar_id")
 
 
 def with_previous_close(closes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ TREES = 100
 SEED = 42
 
 # A group grows as many of a forest's trees as amount to this many blocks of rows.
-_BLOCKS_PER_GROUP = 3
+_BLOCKS_PER_GROUP = 6
 
 
 def forest_predictions(days: DataFrame, features: Sequence[str], trees: int = TREES, seed: int = SEED) -> DataFrame:

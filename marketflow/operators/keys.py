@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.operators.skew import measured_bytes
+from marketflow.operators.skew import broadcast_if_small, find_heavy_keys, measured_bytes
 from marketflow.session import broadcast_bytes
 
 
@@ -23,6 +23,18 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return ranked.where("copy_no = 1").drop("copy_no")
 
 
+def first_rows_of_tickers(rows: DataFrame, moment: str, order: str, group: Sequence[str] = ("ticker",)) -> DataFrame:
+    """The first row per ticker and `moment`, partitioned by `group`, so that work per group needs no further shuffle.
+
+    The calendar must bound the moments of a group: a ticker's dates, or the times of one of its days. Only heavy
+    tickers can have copies enough to break that bound, so only they lose them in a shuffle of their own.
+    """
+    if heavy_tickers := find_heavy_keys(rows, "ticker"):
+        light, heavy = heavy_tickers.split(rows)
+        rows = light.unionByName(first_rows(heavy, [moment, "ticker"], order))
+    return first_rows(rows.repartition(*group), [*group, moment], order)
+
+
 def candidate_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Narrow a large table, without shuffling it, to a part that holds every row with a key of the batch.
 
@@ -44,6 +56,11 @@ def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return batch.join(candidate_matches(stored.select(*key), batch, key).distinct(), list(key), "left_anti")
 
 
+def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newer rows, and the older ones whose key they lack. Both have at most one row per key."""
+    return older.join(broadcast_if_small(newer.select(*key)), list(key), "left_anti").unionByName(newer)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Order rows across and within files, so that Parquet statistics on the leading columns skip most of them."""
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

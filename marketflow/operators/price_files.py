@@ -6,7 +6,7 @@ from marketflow.functions.numbers import parse_decimal, parse_percent, parse_vol
 from marketflow.functions.times import parse_us_date
 from marketflow.operators.daily import fill_business_days
 from marketflow.operators.frames import aggregate, with_columns
-from marketflow.operators.keys import first_rows
+from marketflow.operators.keys import first_rows_of_tickers
 
 # Each typed column, the text column it comes from, and its parser.
 _CELLS = {
@@ -20,22 +20,17 @@ _CELLS = {
 PRICE_COLUMNS = tuple(_CELLS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `price_date` and the typed columns, null where a cell can't be read."""
-    cells = {column: parse(text) for column, (text, parse) in _CELLS.items()}
-    return with_columns(lines, price_date=parse_us_date("date_text"), **cells)
+def daily_prices(lines: DataFrame) -> DataFrame:
+    """The first line per ticker and real `price_date`, with typed columns that are null where a cell can't be read."""
+    dated = with_columns(lines, price_date=parse_us_date("date_text")).where("price_date IS NOT NULL")
+    cells = [f"{parse(text)} AS {column}" for column, (text, parse) in _CELLS.items()]
+    return first_rows_of_tickers(dated, "price_date", "line_id").selectExpr("ticker", "price_date", "line_id", *cells)
 
 
-def daily_prices(parsed: DataFrame) -> DataFrame:
-    """The first parsed line per ticker and real date."""
-    dated = parsed.where("price_date IS NOT NULL").selectExpr("ticker", "price_date", "line_id", *PRICE_COLUMNS)
-    return first_rows(dated, ["price_date", "ticker"], "line_id")
-
-
-def rejected_lines(parsed: DataFrame, kept: DataFrame) -> DataFrame:
-    """The lines that weren't kept, as text, with the `reason` 'bad_date' or 'repeated_date'."""
-    others = parsed.join(kept.select("ticker", "line_id"), ["ticker", "line_id"], "left_anti").drop(*PRICE_COLUMNS)
-    return others.selectExpr("* EXCEPT (price_date)", "IF(price_date IS NULL, 'bad_date', 'repeated_date') AS reason")
+def rejected_lines(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """The lines that weren't kept, with the `reason` 'bad_date' or 'repeated_date'."""
+    others = lines.join(kept.select("line_id", "ticker"), ["line_id", "ticker"], "left_anti")
+    return with_columns(others, reason=f"IF({parse_us_date('date_text')} IS NULL, 'bad_date', 'repeated_date')")
 
 
 def unreadable_cells(kept: DataFrame) -> DataFrame:
@@ -46,4 +41,4 @@ def unreadable_cells(kept: DataFrame) -> DataFrame:
 
 def business_day_prices(lines: DataFrame) -> DataFrame:
     """Each ticker's prices on a gap-free calendar of business days."""
-    return fill_business_days(daily_prices(parse_lines(lines)), "price_date", PRICE_COLUMNS)
+    return fill_business_days(daily_prices(lines), "price_date", PRICE_COLUMNS)

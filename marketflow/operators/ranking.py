@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketflow.operators.frames import aggregate
-from marketflow.operators.skew import split_by_key_size
+from marketflow.operators.skew import find_heavy_keys
 from marketflow.session import checkpoint, parallelism
 
 
@@ -15,7 +15,8 @@ def with_places(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     Heavy keys are sorted across tasks, ranked within each range, and moved up by the rows in earlier ranges.
     """
     sort = ", ".join(order)
-    light, heavy, _ = split_by_key_size(rows, key)
+    heavy_keys = find_heavy_keys(rows, key)
+    light, heavy = heavy_keys.split(rows) if heavy_keys else (rows, None)
     placed = light.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {sort}) AS place")
     if heavy is None:
         return placed

@@ -17,16 +17,17 @@ def with_moving_averages(series: Series, spans: Sequence[int] = SPANS, full_wind
     for every row, so only the shortest common frame is summed, and longer windows add up earlier such sums.
     """
     step = gcd(*spans)
-    frame = f"OVER ({IN_BLOCK} ROWS {step - 1} PRECEDING)"
+    summed = series.with_columns(
+        step_sum=f"coalesce(sum(close_price) OVER ({IN_BLOCK} ROWS {step - 1} PRECEDING), 0)",
+        closes_so_far=f"count(close_price) OVER ({IN_BLOCK} ROWS UNBOUNDED PRECEDING)",
+    )
     averages = {}
     for span in spans:
-        total, count = (
-            " + ".join(f"coalesce(lag({part}, {back}) OVER ({IN_BLOCK}), 0)" for back in range(0, span, step))
-            for part in ("step_sum", "step_count")
-        )
+        earlier_sums = [f"lag(step_sum, {back}, 0D) OVER ({IN_BLOCK})" for back in range(step, span, step)]
+        total = " + ".join(["step_sum", *earlier_sums])
+        count = f"closes_so_far - lag(closes_so_far, {span}, 0L) OVER ({IN_BLOCK})"
         averages[f"ma{span}"] = f"IF({count} >= {span if full_windows else 1}, ({total}) / ({count}), NULL)"
-    stepped = series.with_columns(step_sum=f"sum(close_price) {frame}", step_count=f"count(close_price) {frame}")
-    return stepped.with_columns(**averages).transform(lambda rows: rows.drop("step_sum", "step_count"))
+    return summed.with_columns(**averages).transform(lambda rows: rows.drop("step_sum", "closes_so_far"))
 
 
 def with_differences(series: Series) -> Series:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketflow.operators.frames import aggregate, bounds
-from marketflow.operators.skew import lookup, split_by_key_size
+from marketflow.operators.skew import find_heavy_keys, lookup
 from marketflow.session import block_rows
 
 
@@ -20,7 +20,8 @@ def with_marks(ticks: DataFrame, marks: DataFrame) -> DataFrame:
 
 def with_previous_max(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Add `previous_max`: the greatest `value` among the key's rows with a lower unique integer `order`."""
-    light, heavy, _ = split_by_key_size(rows, key)
+    heavy_keys = find_heavy_keys(rows, key)
+    light, heavy = heavy_keys.split(rows) if heavy_keys else (rows, None)
     result = light.selectExpr("*", f"{_earlier_max(value, key, order)} AS previous_max")
     if heavy is None:
         return result

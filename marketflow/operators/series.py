@@ -1,8 +1,8 @@
 """Each ticker's bars in time order, cut into blocks so that no series has to fit one task.
 
-A ticker with at most one block of rows stays whole: a single shuffle sorts it, drops its repeated bars and serves
-all windows. A longer ticker is numbered day by day and cut into blocks of equal length. Each block borrows the
-rows just before it, so a window over the block gives what a window over the whole series would.
+A ticker with at most one block of rows stays whole. A longer one is cut at day boundaries, guided by a small table
+of its bars per day. Each block also borrows the days just before it, so a window over the block gives what a window
+over the whole series would. Either way a single shuffle sorts the bars, drops repeated ones and serves all windows.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.frames import aggregate
+from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.keys import first_rows
-from marketflow.operators.skew import split_by_key_size
+from marketflow.operators.skew import broadcast_if_small, find_heavy_keys
 from marketflow.schemas import TIME_KEY
-from marketflow.session import block_rows
+from marketflow.session import block_rows, checkpoint
 
 # The window of one block in time order, for use in `OVER (...)`.
 IN_BLOCK = "PARTITION BY ticker, block ORDER BY bar_time"
@@ -43,20 +43,23 @@ class Series:
         values: Sequence[str] = ("close_price",),
         lookback: int | Callable[[int], int] = 0,
         arrival: str = "bar_id",
-        counted_on: DataFrame | None = None,
+        times: DataFrame | None = None,
     ) -> "Series":
         """Order the bars that have a ticker and a time, keeping the lowest `arrival` per ticker and time.
 
         `lookback` is the number of earlier rows that windows will need, or a function of the greatest length.
-        `counted_on` may give each bar's ticker more cheaply than `bars` does.
+        `times` may give the same tickers and times as `bars`, if they are cheaper to count there.
         """
         bars = bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL")
         bars = bars.selectExpr("ticker", "bar_time", f"{arrival} AS arrival", *values)
-        size = block_rows(bars.sparkSession)
-        short, long, most_rows = split_by_key_size(bars, "ticker", counted_on)
-        if long is not None:
-            long = _cut_into_blocks(_number_by_day(long), size, lookback(most_rows) if callable(lookback) else lookback)
-        return cls(_number_whole(short), long, size, most_rows)
+        times, size = bars if times is None else times, block_rows(bars.sparkSession)
+        long_tickers = find_heavy_keys(times, "ticker")
+        if long_tickers is None:
+            return cls(_as_one_block(bars), None, size, 0)
+        short, long = long_tickers.split(bars)
+        rows_back = lookback(long_tickers.most_rows) if callable(lookback) else lookback
+        days = checkpoint(_days_of_blocks(times.where(long_tickers.condition), size, rows_back))
+        return cls(_as_one_block(short), _cut_into_blocks(long, days, size), size, long_tickers.most_rows)
 
     @classmethod
     def of_closes(cls, bars: DataFrame, lookback: int | Callable[[int], int] = 0) -> "Series":
@@ -72,6 +75,10 @@ class Series:
         """Apply a step that works row by row or through `IN_BLOCK` windows within the lookback."""
         return replace(self, whole=step(self.whole), split=None if self.split is None else step(self.split))
 
+    def where(self, condition: str) -> "Series":
+        """Keep a stretch of each series. Rows keep their numbers, and windows see only what is kept."""
+        return self.transform(lambda rows: rows.where(condition))
+
     def with_columns(self, **columns: str) -> "Series":
         """Add SQL expressions, which may use `IN_BLOCK` windows."""
         added = [f"{sql} AS {name}" for name, sql in columns.items()]
@@ -86,8 +93,8 @@ class Series:
         return replace(self, whole=self.whole.selectExpr("*", *windows), split=split)
 
     def join_blocks(self, rows: DataFrame, per_ticker: DataFrame) -> DataFrame:
-        """Join rows with a `block` to a table of one row per `ticker` and `n`, block by block and so without skew."""
-        copies = per_ticker.selectExpr("*", f"explode(sequence(0L, (n - 1) DIV {self.block_rows})) AS block")
+        """Join rows with a `block` to a table with `ticker` and `n`, block by block and so without skew."""
+        copies = with_columns(per_ticker, block=f"explode(sequence(0L, (n - 1) DIV {self.block_rows}))")
         return rows.join(copies.drop("n"), ["ticker", "block"])
 
     def aggregate(self, **measures: str) -> DataFrame:
@@ -103,11 +110,10 @@ class Series:
         return self.whole if self.split is None else self.whole.unionByName(self.split)
 
 
-def _number_whole(bars: DataFrame) -> DataFrame:
+def _as_one_block(bars: DataFrame) -> DataFrame:
     in_time = "PARTITION BY ticker ORDER BY bar_time"
-    flagged = bars.selectExpr("*", f"bar_time <=> lag(bar_time) OVER ({in_time}, arrival) AS repeated")
-    return flagged.where("NOT repeated").selectExpr(
-        "* EXCEPT (arrival, repeated)",
+    return _without_repeats(bars, in_time).selectExpr(
+        "*",
         f"BIGINT(row_number() OVER ({in_time})) AS row_no",
         f"count(*) OVER ({in_time} {_ALL_ROWS}) AS n",
         "0L AS block",
@@ -115,22 +121,39 @@ def _number_whole(bars: DataFrame) -> DataFrame:
     )
 
 
-def _number_by_day(bars: DataFrame) -> DataFrame:
-    """Number rows within their day, which has at most 86,400 seconds, and add the counts of all earlier days."""
-    dated = first_rows(bars, TIME_KEY, "arrival").selectExpr("*", "DATE(bar_time) AS day")
-    by_day = "PARTITION BY ticker ORDER BY day"
-    days = aggregate(dated, ["ticker", "day"], bars="count(*)").selectExpr(
-        "ticker",
-        "day",
-        f"sum(bars) OVER ({by_day} ROWS UNBOUNDED PRECEDING) - bars AS earlier",
-        f"sum(bars) OVER ({by_day} {_ALL_ROWS}) AS n",
+def _days_of_blocks(times: DataFrame, size: int, lookback: int) -> DataFrame:
+    """One row per ticker, day and `block` that owns or borrows it, with the number of rows `before_block`.
+
+    A day belongs to the block in which its first row falls. It has at most 86,400 rows, one per second.
+    """
+    by_day, per_block = "PARTITION BY ticker ORDER BY day", "PARTITION BY ticker, block"
+    dated = with_columns(times, day="DATE(bar_time)")
+    days = with_columns(
+        aggregate(dated, ["ticker", "day"], copies="count(*)", bars="count(DISTINCT bar_time)"),
+        before_day=f"sum(bars) OVER ({by_day} ROWS UNBOUNDED PRECEDING) - bars",
+        n=f"sum(bars) OVER ({by_day} {_ALL_ROWS})",
     )
-    return dated.join(days, ["ticker", "day"]).selectExpr(
-        "* EXCEPT (arrival, day, earlier)",
-        "earlier + row_number() OVER (PARTITION BY ticker, day ORDER BY bar_time) AS row_no",
+    owner, last_borrower = f"before_day DIV {size}", f"(before_day + bars - 1 + {lookback}) DIV {size}"
+    return with_columns(
+        with_columns(days, block=f"explode(sequence({owner}, {last_borrower}))"),
+        borrowed=f"block > {owner}",
+        before_block=f"min(before_day) OVER ({per_block})",
+        owns_a_day=f"any(block = {owner}) OVER ({per_block})",
+    ).where("owns_a_day")
+
+
+def _cut_into_blocks(bars: DataFrame, days: DataFrame, size: int) -> DataFrame:
+    repeats = aggregate(days, ["ticker", "block"], repeats="sum(copies - bars)")
+    if not repeats.where(f"repeats > {size}").isEmpty():
+        # So many copies would overload their block, so they are dropped in a shuffle of their own.
+        bars = first_rows(bars, TIME_KEY, "arrival")
+    places = broadcast_if_small(days.select("ticker", "day", "block", "borrowed", "before_block", "n"))
+    blocks = with_columns(bars, day="DATE(bar_time)").join(places, ["ticker", "day"]).drop("day")
+    return _without_repeats(blocks, IN_BLOCK).selectExpr(
+        "* EXCEPT (before_block)", f"before_block + row_number() OVER ({IN_BLOCK}) AS row_no"
     )
 
 
-def _cut_into_blocks(rows: DataFrame, size: int, lookback: int) -> DataFrame:
-    blocks = f"sequence((row_no - 1) DIV {size}, (least(row_no + {lookback}, n) - 1) DIV {size})"
-    return rows.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", f"row_no <= block * {size} AS borrowed")
+def _without_repeats(bars: DataFrame, window: str) -> DataFrame:
+    flagged = bars.selectExpr("*", f"bar_time <=> lag(bar_time) OVER ({window}, arrival) AS repeated")
+    return flagged.where("NOT repeated").drop("arrival", "repeated")

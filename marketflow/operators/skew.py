@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.session import block_rows, broadcast_bytes, parallelism
@@ -22,27 +22,30 @@ _MIN_TASK_BYTES = 256 * 1024
 _TASKS_PER_CORE = 3
 
 
-class SizeSplit(NamedTuple):
-    """Rows whose keys fit one task, the remaining rows if there are any, and the rows of the heaviest such key."""
+class HeavyKeys(NamedTuple):
+    """The `condition` for a row's key to have more than one block of rows, and the rows of the heaviest key."""
 
-    light: DataFrame
-    heavy: DataFrame | None
+    condition: Column
     most_rows: int
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the light keys and those of the heavy ones."""
+        return rows.where(~self.condition), rows.where(self.condition)
 
-def split_by_key_size(rows: DataFrame, key: str, counted_on: DataFrame | None = None) -> SizeSplit:
-    """Separate the keys with more than one block of rows from the others. Keys must not be null.
 
-    `counted_on` may give the same keys more cheaply than `rows`. Nothing is counted if the whole input is no larger
-    than a block. If there are too many heavy keys to list, all rows count as heavy, which is right for any key.
+def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys | None:
+    """The keys that are too much for one task, if there are any. Keys must not be null.
+
+    Nothing is counted if the whole input is no larger than a block. If there are too many heavy keys to list, all
+    keys count as heavy, a treatment that is right for any key.
     """
-    keys = rows if counted_on is None else counted_on
-    fits_one_task = estimated_bytes(keys) <= block_rows(rows.sparkSession) * _ROW_OVERHEAD_BYTES
-    sizes = {} if fits_one_task else _heaviest_keys(keys, key)
+    if estimated_bytes(rows) <= block_rows(rows.sparkSession) * _fixed_row_bytes(rows):
+        return None
+    sizes = _heaviest_keys(rows, key)
     if not sizes:
-        return SizeSplit(rows, None, 0)
-    is_heavy = F.col(key).isin(list(sizes)) if len(sizes) < MAX_LISTED_KEYS else F.lit(True)
-    return SizeSplit(rows.where(~is_heavy), rows.where(is_heavy), max(sizes.values()))
+        return None
+    condition = F.col(key).isin(list(sizes)) if len(sizes) < MAX_LISTED_KEYS else F.lit(True)
+    return HeavyKeys(condition, max(sizes.values()))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool | None = None) -> DataFrame:
@@ -71,6 +74,11 @@ def spread_work(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(_TASKS_PER_CORE * parallelism(rows.sparkSession), *key)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if `fits_broadcast` allows. For joins whose keys are spread evenly anyway."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of plain columns is within the broadcast limit, by its files' size or else by measuring."""
     limit = broadcast_bytes(table.sparkSession)
@@ -82,7 +90,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def measured_bytes(table: DataFrame) -> str:
     """The aggregate that measures a table of plain columns in memory."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L", *texts])
+    row_bytes = " + ".join([f"{_fixed_row_bytes(table)}L", *texts])
     return f"coalesce(sum({row_bytes}), 0)"
 
 
@@ -91,6 +99,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _fixed_row_bytes(rows: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+
+
 def _heaviest_keys(rows: DataFrame, key: str) -> dict:
     sizes = rows.groupBy(key).count().where(f"count > {block_rows(rows.sparkSession)}")
     return dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())

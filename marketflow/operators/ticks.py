@@ -99,3 +99,6 @@ class TickRule:
 
 COMPLETE_TICK = TickRule(tuple(TICK_FIELDS))
 KEYED_TICK = TickRule(("Ticker", "Datetime", "Timeframe"))
+
+# For messages that a job has published itself, from rows that it had already chosen.
+OWN_TICK = TickRule(KEYED_TICK.required, limit_names=False)

@@ -35,6 +35,9 @@ _CRITICAL_VALUES = {
 # What a column adds to those before it is rounding noise if it is below this share of the largest close.
 _NOISE = 1e-12
 
+# Rows are factorised in portions that stay in the processor's cache.
+_ROWS_AT_ONCE = 2000
+
 _RESULT = (
     "ticker STRING, diff_order INT, n BIGINT, used_lag INT, n_obs BIGINT, adf_statistic DOUBLE, p_value DOUBLE, "
     "critical_1 DOUBLE, critical_5 DOUBLE, critical_10 DOUBLE"
@@ -108,10 +111,12 @@ def _triangular(*parts: np.ndarray) -> np.ndarray:
 def _summarise(block: Block, order: int) -> _Regression:
     closes = block.values[:, 0]
     lags = max_lag(max(block.n - order, 0))
-    first_needed = max(block.first_own - block.start - (lags + 1 + order), 0)
-    values = np.diff(closes[first_needed:], order)
+    values = np.diff(block.borrowing(lags + 1 + order).values[:, 0], order)
+    factor = np.empty((0, lags + 3))
+    for first in range(0, len(values), _ROWS_AT_ONCE):
+        factor = _triangular(factor, _design(values[first : first + _ROWS_AT_ONCE + lags + 1], lags))
     head = np.diff(closes, order)[: lags + 1] if block.start == 0 else values[:0]
-    return _Regression(factor=_triangular(_design(values, lags)), head=head, largest_close=np.abs(closes).max())
+    return _Regression(factor=factor, head=head, largest_close=np.abs(closes).max())
 
 
 def _merge(parts: Sequence[_Regression]) -> _Regression:

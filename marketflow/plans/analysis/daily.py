@@ -31,12 +31,12 @@ def price_history_clean(
 
     Stores `daily_prices`, the `rejected_lines` with bad or repeated dates, and counts of `unreadable_cells`.
     """
-    parsed = price_files.parse_lines(read_price_history(spark, data_dir, csv_dir))
+    lines = read_price_history(spark, data_dir, csv_dir)
     store = Store.for_job(spark, "price_history_clean", output_dir)
     with store.commit() as commit:
-        kept = commit.cache(price_files.daily_prices(parsed))
+        kept = commit.cache(price_files.daily_prices(lines))
         commit.replace("daily_prices", kept)
-        commit.replace("rejected_lines", price_files.rejected_lines(parsed, kept))
+        commit.replace("rejected_lines", price_files.rejected_lines(lines, kept))
         commit.replace("unreadable_cells", price_files.unreadable_cells(kept))
     return store.read("daily_prices")
 

@@ -8,12 +8,15 @@ from marketflow.operators.metrics import error_metrics
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.series import IN_BLOCK, Series
 from marketflow.operators.skew import lookup
-from marketflow.operators.splits import is_held_out
+from marketflow.operators.splits import last_training_row
 from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 
 MIN_CLOSES = 100
 
+_INPUTS = {f"previous_{channel}": f"lag({channel}) OVER ({IN_BLOCK})" for channel in CHANNELS}
+_LOOKBACK = AVERAGE_LOOKBACK + 1
+
 
 def linear_forecast_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, timeframe: str | None = None
@@ -22,14 +25,12 @@ def linear_forecast_baseline(
 
     The least-squares `coefficients` are stored. Tickers that are too short or too regular to fit give no rows.
     """
-    series = with_moving_averages(Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK + 1))
-    inputs = {f"previous_{channel}": f"lag({channel}) OVER ({IN_BLOCK})" for channel in CHANNELS}
-    examples = series.with_columns(**inputs).rows().where(f"n >= {MIN_CLOSES} AND row_no > {WINDOW_STEPS}")
-    held_out = is_held_out(WINDOW_STEPS)
-    fitted = fit_least_squares(examples.where(f"NOT ({held_out})"), "ticker", list(inputs), "close_price")
+    series = Series.of_closes(read_bars(spark, data_dir, timeframe), _LOOKBACK).where(f"n >= {MIN_CLOSES}")
+    boundary = last_training_row(WINDOW_STEPS)
+    fitted = fit_least_squares(_examples(series, str(WINDOW_STEPS), boundary), "ticker", list(_INPUTS), "close_price")
     coefficients = Store.for_job(spark, "linear_forecast_baseline", output_dir).save("coefficients", fitted)
-    return lookup(examples.where(held_out), coefficients, "ticker", "inner").selectExpr(
-        "ticker", "bar_time", "close_price AS actual", f"{fitted_value(list(inputs))} AS predicted"
+    return lookup(_examples(series, boundary, "n"), coefficients, "ticker", "inner").selectExpr(
+        "ticker", "bar_time", "close_price AS actual", f"{fitted_value(list(_INPUTS))} AS predicted"
     )
 
 
@@ -37,3 +38,9 @@ def score_forecasts(forecasts: DataFrame, output_dir: str | None = None) -> Data
     """Store the error `metrics` per ticker of rows with `ticker`, `actual` and `predicted`, and return them."""
     store = Store.for_job(forecasts.sparkSession, "score_forecasts", output_dir)
     return store.save("metrics", error_metrics(forecasts))
+
+
+def _examples(series: Series, after_row: str, last_row: str) -> DataFrame:
+    """A stretch of each series with its inputs. Averages are computed only for the rows that it needs."""
+    needed = series.where(f"row_no > {after_row} - {_LOOKBACK} AND row_no <= {last_row}")
+    return with_moving_averages(needed).with_columns(**_INPUTS).rows().where(f"row_no > {after_row}")

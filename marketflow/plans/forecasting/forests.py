@@ -25,7 +25,7 @@ def forest_price_holdout(
     store = Store.for_job(spark, "forest_price_holdout", output_dir)
     with store.commit() as commit:
         days = _usable_days(commit, read_price_history(spark, data_dir, csv_dir))
-        roles = days.selectExpr("*", *_roles(_FINAL, f"NOT ({is_held_out()})", f"year(price_date) = {year}"))
+        roles = days.selectExpr("*", *_roles(_FINAL, f"NOT {is_held_out()}", f"year(price_date) = {year}"))
         predictions = forest_predictions(roles, FEATURES).selectExpr(
             "ticker", "price_date", "price AS actual", "learn AS in_training", "predicted"
         )
@@ -64,7 +64,7 @@ def forest_next_year_forecast(
     store = Store.for_job(spark, "forest_next_year_forecast", output_dir)
     with store.commit() as commit:
         days = _usable_days(commit, read_price_history(spark, data_dir, csv_dir))
-        past = days.where(f"NOT ({is_held_out()})").selectExpr("*", *_roles(_FINAL, "true", "false"))
+        past = days.where(f"NOT {is_held_out()}").selectExpr("*", *_roles(_FINAL, "true", "false"))
         future = with_columns(days.where("row_no = n"), price_date=f"explode({business_days(year)})")
         roles = union_all([past, future.selectExpr("*", *_roles(_FINAL, "false", "true")), _fold_roles(days)])
         dated = roles.selectExpr("*", "dayofyear(price_date) AS day_of_year")

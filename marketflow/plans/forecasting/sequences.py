@@ -129,7 +129,7 @@ def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str, timefr
     saved = Store(spark, model_dir)
     scaler = Scaler.load(saved.read(SCALERS), CHANNELS)
     series = Series.of_closes(read_bars(spark, data_dir, timeframe), AVERAGE_LOOKBACK)
-    recent = series.transform(lambda rows: rows.where(f"row_no > n - {WINDOW_STEPS + AVERAGE_LOOKBACK}"))
+    recent = series.where(f"row_no > n - {WINDOW_STEPS + AVERAGE_LOOKBACK}")
     windows = aggregate(
         with_moving_averages(recent).rows().where(f"n >= {WINDOW_STEPS} AND row_no > n - {WINDOW_STEPS}"),
         ["ticker"],

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import in_period
-from marketflow.operators.keys import clustered
 from marketflow.operators.marks import HISTORY_START, latest_times, mark_changes, resume_points, watched_tickers
 from marketflow.operators.quotes import timed_quotes
 from marketflow.operators.skew import lookup
+from marketflow.operators.ticks import OWN_TICK
 from marketflow.plans.ingestion.publisher import QuotePublisher
 from marketflow.schemas import BAR_COLUMNS, BAR_VALUES, PRICES, TIME_KEY
 from marketflow.sources.inputs import read_table
@@ -23,8 +23,6 @@ from marketflow.tables.star import Star
 DEFAULT_NOW = datetime(2025, 1, 1)
 POLL_PERIOD = timedelta(minutes=10)
 
-_LANDING_ORDER = ("timeframe", "bar_time", "quote_id")
-
 
 def quote_backfill_publish(
     spark: SparkSession,
@@ -77,7 +75,7 @@ def ingest_all_timeframes(
     publisher = QuotePublisher(store, data_dir, watchlist_csv)
     publisher.backfill(now)
     publisher.poll(now)
-    load_staging(publisher.topic.stream(), staging)
+    load_staging(publisher.topic.stream(), staging, OWN_TICK)
     return with_stored_mark(staging.inserted(), store, "final_mark").selectExpr(*BAR_COLUMNS, "final_mark")
 
 
@@ -98,7 +96,7 @@ def ingest_day_cycle(
     if not store.counter(finished):
         publisher = QuotePublisher(store, data_dir, watchlist_csv)
         publisher.publish_day(day)
-        load_staging(publisher.topic.stream(), staging)
+        load_staging(publisher.topic.stream(), staging, OWN_TICK)
         with store.commit() as commit:
             staging.consolidate(commit, day, publisher.watchlist)
             commit.counters[finished] = 1
@@ -121,7 +119,7 @@ def quotes_to_star(
     publisher = QuotePublisher(store, data_dir, watchlist_csv)
     for timeframe, start in (("1d", HISTORY_START), ("1m", now - timedelta(days=1))):
         publisher.publish(publisher.between(timeframe, start, now), f"{timeframe}-{now:%Y%m%dT%H%M%S}")
-    load_star(publisher.topic.stream(), star)
+    load_star(publisher.topic.stream(), star, OWN_TICK)
     return star.joined().drop("timeframe")
 
 
@@ -153,16 +151,16 @@ def bar_range_scan(
     end: datetime = datetime(2024, 12, 30, 12),
     watchlist_csv: str | None = None,
 ) -> DataFrame:
-    """Land all quotes by timeframe and time, then serve one request for the listed tickers from the landed copy."""
-    quotes = clustered(timed_quotes(read_table(spark, data_dir, "quote_bars")).distinct(), *_LANDING_ORDER)
-    landed = Store.for_job(spark, "bar_range_scan", output_dir).save("landed_quotes", quotes)
+    """Land all quotes, a folder per timeframe and sorted by time, then serve one request for the listed tickers."""
+    quotes = timed_quotes(read_table(spark, data_dir, "quote_bars")).sortWithinPartitions("timeframe", "bar_time")
+    landed = Store.for_job(spark, "bar_range_scan", output_dir).save("landed_quotes", quotes, ["timeframe"])
     return requested_bars(landed, read_watchlist(spark, data_dir, watchlist_csv), timeframe, start, end)
 
 
 def requested_bars(landed: DataFrame, tickers: DataFrame, timeframe: str, start: datetime, end: datetime) -> DataFrame:
-    """The landed bars of some tickers in one timeframe from `start` to before `end`, with NaN as null."""
+    """The landed bars of some tickers in one timeframe from `start` to before `end`, each once and with NaN as null."""
     wanted = landed.where(F.col("timeframe") == timeframe).where(in_period("bar_time", start, end))
-    return lookup(wanted, watched_tickers(tickers), "ticker", "left_semi").selectExpr(
+    return lookup(wanted, watched_tickers(tickers), "ticker", "left_semi").distinct().selectExpr(
         "quote_id", "ticker", "bar_time", *(f"nanvl({price}, NULL) AS {price}" for price in PRICES), "volume"
     )
 

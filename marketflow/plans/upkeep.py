@@ -1,4 +1,4 @@
-"""Looking after the tables that other jobs have stored in an output folder."""
+"""Looking after the tables that other jobs have stored, and moving tables to and from SQL databases."""
 
 from collections.abc import Mapping, Sequence
 
@@ -26,6 +26,11 @@ def compact_table(spark: SparkSession, output_dir: str, table: str, order: Seque
     Store(spark, output_dir).compact(table, order)
 
 
+def read_database_table(spark: SparkSession, table: str, key: str, url: str | None = None) -> DataFrame:
+    """Scan a database table in parallel along its integer key, for instance to land it as an input table."""
+    return Database.from_settings(spark, url).read(table, key)
+
+
 def tables_to_database(
     spark: SparkSession, output_dir: str, tables: Mapping[str, str] = STAR_KEYS, url: str | None = None
 ) -> None:

@@ -1,4 +1,7 @@
-"""Summaries of the warehouse's trades, and lookups in them."""
+"""Summaries of the warehouse's trades, and lookups in them.
+
+Summaries read the fact that `warehouse_load` has stored in `warehouse_dir`, or without one derive it from the feed.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -21,17 +24,19 @@ _SKETCH_BITS = 14
 _TRADE_PERIOD = ("year(transaction_time) AS trade_year", "quarter(transaction_time) AS trade_quarter")
 
 
-def stock_summary_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stock_summary_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Refresh the stored `stock_summary` of mean price and total volume; a failed refresh leaves the old one."""
-    checked = check_lines(read_table(spark, data_dir, "market_trades"), Dimensions.read(spark, data_dir))
-    summary = aggregate(loadable_trades(checked), ["stock_id"], avg_price="avg(price)", total_volume="sum(volume)")
+    trades = _fact(spark, data_dir, Dimensions.read(spark, data_dir), warehouse_dir)
+    summary = aggregate(trades, ["stock_id"], avg_price="avg(price)", total_volume="sum(volume)")
     return Store.for_job(spark, "stock_summary_view", output_dir).save("stock_summary", summary)
 
 
-def sector_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_quarter_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise the trades by sector, country and quarter, with names and the mean interest rate in force."""
     dimensions = Dimensions.read(spark, data_dir)
-    trades = loadable_trades(check_lines(read_table(spark, data_dir, "market_trades"), dimensions))
+    trades = _fact(spark, data_dir, dimensions, warehouse_dir)
     key = ("sector_id", "country_id", "trade_year", "trade_quarter")
     measures = {
         "trades": "count(*)",
@@ -138,3 +143,9 @@ def trade_indexed_lookup(
     if stock_id is not None:
         found = found.where(F.col("stock_id") == stock_id)
     return found.selectExpr("load_seq", *TRADE_KEY, "stock_id", "price", "volume")
+
+
+def _fact(spark: SparkSession, data_dir: str, dimensions: Dimensions, warehouse_dir: str | None) -> DataFrame:
+    if warehouse_dir is not None:
+        return Store(spark, warehouse_dir).read(FACT)
+    return loadable_trades(check_lines(read_table(spark, data_dir, "market_trades"), dimensions))

@@ -7,6 +7,8 @@ from marketflow.schemas import INPUT_SCHEMAS
 from marketflow.sources import kafka
 from marketflow.sources.folders import Folder
 
+BATCH_BYTES = "spark.marketflow.files.batchBytes"
+
 TICK_TOPIC = "tick_messages"
 
 
@@ -25,12 +27,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream.
 
     A micro-batch takes all files that have appeared since the last one. The order of files within a delivery
-    therefore means nothing; jobs order a batch by its sequence column.
+    therefore means nothing; jobs order a batch by its sequence column. Where files are written in that order,
+    `BATCH_BYTES` may cut a large backlog into several batches.
     """
     entry = f"{name}.parquet"
     # The file source follows folders and patterns only, so a single file is given as a pattern.
     pattern = f"{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else entry
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{pattern}")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if batch_bytes := spark.conf.get(BATCH_BYTES, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{pattern}")
 
 
 def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

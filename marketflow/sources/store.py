@@ -5,6 +5,8 @@ under `<root>/_commits`, published last, names the folders that make up each tab
 has come. A job that stops midway thus leaves the previous tables readable, and a restart sees what is already done.
 Files are never changed or removed, so a DataFrame stays valid after its table is replaced.
 
+A change to part of a table is written as a further layer of folders, which hides the earlier rows that it replaces.
+
 A store has one writer at a time; a second one fails at its commit.
 """
 
@@ -20,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from marketflow.operators.frames import bounds
-from marketflow.operators.keys import absent_rows
+from marketflow.operators.keys import absent_rows, clustered, overlay
 from marketflow.session import work_folder
 from marketflow.sources.folders import Folder
 
+# A table that takes upserts is rewritten at every commit whose number is a multiple of this.
+REWRITE_EVERY = 100
+
 # CSV options under which text, nulls and times read back exactly as they were written.
 _CSV = {
     "header": "true",
@@ -78,17 +83,26 @@ class Store:
             if if_absent is None:
                 raise LookupError(f"There is no table {table} in {self.root}.")
             return self.spark.read.schema(if_absent).parquet()
-        entry, location = self._state["tables"][table], f"{self.root}/{table}"
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).format(entry["format"])
-        if not entry["layers"]:
-            return reader.load([])
-        reader = reader.options(basePath=location, **_READ_OPTIONS[entry["format"]])
-        rows = None
-        for layer in entry["layers"]:
-            added = reader.load([f"{location}/{folder}" for folder in layer["folders"]]).drop("write")
-            rows = added if rows is None else rows.where(f"({layer['replaces']}) IS NOT TRUE").unionByName(added)
+        first, *later = self._state["tables"][table]["layers"]
+        rows = self.read_folders(table, first["folders"])
+        for layer in later:
+            newer = self.read_folders(table, layer["folders"])
+            if "key" in layer:
+                rows = overlay(rows, newer, layer["key"])
+            else:
+                rows = rows.where(f"({layer['condition']}) IS NOT TRUE").unionByName(newer)
         return rows
 
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """All rows in some of a table's folders."""
+        entry, location = self._state["tables"][table], f"{self.root}/{table}"
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).options(**_READ_OPTIONS[entry["format"]])
+        paths = [f"{location}/{folder}" for folder in folders]
+        if not entry["partition_by"]:
+            return reader.load(paths, entry["format"])
+        # Spark finds partitions in several folders only under a common base, which makes `write` a column too.
+        return reader.load(paths, entry["format"], basePath=location).drop("write")
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes to tables and counters, then write them side by side and publish them together."""
@@ -174,7 +188,7 @@ class Commit:
             "schema": schema.jsonValue(),
             "partition_by": list(partition_by),
             "format": form,
-            "layers": [],
+            "layers": [{"folders": []}],
         }
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
@@ -184,9 +198,24 @@ class Commit:
 
     def replace_where(self, table: str, condition: str, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that meet an SQL condition, without rewriting the others."""
-        self._tables[table]["layers"].append({"replaces": condition, "folders": []})
+        self._tables[table]["layers"].append({"condition": condition, "folders": []})
         self.append(table, rows)
 
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Set whole rows, at most one per key, whether or not their keys exist.
+
+        Updates spread over all files of a table, so rewriting it for each batch would cost as much as the whole
+        table. They are merged with the other recent updates instead, and only now and then into the table.
+        """
+        if self.version % REWRITE_EVERY == 0:
+            self.replace(table, clustered(overlay(self.store.read(table), self.cache(rows), key), *key))
+            return
+        layers = self._tables[table]["layers"]
+        if "key" in layers[-1]:
+            rows = overlay(self.store.read_folders(table, layers.pop()["folders"]), self.cache(rows), key)
+        layers.append({"key": list(key), "folders": []})
+        self.append(table, rows.sortWithinPartitions(key[0]))
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
         """Add rows, creating the table or giving it further nullable columns as needed."""
         if table not in self._tables:
@@ -195,7 +224,6 @@ class Commit:
         schema = StructType.fromJson(entry["schema"])
         added = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in schema.names]
         entry["schema"] = StructType(schema.fields + added).jsonValue()
-        entry["layers"] = entry["layers"] or [{"replaces": None, "folders": []}]
         folder = f"write=v{self.version:06d}-{uuid.uuid4().hex[:12]}"
         entry["layers"][-1]["folders"].append(folder)
         self._writes.append((rows, entry, f"{self.store.root}/{table}/{folder}"))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import first_rows
+from marketflow.operators.keys import candidate_matches, first_rows
 from marketflow.schemas import BAR_COLUMNS
-from marketflow.sources.inputs import read_table, stream_table
+from marketflow.sources.inputs import read_bars, stream_table
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import consume
-from marketflow.tables.keyed import KeyedTable
 
 # Deletes, and creates, updates and snapshot reads that carry the new row.
 _USABLE = "change_type = 'd' OR (change_type IN ('c', 'u', 'r') AND new_row IS NOT NULL)"
@@ -21,19 +20,19 @@ def change_apply_stream(
     The position in the log alone orders changes. A deleted row stays behind as a hidden marker with that
     position, so an older event that comes late can't bring it back.
     """
-    snapshot = read_table(spark, data_dir, "stock_data")
-    start = snapshot.selectExpr("*", "BIGINT(NULL) AS last_change_seq", "false AS deleted")
+    snapshot = read_bars(spark, data_dir).sortWithinPartitions("bar_id")
     store = Store.for_job(spark, "change_apply_stream", output_dir)
-    replica = KeyedTable(store, "replica", ["bar_id"], start)
+    store.create(replica=snapshot.selectExpr("*", "BIGINT(NULL) AS last_change_seq", "false AS deleted"))
 
     def merge(commit: Commit, events: DataFrame) -> None:
         changes = events.where(_USABLE).selectExpr(
             "bar_id", "new_row.*", "change_seq AS last_change_seq", "change_type = 'd' AS deleted"
         )
         latest = commit.cache(first_rows(changes, ["bar_id"], "last_change_seq DESC"))
-        applied = replica.matching(latest).selectExpr("bar_id", "last_change_seq AS applied").dropna()
-        newer = latest.join(applied, "bar_id", "left").where("applied IS NULL OR last_change_seq > applied")
-        replica.upsert(commit, newer.drop("applied"))
+        changed = store.read("replica").selectExpr("bar_id", "last_change_seq AS applied").where("applied IS NOT NULL")
+        paired = latest.join(candidate_matches(changed, latest, ["bar_id"]), "bar_id", "left")
+        newer = paired.where("applied IS NULL OR last_change_seq > applied").drop("applied")
+        commit.upsert("replica", newer, ["bar_id"])
 
     consume(stream_table(spark, data_dir, "stock_changes"), store, "changes", merge, every)
-    return replica.read().where("NOT deleted").selectExpr("bar_id", *BAR_COLUMNS, "last_change_seq")
+    return store.read("replica").where("NOT deleted").selectExpr("bar_id", *BAR_COLUMNS, "last_change_seq")

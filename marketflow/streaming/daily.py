@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from marketflow.functions.times import epoch_seconds
 from marketflow.operators.bars import combined_bar, daily_bars
 from marketflow.operators.frames import aggregate, with_columns
-from marketflow.operators.keys import first_rows
+from marketflow.operators.keys import candidate_matches, first_rows
 from marketflow.operators.ticks import COMPLETE_TICK
 from marketflow.schemas import BAR_VALUE_TYPES, BAR_VALUES, TIME_KEY
 from marketflow.sources.inputs import stream_ticks
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import consume_ticks, write_to_folder
-from marketflow.tables.keyed import KeyedTable
 
 _DAY_KEY = ["bar_date", "ticker"]
 _DAILY_BARS = f"ticker STRING, bar_date DATE, {BAR_VALUE_TYPES}, close_time TIMESTAMP_NTZ, bars BIGINT"
@@ -31,21 +30,22 @@ def daily_bars_stream(
     and the latest days are in the table at once.
     """
     store = Store.for_job(spark, "daily_bars_stream", output_dir)
-    days = KeyedTable(store, "daily_bars", _DAY_KEY, _DAILY_BARS)
+    store.create(daily_bars=_DAILY_BARS)
     totals = {**combined_bar("close_time"), "close_time": "max(close_time)", "bars": "sum(bars)"}
 
     def add_minutes(commit: Commit, ticks: DataFrame) -> None:
         timely = ticks.where(_is_timely_minute(max_delay_hours)).selectExpr("msg_offset", *TIME_KEY, *BAR_VALUES)
         minutes = commit.cache(commit.absent("counted_minutes", first_rows(timely, TIME_KEY, "msg_offset"), TIME_KEY))
         commit.append("counted_minutes", minutes.select(*TIME_KEY).sortWithinPartitions("bar_time"))
-        bars = daily_bars(minutes).drop("first_open")
-        if "counted_minutes" in store:
-            so_far = days.matching(commit.cache(bars)).join(bars.select(*_DAY_KEY), _DAY_KEY, "left_semi")
+        bars = daily_bars(with_columns(minutes, bar_date="DATE(bar_time)")).drop("first_open")
+        if store.folders("daily_bars"):
+            near = candidate_matches(store.read("daily_bars"), commit.cache(bars), _DAY_KEY)
+            so_far = near.join(bars.select(*_DAY_KEY), _DAY_KEY, "left_semi")
             bars = aggregate(bars.unionByName(so_far), _DAY_KEY, **totals)
-        days.upsert(commit, bars)
+        commit.upsert("daily_bars", bars, _DAY_KEY)
 
     consume_ticks(stream_ticks(spark, data_dir), store, "daily_bars", COMPLETE_TICK, add_minutes, every)
-    return days.read().selectExpr("ticker", "bar_date", *BAR_VALUES, "close_time", "bars")
+    return store.read("daily_bars").selectExpr("ticker", "bar_date", *BAR_VALUES, "close_time", "bars")
 
 
 def settled_daily_bars_stream(

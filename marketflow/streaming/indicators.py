@@ -51,13 +51,8 @@ def moving_averages_stream(
     def extend(commit: Commit, ticks: DataFrame) -> None:
         recent = store.read("recent_closes", if_absent=_CLOSES)
         arrived = with_marks(ticks.selectExpr(*recent.columns), latest_times(recent)).where("accepted")
-        series = Series.of(
-            arrived.unionByName(recent, allowMissingColumns=True),
-            ["msg_offset", "close_price", "accepted"],
-            AVERAGE_LOOKBACK,
-            arrival="msg_offset",
-            counted_on=ticks.select("ticker"),
-        )
+        closes = commit.cache(arrived.drop("mark_before").unionByName(recent, allowMissingColumns=True))
+        series = Series.of(closes, ["msg_offset", "close_price", "accepted"], AVERAGE_LOOKBACK, arrival="msg_offset")
         averaged = commit.cache(with_moving_averages(series).rows())
         commit.append("moving_averages", averaged.where("accepted").selectExpr(*recent.columns, "ma30", "ma90"))
         commit.replace("recent_closes", averaged.where(f"row_no > n - {AVERAGE_LOOKBACK}").selectExpr(*recent.columns))

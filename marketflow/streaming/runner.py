@@ -22,15 +22,17 @@ BatchHandler = Callable[[Commit, DataFrame], None]
 def consume(stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: str | None = None) -> None:
     """Apply each micro-batch to the store in one commit.
 
-    The commit includes the batch's number, so a batch that Spark delivers again after a stop is skipped.
+    The commit includes the batch's number, so a batch that Spark delivers again after a stop is skipped. Numbers
+    start over with a new checkpoint, and are therefore kept under the id that Spark gives each checkpoint.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.counter(name, default=-1):
+        last_batch = f"{name}-{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if batch_id <= store.counter(last_batch, default=-1):
             log.info("%s: batch %d was already written", name, batch_id)
             return
         with store.commit() as commit:
-            commit.counters[name] = batch_id
+            commit.counters[last_batch] = batch_id
             handle(commit, batch)
 
     wait_for(start(stream.writeStream.foreachBatch(apply), store, name, every), name)

@@ -1 +1 @@
-"""Stored tables with rules of their own for how rows enter: staging, star schema, warehouse, keyed and widening."""
+"""Stored tables with rules of their own for how rows enter: staging, star schema, warehouse and widening tables."""

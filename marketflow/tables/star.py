@@ -66,12 +66,13 @@ class Star:
         commit.append("fact_stock", facts.selectExpr("stock_id", "date_id", *measures).sortWithinPartitions("date_id"))
 
     def named_facts(self) -> DataFrame:
-        """The facts with their `ticker`."""
-        return lookup(self.store.read("fact_stock"), self.store.read("dim_stock"), "stock_id", "inner")
+        """The facts with their stock and date dimensions."""
+        facts = lookup(self.store.read("fact_stock"), self.store.read("dim_stock"), "stock_id", "inner")
+        return lookup(facts, self.store.read("dim_date"), "date_id", "inner")
 
     def joined(self) -> DataFrame:
         """One row per fact with the values of its dimensions and their ids."""
-        rows, ids = lookup(self.named_facts(), self.store.read("dim_date"), "date_id", "inner"), ["stock_id", "date_id"]
+        rows, ids = self.named_facts(), ["stock_id", "date_id"]
         if not self._compact:
             rows, ids = rows.join(self.store.read("dim_price"), "price_id"), [*ids, "price_id"]
         return rows.selectExpr("ticker", *self._date_columns, *BAR_VALUES, *ids)

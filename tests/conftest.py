@@ -57,22 +57,30 @@ def output_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def small_blocks(spark):
+def setting(spark):
+    """Change a session setting until the test ends."""
+    changed = set()
+
+    def change(name: str, value: str) -> None:
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def small_blocks(setting):
     """Split every key with more than 70 rows, which is less than the longest window."""
-    spark.conf.set(BLOCK_ROWS, "70")
-    yield 70
-    spark.conf.unset(BLOCK_ROWS)
+    setting(BLOCK_ROWS, "70")
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(setting):
     """Treat every table as too large to broadcast."""
-    settings = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    setting(BROADCAST_BYTES, "0")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["whole", "split"])

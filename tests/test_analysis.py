@@ -10,7 +10,10 @@ from marketflow.session import BLOCK_ROWS
 from marketflow.sources.store import Store
 from tests.support import assert_matches_sql, job_name, plan_of, random_walk, rows_of, write_closes, write_table
 
-SERIES_JOBS = [
+# Jobs that treat heavy tickers in a way of their own, and the others.
+SPLITTING_JOBS = [
+    (bars.minute_to_daily_bars, sql.DAILY_BARS_SQL),
+    (daily.daily_close_interpolation, sql.INTERPOLATED_CLOSES_SQL),
     (closes.moving_averages_full_window, sql.FULL_WINDOW_AVERAGES_SQL),
     (closes.close_differences, sql.CLOSE_DIFFERENCES_SQL),
     (closes.close_box_plot, sql.BOX_PLOTS_SQL),
@@ -19,26 +22,24 @@ SERIES_JOBS = [
     (exports.moving_average_export, sql.STAR_AVERAGES_SQL),
 ]
 OTHER_JOBS = [
-    (bars.minute_to_daily_bars, sql.DAILY_BARS_SQL),
     (bars.intraday_bar_rollup, sql.INTRADAY_BARS_SQL),
     (bars.latest_bars_preview, sql.LATEST_BARS_SQL),
     (bars.target_date_bars, sql.TARGET_DATE_BARS_SQL),
     (bars.history_today_split, sql.HISTORY_AND_TODAY_SQL),
     (daily.previous_business_day_close, sql.PREVIOUS_BUSINESS_DAY_CLOSES_SQL),
-    (daily.daily_close_interpolation, sql.INTERPOLATED_CLOSES_SQL),
     (daily.seasonal_decomposition, sql.SEASONAL_PARTS_SQL),
     (daily.price_history_clean, sql.DAILY_PRICES_SQL),
     (daily.business_day_fill, sql.BUSINESS_DAY_PRICES_SQL),
 ]
 
 
-@pytest.mark.parametrize("job, expected", SERIES_JOBS + OTHER_JOBS, ids=job_name)
+@pytest.mark.parametrize("job, expected", SPLITTING_JOBS + OTHER_JOBS, ids=job_name)
 def test_job_matches_sql(spark, sample, job, expected):
     assert_matches_sql(job(spark, sample), expected, sample)
 
 
-@pytest.mark.parametrize("job, expected", SERIES_JOBS, ids=job_name)
-def test_series_cut_into_blocks_match_sql(spark, sample, small_blocks, job, expected):
+@pytest.mark.parametrize("job, expected", SPLITTING_JOBS, ids=job_name)
+def test_job_matches_sql_when_tickers_are_heavy(spark, sample, small_blocks, job, expected):
     assert_matches_sql(job(spark, sample), expected, sample)
 
 
@@ -53,9 +54,24 @@ def test_the_whole_analysis_stores_results_that_agree(spark, small_sample, outpu
     assert {"partial_autocorrelations", "seasonal_decomposition"} < set(store.tables())
 
 
-def test_short_series_need_one_shuffle_and_four_columns(spark, sample):
+@pytest.mark.parametrize(
+    "job",
+    [
+        closes.moving_averages_full_window,
+        closes.close_autocorrelation,
+        closes.close_box_plot,
+        closes.stationarity_test,
+        bars.intraday_bar_rollup,
+        daily.seasonal_decomposition,
+        daily.business_day_fill,
+    ],
+)
+def test_light_tickers_are_shuffled_once(spark, sample, job):
+    assert plan_of(job(spark, sample)).count(") Exchange") == 1
+
+
+def test_a_series_reads_only_its_four_columns(spark, sample):
     plan = plan_of(closes.moving_averages_full_window(spark, sample))
-    assert plan.count(") Exchange") == 1
     assert "ReadSchema: struct<bar_id:bigint,ticker:string,bar_time:timestamp_ntz,close_price:double>" in plan
 
 
@@ -73,8 +89,8 @@ def test_box_plots_of_tiny_and_constant_series(spark, data_dir):
     ]
 
 
-def test_quartiles_of_long_series_are_exact_although_sketches_guide_them(spark, data_dir, small_blocks):
-    spark.conf.set(BLOCK_ROWS, "5000")
+def test_quartiles_of_long_series_are_exact_although_sketches_guide_them(spark, data_dir, setting):
+    setting(BLOCK_ROWS, "5000")
     series = {"DISTINCT": random_walk(30_002, 1), "TIED": random_walk(12_000, 2).round()}
     write_closes(data_dir, series)
     for ticker, *quartiles in rows_of(closes.close_box_plot(spark, data_dir), "ticker", "q1", "median", "q3"):

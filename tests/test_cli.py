@@ -23,6 +23,12 @@ def test_options_are_read_by_the_type_of_their_parameter():
     assert (poll["output_dir"], poll["now"], poll["keep_polling"]) == ("o", datetime(2024, 5, 2, 10), True)
 
 
+def test_dates_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        options_of("daily_consolidation --data-dir d")
+    assert "required: --run-date" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     for arguments in [[], *([job.__name__] for job in cli.JOBS)]:
         with pytest.raises(SystemExit, match="0"):
@@ -52,4 +58,5 @@ def test_a_streamed_star_can_be_compacted_exported_and_sent_to_a_database(spark,
     database = Database.from_settings(spark)
     upkeep.tables_to_database(spark, output_dir, url=database.url)
     for table, key in STAR_KEYS.items():
-        assert rows_of(database.read(table, key)) == rows_of(upkeep.show_table(spark, output_dir, table))
+        copied = upkeep.read_database_table(spark, table, key, database.url)
+        assert rows_of(copied) == rows_of(upkeep.show_table(spark, output_dir, table))

@@ -1,6 +1,7 @@
 """Jobs that bring the vendor's quotes into the staging table and move staged bars on."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from marketflow.operators.ticks import TICK_FIELDS
 from marketflow.plans.ingestion import audits, quotes, sql, staging
+from marketflow.schemas import PRICES
 from marketflow.sources.inputs import TICK_TOPIC
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic
@@ -71,6 +73,14 @@ def test_polling_goes_on_from_the_stored_marks(spark, data_dir, output_dir):
     assert [rows_of(poll, "quote_id") for poll in polls] == [[(0,), (1,)], [(1,), (2,), (3,)]]
 
 
+def test_any_watched_name_passes_through_the_topic(spark, data_dir):
+    names = ["", "7203", "LONGER THAN TEN"]
+    values = dict(timeframe="1d", bar_date=date(2024, 1, 2), volume=1) | dict.fromkeys(PRICES, 1.0)
+    write_table(data_dir, "quote_bars", [values | dict(quote_id=at, ticker=name) for at, name in enumerate(names)])
+    write_table(data_dir, "watchlist", [{"ticker": name} for name in names])
+    assert rows_of(quotes.quotes_to_star(spark, data_dir), "ticker") == [(name,) for name in names]
+
+
 def test_a_day_cycle_can_be_repeated(spark, sample, output_dir):
     for _ in range(2):
         assert_matches_sql(quotes.ingest_day_cycle(spark, sample, output_dir), sql.STAGING_AFTER_DAY_SQL, sample)
@@ -116,7 +126,7 @@ def test_quotes_reach_the_star(spark, sample):
 def test_a_range_request_is_pushed_to_the_landed_files(spark, sample):
     result = quotes.bar_range_scan(spark, sample)
     assert_matches_sql(result, sql.REQUESTED_BARS_SQL, sample)
-    assert "EqualTo(timeframe,5m), GreaterThanOrEqual(bar_time" in plan_of(result)
+    assert re.search(r"PartitionFilters: .*= 5m.*\nPushedFilters: .*GreaterThanOrEqual\(bar_time", plan_of(result))
 
 
 def test_the_watchlist_may_be_a_csv_file_with_a_byte_order_mark(spark, data_dir, tmp_path):

@@ -11,7 +11,7 @@ from marketflow.operators.ranking import with_places
 from marketflow.operators.running import with_previous_max
 from marketflow.operators.series import Series
 from marketflow.sources.inputs import read_bars
-from tests.support import plan_of, random_walk, rows_of, write_closes
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -23,13 +23,14 @@ def skewed(spark):
 
 
 def test_heavy_keys_are_told_from_light_ones(skewed, small_blocks):
-    light, heavy, most_rows = skew.split_by_key_size(skewed, "name")
-    assert (light.count(), rows_of(heavy.select("name").distinct()), most_rows) == (600, [("hot",)], 300)
+    heavy_keys = skew.find_heavy_keys(skewed, "name")
+    light, heavy = heavy_keys.split(skewed)
+    assert (light.count(), rows_of(heavy.select("name").distinct()), heavy_keys.most_rows) == (600, [("hot",)], 300)
 
 
 def test_all_keys_count_as_heavy_if_too_many_are(skewed, small_blocks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    light, heavy, _ = skew.split_by_key_size(skewed, "name")
+    light, heavy = skew.find_heavy_keys(skewed, "name").split(skewed)
     assert (light.count(), heavy.count()) == (0, 900)
 
 
@@ -52,11 +53,18 @@ def test_places_carry_across_ranges(skewed, small_blocks):
     assert rows_of(with_places(skewed, "name", ["value", "id"])) == rows_of(expected)
 
 
-def test_no_block_exceeds_its_size_plus_the_lookback(spark, data_dir, small_blocks):
-    write_closes(data_dir, {"LONG": random_walk(500, 1), "SHORT": random_walk(9, 2)})
-    series = Series.of_closes(read_bars(spark, data_dir), lookback=10)
+@pytest.mark.parametrize("copies, shuffles", [(0, 1), (250, 2)])
+def test_blocks_take_one_shuffle_and_another_for_a_flood_of_copies(spark, small_blocks, copies, shuffles):
+    bars = spark.range(-copies, 509).selectExpr(
+        "id AS bar_id",
+        "IF(id < 500, 'LONG', 'SHORT') AS ticker",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '144' MINUTE * greatest(id, 0) AS bar_time",
+        "1D AS close_price",
+    )
+    series = Series.of_closes(bars, lookback=10)
     sizes = [size for _, _, size in rows_of(series.union().groupBy("ticker", "block").count())]
     assert sizes == [70, *[80] * 6, 20, 9]
+    assert plan_of(series.split).count(") Exchange") == shuffles
 
 
 def test_summaries_merge_in_order_through_a_tree(spark):

@@ -45,6 +45,19 @@ def test_appends_replacements_and_compaction(spark, output_dir):
     assert rows_of(original) == [(1,), (2,), (None,)]
 
 
+def test_upserts_take_effect_before_and_after_a_rewrite(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("marketflow.sources.store.REWRITE_EVERY", 4)
+    store, expected, folders = Store(spark, output_dir), dict.fromkeys(range(3), 0), []
+    store.create(numbers=spark.range(3).selectExpr("id", "0 AS batch"))
+    for batch in (1, 2, 3, 4):
+        with store.commit() as commit:
+            commit.upsert("numbers", spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"), ["id"])
+        expected |= dict.fromkeys((batch, batch + 1), batch)
+        assert rows_of(store.read("numbers")) == sorted(expected.items())
+        folders.append(len(store.folders("numbers")))
+    assert folders == [2, 2, 1, 2]
+
+
 def test_an_absent_table_is_an_error_unless_a_schema_is_given(spark, output_dir):
     assert Store(spark, output_dir).read("missing", if_absent="id INT").isEmpty()
     with pytest.raises(LookupError, match="no table missing"):

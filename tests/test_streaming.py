@@ -1,13 +1,14 @@
 """Streams give what SQL gives on all their input, however it is cut into batches and wherever they stop."""
 
 import logging
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
 
+from marketflow.sources.inputs import BATCH_BYTES
 from marketflow.sources.store import Store
 from marketflow.streaming import changes, daily, indicators, lines, records, sql, ticks, trades
-from marketflow.tables.keyed import KeyedTable
 from marketflow.tables.star import STAR_KEYS
 from tests.support import (
     assert_ids_match_keys,
@@ -67,6 +68,23 @@ def test_staging_gets_each_bar_once_under_an_unused_id(spark, sample, data_dir,
     assert len(ids) == len(set(ids))
 
 
+def test_a_stream_without_its_checkpoint_replays_and_misses_nothing_new(spark, data_dir, output_dir, tmp_path):
+    write_table(data_dir, "stock_data", [])
+    write_messages(data_dir, "tick_messages", [tick()])
+    ticks.staging_load_stream(spark, data_dir, output_dir)
+    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    write_messages(data_dir, "tick_messages", [tick(Ticker="BBB")], first_offset=1)
+    assert rows_of(ticks.staging_load_stream(spark, data_dir, str(restored)), "ticker") == [("AAA",), ("BBB",)]
+
+
+def test_a_backlog_can_be_cut_into_batches(spark, data_dir, output_dir, setting):
+    for offset in range(3):
+        write_messages(data_dir, "tick_messages", [tick()], offset)
+    setting(BATCH_BYTES, "1")
+    assert ticks.tick_flat_append_stream(spark, data_dir, output_dir).count() == 3
+    assert len(Store(spark, output_dir).folders("flat_ticks")) == 3
+
+
 def test_averages_of_a_busy_ticker_are_computed_in_blocks(spark, sample, small_blocks):
     assert_matches_sql(indicators.moving_averages_stream(spark, sample), sql.TICK_AVERAGES_SQL, sample)
 
@@ -116,15 +134,3 @@ def test_the_line_relay_picks_up_later_files(spark, tmp_path, output_dir):
         (folder / name).write_text(text, encoding="utf-8")
         result = lines.relay_line_files(spark, str(folder), output_dir)
     assert dict(rows_of(result)) == {" a ": 1, "": 1, "é": 2, "{": 1}
-
-
-def test_recent_rows_take_precedence_before_and_after_folding(spark, output_dir):
-    store = Store(spark, output_dir)
-    table = KeyedTable(store, "numbers", ["id"], spark.range(3).selectExpr("id", "0 AS batch"), fold_every=2)
-    expected = dict.fromkeys(range(3), 0)
-    for batch in (1, 2, 3):
-        with store.commit() as commit:
-            table.upsert(commit, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"))
-        expected |= dict.fromkeys((batch, batch + 1), batch)
-        assert rows_of(table.read()) == sorted(expected.items())
-    assert store.read("numbers_recent").count() == 2

@@ -51,6 +51,8 @@ def test_reloading_a_grown_feed_leaves_each_line_loaded_or_rejected_once(spark,
     assert sum(table.startswith("dim_") for table in store.tables()) == 10
     assert store.read("dim_time").count() == len(fact["transaction_time"].unique())
     assert set(store.read(FACT).columns) > set(read_table(spark, sample, "market_trades").columns)
+    summary = reports.stock_summary_view(spark, sample, warehouse_dir=output_dir)
+    assert_matches_sql(summary, sql.STOCK_SUMMARY_SQL, sample)
 
 
 def test_lines_are_refused_by_the_first_rule_they_break(spark, data_dir):
