@@ -59,9 +59,13 @@ def epoch_millis(moment: str) -> str:
 
 
 def from_epoch_millis(millis: str) -> str:
-    """The UTC time of epoch milliseconds; null outside the years 1 to 9999."""
-    moment = f"{_EPOCH} + INTERVAL '0.001' SECOND * ({millis})"
-    return f"IF({millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}, {moment}, NULL)"
+    """The UTC time of epoch milliseconds."""
+    return f"({_EPOCH} + INTERVAL '0.001' SECOND * ({millis}))"
+
+
+def parse_epoch_millis(millis: str) -> str:
+    """The UTC time of epoch milliseconds within the years 1 to 9999, else null."""
+    return f"IF({millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}, {from_epoch_millis(millis)}, NULL)"
 
 
 def period_start(moment: str, minutes: str | int) -> str:

@@ -4,14 +4,14 @@ from marketflow.plans import upkeep
 from marketflow.plans.analysis import bars, closes, daily, exports
 from marketflow.plans.connectors import edits, extracts
 from marketflow.plans.forecasting import baselines, features, forests, recurrent, sequences, trials
-from marketflow.plans.ingestion import audits, quotes, staging
+from marketflow.plans.ingestion import audits, landing, quotes, staging
 from marketflow.plans.warehouse import cascade, loads, quality, reports
 from marketflow.streaming import changes, indicators, lines, records, ticks, trades
 from marketflow.streaming import daily as daily_streams
 
 JOBS = (
     quotes.watchlist_resume_points,
-    quotes.bar_range_scan,
+    landing.bar_range_scan,
     quotes.quote_backfill_publish,
     quotes.quote_intraday_poll,
     quotes.ticker_mark_upsert,

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 import numpy as np
 
 # Trees are grown side by side, as many as keep the working arrays at about this length.
-_SAMPLES_AT_ONCE = 20_000
+_SAMPLES_AT_ONCE = 30_000
+
+# The gain of a cut between equal values or past a node's end, and the marks of samples that go on to a child.
+_NO_CUT = -1
+_LEFT, _RIGHT = 1, 2
 
 
 def summed_predictions(
@@ -34,54 +38,59 @@ def grow_and_predict(features: np.ndarray, labels: np.ndarray, counts: np.ndarra
     """
     tree, row = np.nonzero(counts)
     values, label, weight = features[row].T.copy(), labels[row], counts[tree, row].astype(float)
-    sample = np.cumsum(counts > 0).reshape(counts.shape) - 1
-    order = np.stack([sample[:, by][counts[:, by] > 0] for by in np.argsort(features, axis=0, kind="stable").T])
-    feature_start = np.arange(len(values))[:, None] * len(row)
-    sizes, centred, goes_left = np.bincount(tree), np.empty(len(row)), np.empty(len(row), bool)
+    sample = np.where(counts > 0, np.cumsum(counts > 0).reshape(counts.shape) - 1, -1)
+    by_feature = (sample[:, np.argsort(column, kind="stable")].ravel() for column in features.T)
+    order, sizes = np.stack([samples.compress(samples >= 0) for samples in by_feature]), np.bincount(tree)
 
     predictions = np.empty(len(counts) * len(queries))
     waiting = np.arange(len(predictions))
     reached = waiting // len(queries)
     while len(waiting):
-        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        weights, targets = weight.take(order[0]), label.take(order[0])
-        mean = np.bincount(node, weights * targets) / np.bincount(node, weights)
-        centred[order[0]] = weights * (targets - mean[node])
-        sorted_values = values.take(order + feature_start)
-        feature, cut, can_cut = _best_cuts(sorted_values, centred.take(order), weight.take(order), starts, node)
-        threshold = (sorted_values[feature, cut] + sorted_values[feature, np.minimum(cut + 1, len(node) - 1)]) / 2
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        mean, splits, feature, threshold = _best_splits(values, label, weight, order, node, np.cumsum(sizes) - sizes)
 
         predictions[waiting] = mean[reached]
-        goes_on = (can_cut & (np.bincount(node, targets != targets[starts][node]) > 0))[reached]
-        waiting, reached = waiting.compress(goes_on), reached.compress(goes_on)
+        waiting, reached = waiting.compress(splits[reached]), reached.compress(splits[reached])
         child = reached + len(sizes) * (queries[waiting % len(queries), feature[reached]] > threshold[reached])
         visited = np.bincount(child, minlength=2 * len(sizes)) > 0
         reached = (np.cumsum(visited) - 1)[child]
 
         # The next level lists all visited left children and then all visited right ones, which keeps each sorted.
-        position = np.arange(len(node))
-        goes_left[order.take(feature[node] * len(node) + position)] = position <= cut[node]
-        left = goes_left.take(order)
-        sides = (left & visited[node], ~left & visited[len(sizes) + node])
-        order = np.hstack([order.compress(side.ravel()).reshape(len(order), -1) for side in sides])
-        sizes = np.concatenate([cut + 1 - starts, starts + sizes - cut - 1])[visited]
+        goes_right = values.take(feature[node] * len(row) + order[0]) > threshold[node]
+        child = node + len(sizes) * goes_right
+        side = np.empty(len(row), np.int8)
+        side[order[0]] = visited[child] * (_LEFT + goes_right)
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == kept).reshape(len(order), -1) for kept in (_LEFT, _RIGHT)])
+        sizes = np.bincount(child, minlength=len(visited)).compress(visited)
     return predictions.reshape(len(counts), len(queries))
 
 
-def _best_cuts(
-    values: np.ndarray, centred: np.ndarray, weights: np.ndarray, starts: np.ndarray, node: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the feature and the position after which a cut removes most squared error, and whether there is any.
+def _best_splits(
+    values: np.ndarray, label: np.ndarray, weight: np.ndarray, order: np.ndarray, node: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: its mean label, whether it splits, and the feature and threshold that remove most squared error."""
+    weights, labels = weight.take(order[0]), label.take(order[0])
+    totals = np.add.reduceat(weights, starts)
+    mean = np.add.reduceat(weights * labels, starts) / totals
+    node_weight, weight_before = totals[node], (np.cumsum(totals) - totals)[node]
 
-    The centred labels add up to zero in each node, so one running sum serves all nodes.
-    """
-    totals = np.bincount(node, weights[0])
-    left = np.cumsum(weights, axis=1) - (np.cumsum(totals) - totals)[node]
-    gain = np.cumsum(centred, axis=1) ** 2 / np.maximum(left * (totals[node] - left), 1)
-    gain[:, :-1][values[:, :-1] == values[:, 1:]] = -1
-    at_cut = gain.max(axis=0)
-    at_cut[starts - 1] = -1
-    best = np.maximum.reduceat(at_cut, starts)
-    winners = np.flatnonzero(at_cut == best[node])
+    # Centred labels add up to zero in each node, so one running sum serves all nodes.
+    centred = np.empty(len(label))
+    centred[order[0]] = weights * (labels - mean[node])
+    gains = np.empty(order.shape)
+    for gain, samples, column in zip(gains, order, values):
+        left, ascending = weight.take(samples).cumsum() - weight_before, column.take(samples)
+        np.divide(centred.take(samples).cumsum() ** 2, np.maximum(left * (node_weight - left), 1), out=gain)
+        gain[:-1][ascending[:-1] == ascending[1:]] = _NO_CUT
+
+    after_sample = gains.max(axis=0)
+    after_sample[starts - 1] = _NO_CUT
+    best = np.maximum.reduceat(after_sample, starts)
+    winners = np.flatnonzero(after_sample == best[node])
     cut = winners[np.searchsorted(winners, starts)]
-    return gain[:, cut].argmax(axis=0), cut, best >= 0
+    feature = gains[:, cut].argmax(axis=0)
+    below, above = (values[feature, order[feature, at]] for at in (cut, np.minimum(cut + 1, len(node) - 1)))
+    middle = (below + above) / 2
+    varies = np.logical_or.reduceat(labels != labels[starts][node], starts)
+    return mean, varies & (best > _NO_CUT), feature, np.where(middle < above, middle, below)

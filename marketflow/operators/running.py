@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.frames import aggregate, bounds
-from marketflow.operators.skew import find_heavy_keys, lookup
-from marketflow.session import block_rows
+from marketflow.operators.frames import aggregate, bounds, with_columns
+from marketflow.operators.skew import broadcast_if_small, find_heavy_keys, lookup
+from marketflow.session import block_rows, checkpoint
+
+# A block's worth of rows is cut into this many slices on average, which leaves room for busy stretches.
+_SLICES_PER_BLOCK = 16
 
 
 def with_marks(ticks: DataFrame, marks: DataFrame) -> DataFrame:
@@ -19,29 +22,41 @@ def with_marks(ticks: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def with_previous_max(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Add `previous_max`: the greatest `value` among the key's rows with a lower unique integer `order`."""
+    """Add `previous_max`: the greatest `value` among the key's rows with a lower unique integer `order`.
+
+    A heavy key is scanned in slices of `order` side by side. What each slice inherits from the earlier ones is the
+    same problem again, on the slices' maxima.
+    """
     heavy_keys = find_heavy_keys(rows, key)
     light, heavy = heavy_keys.split(rows) if heavy_keys else (rows, None)
-    result = light.selectExpr("*", f"{_earlier_max(value, key, order)} AS previous_max")
+    scanned = with_columns(light, previous_max=_earlier_max(value, key, order))
     if heavy is None:
-        return result
-    low, high = bounds(heavy, order)
-    return result.unionByName(_sliced_previous_max(heavy, key, order, value, high - low))
-
-
-def _sliced_previous_max(rows: DataFrame, key: str, order: str, value: str, span: int) -> DataFrame:
-    """Scan slices of `order` side by side; what each inherits is the same problem on the slices' maxima."""
-    width = block_rows(rows.sparkSession)
-    if span < width:
-        return rows.selectExpr("*", f"{_earlier_max(value, key, order)} AS previous_max")
-    sliced = rows.selectExpr("*", f"{order} DIV {width} AS slice")
-    maxima = aggregate(sliced, [key, "slice"], peak=f"max({value})").withColumnRenamed("slice", "position")
-    inherited = _sliced_previous_max(maxima, key, "position", "peak", span // width)
-    inherited = inherited.selectExpr(key, "position AS slice", "previous_max AS inherited")
-    in_slice = _earlier_max(value, f"{key}, slice", order)
-    return sliced.join(inherited, [key, "slice"]).selectExpr(
-        *rows.columns, f"greatest(inherited, {in_slice}) AS previous_max"
+        return scanned
+    slice_of, slices = _slices(heavy, key, order, value, heavy_keys.most_rows)
+    inherited = with_previous_max(slices, key, "position", "peak").selectExpr(
+        key, "position AS slice", "previous_max AS inherited"
     )
+    sliced = with_columns(heavy, slice=slice_of).join(broadcast_if_small(inherited), [key, "slice"])
+    in_slice = _earlier_max(value, f"{key}, slice", order)
+    return scanned.unionByName(sliced.selectExpr(*rows.columns, f"greatest(inherited, {in_slice}) AS previous_max"))
+
+
+def _slices(rows: DataFrame, key: str, order: str, value: str, most_rows: int) -> tuple[str, DataFrame]:
+    """The expression for a row's slice, and the `position` and `peak` value of each key's slices.
+
+    `order` may have gaps of any size, so the slices are narrowed until the fullest is measured to fit a block.
+    """
+    size = block_rows(rows.sparkSession)
+    low, high = bounds(rows, order)
+    width = high - low + 1
+    while True:
+        width = max(width * size // (most_rows * _SLICES_PER_BLOCK), size)
+        slice_of = f"{order} DIV {width}L"
+        placed = with_columns(rows, position=slice_of)
+        slices = checkpoint(aggregate(placed, [key, "position"], peak=f"max({value})", size="count(*)"))
+        _, most_rows = bounds(slices, "size")
+        if most_rows <= size or width == size:
+            return slice_of, slices
 
 
 def _earlier_max(value: str, partition: str, order: str) -> str:

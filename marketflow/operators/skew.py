@@ -71,7 +71,7 @@ def spread_scan(scan: DataFrame, unique_column: str) -> DataFrame:
 
 def spread_work(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal out keys that have few bytes but cost much, such as models to train, which Spark would lump together."""
-    return rows.repartition(_TASKS_PER_CORE * parallelism(rows.sparkSession), *key)
+    return rows.repartition(parallelism(rows.sparkSession, _TASKS_PER_CORE), *key)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

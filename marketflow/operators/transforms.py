@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.json_text import json_integer, json_string
 from marketflow.functions.text import quoted_name
-from marketflow.functions.times import epoch_millis, from_epoch_millis, parse_iso_time
+from marketflow.functions.times import epoch_millis, from_epoch_millis, parse_epoch_millis, parse_iso_time
 from marketflow.operators.frames import with_columns
 from marketflow.operators.records import SENTINEL_MILLIS
 
@@ -23,7 +23,7 @@ def convert_time(records: DataFrame, field: str, target: str | None = None, firs
     """
     value = quoted_name(field)
     parts = with_columns(records, _millis=json_integer(value), _text=json_string(value))
-    timed = with_columns(parts, _time=f"coalesce({from_epoch_millis('_millis')}, {parse_iso_time('_text')})")
+    timed = with_columns(parts, _time=f"coalesce({parse_epoch_millis('_millis')}, {parse_iso_time('_text')})")
     converted = timed.withColumn(target or field, F.expr(f"IF(year(_time) >= {first_year:d}, _time, NULL)"))
     return converted.drop("_millis", "_text", "_time")
 

@@ -4,15 +4,12 @@ import time
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketflow.functions.times import in_period
-from marketflow.operators.marks import HISTORY_START, latest_times, mark_changes, resume_points, watched_tickers
+from marketflow.operators.marks import HISTORY_START, latest_times, mark_changes, resume_points
 from marketflow.operators.quotes import timed_quotes
-from marketflow.operators.skew import lookup
 from marketflow.operators.ticks import OWN_TICK
 from marketflow.plans.ingestion.publisher import QuotePublisher
-from marketflow.schemas import BAR_COLUMNS, BAR_VALUES, PRICES, TIME_KEY
+from marketflow.schemas import BAR_COLUMNS, BAR_VALUES, TIME_KEY
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_watchlist
@@ -142,29 +139,6 @@ def ticker_mark_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.read("mark_changes")
 
 
-def bar_range_scan(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    timeframe: str = "5m",
-    start: datetime = datetime(2024, 12, 24, 10),
-    end: datetime = datetime(2024, 12, 30, 12),
-    watchlist_csv: str | None = None,
-) -> DataFrame:
-    """Land all quotes, a folder per timeframe and sorted by time, then serve one request for the listed tickers."""
-    quotes = timed_quotes(read_table(spark, data_dir, "quote_bars")).sortWithinPartitions("timeframe", "bar_time")
-    landed = Store.for_job(spark, "bar_range_scan", output_dir).save("landed_quotes", quotes, ["timeframe"])
-    return requested_bars(landed, read_watchlist(spark, data_dir, watchlist_csv), timeframe, start, end)
-
-
-def requested_bars(landed: DataFrame, tickers: DataFrame, timeframe: str, start: datetime, end: datetime) -> DataFrame:
-    """The landed bars of some tickers in one timeframe from `start` to before `end`, each once and with NaN as null."""
-    wanted = landed.where(F.col("timeframe") == timeframe).where(in_period("bar_time", start, end))
-    return lookup(wanted, watched_tickers(tickers), "ticker", "left_semi").distinct().selectExpr(
-        "quote_id", "ticker", "bar_time", *(f"nanvl({price}, NULL) AS {price}" for price in PRICES), "volume"
-    )
-
-
 def _store_with_marks(spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> Store:
     store = Store.for_job(spark, job, output_dir)
     store.create(**{MARKS: read_table(spark, data_dir, MARKS)})

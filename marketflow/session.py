@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_ROWS = "spark.marketflow.blockRows"
 BROADCAST_BYTES = "spark.marketflow.broadcastBytes"
 
-# Jobs give the same results without these settings, only more slowly.
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# Settings for unattended runs. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -32,9 +33,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
-def parallelism(spark: SparkSession) -> int:
+def parallelism(spark: SparkSession, tasks_per_core: int = 1) -> int:
     """The number of tasks to spread work over when its input size says little about its cost."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return max(tasks_per_core * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +64,20 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/marketflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def persist(rows: DataFrame) -> DataFrame:
+    """Cache `rows` in partitions sized by their data.
+
+    By default Spark keeps every shuffle partition of a cached plan, so that a small batch becomes hundreds of files.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHES)
+    settings.set(_COALESCE_CACHES, "true")
+    try:
+        return rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHES, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, which cuts their lineage and outlives any executor."""
     folder = work_folder(rows.sparkSession, "checkpoint")

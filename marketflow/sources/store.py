@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from marketflow.operators.frames import bounds
 from marketflow.operators.keys import absent_rows, clustered, overlay
-from marketflow.session import work_folder
+from marketflow.session import persist, work_folder
 from marketflow.sources.folders import Folder
 
 # A table that takes upserts is rewritten at every commit whose number is a multiple of this.
@@ -161,7 +161,7 @@ class Commit:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes need until the commit ends. What an executor loses is computed again."""
         if not rows.is_cached:
-            self._cached.append(rows.persist())
+            self._cached.append(persist(rows))
         return rows
 
     def absent(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

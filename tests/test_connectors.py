@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from marketflow.functions.times import epoch_millis
 from marketflow.operators.transforms import build_chain
 from marketflow.plans.connectors import edits, extracts, sql
 from marketflow.sources.databases import Database
@@ -59,6 +60,11 @@ def test_transforms_pass_absent_fields_and_other_types(spark):
     assert rows_of(build_chain(steps)(record)) == [(2, "7", 9999999999999)]
 
 
+def test_the_first_time_of_the_calendar_can_be_moved_back(spark):
+    moved = build_chain(extracts.MOVE_DATE_BACK)(spark.sql("SELECT TIMESTAMP_NTZ '0001-01-01' AS date"))
+    assert rows_of(moved.selectExpr(f"{epoch_millis('date')} AS millis")) == [(-62135596800000 - 32400000,)]
+
+
 def test_the_default_chain_moves_times_back_and_logs_their_range(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "marketflow")
     write_messages(data_dir, "date_records", ['{"date": "2024-07-01T23:37:03.265Z"}', '{"date": -62135596800000}'])

@@ -55,7 +55,7 @@ def test_epochs_are_utc_whatever_the_session_zone(check):
     check(times.epoch_millis(moment), {"2024-01-01 00:00:00": 1704067200000, "1969-12-31 23:59:59.9995": -1})
     check(times.epoch_seconds(moment), {"2024-03-10 02:30:00": 1710037800})
     moments = {"1704034800000": datetime(2023, 12, 31, 15), "253402300800000": None, str(-(2**63)): None}
-    check(times.from_epoch_millis("BIGINT(x)"), moments)
+    check(times.parse_epoch_millis("BIGINT(x)"), moments)
 
 
 def test_periods_are_cut_from_midnight(check):

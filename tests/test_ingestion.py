@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketflow.operators.ticks import TICK_FIELDS
-from marketflow.plans.ingestion import audits, quotes, sql, staging
+from marketflow.plans.ingestion import audits, landing, quotes, sql, staging
 from marketflow.schemas import PRICES
 from marketflow.sources.inputs import TICK_TOPIC
 from marketflow.sources.store import Store
@@ -124,11 +124,18 @@ def test_quotes_reach_the_star(spark, sample):
 
 
 def test_a_range_request_is_pushed_to_the_landed_files(spark, sample):
-    result = quotes.bar_range_scan(spark, sample)
+    result = landing.bar_range_scan(spark, sample)
     assert_matches_sql(result, sql.REQUESTED_BARS_SQL, sample)
     assert re.search(r"PartitionFilters: .*= 5m.*\nPushedFilters: .*GreaterThanOrEqual\(bar_time", plan_of(result))
 
 
+def test_any_timeframe_can_be_landed_and_requested(spark, data_dir):
+    quote, timeframes = dict(ticker="A", bar_date=date(2024, 12, 25)), ["5m", "é/" * 200, ""]
+    write_table(data_dir, "quote_bars", [quote | dict(quote_id=len(text), timeframe=text) for text in timeframes])
+    write_table(data_dir, "watchlist", [{"ticker": "A"}])
+    assert rows_of(landing.bar_range_scan(spark, data_dir, timeframe=timeframes[1]), "quote_id") == [(400,)]
+
+
 def test_the_watchlist_may_be_a_csv_file_with_a_byte_order_mark(spark, data_dir, tmp_path):
     (tmp_path / "tickers.csv").write_text("Ticker\r\nA\r\nB\r\nA\r\n", encoding="utf-8-sig")
     mark = datetime(2024, 6, 1)

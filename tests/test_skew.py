@@ -42,7 +42,9 @@ def test_a_lookup_too_large_to_broadcast_salts_the_heavy_key(spark, skewed, smal
     assert rows_of(joined) == rows_of(rows.join(table, "name", "left"))
 
 
-def test_running_maxima_carry_across_slices(skewed, small_blocks):
+@pytest.mark.parametrize("ids", ["id", "IF(id = 0, 9223372036854775807, id)"], ids=["even", "bunched"])
+def test_running_maxima_carry_across_slices(skewed, small_blocks, ids):
+    skewed = skewed.selectExpr(f"{ids} AS id", "name", "value")
     frame = "PARTITION BY name ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     expected = skewed.selectExpr("*", f"max(value) OVER ({frame}) AS previous_max")
     assert rows_of(with_previous_max(skewed, "name", "id", "value")) == rows_of(expected)

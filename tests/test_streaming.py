@@ -77,6 +77,12 @@ def test_a_stream_without_its_checkpoint_replays_and_misses_nothing_new(spark, d
     assert rows_of(ticks.staging_load_stream(spark, data_dir, str(restored)), "ticker") == [("AAA",), ("BBB",)]
 
 
+def test_a_small_batch_makes_few_files_however_many_shuffle_partitions(spark, small_sample, output_dir, setting):
+    setting("spark.sql.shuffle.partitions", "200")
+    ticks.star_load_stream(spark, small_sample, output_dir)
+    assert [len(Store(spark, output_dir).read(table).inputFiles()) for table in STAR_KEYS] == [1, 1, 1, 1]
+
+
 def test_a_backlog_can_be_cut_into_batches(spark, data_dir, output_dir, setting):
     for offset in range(3):
         write_messages(data_dir, "tick_messages", [tick()], offset)

@@ -24,7 +24,7 @@ def tuning_dir(tmp_path) -> str:
         "trial_02/trial.json": json.dumps(trial(0.2, num_layers="2", units_0=1.5, learning_rate="0.1")),
         "trial_03/trial.json": json.dumps(trial("0.1") | {"hyperparameters": [1], "metrics": 7}),
         "trial_04/trial.json": json.dumps(trial(0.1))[:-1],
-        "oracle.json": json.dumps(trial(0.0)),
+        "search.json": json.dumps(trial(0.0)),
     }
     for name, text in files.items():
         path = tmp_path / "tuning" / "lstm_stock_model_A B" / name
