@@ -1,8 +1,17 @@
-"""Autocorrelation and partial autocorrelation of each ticker's closes."""
+"""Autocorrelation and partial autocorrelation of each ticker's closes, in one pass.
 
+Each block sums the lagged products of its deviations from its own mean. Such sums can be moved to any other centre,
+so they merge without knowing the mean of the whole series beforehand.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import TypedDict
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from marketflow.operators.series import IN_BLOCK, Series
+from marketflow.operators.blockwise import Block, Reduction, pack, reduce_series
+from marketflow.operators.series import Series
 
 MAX_LAG = 40
 
@@ -10,48 +19,78 @@ MAX_LAG = 40
 _NORMAL_95 = 1.959964
 
 
+class _Sums(TypedDict):
+    """By lag: the number of `pairs` of closes, and the `totals` and `products` of their deviations from the `mean`."""
+
+    mean: float
+    lowest: float
+    highest: float
+    pairs: np.ndarray
+    totals: np.ndarray
+    products: np.ndarray
+
+
 def correlograms(series: Series, max_lag: int = MAX_LAG) -> DataFrame:
-    """One row per ticker whose closes vary: `n`, and in `r` the autocorrelations from lag 0 to `max_lag` or n - 1.
+    """One row per ticker whose closes vary, with `n` and arrays by lag. The series needs a lookback of `max_lag`.
 
-    The series needs a lookback of `max_lag` rows.
+    `acfs` ends at `max_lag` or n - 1. `pacfs` is null unless there are more than twice `max_lag` closes.
     """
-    centred = series.with_totals(mean_close="avg(close_price)").with_columns(back_0="close_price - mean_close")
-    lagged = centred.with_columns(**{f"back_{k}": f"lag(back_0, {k}) OVER ({IN_BLOCK})" for k in range(1, max_lag + 1)})
-    sums = lagged.aggregate(
-        n="count(*)",
-        varies="min(close_price) < max(close_price)",
-        products=f"array({', '.join(f'sum(back_0 * back_{k})' for k in range(max_lag + 1))})",
-    )
-    ratios = f"transform(slice(products, 1, INT(least(n, {max_lag + 1}))), total -> try_divide(total, products[0]))"
-    return sums.where("varies").selectExpr("ticker", "n", f"{ratios} AS r")
+
+    def finish(key: dict, sums: _Sums) -> Iterator[dict]:
+        if sums["lowest"] < sums["highest"]:
+            acfs = sums["products"][: key["n"]] / sums["products"][0]
+            yield {"acfs": acfs, "pacfs": _durbin_levinson(acfs) if key["n"] > 2 * max_lag else None}
+
+    schema = "ticker STRING, n BIGINT, acfs ARRAY<DOUBLE>, pacfs ARRAY<DOUBLE>"
+    reduction = Reduction(lambda row: _summarise(Block.unpack(row), max_lag), _merge, finish, schema)
+    return reduce_series(pack(series, ["close_price"]), reduction)
 
 
 def autocorrelations(correlogram: DataFrame) -> DataFrame:
     """One row per ticker and lag, with the half-width of Bartlett's 95% band."""
-    earlier_squares = "aggregate(slice(r, 2, lag - 1), 0D, (total, value) -> total + value * value)"
-    return correlogram.selectExpr("*", "posexplode(r) AS (lag, acf)").selectExpr(
+    earlier_squares = "aggregate(slice(acfs, 2, lag - 1), 0D, (total, value) -> total + value * value)"
+    return correlogram.selectExpr("*", "posexplode(acfs) AS (lag, acf)").selectExpr(
         "ticker", "lag", "acf", f"IF(lag = 0, 0D, {_NORMAL_95}D * sqrt((1 + 2 * {earlier_squares}) / n)) AS band"
     )
 
 
-def partial_autocorrelations(correlogram: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
-    """One row per lag for tickers with more than twice `max_lag` closes, by the Durbin-Levinson recursion.
+def partial_autocorrelations(correlogram: DataFrame) -> DataFrame:
+    """One row per lag for the tickers that are long enough, with the half-width of the 95% band."""
+    lags = correlogram.selectExpr("ticker", "n", "posexplode(pacfs) AS (lag, pacf)")
+    return lags.selectExpr("ticker", "lag", "pacf", f"IF(lag = 0, 0D, {_NORMAL_95}D / sqrt(n)) AS band")
 
-    Step k turns the Yule-Walker coefficients `phi` of order k - 1 into those of order k, whose last is the result.
-    """
 
-    def dot(left: str, right: str) -> str:
-        return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, value) -> total + value)"
-
-    earlier = "slice(r, 2, k - 1)"
-    newest = f"try_divide(r[k] - {dot('reverse(state.phi)', earlier)}, 1 - {dot('state.phi', earlier)})"
-    recursion = f"""
-        aggregate(
-            sequence(1, {max_lag}),
-            named_struct('phi', CAST(array() AS ARRAY<DOUBLE>), 'pacf', array(1D)),
-            (state, k) -> transform(array({newest}), newest -> named_struct(
-                'phi', array_append(zip_with(state.phi, reverse(state.phi), (a, b) -> a - newest * b), newest),
-                'pacf', array_append(state.pacf, newest)))[0],
-            state -> state.pacf)"""
-    lags = correlogram.where(f"n > {2 * max_lag}").selectExpr("ticker", "n", f"posexplode({recursion}) AS (lag, pacf)")
-    return lags.selectExpr("ticker", "lag", "pacf", f"IF(lag = 0, 0D, {_NORMAL_95}D / sqrt(n)) AS band")
+def _summarise(block: Block, max_lag: int) -> _Sums:
+    closes, borrowed = block.values[:, 0], block.first_own - block.start
+    mean = closes[borrowed:].mean()
+    deviations, (pairs, totals, products) = closes - mean, np.zeros((3, max_lag + 1))
+    for lag in range(min(max_lag + 1, len(closes))):
+        first = max(borrowed, lag)
+        later, earlier = deviations[first:], deviations[first - lag : len(closes) - lag]
+        pairs[lag], totals[lag], products[lag] = len(later), later.sum() + earlier.sum(), later @ earlier
+    return _Sums(mean=mean, lowest=closes.min(), highest=closes.max(), pairs=pairs, totals=totals, products=products)
+
+
+def _merge(parts: Sequence[_Sums]) -> _Sums:
+    stacked = {name: np.array([part[name] for part in parts]) for name in parts[0]}
+    pairs, totals, products = stacked["pairs"], stacked["totals"], stacked["products"]
+    mean = np.average(stacked["mean"], weights=pairs[:, 0])
+    shifts = (stacked["mean"] - mean)[:, None]
+    return _Sums(
+        mean=mean,
+        lowest=stacked["lowest"].min(),
+        highest=stacked["highest"].max(),
+        pairs=pairs.sum(axis=0),
+        totals=(totals + 2 * shifts * pairs).sum(axis=0),
+        products=(products + shifts * totals + shifts**2 * pairs).sum(axis=0),
+    )
+
+
+def _durbin_levinson(acfs: np.ndarray) -> np.ndarray:
+    """The last Yule-Walker coefficient of each order; each order's coefficients follow from those before."""
+    pacfs, weights = np.ones(len(acfs)), np.empty(0)
+    for order in range(1, len(acfs)):
+        earlier = acfs[1:order]
+        pacfs[order] = (acfs[order] - weights[::-1] @ earlier) / (1 - weights @ earlier)
+        weights = np.append(weights - pacfs[order] * weights[::-1], pacfs[order])
+    return pacfs

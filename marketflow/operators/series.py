@@ -84,14 +84,6 @@ class Series:
         added = [f"{sql} AS {name}" for name, sql in columns.items()]
         return self.transform(lambda rows: rows.selectExpr("*", *added))
 
-    def with_totals(self, **totals: str) -> "Series":
-        """Add SQL aggregates over each ticker's whole series to all of its rows."""
-        windows = [f"{sql} OVER (PARTITION BY ticker) AS {name}" for name, sql in totals.items()]
-        split = self.split
-        if split is not None:
-            split = self.join_blocks(split, aggregate(split.where("NOT borrowed"), ["ticker", "n"], **totals))
-        return replace(self, whole=self.whole.selectExpr("*", *windows), split=split)
-
     def join_blocks(self, rows: DataFrame, per_ticker: DataFrame) -> DataFrame:
         """Join rows with a `block` to a table with `ticker` and `n`, block by block and so without skew."""
         copies = with_columns(per_ticker, block=f"explode(sequence(0L, (n - 1) DIV {self.block_rows}))")
@@ -138,13 +130,13 @@ def _days_of_blocks(times: DataFrame, size: int, lookback: int) -> DataFrame:
         with_columns(days, block=f"explode(sequence({owner}, {last_borrower}))"),
         borrowed=f"block > {owner}",
         before_block=f"min(before_day) OVER ({per_block})",
+        repeats_in_block=f"sum(copies - bars) OVER ({per_block})",
         owns_a_day=f"any(block = {owner}) OVER ({per_block})",
     ).where("owns_a_day")
 
 
 def _cut_into_blocks(bars: DataFrame, days: DataFrame, size: int) -> DataFrame:
-    repeats = aggregate(days, ["ticker", "block"], repeats="sum(copies - bars)")
-    if not repeats.where(f"repeats > {size}").isEmpty():
+    if not days.where(f"repeats_in_block > {size}").isEmpty():
         # So many copies would overload their block, so they are dropped in a shuffle of their own.
         bars = first_rows(bars, TIME_KEY, "arrival")
     places = broadcast_if_small(days.select("ticker", "day", "block", "borrowed", "before_block", "n"))

@@ -1,8 +1,8 @@
 """The augmented Dickey-Fuller test with a constant, for all tickers in one pass.
 
-Each block reduces its rows of the largest regression to the triangular factor of a QR decomposition, and factors
-merge by stacking. The merged factor gives the fit of every smaller lag order too, so choosing the lag and
-refitting it need no second pass; the few extra rows of the refit come from the head of the series.
+Each block reduces its rows of one wide regression to the triangular factor of a QR decomposition, and factors merge
+by stacking. Every smaller lag order, and the regressions of the differenced series, combine columns of that one. So
+none of them needs a second pass; the few extra rows that they can use come from the head of the series.
 """
 
 import math
@@ -38,13 +38,16 @@ _NOISE = 1e-12
 # Rows are factorised in portions that stay in the processor's cache.
 _ROWS_AT_ONCE = 2000
 
+# Cross-products with at most this condition number still give twelve digits.
+_WORST_CONDITION = 1e4
+
 _RESULT = (
     "ticker STRING, diff_order INT, n BIGINT, used_lag INT, n_obs BIGINT, adf_statistic DOUBLE, p_value DOUBLE, "
     "critical_1 DOUBLE, critical_5 DOUBLE, critical_10 DOUBLE"
 )
 
 
-class _Regression(TypedDict):
+class _Summary(TypedDict):
     factor: np.ndarray
     head: np.ndarray
     largest_close: float
@@ -67,18 +70,12 @@ def unit_root_tests(series: Series, diff_orders: Sequence[int]) -> DataFrame:
     largest regression is singular or fits perfectly.
     """
 
-    def summarise(row: dict) -> list[_Regression]:
-        return [_summarise(Block.unpack(row), order) for order in diff_orders]
-
-    def merge(summaries: list[list[_Regression]]) -> list[_Regression]:
-        return [_merge(parts) for parts in zip(*summaries)]
-
-    def finish(key: dict, summary: list[_Regression]) -> Iterator[dict]:
-        for order, regression in zip(diff_orders, summary):
+    def finish(key: dict, summary: _Summary) -> Iterator[dict]:
+        for order in diff_orders:
             if (n := key["n"] - order) > 0:
-                yield {"diff_order": order, "n": n, **_test(n, **regression)}
+                yield {"diff_order": order, "n": n, **_test(summary, order, n)}
 
-    return reduce_series(pack(series, ["close_price"]), Reduction(summarise, merge, finish, _RESULT))
+    return reduce_series(pack(series, ["close_price"]), Reduction(_summarise, _merge, finish, _RESULT))
 
 
 def differencing_orders(series: Series) -> DataFrame:
@@ -108,38 +105,60 @@ def _triangular(*parts: np.ndarray) -> np.ndarray:
     return np.linalg.qr(rows, mode="r") if len(rows) else rows
 
 
-def _summarise(block: Block, order: int) -> _Regression:
-    closes = block.values[:, 0]
-    lags = max_lag(max(block.n - order, 0))
-    values = np.diff(block.borrowing(lags + 1 + order).values[:, 0], order)
-    factor = np.empty((0, lags + 3))
-    for first in range(0, len(values), _ROWS_AT_ONCE):
-        factor = _triangular(factor, _design(values[first : first + _ROWS_AT_ONCE + lags + 1], lags))
-    head = np.diff(closes, order)[: lags + 1] if block.start == 0 else values[:0]
-    return _Regression(factor=factor, head=head, largest_close=np.abs(closes).max())
+def _factor(values: np.ndarray, lags: int) -> np.ndarray:
+    """The triangular factor of a design: quickly from its cross-products, unless they would lose too many digits."""
+    portions = [values[first : first + _ROWS_AT_ONCE + lags + 1] for first in range(0, len(values), _ROWS_AT_ONCE)]
+    mean = values.mean()
+    products = sum(rows.T @ rows for rows in (_design(portion - mean, lags) for portion in portions))
+    sizes = np.sqrt(products.diagonal())
+    if not sizes.all() or np.linalg.cond(products / np.outer(sizes, sizes)) > _WORST_CONDITION:
+        return _triangular(*(_triangular(_design(portion, lags)) for portion in portions))
+    factor = np.linalg.cholesky(products).T
+    factor[:, 1] += mean * factor[:, 0]
+    return factor
+
+
+def _summarise(row: dict) -> _Summary:
+    block = Block.unpack(row)
+    closes, rows_back = block.values[:, 0], unit_root_lookback(block.n)
+    return _Summary(
+        factor=_factor(block.borrowing(rows_back).values[:, 0], rows_back - 1),
+        head=closes[: rows_back if block.start == 0 else 0],
+        largest_close=np.abs(closes).max(),
+    )
 
 
-def _merge(parts: Sequence[_Regression]) -> _Regression:
-    return _Regression(
+def _merge(parts: Sequence[_Summary]) -> _Summary:
+    return _Summary(
         factor=_triangular(*(part["factor"] for part in parts)),
         head=max((part["head"] for part in parts), key=len),
         largest_close=max(part["largest_close"] for part in parts),
     )
 
 
-def _test(n: int, factor: np.ndarray, head: np.ndarray, largest_close: float) -> dict:
+def _condensed_design(summary: _Summary, order: int, lags: int) -> np.ndarray:
+    """A few rows that give the same fit as the whole `_design` of the closes differenced `order` times."""
+    factor = summary["factor"]
+    previous, changes = factor[:, 1], np.roll(factor[:, 2:], 1, axis=1)
+    for _ in range(order):
+        previous, changes = changes[:, 1], changes[:, :-1] - changes[:, 1:]
+    rows = np.column_stack([factor[:, 0], previous, changes[:, 1 : lags + 1], changes[:, 0]])
+    return np.vstack([rows, _design(np.diff(summary["head"], order), lags)])
+
+
+def _test(summary: _Summary, order: int, n: int) -> dict:
     if n < MIN_VALUES:
         return {}
+    largest = _triangular(_condensed_design(summary, order, max_lag(n)))
     common_rows = n - 1 - max_lag(n)
-    if not np.all(np.abs(factor.diagonal()[1:]) > _NOISE * largest_close * math.sqrt(common_rows)):
+    if not np.all(np.abs(largest.diagonal()[1:]) > _NOISE * summary["largest_close"] * math.sqrt(common_rows)):
         return {}
 
-    squared_errors = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
+    squared_errors = np.cumsum(largest[::-1, -1] ** 2)[::-1][2:]
     lag = int(np.argmin(common_rows * np.log(squared_errors) + 2 * np.arange(len(squared_errors))))
 
     # With the previous value as the last regressor, its t-statistic can be read off the refitted factor.
-    columns = [0, *range(2, lag + 2), 1, -1]
-    refit = _triangular(factor[:, columns], _design(head, lag)[:, columns])
+    refit = _triangular(_condensed_design(summary, order, lag)[:, [0, *range(2, lag + 2), 1, -1]])
     n_obs = n - 1 - lag
     statistic = float(np.sign(refit[-2, -2]) * refit[-2, -1] / abs(refit[-1, -1]) * math.sqrt(n_obs - lag - 2))
     critical = {name: _polynomial(terms, 1 / n_obs) for name, terms in _CRITICAL_VALUES.items()}

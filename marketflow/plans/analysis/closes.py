@@ -68,4 +68,4 @@ def close_partial_autocorrelation(
 ) -> DataFrame:
     """Compute each ticker's partial autocorrelation by lag, with its 95% band."""
     series = Series.of_closes(read_bars(spark, data_dir, timeframe), max_lag)
-    return partial_autocorrelations(correlograms(series, max_lag), max_lag)
+    return partial_autocorrelations(correlograms(series, max_lag))

@@ -66,5 +66,5 @@ def _overview(series: Series, boxes: DataFrame, correlogram: DataFrame) -> DataF
         mean_diff="try_divide(max_by(close_price, bar_time) - min_by(close_price, bar_time), count(*) - 1)",
     )
     joined = ends.join(boxes.selectExpr("ticker", "median AS median_close"), "ticker")
-    joined = joined.join(correlogram.selectExpr("ticker", "r[1] AS acf_1"), "ticker", "left")
+    joined = joined.join(correlogram.selectExpr("ticker", "acfs[1] AS acf_1"), "ticker", "left")
     return joined.selectExpr("* EXCEPT (mean_diff, acf_1)", "mean_diff", "acf_1")

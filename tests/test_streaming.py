@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from marketflow.sources.inputs import BATCH_BYTES
-from marketflow.sources.store import Store
+from marketflow.sources.store import Commit, Store
 from marketflow.streaming import changes, daily, indicators, lines, records, sql, ticks, trades
 from marketflow.tables.star import STAR_KEYS
 from tests.support import (
@@ -60,6 +60,20 @@ def test_the_star_survives_stops_on_both_sides_of_a_commit(spark, sample, data_d
     assert all(store.read(table).count() == len(star[key].unique()) for table, key in STAR_KEYS.items())
 
 
+def test_the_star_survives_losing_all_that_executors_hold(spark, small_sample, monkeypatch):
+    write, context = Commit.write, spark.sparkContext._jsc
+
+    def lose_then_write(commit: Commit) -> None:
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        write(commit)
+
+    monkeypatch.setattr(Commit, "write", lose_then_write)
+    star = ticks.star_load_stream(spark, small_sample)
+    assert_ids_match_keys(assert_matches_sql(star, sql.STAR_ROWS_SQL, small_sample))
+
+
 def test_staging_gets_each_bar_once_under_an_unused_id(spark, sample, data_dir, output_dir, no_broadcast):
     for _ in deliveries(sample, data_dir, "tick_messages"):
         result = ticks.staging_load_stream(spark, data_dir, output_dir)
