@@ -37,6 +37,6 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def topic_writer(messages: DataFrame, servers: str, topic: str) -> DataStreamWriter:
-    """A writer that sends a stream of messages to a topic, at least once each."""
+    """A writer that sends a stream of messages to a topic, at least once each and in no particular order."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic, **_PRODUCER}
     return messages.selectExpr("message AS value").writeStream.format("kafka").options(**options)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.operators.frames import aggregate, with_columns
 from marketflow.sources.inputs import read_table
 
 # The columns of a downloaded price file, whose header is Date,Price,Open,High,Low,Vol.,Change %.
@@ -12,9 +13,6 @@ _TICKER_IN_PATH = r"([^/]+?)(?: Historical Data)?\.csv$"
 
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
-# Line ids reserve 22 bits for the line within its file: more than there are days in 9,999 years.
-_LINES_PER_FILE = 1 << 22
-
 
 def read_watchlist(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The watched tickers: from a CSV file with the header `Ticker`, byte-order mark or not, or else the table."""
@@ -24,32 +22,30 @@ def read_watchlist(spark: SparkSession, data_dir: str, csv_path: str | None = No
 
 
 def read_price_history(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Lines of daily prices: from a folder with one CSV file per ticker, or else the table.
+    """Lines of daily prices: from a folder tree of CSV files named for their tickers, or else the table.
 
-    A file has one line per day, so it is read whole, which keeps its lines in order. `line_id` rises within a
-    file and is unique together with `ticker`.
+    `line_id` counts a ticker's lines through its files. Lines are numbered within each piece of a file that Spark
+    reads, and moved up by the lines of the earlier pieces.
     """
     if csv_dir is None:
         return read_table(spark, data_dir, "price_history")
-    files = _read_files(spark, csv_dir, "*.csv").selectExpr(
-        "*", f"regexp_extract(file_path, r'{_TICKER_IN_PATH}') AS ticker"
-    )
-    numbered = files.selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY file_path) - 1L AS file_no")
-    lines = numbered.selectExpr("ticker", "file_no", r"posexplode(split(content, r'\r?\n')) AS (line_no, line)")
-    cells = ", ".join(f"{cell} STRING" for cell in _PRICE_CELLS)
-    parsed = lines.where("line_no > 0 AND line != ''").selectExpr(
-        f"file_no * {_LINES_PER_FILE} + line_no AS line_id", "ticker", f"from_csv(line, '{cells}') AS cells"
+    schema = ", ".join(f"{cell} STRING" for cell in _PRICE_CELLS)
+    lines = with_columns(
+        spark.read.csv(csv_dir, schema, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv"),
+        file_path=_FILE_PATH,
+        piece="_metadata.file_block_start",
+        as_read="monotonically_increasing_id()",
     )
-    return parsed.select("line_id", "ticker", "cells.*")
+    pieces = aggregate(lines, ["file_path", "piece"], lines="count(*)")
+    named = with_columns(pieces, ticker=f"regexp_extract(file_path, r'{_TICKER_IN_PATH}')")
+    placed = with_columns(named, earlier="sum(lines) OVER (PARTITION BY ticker ORDER BY file_path, piece) - lines")
+    line_id = "earlier + row_number() OVER (PARTITION BY file_path, piece ORDER BY as_read) AS line_id"
+    return lines.join(placed, ["file_path", "piece"]).selectExpr(line_id, "ticker", *_PRICE_CELLS)
 
 
 def read_trial_files(spark: SparkSession, data_dir: str, tuning_dir: str | None = None) -> DataFrame:
     """Files of hyperparameter searches: the JSON files of a folder tree, on one line or many, or else the table."""
     if tuning_dir is None:
         return read_table(spark, data_dir, "trial_files")
-    return _read_files(spark, tuning_dir, "*.json")
-
-
-def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = spark.read.text(tuning_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.selectExpr(f"{_FILE_PATH} AS file_path", "value AS content")

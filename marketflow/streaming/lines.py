@@ -56,7 +56,10 @@ def relay_line_files(
 
 
 def forward_topic(spark: SparkSession, output_dir: str, topic: str, servers: str, every: str | None = None) -> None:
-    """Send the messages that a job has published under `output_dir` on to the Kafka topic of the same name."""
+    """Send the messages that a job has published under `output_dir` on to the Kafka topic of the same name.
+
+    All tasks send at once, so consumers there must not rely on the order of the messages.
+    """
     store = Store(spark, output_dir)
     name = f"forward_{topic}"
     wait_for(start(kafka.topic_writer(Topic.of(store, topic).stream(), servers, topic), store, name, every), name)

@@ -77,12 +77,13 @@ def assert_ids_match_keys(star: pa.Table) -> None:
 
 
 def write_table(data_dir: str, name: str, rows: Iterable[dict] | pa.Table) -> None:
-    """Add a file to an input table. Columns that a row leaves out are null."""
+    """Add a file to an input table in one step. Columns that a row leaves out are null."""
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name])))
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(rows, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def deliveries(source: str, data_dir: str, name: str, parts: int = 2, order: str = "ascending") -> Iterator[int]:

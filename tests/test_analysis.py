@@ -113,7 +113,9 @@ def test_gaps_are_interpolated_by_distance(spark, data_dir):
     assert filled == [("A", date(2024, 1, day), day, day in (2, 3)) for day in (1, 2, 3, 4)]
 
 
-def test_price_files_are_read_with_their_faults_reported(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("piece_bytes", ["1000", "60"])
+def test_price_files_are_read_with_their_faults_reported(spark, tmp_path, output_dir, setting, piece_bytes):
+    setting("spark.sql.files.maxPartitionBytes", piece_bytes)
     # The faulty lines are made up for the test.
     lines = [
         '"Date","Price","Open","High","Low","Vol.","Change %"',

@@ -4,6 +4,7 @@ import json
 import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,7 +63,7 @@ def test_a_backfill_stopped_before_its_marks_publishes_nothing_twice(spark, samp
     assert Topic.of(Store(spark, output_dir), TICK_TOPIC).read().count() == len(published)
 
 
-def test_polling_goes_on_from_the_stored_marks(spark, data_dir, output_dir):
+def test_polling_goes_on_from_the_stored_marks(spark, data_dir, output_dir, monkeypatch):
     noon = datetime(2024, 12, 31, 12)
     values = dict(ticker="A", timeframe="1m", open_price=1.0, high_price=1.0, low_price=1.0, close_price=1.0, volume=1)
     minutes = [values | dict(quote_id=minute, bar_time=noon + timedelta(minutes=minute)) for minute in range(4)]
@@ -72,6 +73,13 @@ def test_polling_goes_on_from_the_stored_marks(spark, data_dir, output_dir):
     polls = [quotes.quote_intraday_poll(spark, data_dir, output_dir, noon + timedelta(minutes=at)) for at in (2, 9)]
     assert [rows_of(poll, "quote_id") for poll in polls] == [[(0,), (1,)], [(1,), (2,), (3,)]]
 
+    clock = Mock(monotonic=Mock(side_effect=[0, 600]), sleep=Mock(side_effect=[None, InterruptedError]))
+    monkeypatch.setattr(quotes, "time", clock)
+    with pytest.raises(InterruptedError):
+        quotes.quote_intraday_poll(spark, data_dir, f"{output_dir}/on", noon + timedelta(minutes=2), keep_polling=True)
+    clock.sleep.assert_called_with(600)
+    assert Topic.of(Store(spark, f"{output_dir}/on"), TICK_TOPIC).read().count() == 5
+
 
 def test_any_watched_name_passes_through_the_topic(spark, data_dir):
     names = ["", "7203", "LONGER THAN TEN"]

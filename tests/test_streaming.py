@@ -2,6 +2,8 @@
 
 import logging
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -97,6 +99,24 @@ def test_a_small_batch_makes_few_files_however_many_shuffle_partitions(spark, sm
     assert [len(Store(spark, output_dir).read(table).inputFiles()) for table in STAR_KEYS] == [1, 1, 1, 1]
 
 
+def test_a_stream_with_a_period_keeps_running(spark, data_dir, output_dir):
+    write_messages(data_dir, "tick_messages", [tick()])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ticks.tick_flat_append_stream, spark, data_dir, output_dir, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_messages(data_dir, "tick_messages", [tick()], first_offset=1)
+            # The first wait may end with a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "msg_offset") == [(0,), (1,)]
+
+
 def test_a_backlog_can_be_cut_into_batches(spark, data_dir, output_dir, setting):
     for offset in range(3):
         write_messages(data_dir, "tick_messages", [tick()], offset)
