@@ -48,6 +48,8 @@ _RESULT = (
 
 
 class _Summary(TypedDict):
+    """The wide regression's triangular `factor`, and the `head` of closes before its first row."""
+
     factor: np.ndarray
     head: np.ndarray
     largest_close: float
@@ -109,9 +111,10 @@ def _factor(values: np.ndarray, lags: int) -> np.ndarray:
     """The triangular factor of a design: quickly from its cross-products, unless they would lose too many digits."""
     portions = [values[first : first + _ROWS_AT_ONCE + lags + 1] for first in range(0, len(values), _ROWS_AT_ONCE)]
     mean = values.mean()
-    products = sum(rows.T @ rows for rows in (_design(portion - mean, lags) for portion in portions))
-    sizes = np.sqrt(products.diagonal())
-    if not sizes.all() or np.linalg.cond(products / np.outer(sizes, sizes)) > _WORST_CONDITION:
+    with np.errstate(all="ignore"):
+        products = sum(rows.T @ rows for rows in (_design(portion - mean, lags) for portion in portions))
+        scaled = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    if not np.isfinite(scaled).all() or np.linalg.cond(scaled) > _WORST_CONDITION:
         return _triangular(*(_triangular(_design(portion, lags)) for portion in portions))
     factor = np.linalg.cholesky(products).T
     factor[:, 1] += mean * factor[:, 0]

@@ -26,8 +26,8 @@ def moving_average_export(spark: SparkSession, data_dir: str, output_dir: str |
 def export_star(spark: SparkSession, output_dir: str) -> DataFrame:
     """Join the stored star tables, add 30- and 90-row moving averages and replace the CSV export `moving_averages`."""
     star = Star(Store(spark, output_dir))
-    values = ["timeframe", *BAR_VALUES]
-    series = Series.of(star.joined(), values, AVERAGE_LOOKBACK, arrival="price_id", times=star.named_facts())
+    facts, values = star.named_facts(), ["timeframe", *BAR_VALUES]
+    series = Series.of(star.with_prices(facts), values, AVERAGE_LOOKBACK, arrival="price_id", times=facts)
     averaged = with_moving_averages(series).rows().selectExpr(*BAR_COLUMNS, "ma30", "ma90")
     return star.store.save("moving_averages", averaged, form="csv")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators.records import replace_field, shift_epoch_field
+from marketflow.operators.skew import spread_scan
 from marketflow.operators.transforms import NINE_HOURS_MILLIS
 from marketflow.sources.inputs import read_table
 
@@ -11,9 +12,13 @@ def record_epoch_shift(
     spark: SparkSession, data_dir: str, field: str = "date", amount: int = NINE_HOURS_MILLIS
 ) -> DataFrame:
     """Subtract a number of milliseconds from an epoch field, to undo a time zone that the source applied."""
-    return shift_epoch_field(read_table(spark, data_dir, "date_records"), field, amount)
+    return shift_epoch_field(_messages(spark, data_dir), field, amount)
 
 
 def record_sentinel_replace(spark: SparkSession, data_dir: str, field: str = "date") -> DataFrame:
     """Overwrite a field with a fixed sentinel wherever a record has it."""
-    return replace_field(read_table(spark, data_dir, "date_records"), field)
+    return replace_field(_messages(spark, data_dir), field)
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, "date_records"), "msg_offset")

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from marketflow.functions.times import time_literal
+from marketflow.functions.times import in_period, time_literal
 from marketflow.operators.marks import latest_times, resume_points, upsert_marks, watched_tickers
 from marketflow.operators.quotes import INTRADAY_TIMEFRAMES, due_quotes, finest_latest_times
 from marketflow.operators.ticks import with_tick_message
@@ -42,12 +42,14 @@ class QuotePublisher:
         """Publish the daily bars since the marks up to a day and all minute bars of that day, and return them."""
         minutes = self.between("1m", day, day + timedelta(days=1))
         history = self._since_marks("history_start", ["1d"], day)
-        return self._publish_and_mark("day", history.unionByName(minutes), latest_times)
+        return self._publish_and_mark(f"day-{day}", history.unionByName(minutes), latest_times)
 
     def between(self, timeframe: str, start: date | datetime, end: date | datetime) -> DataFrame:
         """The watched tickers' complete quotes of one timeframe in a period, whatever the marks."""
         starts = watched_tickers(self.watchlist).selectExpr("ticker", f"{time_literal(start)} AS start")
-        return due_quotes(self._quotes, starts, [timeframe], end)
+        # Unlike the time that stands in for a date, the stored time lets the scan skip files.
+        possible = self._quotes.where(f"bar_time IS NULL OR {in_period('bar_time', start, end)}")
+        return due_quotes(possible, starts, [timeframe], end)
 
     def publish(self, quotes: DataFrame, label: str) -> DataFrame:
         """Publish quotes as tick messages in the order of their ids, without touching the marks."""

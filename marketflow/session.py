@@ -12,6 +12,8 @@ _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # Settings for unattended runs. No result depends on them.
 RECOMMENDED_SETTINGS = {
+    # A task then holds this many blocks in memory while packing them, instead of 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

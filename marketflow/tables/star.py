@@ -70,9 +70,11 @@ class Star:
         facts = lookup(self.store.read("fact_stock"), self.store.read("dim_stock"), "stock_id", "inner")
         return lookup(facts, self.store.read("dim_date"), "date_id", "inner")
 
+    def with_prices(self, facts: DataFrame) -> DataFrame:
+        """Add the prices to facts that don't hold them."""
+        return facts if self._compact else facts.join(self.store.read("dim_price"), "price_id")
+
     def joined(self) -> DataFrame:
         """One row per fact with the values of its dimensions and their ids."""
-        rows, ids = self.named_facts(), ["stock_id", "date_id"]
-        if not self._compact:
-            rows, ids = rows.join(self.store.read("dim_price"), "price_id"), [*ids, "price_id"]
-        return rows.selectExpr("ticker", *self._date_columns, *BAR_VALUES, *ids)
+        ids = ["stock_id", "date_id"] if self._compact else ["stock_id", "date_id", "price_id"]
+        return self.with_prices(self.named_facts()).selectExpr("ticker", *self._date_columns, *BAR_VALUES, *ids)

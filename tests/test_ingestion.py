@@ -94,6 +94,17 @@ def test_a_day_cycle_can_be_repeated(spark, sample, output_dir):
         assert_matches_sql(quotes.ingest_day_cycle(spark, sample, output_dir), sql.STAGING_AFTER_DAY_SQL, sample)
 
 
+def test_a_stopped_day_takes_nothing_from_the_next(spark, data_dir, output_dir):
+    values = dict(ticker="A", timeframe="1m", volume=1) | dict.fromkeys(PRICES, 1.0)
+    minutes = [values | dict(quote_id=day, bar_time=datetime(2024, 5, day, 10)) for day in (1, 2)]
+    for table, rows in {"quote_bars": minutes, "watchlist": [{"ticker": "A"}], MARKS: [], STAGING: []}.items():
+        write_table(data_dir, table, rows)
+    with stopping_at_commit(skip=1):
+        quotes.ingest_day_cycle(spark, data_dir, output_dir, date(2024, 5, 1))
+    staged = quotes.ingest_day_cycle(spark, data_dir, output_dir, date(2024, 5, 2))
+    assert rows_of(staged, "bar_time") == [(datetime(2024, 5, 1, 10),), (datetime(2024, 5, 2),)]
+
+
 def test_consolidation_survives_a_stop_and_a_second_run(spark, sample, output_dir):
     with stopping_at_commit(skip=1):
         staging.daily_consolidation(spark, sample, output_dir)

@@ -78,6 +78,13 @@ def test_unit_root_tests_match_separate_regressions(spark, staged, any_blocks, j
             assert set(row[2:]) == {None}, ticker
 
 
+def test_long_series_give_the_same_statistic_at_any_price_level(spark, data_dir):
+    values = random_walk(4003, 8)
+    write_closes(data_dir, {"PLAIN": values, "HUGE": values * 1e151})
+    results = rows_of(closes.stationarity_test(spark, data_dir), "used_lag", "n_obs", "adf_statistic")
+    assert results == [pytest.approx(dickey_fuller(values), rel=1e-9)] * 2
+
+
 def test_differencing_stops_at_the_first_pass(spark, staged, any_blocks):
     def first_pass(values: np.ndarray) -> tuple:
         for order in range(3):
