@@ -6,7 +6,7 @@ _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 # Text that could be the spelling of an object, an array, a boolean or a number.
 _LIKE_OTHER_TYPE = r"\A([\[{]|(true|false|-?\d[\d.eE+-]*)\z)"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'faulty')"
 
 
 def json_object(text: str, schema: str, nan_as: str | None = None) -> str:
@@ -22,8 +22,11 @@ def json_object(text: str, schema: str, nan_as: str | None = None) -> str:
     if nan_as is not None:
         text = f"IF(contains({text}, 'NaN'), regexp_replace({text}, r'{_BARE_NAN}', '$1 {nan_as}'), {text})"
     wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({wrapped}, 'items ARRAY<{schema}>, closed BOOLEAN', {_STRICT})"
-    only_item = "IF(parsed.closed AND size(parsed.items) = 1, get(parsed.items, 0), NULL)"
+    parsed = f"from_json({wrapped}, 'items ARRAY<{schema}>, closed BOOLEAN, faulty STRING', {_STRICT})"
+    # Spark passes over broken syntax inside a field as it does over a wrong type, so faulty texts are checked again.
+    rechecked = f"from_json(parsed.faulty, 'closed BOOLEAN', {_STRICT})"
+    well_formed = f"IF(parsed.faulty IS NULL, parsed.closed, {rechecked}.closed)"
+    only_item = f"IF({well_formed} AND size(parsed.items) = 1, get(parsed.items, 0), NULL)"
     return f"explode(transform(array({parsed}), parsed -> {only_item}))"
 
 

@@ -22,6 +22,7 @@ GOOD = [
 ]
 NOT_OBJECTS = [None, "", "null", "7", '"text"', f"[{tick()}]", tick()[:-1], tick()[:40], tick() + "x", tick() + tick()]
 NOT_OBJECTS += [f"{tick()},{tick()}", tick().replace('"', "'"), tick(Open=float("inf")), tick().replace("AAA", "A\nA")]
+NOT_OBJECTS += [tick().replace('AAA"', "AAA\n")]
 FAULTS = {
     "{}": ("missing_field", "Ticker"),
     tick(Ticker=..., ticker="AAA"): ("missing_field", "Ticker"),
