@@ -63,6 +63,11 @@ def from_epoch_millis(millis: str) -> str:
     return f"({_EPOCH} + INTERVAL '0.001' SECOND * ({millis}))"
 
 
+def utc_time(instant: str) -> str:
+    """The zoneless UTC time of a TIMESTAMP, to the millisecond."""
+    return from_epoch_millis(f"unix_millis({instant})")
+
+
 def parse_epoch_millis(millis: str) -> str:
     """The UTC time of epoch milliseconds within the years 1 to 9999, else null."""
     return f"IF({millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}, {from_epoch_millis(millis)}, NULL)"

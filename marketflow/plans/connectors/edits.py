@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.operators.records import replace_field, shift_epoch_field
 from marketflow.operators.skew import spread_scan
 from marketflow.operators.transforms import NINE_HOURS_MILLIS
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import RECORD_TOPIC, read_table
 
 
 def record_epoch_shift(
@@ -21,4 +21,4 @@ def record_sentinel_replace(spark: SparkSession, data_dir: str, field: str = "da
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, data_dir, "date_records"), "msg_offset")
+    return spread_scan(read_table(spark, data_dir, RECORD_TOPIC), "msg_offset")

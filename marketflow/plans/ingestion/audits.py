@@ -6,7 +6,7 @@ from marketflow.operators.frames import aggregate
 from marketflow.operators.skew import lookup, spread_scan
 from marketflow.operators.ticks import COMPLETE_TICK
 from marketflow.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from marketflow.sources.inputs import read_table
+from marketflow.sources.inputs import TICK_TOPIC, read_bars, read_table
 from marketflow.sources.store import Store
 
 
@@ -26,7 +26,7 @@ def topic_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     One aggregation picks each side's first version of a bar and pairs the two, so no join is needed.
     """
     ticks = COMPLETE_TICK.accepted(_checked_ticks(spark, data_dir))
-    staged = read_table(spark, data_dir, "stock_data").dropna(subset=BAR_KEY)
+    staged = read_bars(spark, data_dir).dropna(subset=BAR_KEY)
     both = ticks.selectExpr("msg_offset", *BAR_COLUMNS).unionByName(staged, allowMissingColumns=True)
     bars = aggregate(
         both,
@@ -52,7 +52,7 @@ def topic_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per ticker and timeframe the staged rows, repeated bars, time span and lead over the stored mark."""
-    times = aggregate(read_table(spark, data_dir, "stock_data").dropna(subset=BAR_KEY), BAR_KEY, copies="count(*)")
+    times = aggregate(read_bars(spark, data_dir).dropna(subset=BAR_KEY), BAR_KEY, copies="count(*)")
     return aggregate(
         lookup(times, read_table(spark, data_dir, "ticker_status"), "ticker"),
         ["ticker", "timeframe"],
@@ -67,4 +67,4 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return COMPLETE_TICK.check(spread_scan(read_table(spark, data_dir, "tick_messages"), "msg_offset"))
+    return COMPLETE_TICK.check(spread_scan(read_table(spark, data_dir, TICK_TOPIC), "msg_offset"))

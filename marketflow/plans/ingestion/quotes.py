@@ -14,7 +14,7 @@ from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_watchlist
 from marketflow.streaming.ticks import load_staging, load_star
-from marketflow.tables.staging import MARKS, STAGING, Staging, with_stored_mark
+from marketflow.tables.staging import MARKS, Staging, with_stored_mark
 from marketflow.tables.star import Star
 
 DEFAULT_NOW = datetime(2025, 1, 1)
@@ -68,7 +68,7 @@ def ingest_all_timeframes(
 ) -> DataFrame:
     """Run a backfill and a poll through the topic into the staging table, and return the bars inserted."""
     store = Store.for_job(spark, "ingest_all_timeframes", output_dir)
-    staging = Staging(store, read_table(spark, data_dir, STAGING), read_table(spark, data_dir, MARKS))
+    staging = Staging(store, data_dir)
     publisher = QuotePublisher(store, data_dir, watchlist_csv)
     publisher.backfill(now)
     publisher.poll(now)
@@ -88,7 +88,7 @@ def ingest_day_cycle(
     A day that is already consolidated is left alone, because its minutes would otherwise be counted twice.
     """
     store = Store.for_job(spark, "ingest_day_cycle", output_dir)
-    staging = Staging(store, read_table(spark, data_dir, STAGING), read_table(spark, data_dir, MARKS), TIME_KEY)
+    staging = Staging(store, data_dir, TIME_KEY)
     finished = f"consolidated-{day}"
     if not store.counter(finished):
         publisher = QuotePublisher(store, data_dir, watchlist_csv)
@@ -124,13 +124,14 @@ def watchlist_resume_points(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, watchlist_csv: str | None = None
 ) -> DataFrame:
     """Show where each watched ticker's history and intraday loads resume after a stop."""
-    return resume_points(read_watchlist(spark, data_dir, watchlist_csv), read_table(spark, data_dir, MARKS), now)
+    marks = read_table(spark, data_dir, MARKS, optional=True)
+    return resume_points(read_watchlist(spark, data_dir, watchlist_csv), marks, now)
 
 
 def ticker_mark_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the stored marks with the latest times in the delivered quotes, and report what changed."""
     store = Store.for_job(spark, "ticker_mark_upsert", output_dir)
-    marks = store.read(MARKS) if MARKS in store else read_table(spark, data_dir, MARKS)
+    marks = store.read(MARKS) if MARKS in store else read_table(spark, data_dir, MARKS, optional=True)
     batch_marks = latest_times(timed_quotes(read_table(spark, data_dir, "quote_bars")))
     with store.commit() as commit:
         changes = commit.cache(mark_changes(marks, batch_marks))
@@ -141,5 +142,5 @@ def ticker_mark_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _store_with_marks(spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> Store:
     store = Store.for_job(spark, job, output_dir)
-    store.create(**{MARKS: read_table(spark, data_dir, MARKS)})
+    store.create(**{MARKS: read_table(spark, data_dir, MARKS, optional=True)})
     return store

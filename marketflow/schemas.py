@@ -10,12 +10,12 @@ BAR_KEY = (*TIME_KEY, "timeframe")
 
 BAR_VALUE_TYPES = "open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, volume BIGINT"
 _BAR = f"ticker STRING, bar_time TIMESTAMP_NTZ, {BAR_VALUE_TYPES}, timeframe STRING"
-_MESSAGES = "msg_offset BIGINT, received_at TIMESTAMP_NTZ, message STRING"
+MESSAGE_SCHEMA = "msg_offset BIGINT, received_at TIMESTAMP_NTZ, message STRING"
 
 INPUT_SCHEMAS = {
     "stock_data": f"bar_id BIGINT, {_BAR}",
-    "tick_messages": _MESSAGES,
-    "date_records": _MESSAGES,
+    "tick_messages": MESSAGE_SCHEMA,
+    "date_records": MESSAGE_SCHEMA,
     "quote_bars": (
         f"quote_id BIGINT, ticker STRING, timeframe STRING, bar_date DATE, bar_time TIMESTAMP_NTZ, {BAR_VALUE_TYPES}"
     ),

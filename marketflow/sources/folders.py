@@ -8,13 +8,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         """The full location of an entry."""
         return f"{self.location}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._files.exists(self._entry(name))
+
     def is_file(self, name: str) -> bool:
         """Whether the entry exists and is a plain file."""
         return self._files.isFile(self._entry(name))
@@ -42,8 +46,7 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step, unless that name is taken."""
-        target = self._entry(name)
-        if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
+        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Another writer has already published {self.path(name)}.")
 
     def _entry(self, name: str):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketflow.functions.times import from_epoch_millis
+from marketflow.functions.times import utc_time
 
 SERVERS = "spark.marketflow.kafka.servers"
 BATCH_MESSAGES = "spark.marketflow.kafka.batchMessages"
@@ -31,7 +31,7 @@ def as_messages(records: DataFrame) -> DataFrame:
     """Turn Kafka records into messages whose offsets are unique in the topic and keep each partition's order."""
     return records.selectExpr(
         f"`offset` * {_MAX_PARTITIONS} + `partition` AS msg_offset",
-        f"{from_epoch_millis('unix_millis(`timestamp`)')} AS received_at",
+        f"{utc_time('`timestamp`')} AS received_at",
         "CAST(value AS STRING) AS message",
     )
 

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.functions.times import utc_time
 from marketflow.operators.frames import bounds
 from marketflow.sources.folders import Folder
 from marketflow.sources.store import Store
@@ -63,3 +64,9 @@ class Topic:
 
     def _read(self, segments: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._folder.path(segments))
+
+
+def with_arrival_time(messages: DataFrame) -> DataFrame:
+    """Add `received_at` to messages read from a topic: the time at which their file was written."""
+    received_at = utc_time("_metadata.file_modification_time")
+    return messages.selectExpr("msg_offset", f"{received_at} AS received_at", "message")

@@ -27,7 +27,7 @@ def late_tick_filter_stream(
 ) -> DataFrame:
     """Resume from the stored marks and part `accepted_ticks` from the late or replayed `skipped_ticks`."""
     store = Store.for_job(spark, "late_tick_filter_stream", output_dir)
-    marks = read_table(spark, data_dir, MARKS)
+    marks = read_table(spark, data_dir, MARKS, optional=True)
     store.create(accepted_ticks=_MARKED_TICKS, skipped_ticks=_MARKED_TICKS, **{MARKS: marks})
 
     def part(commit: Commit, ticks: DataFrame) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.text import one_line
 from marketflow.sources import kafka
-from marketflow.sources.inputs import stream_messages
+from marketflow.sources.inputs import RECORD_TOPIC, stream_messages
 from marketflow.sources.store import Commit, Store
 from marketflow.sources.topics import Topic
 from marketflow.streaming.runner import consume, start, wait_for
@@ -15,7 +15,7 @@ def topic_audit_log_stream(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    topic: str = "date_records",
+    topic: str = RECORD_TOPIC,
 ) -> DataFrame:
     """Copy everything that reached a topic into the text files of `audit_log`, one line per message.
 

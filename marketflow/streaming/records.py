@@ -8,7 +8,7 @@ from marketflow.functions.json_text import json_integer, json_string
 from marketflow.operators.records import with_records
 from marketflow.operators.skew import spread_scan
 from marketflow.operators.transforms import NINE_HOURS_MILLIS, build_chain, convert_time
-from marketflow.sources.inputs import stream_messages
+from marketflow.sources.inputs import RECORD_TOPIC, stream_messages
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import REJECTED, consume, write_to_folder
 from marketflow.tables.widening import append_widening
@@ -26,7 +26,11 @@ _TEXT_FIELDS = ("timeframe", "session")
 
 
 def date_sink_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    topic: str = RECORD_TOPIC,
 ) -> DataFrame:
     """Unwrap connector messages and append their records to `dim_date`, which gains a column per new field."""
     store = Store.for_job(spark, "date_sink_stream", output_dir)
@@ -47,7 +51,7 @@ def date_sink_stream(
         commit.append(REJECTED, records.where("date_id IS NULL").selectExpr("msg_offset", reason, "message"))
         append_widening(commit, "dim_date", records.where("date_id IS NOT NULL").drop("message", "has_record"))
 
-    consume(stream_messages(spark, data_dir, "date_records"), store, "date_sink", sink, every)
+    consume(stream_messages(spark, data_dir, topic), store, "date_sink", sink, every)
     table = store.read("dim_date", if_absent="msg_offset BIGINT, date_id BIGINT, date_time TIMESTAMP_NTZ")
     texts = [name if name in table.columns else f"STRING(NULL) AS {name}" for name in _TEXT_FIELDS]
     return table.selectExpr("msg_offset", "date_id", "date_time", *texts)
@@ -58,6 +62,7 @@ def record_transform_chain_stream(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    topic: str = RECORD_TOPIC,
     chain: Sequence[Mapping] = SHIFT_CHAIN,
 ) -> DataFrame:
     """Run connector records through a chain of named transforms into the folder `transformed_records`.
@@ -65,7 +70,7 @@ def record_transform_chain_stream(
     The default chain converts the date to a time and moves it back nine hours.
     """
     transform = build_chain(chain)
-    records = with_records(stream_messages(spark, data_dir, "date_records")).where("record IS NOT NULL")
+    records = with_records(stream_messages(spark, data_dir, topic)).where("record IS NOT NULL")
     fields = records.selectExpr(
         "msg_offset",
         f"{json_integer('record.date_id')} AS date_id",

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from marketflow.operators.frames import with_columns
 from marketflow.operators.keys import first_rows
 from marketflow.sources.store import Commit
 from marketflow.tables.dimensions import PARENTS, RANGES, Dimensions, out_of_range
@@ -17,26 +18,25 @@ REQUIRED_COLUMNS = (*TRADE_KEY, *(f"{parent}_id" for parent in PARENTS["trade"])
 
 
 def check_lines(lines: DataFrame, dimensions: Dimensions, years: Sequence[int] = PARTITION_YEARS) -> DataFrame:
-    """Add to each line its `unknown_references` and the first rule it breaks on its own as `reason`, if any."""
+    """Add the first rule that each line breaks on its own as `reason`, and its `unknown` references as text."""
     parents = sorted(PARENTS["trade"], key=lambda parent: f"{parent}_id")
     joined = lines
     for parent in parents:
         joined = dimensions.join(joined, parent, **{f"has_{parent}": "true"})
-    is_unknown = {parent: f"({parent}_id IS NOT NULL AND has_{parent} IS NULL)" for parent in parents}
-    names = ", ".join(f"IF({unknown}, '{parent}_id', NULL)" for parent, unknown in is_unknown.items())
-    return joined.selectExpr(
-        *lines.columns,
-        f"""CASE WHEN {" OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS)} THEN 'missing_value'
-                 WHEN year(transaction_time) NOT IN ({", ".join(map(str, years))}) THEN 'no_partition'
-                 WHEN {out_of_range(RANGES["trade"])} THEN 'out_of_range'
-                 WHEN {" OR ".join(is_unknown.values())} THEN 'unknown_reference' END AS reason""",
-        f"array_compact(array({names})) AS unknown_references",
+    names = ", ".join(f"IF({kind}_id IS NOT NULL AND has_{kind} IS NULL, '{kind}_id', NULL)" for kind in parents)
+    any_missing = " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS)
+    return with_columns(
+        joined.selectExpr(*lines.columns, f"concat_ws(',', {names}) AS unknown"),
+        reason=f"""CASE WHEN {any_missing} THEN 'missing_value'
+                        WHEN year(transaction_time) NOT IN ({", ".join(map(str, years))}) THEN 'no_partition'
+                        WHEN {out_of_range(RANGES["trade"])} THEN 'out_of_range'
+                        WHEN unknown != '' THEN 'unknown_reference' END""",
     )
 
 
 def loadable_trades(checked: DataFrame) -> DataFrame:
     """The first faultless line of each trade, with its `partition_year`."""
-    faultless = checked.where("reason IS NULL").drop("reason", "unknown_references")
+    faultless = checked.where("reason IS NULL").drop("reason", "unknown")
     return first_rows(faultless, TIME_FIRST_KEY, "load_seq").selectExpr("*", "year(transaction_time) AS partition_year")
 
 
@@ -47,7 +47,9 @@ def refused_lines(checked: DataFrame, loaded: DataFrame) -> DataFrame:
     """
     line = ["load_seq", *TRADE_KEY]
     others = checked.join(loaded.select(*line), line, "left_anti")
-    return others.selectExpr("* EXCEPT (reason)", "coalesce(reason, 'duplicate_key') AS reason")
+    return with_columns(
+        others, reason="coalesce(reason, 'duplicate_key')", unknown_references="array_remove(split(unknown, ','), '')"
+    ).drop("unknown")
 
 
 def add_trades(commit: Commit, checked: DataFrame) -> DataFrame:

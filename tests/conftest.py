@@ -56,15 +56,18 @@ def output_dir(tmp_path) -> str:
 @pytest.fixture
 def setting(spark):
     """Change a session setting until the test ends."""
-    changed = set()
+    before = {}
 
     def change(name: str, value: str) -> None:
-        changed.add(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

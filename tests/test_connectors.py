@@ -98,6 +98,9 @@ def test_database_tables_are_published_whole_or_by_their_new_rows(spark, output_
     fields = [(field["field"], field["type"], field["optional"]) for field in schema["fields"]]
     assert fields == [("date_id", "int64", False), ("date", "int64", True), ("timeframe", "string", True)]
 
+    sunk = date_sink_stream(spark, output_dir, topic="full-dim_date")
+    assert rows_of(sunk, "date_id", "date_time") == [(1, datetime(2023, 12, 31, 15))]
+
     arguments = (spark, output_dir, "dim_date", "date_id", "date", "new-", database.url)
     assert [extracts.database_increment(*arguments).count() for _ in range(2)] == [1, 0]
 

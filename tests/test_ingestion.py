@@ -11,10 +11,11 @@ import pytest
 
 from marketflow.operators.ticks import TICK_FIELDS
 from marketflow.plans.ingestion import audits, landing, quotes, sql, staging
-from marketflow.schemas import PRICES
+from marketflow.schemas import PRICES, TIME_KEY
 from marketflow.sources.inputs import TICK_TOPIC
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic
+from marketflow.streaming.ticks import star_load_stream
 from marketflow.tables.staging import MARKS, STAGING
 from tests.support import (
     assert_ids_match_keys,
@@ -81,6 +82,23 @@ def test_polling_goes_on_from_the_stored_marks(spark, data_dir, output_dir, monk
     assert Topic.of(Store(spark, f"{output_dir}/on"), TICK_TOPIC).read().count() == 5
 
 
+def test_a_first_ingestion_feeds_other_jobs_from_its_output_folder(spark, small_sample, data_dir, output_dir):
+    for table in ("quote_bars", "watchlist"):
+        write_table(data_dir, table, pq.read_table(f"{small_sample}/{table}.parquet"))
+    inserted = quotes.ingest_all_timeframes(spark, data_dir, output_dir)
+    agreement = audits.topic_staging_reconciliation(spark, output_dir).toPandas().sum()
+    assert agreement["topic_bars"] == agreement["staged_bars"] == inserted.count() > 0
+    assert agreement["only_topic"] == agreement["differing"] == 0
+    assert set(rows_of(star_load_stream(spark, output_dir), *TIME_KEY)) == set(rows_of(inserted, *TIME_KEY))
+
+
+def test_missing_input_is_named(spark, data_dir):
+    with pytest.raises(LookupError, match="no table stock_data"):
+        staging.staging_publish(spark, data_dir)
+    with pytest.raises(LookupError, match="no topic tick_messages"):
+        star_load_stream(spark, data_dir)
+
+
 def test_any_watched_name_passes_through_the_topic(spark, data_dir):
     names = ["", "7203", "LONGER THAN TEN"]
     values = dict(timeframe="1d", bar_date=date(2024, 1, 2), volume=1) | dict.fromkeys(PRICES, 1.0)
