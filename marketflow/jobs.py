@@ -103,7 +103,6 @@ JOBS = (
     trials.best_trial_report,
     upkeep.list_tables,
     upkeep.show_table,
-    upkeep.compact_table,
     upkeep.read_database_table,
     upkeep.tables_to_database,
 )

@@ -1,6 +1,6 @@
-"""Looking after the tables that other jobs have stored, and moving tables to and from SQL databases."""
+"""Inspecting the tables that other jobs have stored, and moving tables to and from SQL databases."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +21,6 @@ def show_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     return Store(spark, output_dir).read(table)
 
 
-def compact_table(spark: SparkSession, output_dir: str, table: str, order: Sequence[str] = ()) -> None:
-    """Rewrite a table that a stream has appended to many times into few files. Stop the stream first."""
-    Store(spark, output_dir).compact(table, order)
-
-
 def read_database_table(spark: SparkSession, table: str, key: str, url: str | None = None) -> DataFrame:
     """Scan a database table in parallel along its integer key, for instance to land it as an input table."""
     return Database.from_settings(spark, url).read(table, key)

@@ -26,8 +26,13 @@ from marketflow.operators.keys import absent_rows, clustered, overlay
 from marketflow.session import persist, work_folder
 from marketflow.sources.folders import Folder
 
-# A table that takes upserts is rewritten at every commit whose number is a multiple of this.
+# A table is rewritten whole by an upsert at every so many commits, and by a replacement at so many layers.
 REWRITE_EVERY = 100
+MAX_LAYERS = 30
+
+# Every tenth append takes in the nine before it, every hundredth nine such folders too, and so on up to a thousand.
+MERGE_EVERY = 10
+_MERGE_LEVELS = 3
 
 # CSV options under which text, nulls and times read back exactly as they were written.
 _CSV = {
@@ -90,7 +95,7 @@ class Store:
             if "key" in layer:
                 rows = overlay(rows, newer, layer["key"])
             else:
-                rows = rows.where(f"({layer['condition']}) IS NOT TRUE").unionByName(newer)
+                rows = _without(rows, layer["condition"]).unionByName(newer)
         return rows
 
     def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
@@ -138,14 +143,6 @@ class Store:
             commit.replace(table, rows, partition_by, form)
         return self.read(table)
 
-    def compact(self, table: str, order: Sequence[str] = ()) -> None:
-        """Rewrite a table that many small appends have scattered into well-sized files, each sorted by `order`."""
-        entry = self._state["tables"][table]
-        rows = self.read(table).hint("rebalance", *entry["partition_by"])
-        if order:
-            rows = rows.sortWithinPartitions(*entry["partition_by"], *order)
-        self.save(table, rows, entry["partition_by"], entry["format"])
-
 
 class Commit:
     """Changes to a store that are not visible yet; `store.read` still gives the tables as they were."""
@@ -197,8 +194,12 @@ class Commit:
         self.append(table, rows)
 
     def replace_where(self, table: str, condition: str, rows: DataFrame) -> None:
-        """Put `rows` in the place of the stored rows that meet an SQL condition, without rewriting the others."""
-        self._tables[table]["layers"].append({"condition": condition, "folders": []})
+        """Put `rows` in the place of the stored rows that meet an SQL condition, as a rule without a rewrite."""
+        layers = self._tables[table]["layers"]
+        if len(layers) >= MAX_LAYERS:
+            self.replace(table, _without(self.store.read(table), condition).unionByName(rows))
+            return
+        layers.append({"condition": condition, "folders": []})
         self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -214,9 +215,16 @@ class Commit:
         if "key" in layers[-1]:
             rows = overlay(self.store.read_folders(table, layers.pop()["folders"]), self.cache(rows), key)
         layers.append({"key": list(key), "folders": []})
-        self.append(table, rows.sortWithinPartitions(key[0]))
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
+        self.append(table, rows, sort_by=key[0])
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        form: str = "parquet",
+        sort_by: str | None = None,
+    ) -> None:
         """Add rows, creating the table or giving it further nullable columns as needed."""
         if table not in self._tables:
             self.declare(table, rows.schema, partition_by, form)
@@ -224,8 +232,15 @@ class Commit:
         schema = StructType.fromJson(entry["schema"])
         added = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in schema.names]
         entry["schema"] = StructType(schema.fields + added).jsonValue()
+        layer = entry["layers"][-1]
+        # Other tools read text files directly, and would see merged lines twice.
+        if entry["format"] == "parquet" and (due := _take_folders_due(layer)):
+            rows = self.store.read_folders(table, due).unionByName(rows, allowMissingColumns=True)
+            rows = rows.hint("rebalance", *entry["partition_by"])
+        if sort_by is not None:
+            rows = rows.sortWithinPartitions(*entry["partition_by"], sort_by)
         folder = f"write=v{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        entry["layers"][-1]["folders"].append(folder)
+        layer["folders"].append(folder)
         self._writes.append((rows, entry, f"{self.store.root}/{table}/{folder}"))
 
     def write(self) -> None:
@@ -241,6 +256,19 @@ class Commit:
             rows.unpersist()
 
 
+def _without(rows: DataFrame, condition: str) -> DataFrame:
+    return rows.where(f"({condition}) IS NOT TRUE")
+
+
+def _take_folders_due(layer: dict) -> list[str]:
+    """Count an append, and take out the small folders that it is to merge. The first, often large, always stays."""
+    if not layer["folders"]:
+        return []
+    appends = layer["appends"] = layer.get("appends", 0) + 1
+    levels = sum(appends % MERGE_EVERY**level == 0 for level in range(1, _MERGE_LEVELS + 1))
+    return [layer["folders"].pop() for _ in range(levels * (MERGE_EVERY - 1))]
+
+
 def _write(rows: DataFrame, entry: dict, folder: str) -> None:
     form = entry["format"]
     rows.write.save(folder, form, partitionBy=entry["partition_by"] or None, **_WRITE_OPTIONS[form])

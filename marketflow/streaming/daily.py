@@ -36,7 +36,7 @@ def daily_bars_stream(
     def add_minutes(commit: Commit, ticks: DataFrame) -> None:
         timely = ticks.where(_is_timely_minute(max_delay_hours)).selectExpr("msg_offset", *TIME_KEY, *BAR_VALUES)
         minutes = commit.cache(commit.absent("counted_minutes", first_rows(timely, TIME_KEY, "msg_offset"), TIME_KEY))
-        commit.append("counted_minutes", minutes.select(*TIME_KEY).sortWithinPartitions("bar_time"))
+        commit.append("counted_minutes", minutes.select(*TIME_KEY), sort_by="bar_time")
         bars = daily_bars(with_columns(minutes, bar_date="DATE(bar_time)")).drop("first_open")
         if store.folders("daily_bars"):
             near = candidate_matches(store.read("daily_bars"), commit.cache(bars), _DAY_KEY)

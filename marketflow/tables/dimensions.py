@@ -130,4 +130,4 @@ def add_times(commit: Commit, trades: DataFrame) -> None:
     checked = with_columns(new, **calendar_fields("transaction_time")).where(
         f"assert_true(NOT {out_of_range(TIME_RANGES)}, 'A calendar field is out of range.') IS NULL"
     )
-    commit.append(TIME_DIMENSION, checked.sortWithinPartitions("transaction_time"))
+    commit.append(TIME_DIMENSION, checked, sort_by="transaction_time")

@@ -52,10 +52,10 @@ class Star:
 
         stocks = aggregate(bars, ["ticker"], stock_id=f"min({new_id})")
         new_stocks = commit.cache(commit.absent("dim_stock", stocks, ["ticker"]))
-        commit.append("dim_stock", new_stocks.hint("rebalance"))
+        commit.append("dim_stock", new_stocks)
 
         dates = first_rows(bars, ["date_id"], arrival).selectExpr("date_id", *self._date_columns)
-        commit.append("dim_date", commit.absent("dim_date", dates, ["date_id"]).sortWithinPartitions("date_id"))
+        commit.append("dim_date", commit.absent("dim_date", dates, ["date_id"]), sort_by="date_id")
 
         facts = lookup(bars, self.store.read("dim_stock").unionByName(new_stocks), "ticker", "inner")
         if self.store.folders("fact_stock"):
@@ -63,7 +63,7 @@ class Star:
         if not self._compact:
             commit.append("dim_price", bars.selectExpr("price_id", *PRICES))
         measures = BAR_VALUES if self._compact else ("price_id", "volume")
-        commit.append("fact_stock", facts.selectExpr("stock_id", "date_id", *measures).sortWithinPartitions("date_id"))
+        commit.append("fact_stock", facts.selectExpr("stock_id", "date_id", *measures), sort_by="date_id")
 
     def named_facts(self) -> DataFrame:
         """The facts with their stock and date dimensions."""

@@ -55,5 +55,5 @@ def refused_lines(checked: DataFrame, loaded: DataFrame) -> DataFrame:
 def add_trades(commit: Commit, checked: DataFrame) -> DataFrame:
     """Append the loadable trades that the fact lacks, one partition per year, and return them."""
     new = commit.cache(commit.absent(FACT, loadable_trades(checked), TIME_FIRST_KEY))
-    commit.append(FACT, new.sortWithinPartitions("partition_year", "transaction_time"), ["partition_year"])
+    commit.append(FACT, new, ["partition_year"], sort_by="transaction_time")
     return new

@@ -44,10 +44,9 @@ def test_a_result_is_written_but_never_over_existing_files(spark, small_sample,
     assert_matches_sql(spark.read.parquet(output_dir), LATEST_BARS_SQL, small_sample)
 
 
-def test_a_streamed_star_can_be_compacted_exported_and_sent_to_a_database(spark, data_dir, output_dir, capsys):
+def test_a_streamed_star_can_be_exported_and_sent_to_a_database(spark, data_dir, output_dir, capsys):
     write_messages(data_dir, "tick_messages", [tick(Close=1), tick(Close=2.5, Datetime="2024-03-01 10:01:00")])
     cli.main(["star_load_stream", "--data-dir", data_dir, "--output-dir", output_dir])
-    cli.main(["compact_table", "--output-dir", output_dir, "--table", "fact_stock", "--order", '["date_id"]'])
     cli.main(["export_star", "--output-dir", output_dir])
     assert "|1.75|" in capsys.readouterr().out
 

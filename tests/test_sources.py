@@ -32,7 +32,8 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, output_dir):
     assert Store(spark, output_dir).read("numbers").count() == 1
 
 
-def test_appends_replacements_and_compaction(spark, output_dir):
+def test_replacements_take_effect_before_and_after_a_rewrite(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("marketflow.sources.store.MAX_LAYERS", 2)
     store = Store(spark, output_dir)
     original = store.save("numbers", spark.sql("SELECT explode(array(1, 2, NULL)) AS id"))
     with store.commit() as commit:
@@ -40,11 +41,24 @@ def test_appends_replacements_and_compaction(spark, output_dir):
         commit.append("numbers", spark.sql("SELECT 4 AS id, 'new' AS note"))
     expected = [(1, None), (3, None), (4, "new"), (None, None)]
     assert rows_of(store.read("numbers")) == expected
-    store.compact("numbers", ["id"])
-    assert (rows_of(store.read("numbers")), len(store.folders("numbers"))) == (expected, 1)
+    with store.commit() as commit:
+        commit.replace_where("numbers", "id = 1", spark.sql("SELECT 0 AS id, 'last' AS note"))
+    assert (rows_of(store.read("numbers")), len(store.folders("numbers"))) == ([(0, "last"), *expected[1:]], 1)
     assert rows_of(original) == [(1,), (2,), (None,)]
 
 
+def test_small_appends_merge_as_they_go(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("marketflow.sources.store.MERGE_EVERY", 3)
+    store, folders = Store(spark, output_dir), []
+    for number in range(11):
+        with store.commit() as commit:
+            commit.append("numbers", spark.sql(f"SELECT {number} AS id, {number % 2} AS odd"), ["odd"], sort_by="id")
+        folders.append(store.folders("numbers"))
+    assert [len(current) for current in folders] == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert folders[-1][0] == folders[0][0]
+    assert rows_of(store.read("numbers")) == [(number, number % 2) for number in range(11)]
+
+
 def test_upserts_take_effect_before_and_after_a_rewrite(spark, output_dir, monkeypatch):
     monkeypatch.setattr("marketflow.sources.store.REWRITE_EVERY", 4)
     store, expected, folders = Store(spark, output_dir), dict.fromkeys(range(3), 0), []
