@@ -16,11 +16,11 @@ from marketflow.session import build_session
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="marketflow", description="Run a market-data job on Spark.")
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser of the jobs' subcommands."""
+    parser = argparse.ArgumentParser(prog="marketflow", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -31,9 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job named on the command line, and write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marketflow").setLevel(logging.INFO)

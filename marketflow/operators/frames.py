@@ -17,6 +17,14 @@ def aggregate(rows: DataFrame, key: Sequence[str | Column], /, **measures: str)
     return rows.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def spare_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that none of the columns of `rows` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name."""
     return reduce(DataFrame.unionByName, tables)

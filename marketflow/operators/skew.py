@@ -6,14 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.text import quoted_name
+from marketflow.operators.frames import spare_name
 from marketflow.session import block_rows, broadcast_bytes, parallelism
 
 # Heavy keys are listed in query plans only up to this number.
 MAX_LISTED_KEYS = 1000
 
-# What a row costs in memory besides its values, and how many times its size in Parquet a table may take there.
+# What a row costs in memory besides its values.
 _ROW_OVERHEAD_BYTES = 48
-_UNPACKING_FACTOR = 8
 
 # Less compressed input than this doesn't repay a task of its own.
 _MIN_TASK_BYTES = 256 * 1024
@@ -36,11 +37,8 @@ class HeavyKeys(NamedTuple):
 def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys | None:
     """The keys that are too much for one task, if there are any. Keys must not be null.
 
-    Nothing is counted if the whole input is no larger than a block. If there are too many heavy keys to list, all
-    keys count as heavy, a treatment that is right for any key.
+    If there are too many heavy keys to list, all keys count as heavy, a treatment that is right for any key.
     """
-    if estimated_bytes(rows) <= block_rows(rows.sparkSession) * _fixed_row_bytes(rows):
-        return None
     sizes = _heaviest_keys(rows, key)
     if not sizes:
         return None
@@ -52,15 +50,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small
     """Join `rows` to a table with at most one row per key, as an inner, left or left-semi join.
 
     The table is broadcast if `fits_broadcast` allows; pass `small` if that has been asked already. Otherwise both
-    sides are shuffled, and the rows of heavy and null keys are salted over all tasks.
+    sides are shuffled, and the rows of heavy and null keys are salted by the task they come from, so that they stay
+    as spread out as they were. Heavy keys beyond those listed are left to Spark's own splitting of skewed joins.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), key, how)
     is_heavy = F.col(key).isNull() | F.col(key).isin(list(_heaviest_keys(rows, key)))
     salts = F.when(is_heavy, parallelism(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    salt = spare_name(table, spare_name(rows, "salt"))
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, salt], how).drop(salt)
 
 
 def spread_scan(scan: DataFrame, unique_column: str) -> DataFrame:
@@ -80,18 +80,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns is within the broadcast limit, by its files' size or else by measuring."""
-    limit = broadcast_bytes(table.sparkSession)
-    if estimated_bytes(table) * _UNPACKING_FACTOR <= limit:
-        return True
-    return table.selectExpr(measured_bytes(table)).first()[0] <= limit
+    """Whether a table is measured to be within the broadcast limit. Its files' size would prove nothing."""
+    return table.selectExpr(measured_bytes(table)).first()[0] <= broadcast_bytes(table.sparkSession)
 
 
 def measured_bytes(table: DataFrame) -> str:
-    """The aggregate that measures a table of plain columns in memory."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_fixed_row_bytes(table)}L", *texts])
-    return f"coalesce(sum({row_bytes}), 0)"
+    """The aggregate that measures a table in memory. Nested values count with twice their length as text."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted_name(name)}), 0)")
+        elif "<" in kind:
+            sizes.append(f"coalesce(2L * octet_length(STRING({quoted_name(name)})), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -99,10 +100,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fixed_row_bytes(rows: DataFrame) -> int:
-    return _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-
-
 def _heaviest_keys(rows: DataFrame, key: str) -> dict:
     sizes = rows.groupBy(key).count().where(f"count > {block_rows(rows.sparkSession)}")
     return dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())
