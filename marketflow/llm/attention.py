@@ -7,14 +7,14 @@ layer, both with residual connections. Its softmax has two levels, first a class
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from marketflow.llm.words import offsets, positions, ranges
 
-# Logits are clipped here instead of being shifted by their maximum, which would take two more passes.
-_MAX_LOGIT = 40.0
+_SAFE_LOGIT = 60.0
 
 
 @dataclass(frozen=True)
@@ -22,11 +22,11 @@ class Architecture:
     """The model's sizes. A window has `context` symbols that are only read, and then `stride` that are scored."""
 
     symbols: int = 2048
-    classes: int = 24
+    classes: int = 16
     width: int = 16
-    hidden: int = 32
-    context: int = 8
-    stride: int = 16
+    hidden: int = 16
+    context: int = 4
+    stride: int = 12
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The shape of each weight array. The extra embedding is for padding."""
@@ -64,7 +64,10 @@ class Network:
 
     def __init__(self, shape: Architecture, class_bounds: np.ndarray, weights: np.ndarray):
         self.shape, self.class_bounds, self.weights = shape, class_bounds, weights
-        self._arrays = self._unpack(weights)
+        shapes = shape.shapes()
+        parts = np.split(weights, offsets([math.prod(one) for one in shapes.values()])[1:-1])
+        self._arrays = {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)}
+        self._classes = np.repeat(np.arange(len(class_bounds) - 1), np.diff(class_bounds))
         self._distances = np.arange(shape.stride)[:, None] + shape.context - np.arange(shape.context + shape.stride)
 
     @classmethod
@@ -81,10 +84,10 @@ class Network:
         arrays["members"][:, 0] = np.log(counts / np.repeat(class_counts, np.diff(bounds)))
         return network
 
-    def log_probabilities(self, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(self, windows: np.ndarray, gradient: "Network | None" = None) -> np.ndarray:
         """The natural log-probability of each scored symbol of the windows, and 0 for padding.
 
-        If a `gradient` of zeros is given, it receives that of the negated sum with respect to `weights`.
+        A `gradient` whose weights are zero receives the derivatives of the negated sum.
         """
         arrays, context, width = self._arrays, self.shape.context, self.shape.width
         inputs = windows[:, :-1].astype(np.intp)
@@ -92,93 +95,140 @@ class Network:
         own = seen[:, context:].reshape(-1, width)
         # With one head, queries and keys meet only in this product, and values can be projected after mixing.
         pairing = arrays["query"] @ arrays["key"].T / math.sqrt(width)
-        queries = (own @ pairing).reshape(len(windows), -1, width)
-        attention = _exp(queries @ seen.mT)
-        attention *= np.where(self._distances >= 0, np.exp(arrays["distance"][self._distances]), 0)
+        queries, keys = (own @ pairing).reshape(len(windows), -1, width), _transposed(seen)
+        attention, visible = queries @ keys, self._distances >= 0
+        if _may_overflow(attention):
+            attention = np.where(visible, attention, -np.inf)
+            attention -= attention.max(axis=2, keepdims=True)
+        np.exp(attention, out=attention)
+        attention *= np.where(visible, np.exp(arrays["distance"][self._distances]), 0)
         attention /= _row_sums(attention)
         mixed = (attention @ seen).reshape(-1, width)
-        state = own + mixed @ arrays["value"]
-        active = np.maximum(state @ arrays["expand"], 0)
-        output = state + active @ arrays["contract"]
+        state = mixed @ arrays["value"]
+        state += own
+        active = state @ arrays["expand"]
+        gate = (active > 0).astype(active.dtype)
+        active *= gate
+        output = active @ arrays["contract"]
+        output += state
         # A constant feature, whose weights are the softmax's biases.
         output[:, 0] = 1
 
-        slopes = None if gradient is None else self._unpack(gradient)
+        slopes = {} if gradient is None else gradient._arrays
         scores, d_output = self._predict(output, windows[:, context + 1 :].ravel(), slopes)
-        if slopes is None:
+        if gradient is None:
             return scores.reshape(len(windows), -1)
 
         d_output[:, 0] = 0
         slopes["contract"][:] = active.T @ d_output
-        d_active = d_output @ arrays["contract"].T
-        d_active *= active > 0
+        d_active = d_output @ _transposed(arrays["contract"])
+        d_active *= gate
         slopes["expand"][:] = state.T @ d_active
-        d_state = d_output + d_active @ arrays["expand"].T
+        d_state = d_active @ _transposed(arrays["expand"])
+        d_state += d_output
         slopes["value"][:] = mixed.T @ d_state
-        d_mixed = (d_state @ arrays["value"].T).reshape(queries.shape)
-        d_logits = d_mixed @ seen.mT
+        d_mixed = (d_state @ _transposed(arrays["value"])).reshape(queries.shape)
+        d_logits = d_mixed @ keys
         d_logits -= _row_sums(d_mixed * mixed.reshape(queries.shape))
         d_logits *= attention
-        np.add.at(slopes["distance"], self._distances, d_logits.sum(axis=0))
+        np.add.at(slopes["distance"], self._distances.ravel(), d_logits.sum(axis=0).ravel())
         d_queries = (d_logits @ seen).reshape(-1, width)
         d_pairing = own.T @ d_queries / math.sqrt(width)
         slopes["query"][:], slopes["key"][:] = d_pairing @ arrays["key"], d_pairing.T @ arrays["query"]
-        d_seen = attention.mT @ d_mixed + d_logits.mT @ queries
-        d_seen[:, context:] += (d_state + d_queries @ pairing.T).reshape(queries.shape)
-        for column, values in zip(slopes["embedding"].T, d_seen.reshape(-1, width).T):
-            column[:] = np.bincount(inputs.ravel(), values, len(column))
+        d_state += d_queries @ _transposed(pairing)
+        d_seen = attention.mT @ d_mixed
+        d_seen += d_logits.mT @ queries
+        d_seen[:, context:] += d_state.reshape(queries.shape)
+        _add_rows(slopes["embedding"], inputs, d_seen)
         return scores.reshape(len(windows), -1)
 
     def train(self, batches: Iterable[tuple[np.ndarray, float]]) -> None:
         """Take one Adam step for each batch of windows, at the learning rate that comes with it."""
-        momentum, variance = np.zeros((2, len(self.weights)), np.float32)
+        slopes, momentum, variance = np.zeros((3, len(self.weights)), np.float32)
+        gradient = Network(self.shape, self.class_bounds, slopes)
         for step, (windows, rate) in enumerate(batches, 1):
-            gradient = np.zeros_like(self.weights)
+            slopes[:] = 0
             self.log_probabilities(windows, gradient)
-            # The slight decay also keeps the moments of unused symbols out of the slow subnormal range.
-            gradient += 1e-3 * self.weights
-            momentum += 0.1 * (gradient - momentum)
-            variance += 0.01 * (gradient * gradient - variance)
-            self.weights -= rate * math.sqrt(1 - 0.99**step) * momentum / (np.sqrt(variance) + 0.1)
-
-    def _predict(self, output: np.ndarray, targets: np.ndarray, slopes: dict | None) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log-probabilities and, with `slopes`, the derivative with respect to the output."""
-        order = np.argsort(targets, kind="stable")
-        edges = np.searchsorted(targets[order], self.class_bounds)
-        order = order[: edges[-1]]
-        states, members = output.take(order, axis=0), targets[order].astype(np.intp)
-        decisions = [("classes", slice(len(edges) - 1), slice(None), np.repeat(np.arange(len(edges) - 1), np.diff(edges)))]
-        for low, high, first, end in zip(self.class_bounds, self.class_bounds[1:], edges, edges[1:]):
-            if high - low > 1 and first < end:
-                decisions.append(("members", slice(low, high), slice(first, end), members[first:end] - low))
-
-        chances, d_states = np.zeros(len(order), output.dtype), np.zeros_like(states)
-        for name, options, rows, choices in decisions:
-            weights, picks = self._arrays[name][options], choices * len(choices) + np.arange(len(choices))
-            odds = _exp(weights @ states[rows].T)
-            totals = odds.sum(axis=0)
-            chances[rows] += np.log(odds.take(picks) / totals)
-            if slopes is not None:
-                odds /= totals
-                odds.ravel()[picks] -= 1
-                slopes[name][options] = odds @ states[rows]
-                d_states[rows] += odds.T @ weights
-        scores, d_output = np.zeros(len(targets), output.dtype), np.zeros_like(output)
-        scores[order] = chances
-        if slopes is not None:
-            d_output[order] = d_states
-        return scores, d_output
-
-    def _unpack(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        shapes = self.shape.shapes()
-        parts = np.split(vector, offsets([math.prod(shape) for shape in shapes.values()])[1:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+            # This trace keeps the moments of unused symbols out of the slow subnormal range.
+            slopes += 1e-9
+            momentum *= 0.9
+            momentum += slopes
+            variance *= 0.99
+            variance += np.square(slopes, out=slopes)
+            spread = np.sqrt(variance, out=slopes)
+            spread += 1
+            spread /= rate * math.sqrt(1 - 0.99**step)
+            self.weights -= np.divide(momentum, spread, out=spread)
+
+    def _predict(self, output: np.ndarray, targets: np.ndarray, slopes: dict) -> tuple[np.ndarray, np.ndarray | None]:
+        """The targets' log-probabilities and, if there are `slopes` to fill, the derivatives by the output."""
+        order, back = np.argsort(targets, kind="stable"), np.empty(len(targets), np.intp)
+        back[order] = np.arange(len(targets))
+        # In this order each class's targets lie together, and the padding comes last.
+        states, symbols = output.take(order, axis=0), targets.take(order).astype(np.intp)
+        symbols = symbols[: np.searchsorted(symbols, self.shape.symbols)]
+        all_classes = np.array([0, len(self.class_bounds) - 1])
+        levels = {"classes": (self._classes.take(symbols), all_classes), "members": (symbols, self.class_bounds)}
+        (scores, d_states), (more_scores, more_d_states) = (
+            _choose(states, *level, self._arrays[name], slopes.get(name)) for name, level in levels.items()
+        )
+        return (scores + more_scores).take(back), (d_states + more_d_states).take(back, axis=0) if slopes else None
+
+
+def _choose(
+    states: np.ndarray, choices: np.ndarray, bounds: np.ndarray, weights: np.ndarray, slopes: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """A softmax within each group of options between two `bounds`: the log-probabilities of the sorted `choices`.
+
+    If `slopes` for the weights are to be filled, the derivatives by the states are returned too.
+    """
+    edges = np.searchsorted(choices, bounds)
+    starts = offsets(np.repeat(np.diff(edges), np.diff(bounds)))
+    picks = (starts[:-1] - np.repeat(edges[:-1], np.diff(bounds))).take(choices) + np.arange(len(choices))
+    # One array holds a block for each group, with a row per option and a column per state.
+    odds, cuts = np.empty(starts[-1], states.dtype), zip(bounds.tolist(), edges.tolist(), starts[bounds].tolist())
+    groups = [
+        (slice(low, high), slice(first, end), odds[start:stop].reshape(high - low, end - first))
+        for (low, first, start), (high, end, stop) in pairwise(cuts)
+    ]
+    for options, rows, block in groups:
+        np.matmul(weights[options], states[rows].T, out=block)
+    if _may_overflow(odds):
+        for _, _, block in groups:
+            block -= block.max(axis=0)
+    scores, chosen = np.zeros(len(states), states.dtype), odds.take(picks)
+    np.exp(odds, out=odds)
+    totals = np.concatenate([np.add.reduce(block) for _, _, block in groups])
+    scores[: len(choices)] = chosen - np.log(totals)
+    if slopes is None:
+        return scores, None
+    d_states = np.zeros_like(states)
+    odds[picks] -= totals
+    for options, rows, block in groups:
+        block /= totals[rows]
+        np.dot(block, states[rows], out=slopes[options])
+        np.dot(block.T, weights[options], out=d_states[rows])
+    return scores, d_states
+
+
+def _may_overflow(logits: np.ndarray) -> bool:
+    """Whether a softmax needs its logits shifted by their maximum, which is slow and seldom the case."""
+    return logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy, which multiplies several times faster than a transposed view."""
+    return np.ascontiguousarray(matrices.mT)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis, as one matrix product because NumPy reduces short rows slowly."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    ones = np.ones(values.shape[-1], values.dtype)
+    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows of even width that may repeat. NumPy is fast at this only in one dimension, here of number pairs."""
+    pairs = table.view(np.result_type(table, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows.ravel(), axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())

@@ -73,7 +73,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each of the `similarity_classes`: that with the lowest id, and of several always the same."""
+    """One unchanged row of each of the `similarity_classes`: that with the lowest id, and of ties always the same."""
     key = spare_name(docs, "row_key")
     linked = _classified(docs, similarity).where("keeper IS NOT NULL")
     fates = aggregate(linked, [F.col("row_key").alias(key)], stays="bool_or(row_key = keeper.row_key)", rows="count(*)")
@@ -205,7 +205,7 @@ def _links_of_tile(members: list[dict], similarity: Similarity) -> _Links | None
 
 
 def _summarise(links: _Links) -> list[pa.Array]:
-    """For each linked node of a tile, the lowest node that it is connected with, and the rows that it is linked with."""
+    """Each linked node of a tile, the lowest node that it is connected with, and the rows that it is linked with."""
     nodes, copies = (np.array([member[name] for member in links.members]) for name in ("node", "copies"))
     one, other = np.concatenate([links.left, links.right]), np.concatenate([links.right, links.left])
     counts, roots = np.zeros_like(copies), nodes.copy()

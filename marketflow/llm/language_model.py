@@ -22,7 +22,7 @@ from marketflow.operators.frames import aggregate, with_columns
 from marketflow.session import checkpoint
 
 _SMOOTHING = 0.1
-_SCORING_WINDOWS = 384
+_SCORING_WINDOWS = 320
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Schedule:
 
     shard_tokens: int = 4_000_000
     phases: int = 3
-    batch_windows: int = 384
+    batch_windows: int = 320
     learning_rate: float = 0.03
     seed: int = 0
 
@@ -61,14 +61,14 @@ class AttentionModel:
     def score(self, ids: Column) -> Column:
         """The log10 probability of a text's `subword_ids`, followed by its end."""
 
-        def score_texts(texts: list[bytes]) -> pa.Array:
+        def score_chunk(texts: list[bytes]) -> pa.Array:
             (windows, per_text), (own_ids, counts) = self.windows(texts), _unpack(texts)
             batches = np.split(windows, range(_SCORING_WINDOWS, len(windows), _SCORING_WINDOWS))
             scores = [self.network.log_probabilities(batch).sum(axis=1, dtype=np.float64) for batch in batches]
             totals = group_sums(np.concatenate(scores), per_text) + group_sums(self.id_scores[own_ids], counts)
             return pa.array(totals / math.log(10))
 
-        return text_function(score_texts, "DOUBLE")(ids)
+        return text_function(score_chunk, "DOUBLE")(ids)
 
 
 def train_on_texts(
@@ -101,8 +101,9 @@ def train_on_ids(
     placed = with_columns(encoded, place=f"xxhash64({schedule.seed}, doc_id, ids)")
     later_ends = (1 + (shards - 1) * phase // schedule.phases for phase in range(schedule.phases + 1))
     for first, end in pairwise(sorted({0, *later_ends}) if shards else []):
-        own = with_columns(placed, shard=f"INT(pmod(place, {shards}) - {first})").where(f"shard >= 0 AND shard < {end - first}")
-        _train_phase(model, own.repartitionById(end - first, "shard").sortWithinPartitions("place"), schedule)
+        numbered = with_columns(placed, shard=f"INT(pmod(place, {shards}) - {first})")
+        own = numbered.where(f"shard >= 0 AND shard < {end - first}").repartitionById(end - first, "shard")
+        _train_phase(model, own.sortWithinPartitions("place"), schedule)
     return model
 
 

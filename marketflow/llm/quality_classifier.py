@@ -131,5 +131,5 @@ def _sample(rows: DataFrame, limit: int) -> np.ndarray:
 def _histogram(rows: DataFrame, ranker: QualityModel) -> np.ndarray:
     last = 2 * _MAX_LOG_ODDS * _BINS_PER_UNIT
     position = F.floor((ranker.log_odds(F.col("features")) + _MAX_LOG_ODDS) * _BINS_PER_UNIT)
-    bins = aggregate(rows, [F.least(F.greatest(position, F.lit(0)), F.lit(last)).alias("bin")], rows="count(*)").toArrow()
-    return np.bincount(bins["bin"], bins["rows"], last + 1)
+    bins = rows.groupBy(F.least(F.greatest(position, F.lit(0)), F.lit(last)).alias("bin")).count().toArrow()
+    return np.bincount(bins["bin"], bins["count"], last + 1)

@@ -17,11 +17,11 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u2")
 END = np.iinfo(ID_TYPE).max
 
-# Letters, digits and other characters are encoded apart, in bounded runs because BPE is quadratic in their length.
-_PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+# Words are encoded one by one, and very long ones in pieces because BPE takes quadratic time.
+_PIECES = " ?[^ ]{1,100}"
 
 # Each distinct word of a chunk is encoded only once, so larger chunks pay.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
 
 
 def subword_ids(spark: SparkSession, text: str, vocabulary_path: str | None = None) -> Column:

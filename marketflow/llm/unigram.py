@@ -67,7 +67,8 @@ class UnigramModel:
         key, rare = spare_name(rows, "row_no"), spare_name(rows, "rare")
         numbered = checkpoint(with_columns(rows, **{key: "monotonically_increasing_id()"}))
         found = numbered.selectExpr(key, f"explode({part}.rare) AS word").join(self.words, "word")
-        sums = aggregate(found, [key], **{rare: f"struct(count(*) AS known, sum(log10(1 + count / {SMOOTHING}D)) AS gain)"})
+        gain = f"sum(log10(1 + count / {SMOOTHING}D))"
+        sums = aggregate(found, [key], **{rare: f"struct(count(*) AS known, {gain} AS gain)"})
         unknown = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
         return with_columns(
             numbered.join(sums, key, "left"),
