@@ -39,7 +39,7 @@ def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys | None:
 
     If there are too many heavy keys to list, all keys count as heavy, a treatment that is right for any key.
     """
-    sizes = _heaviest_keys(rows, key)
+    sizes = _heaviest_keys(rows.groupBy(key).count())
     if not sizes:
         return None
     condition = F.col(key).isin(list(sizes)) if len(sizes) < MAX_LISTED_KEYS else F.lit(True)
@@ -49,18 +49,28 @@ def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys | None:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool | None = None) -> DataFrame:
     """Join `rows` to a table with at most one row per key, as an inner, left or left-semi join.
 
-    The table is broadcast if `fits_broadcast` allows; pass `small` if that has been asked already. Otherwise both
-    sides are shuffled, and the rows of heavy and null keys are salted by the task they come from, so that they stay
-    as spread out as they were. Heavy keys beyond those listed are left to Spark's own splitting of skewed joins.
+    The table is broadcast if `fits_broadcast` allows; pass `small` if that has been asked already. Otherwise this is
+    a `salted_join`.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), key, how)
-    is_heavy = F.col(key).isNull() | F.col(key).isin(list(_heaviest_keys(rows, key)))
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left", sizes: str | None = None) -> DataFrame:
+    """Like `lookup`, but by shuffling both sides, as a table that grows with the data needs.
+
+    The rows of heavy and null keys are salted by the task they come from, so that they stay as spread out as they
+    were. Heavy keys beyond those listed are left to Spark's own splitting of skewed joins. If the table has a column
+    `sizes` with about the number of rows of each key, the rows needn't be counted; that column isn't joined.
+    """
+    counts = rows.groupBy(key).count() if sizes is None else table.select(key, F.col(sizes).alias("count"))
+    is_heavy = F.col(key).isNull() | F.col(key).isin(list(_heaviest_keys(counts)))
     salts = F.when(is_heavy, parallelism(rows.sparkSession)).otherwise(1)
     salt = spare_name(table, spare_name(rows, "salt"))
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    return salted.join(copies if sizes is None else copies.drop(sizes), [key, salt], how).drop(salt)
 
 
 def spread_scan(scan: DataFrame, unique_column: str) -> DataFrame:
@@ -100,6 +110,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _heaviest_keys(rows: DataFrame, key: str) -> dict:
-    sizes = rows.groupBy(key).count().where(f"count > {block_rows(rows.sparkSession)}")
-    return dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())
+def _heaviest_keys(counts: DataFrame) -> dict:
+    heavy = counts.where(f"count > {block_rows(counts.sparkSession)}")
+    return dict(heavy.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())
