@@ -26,8 +26,8 @@ from marketflow.llm.minhash import band_hashes, choose_banding, gram_sets, simil
 from marketflow.llm.words import offsets, text_function
 from marketflow.operators.frames import aggregate, spare_name, with_columns
 from marketflow.operators.keys import first_rows
-from marketflow.operators.skew import broadcast_if_small, lookup, spread_work
-from marketflow.session import checkpoint
+from marketflow.operators.skew import broadcast_if_small, lookup
+from marketflow.session import checkpoint, parallelism
 
 _TILE = ("cell", "low_block", "high_block")
 _ROWS_AT_ONCE = 256
@@ -164,7 +164,9 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     placed = with_columns(placed.join(texts, "node"), block="INT(pmod(xxhash64(node), blocks))")
     paired = with_columns(placed, partner="explode(sequence(0, blocks - 1))")
     paired = with_columns(paired, low_block="least(block, partner)", high_block="greatest(block, partner)")
-    return spread_work(paired.drop("blocks", "partner"), _TILE).sortWithinPartitions(*_TILE)
+    # Ranges give every task about as many rows, whereas a hash would let several large tiles meet.
+    tasks = parallelism(docs.sparkSession, tasks_per_core=3)
+    return paired.drop("blocks", "partner").repartitionByRange(tasks, *_TILE).sortWithinPartitions(*_TILE)
 
 
 def _verify(
