@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from marketflow.operators.frames import aggregate
-from marketflow.operators.skew import lookup
+from marketflow.operators.skew import salted_join
 from marketflow.session import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `root`, the smallest member of its component, for every other `node` of a table of two integer columns.
 
-    The steps shorten long chains geometrically. They only aggregate and look up, so no neighbourhood has to fit a task.
+    The steps shorten long chains geometrically. They only aggregate and join, so no neighbourhood has to fit a task.
     """
     ends = edges.toDF("one", "other").where("one != other")
     edges = checkpoint(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
@@ -25,13 +25,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its lowest one."""
-    joined = lookup(edges, _lowest_neighbours(edges).toDF("root", "lowest"), "root")
+    joined = salted_join(edges, _lowest_neighbours(edges).toDF("root", "lowest"), "root")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the lowest of them."""
-    joined = lookup(edges, _lowest_neighbours(edges), "node", "inner")
+    joined = salted_join(edges, _lowest_neighbours(edges), "node", "inner")
     return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -26,7 +26,7 @@ from marketflow.llm.minhash import band_hashes, choose_banding, gram_sets, simil
 from marketflow.llm.words import offsets, text_function
 from marketflow.operators.frames import aggregate, spare_name, with_columns
 from marketflow.operators.keys import first_rows
-from marketflow.operators.skew import broadcast_if_small, lookup
+from marketflow.operators.skew import lookup, salted_join
 from marketflow.session import checkpoint, parallelism
 
 _TILE = ("cell", "low_block", "high_block")
@@ -78,10 +78,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linked = _classified(docs, similarity).where("keeper IS NOT NULL")
     fates = aggregate(linked, [F.col("row_key").alias(key)], stays="bool_or(row_key = keeper.row_key)", rows="count(*)")
     fates, keyed = checkpoint(fates.where("NOT stays OR rows > 1")), docs.withColumn(key, row_key())
-    single = keyed.join(broadcast_if_small(fates.select(key)), key, "left_anti").drop(key)
+    single = keyed.join(fates.select(key), key, "left_anti").drop(key)
     if fates.where("stays").isEmpty():
         return single
-    repeated = keyed.join(broadcast_if_small(fates.where("stays").select(key)), key, "left_semi")
+    repeated = keyed.join(fates.where("stays").select(key), key, "left_semi")
     packed = repeated.selectExpr(f"{key} AS row_key", "struct(*) AS row")
     return single.union(first_rows(packed, ["row_key"], "STRING(row)").select("row.*").drop(key))
 
@@ -114,8 +114,9 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linked = nodes.drop("bands").join(aggregate(facts, ["node"], links="sum(links)", root="min(root)"), "node", "left")
     linked = with_columns(linked, n_links="copies - 1 + coalesce(links, 0)", root="coalesce(root, node)")
     linked = checkpoint(linked.where("n_links > 0"))
-    classes = lookup(linked, aggregate(linked, ["root"], keeper="min(first)"), "root", "inner")
-    return lookup(sketches.drop("bands"), checkpoint(classes.select("digest", "n_links", "keeper")), "digest")
+    keepers = aggregate(linked, ["root"], keeper="min(first)", nodes="count(*)")
+    classes = salted_join(linked.select("root", "digest", "copies", "n_links"), keepers, "root", "inner", sizes="nodes")
+    return salted_join(sketches.drop("bands"), checkpoint(classes), "digest", sizes="copies")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,8 +150,8 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each node of each tile, with its text. `own_bands` marks the bands that lead it into the cell."""
     entries = nodes.selectExpr("node", "grams", "posexplode(bands) AS (band, bucket)")
-    buckets = aggregate(entries, ["bucket"], cell="min(node)", nodes="count(*)").where("nodes > 1").drop("nodes")
-    entries = lookup(entries, checkpoint(buckets), "bucket", "inner")
+    buckets = aggregate(entries, ["bucket"], cell="min(node)", nodes="count(*)").where("nodes > 1")
+    entries = salted_join(entries, checkpoint(buckets), "bucket", "inner", sizes="nodes")
     members = checkpoint(aggregate(entries, ["cell", "node", "grams"], own_bands="bit_or(shiftleft(1L, band))"))
 
     load = f"least(1, greatest(1 / {similarity.block_nodes}, grams / {similarity.block_grams}))"
@@ -159,7 +160,7 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 
     wanted = nodes.join(members, "node", "left_semi").select("node", "first.doc_id", "first.row_key", "copies", "bands")
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("binary"))
-    texts = first_rows(texts.join(broadcast_if_small(checkpoint(wanted)), "row_key").drop("row_key"), ["node"], "node")
+    texts = first_rows(texts.join(wanted, "row_key").drop("row_key"), ["node"], "node")
 
     placed = with_columns(placed.join(texts, "node"), block="INT(pmod(xxhash64(node), blocks))")
     paired = with_columns(placed, partner="explode(sequence(0, blocks - 1))")
