@@ -69,8 +69,12 @@ def intraday_bars(minutes: DataFrame, timeframes: Mapping[str, int] = INTRADAY_M
 
 
 def consolidated_bars(day_rows: DataFrame, day: date) -> DataFrame:
-    """One daily staging row per ticker from all its rows of a day. It takes over the highest of their ids."""
-    bars = aggregate(day_rows, ["ticker"], bar_id="max(bar_id)", **combined_bar("struct(bar_time, bar_id)"))
+    """One daily staging row per ticker from all its rows of a day, with the highest of their ids.
+
+    It has `changed` unless the day held only such a row already.
+    """
+    origin = {"bar_id": "max(bar_id)", "changed": "count(*) > 1 OR NOT any(consolidated)"}
+    bars = aggregate(day_rows, ["ticker"], **origin, **combined_bar("struct(bar_time, bar_id)"))
     return with_columns(bars, bar_time=time_literal(day), timeframe="'1d'", consolidated="true")
 
 

@@ -6,7 +6,7 @@ from marketflow.functions.json_text import json_integer, json_number, json_objec
 from marketflow.functions.numbers import is_finite
 from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.ranking import with_places
-from marketflow.sources.store import Store
+from marketflow.sources.store import Partitioning, Store
 from marketflow.sources.text_files import read_trial_files
 
 # A trial file's path names its ticker and its number.
@@ -36,8 +36,7 @@ def parse_trials(files: DataFrame) -> DataFrame:
         settings="trial.hyperparameters.`values`",
         first_loss="try_variant_get(trial.metrics.metrics.loss.observations, '$[0].value[0]')",
     )
-    layers = json_integer("settings.num_layers", "INT")
-    units_of_layer = json_integer("settings[concat('units_', layer)]", "INT")
+    units = "filter(map_entries(settings), setting -> startswith(setting.key, 'units_'))"
     return parsed.selectExpr(
         "file_path",
         f"regexp_extract(file_path, r'{_TRIAL_PATH}', 1) AS ticker",
@@ -46,10 +45,10 @@ def parse_trials(files: DataFrame) -> DataFrame:
         f"{json_string('trial.status')} AS status",
         "trial.score",
         "trial.best_step",
-        f"{layers} AS num_layers",
+        f"{json_integer('settings.num_layers', 'INT')} AS num_layers",
         f"{json_number('settings.learning_rate')} AS learning_rate",
-        *(f"{json_integer(f'settings.{units}', 'INT')} AS {units}" for units in ("units_0", "units_1", "units_2")),
-        f"transform(array_repeat(0, {layers}), (unused, layer) -> {units_of_layer}) AS layer_units",
+        *(f"{json_integer(f'settings.{name}', 'INT')} AS {name}" for name in ("units_0", "units_1", "units_2")),
+        f"transform({units}, one -> struct(one.key, {json_integer('one.value', 'INT')} AS units)) AS stored_units",
         f"{json_number('first_loss')} AS train_loss",
     )
 
@@ -60,7 +59,7 @@ def trial_leaderboard(
     """Flatten all trials into a `leaderboard` that ranks each ticker's completed ones; list `unreadable_files`."""
     store = Store.for_job(spark, "trial_leaderboard", output_dir)
     with store.commit() as commit:
-        files = commit.cache(parse_trials(read_trial_files(spark, data_dir, tuning_dir)).drop("layer_units"))
+        files = commit.cache(parse_trials(read_trial_files(spark, data_dir, tuning_dir)).drop("stored_units"))
         trials = files.where("readable").drop("readable")
         placed = with_places(trials.where(_IS_CANDIDATE), "ticker", _BEST_FIRST)
         others = trials.where(f"NOT {_IS_CANDIDATE}")
@@ -81,14 +80,17 @@ def best_trial_report(
     The `reports` share their files, a paragraph each, unless there are few enough tickers for `file_per_ticker`.
     """
     candidates = parse_trials(read_trial_files(spark, data_dir, tuning_dir)).where(_IS_CANDIDATE)
-    trial = f"struct({', '.join(_BEST_FIRST)}, num_layers, layer_units, learning_rate)"
-    fields = ("trial_no", "score", "num_layers", "layer_units", "learning_rate")
-    best = aggregate(candidates, ["ticker"], candidates="count(*)", best=f"min({trial})").selectExpr(
-        "ticker", "candidates", *(f"best.{field}" for field in fields)
-    )
+    trial = f"struct({', '.join(_BEST_FIRST)}, num_layers, stored_units, learning_rate)"
+    winners = aggregate(candidates, ["ticker"], candidates="count(*)", best=f"min({trial})").select("*", "best.*")
+    # Only a winner's layers are spelt out, since a losing trial may claim any number of them.
+    units = "map_from_entries(stored_units)[concat('units_', layer)]"
+    layer_units = f"transform(array_repeat(0, num_layers), (unused, layer) -> {units}) AS layer_units"
+    best = winners.selectExpr("ticker", "candidates", "trial_no", "score", "num_layers", layer_units, "learning_rate")
     store = Store.for_job(spark, "best_trial_report", output_dir)
     with store.commit() as commit:
         commit.replace("best_trials", commit.cache(best))
-        folders = ["ticker"] if file_per_ticker else []
-        commit.replace("reports", best.selectExpr(_REPORT, *folders), folders, "text")
+        if file_per_ticker:
+            commit.replace("reports", best.selectExpr(_REPORT, "ticker"), Partitioning("ticker"), "text")
+        else:
+            commit.replace("reports", best.selectExpr(_REPORT), form="text")
     return store.read("best_trials")

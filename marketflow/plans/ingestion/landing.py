@@ -11,7 +11,7 @@ from marketflow.operators.quotes import INTRADAY_TIMEFRAMES, timed_quotes
 from marketflow.operators.skew import lookup
 from marketflow.schemas import PRICES
 from marketflow.sources.inputs import read_table
-from marketflow.sources.store import Store
+from marketflow.sources.store import Partitioning, Store
 from marketflow.sources.text_files import read_watchlist
 
 
@@ -32,7 +32,7 @@ def bar_range_scan(
 def land_quotes(quotes: DataFrame, store: Store) -> DataFrame:
     """Store the quotes as `landed_quotes`, in a folder per timeframe and sorted by time. Nothing is shuffled."""
     placed = timed_quotes(quotes).withColumn("folder", _folder_of(F.col("timeframe")))
-    return store.save("landed_quotes", placed.sortWithinPartitions("folder", "bar_time"), ["folder"])
+    return store.save("landed_quotes", placed.sortWithinPartitions("folder", "bar_time"), Partitioning("folder"))
 
 
 def requested_bars(landed: DataFrame, tickers: DataFrame, timeframe: str, start: datetime, end: datetime) -> DataFrame:

@@ -10,12 +10,22 @@ from marketflow.tables.star import STAR_KEYS
 
 
 def list_tables(spark: SparkSession, output_dir: str) -> DataFrame:
-    """List the folders that currently make up each table. Its other folders hold replaced or unfinished writes."""
+    """List the stored tables, each with its folder of plain files."""
     store = Store(spark, output_dir)
-    folders = [(table, folder) for table in store.tables() for folder in store.folders(table) or [None]]
+    folders = [(table, f"{store.root}/{table}" if store.has_files(table) else None) for table in store.tables()]
     return spark.createDataFrame(folders, "table_name STRING, folder STRING")
 
 
+def compact_table(spark: SparkSession, output_dir: str, table: str, where: str = "true") -> None:
+    """Rewrite into few large files the partitions of a table that have rows meeting an SQL condition.
+
+    A stream adds small files with every batch, so run this for its finished periods while it is stopped.
+    """
+    store = Store(spark, output_dir)
+    with store.commit() as commit:
+        commit.replace_partitions(table, store.read_near(table, store.read(table).where(where)).hint("rebalance"))
+
+
 def show_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """Read a stored table as last committed."""
     return Store(spark, output_dir).read(table)

@@ -4,19 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keys import candidate_matches
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.tables.dimensions import TIME_DIMENSION, Dimensions, add_times
 from marketflow.tables.trades import (
     FACT,
     PARTITION_YEARS,
-    TIME_FIRST_KEY,
     TRADE_KEY,
     add_trades,
     check_lines,
-    loadable_trades,
     refused_lines,
+    with_repeats_marked,
 )
 
 REJECTED_LINES = "rejected_lines"
@@ -35,12 +33,11 @@ def warehouse_load(
     with store.commit() as commit:
         for table, rows in dimensions.tables().items():
             commit.replace(table, rows)
-        checked = commit.cache(check_lines(read_table(spark, data_dir, "market_trades"), dimensions, years))
-        loaded = add_trades(commit, checked)
-        add_times(commit, loaded)
-        if FACT in store:
-            loaded = loaded.unionByName(candidate_matches(store.read(FACT), checked, TIME_FIRST_KEY))
-        commit.replace(REJECTED_LINES, refused_lines(checked, loaded))
+        checked = check_lines(read_table(spark, data_dir, "market_trades"), dimensions, years)
+        marked = with_repeats_marked(commit, checked)
+        add_trades(commit, marked)
+        add_times(commit, checked.where("reason IS NULL"))
+        commit.replace(REJECTED_LINES, refused_lines(marked))
     return store.read(FACT).selectExpr(
         *TRADE_KEY, "load_seq", "stock_id", "company_id", "price", "volume", "transaction_type", "partition_year"
     )
@@ -52,8 +49,9 @@ def warehouse_rejected_lines(
     """Quarantine every line that a load of the feed would refuse, with the first rule it breaks."""
     checked = check_lines(read_table(spark, data_dir, "market_trades"), Dimensions.read(spark, data_dir), years)
     store = Store.for_job(spark, "warehouse_rejected_lines", output_dir)
-    quarantine = store.save(REJECTED_LINES, refused_lines(checked, loadable_trades(checked)))
-    return quarantine.selectExpr("load_seq", *TRADE_KEY, "reason", "unknown_references")
+    with store.commit() as commit:
+        commit.replace(REJECTED_LINES, refused_lines(with_repeats_marked(commit, checked)))
+    return store.read(REJECTED_LINES).selectExpr("load_seq", *TRADE_KEY, "reason", "unknown_references")
 
 
 def time_dimension_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,9 +14,17 @@ from marketflow.functions.times import in_period
 from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.keys import clustered
 from marketflow.sources.inputs import read_table
-from marketflow.sources.store import Store
+from marketflow.sources.store import Partitioning, Store
 from marketflow.tables.dimensions import Dimensions
-from marketflow.tables.trades import FACT, PARTITION_YEARS, TRADE_KEY, add_trades, check_lines, loadable_trades
+from marketflow.tables.trades import (
+    FACT,
+    PARTITION_YEARS,
+    TRADE_KEY,
+    add_trades,
+    check_lines,
+    loadable_trades,
+    with_repeats_marked,
+)
 
 # Sketches of 2 ** 14 buckets, whose standard error is 0.8%.
 _SKETCH_BITS = 14
@@ -85,7 +93,7 @@ def fact_partition_stats(
     checked = check_lines(read_table(spark, data_dir, "market_trades"), Dimensions.read(spark, data_dir), years)
     store = Store.for_job(spark, "fact_partition_stats", output_dir)
     with store.commit() as commit:
-        add_trades(commit, checked)
+        add_trades(commit, with_repeats_marked(commit, checked))
     rows = store.read(FACT).selectExpr("partition_year", "_metadata.file_path", "_metadata.file_size")
     files = aggregate(rows, rows.columns, trades="count(*)")
     declared = spark.sql(f"SELECT explode(array({', '.join(map(str, years))})) AS partition_year")
@@ -135,7 +143,8 @@ def trade_indexed_lookup(
     quarter = "year(transaction_time) * 10 + quarter(transaction_time) AS quarter"
     lines = read_table(spark, data_dir, "market_trades").selectExpr("*", quarter)
     ordered = clustered(lines, "quarter", "stock_id", "transaction_time", "load_seq")
-    stored = Store.for_job(spark, "trade_indexed_lookup", output_dir).save("indexed_trades", ordered, ["quarter"])
+    store = Store.for_job(spark, "trade_indexed_lookup", output_dir)
+    stored = store.save("indexed_trades", ordered, Partitioning("quarter"))
     first, last = (moment.year * 10 + (moment.month + 2) // 3 for moment in (start, end - timedelta(microseconds=1)))
     found = stored.where(
         f"quarter BETWEEN {first} AND {last} AND {in_period('transaction_time', start, end)} AND volume >= {min_volume}"

@@ -12,6 +12,9 @@ BAR_VALUE_TYPES = "open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close
 _BAR = f"ticker STRING, bar_time TIMESTAMP_NTZ, {BAR_VALUE_TYPES}, timeframe STRING"
 MESSAGE_SCHEMA = "msg_offset BIGINT, received_at TIMESTAMP_NTZ, message STRING"
 
+# The metadata key on the offsets of a source that itself guarantees to deliver them in order.
+IN_ORDER = "in_order"
+
 INPUT_SCHEMAS = {
     "stock_data": f"bar_id BIGINT, {_BAR}",
     "tick_messages": MESSAGE_SCHEMA,

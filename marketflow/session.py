@@ -5,8 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ROWS = "spark.marketflow.batchRows"
 BLOCK_ROWS = "spark.marketflow.blockRows"
 BROADCAST_BYTES = "spark.marketflow.broadcastBytes"
+PARTITION_PERIOD = "spark.marketflow.partitionPeriod"
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -25,6 +27,16 @@ def build_session(app_name: str = "marketflow") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """About how many rows a stream applies in one commit; a larger backlog is cut into ranges of its order."""
+    return int(spark.conf.get(BATCH_ROWS, "100000000"))
+
+
+def partition_period(spark: SparkSession) -> str:
+    """Whether new tables of bars get a folder per `day`, `month` or `year`. One machine's data fills only years."""
+    return spark.conf.get(PARTITION_PERIOD, "year" if is_single_process(spark) else "day")
+
+
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given; keys with more are split."""
     return int(spark.conf.get(BLOCK_ROWS, "50000"))

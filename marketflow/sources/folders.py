@@ -23,6 +23,11 @@ class Folder:
         """Whether the entry exists and is a plain file."""
         return self._files.isFile(self._entry(name))
 
+    def names(self, name: str) -> list[str]:
+        """The names in a subfolder; none if it is absent."""
+        entries = self._files.listStatus(self._entry(name)) if self.has(name) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def last(self, pattern: str) -> str | None:
         """The base name of the alphabetically last entry matching a glob pattern."""
         matches = self._files.globStatus(self._entry(pattern))
@@ -46,8 +51,17 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step, unless that name is taken."""
+        self._files.mkdirs(self._entry(name).getParent())
         if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Another writer has already published {self.path(name)}.")
 
+    def merge(self, draft: str, name: str) -> None:
+        """Move all that is left in the folder `draft` into the folder `name`, beside what is there."""
+        if self.has(name) and not self.is_file(name):
+            for entry in self.names(draft):
+                self.merge(f"{draft}/{entry}", f"{name}/{entry}")
+        elif self.has(draft):
+            self.publish(draft, name)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

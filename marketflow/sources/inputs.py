@@ -14,21 +14,19 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic, with_arrival_time
 
-BATCH_BYTES = "spark.marketflow.files.batchBytes"
-
 TICK_TOPIC = "tick_messages"
 RECORD_TOPIC = "date_records"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read an input table with its declared schema. An `optional` one is empty if it is absent."""
-    schema, folder = INPUT_SCHEMAS[name], Folder(spark, data_dir)
+    """Read an input table with its declared schema, or any other topic. An `optional` one is empty if it is absent."""
+    schema, folder = INPUT_SCHEMAS.get(name, MESSAGE_SCHEMA), Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.schema(schema).parquet(folder.path(f"{name}.parquet"))
-    store = Store(spark, data_dir)
-    if (topic := Topic.of(store, name)).exists():
+    if (topic := Topic.under(spark, data_dir, name)).exists():
         return with_arrival_time(topic.read())
-    return store.read(name, if_absent=schema if optional else None).select(StructType.fromDDL(schema).names)
+    stored = Store(spark, data_dir).read(name, if_absent=schema if optional else None)
+    return stored.select(StructType.fromDDL(schema).names)
 
 
 def read_bars(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
@@ -41,25 +39,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | No
     """Follow the Parquet files of an input table as a stream.
 
     A micro-batch takes all files that have appeared since the last one. The order of files within a delivery
-    therefore means nothing; jobs order a batch by its sequence column. Where files are written in that order,
-    `BATCH_BYTES` may cut a large backlog into several batches.
+    therefore means nothing; jobs order a batch, and cut a large one, by its sequence column.
     """
     entry = f"{name}.parquet"
     # The file source follows folders and patterns only, so a single file is given as a pattern.
     pattern = f"{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else entry
-    reader = spark.readStream.schema(schema or INPUT_SCHEMAS[name])
-    if batch_bytes := spark.conf.get(BATCH_BYTES, None):
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{data_dir}/{pattern}")
+    return spark.readStream.schema(schema or INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{pattern}")
 
 
 def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a topic: from Kafka if the session names brokers, else from the data folder."""
     if servers := spark.conf.get(kafka.SERVERS, None):
-        return kafka.read_topic(spark, servers, name)
+        return kafka.read_topic(spark, servers, name, spark.conf.get(kafka.START, "earliest"))
     if Folder(spark, data_dir).has(f"{name}.parquet"):
         return stream_table(spark, data_dir, name, MESSAGE_SCHEMA)
-    if (topic := Topic.of(Store(spark, data_dir), name)).exists():
+    if (topic := Topic.under(spark, data_dir, name)).exists():
         return with_arrival_time(topic.stream())
     raise LookupError(f"There is no topic {name} in {data_dir}.")
 

@@ -1,21 +1,33 @@
 """Kafka as the source and destination of messages. Needs Spark's Kafka connector on the class path."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketflow.functions.times import utc_time
+from marketflow.schemas import IN_ORDER
 
 SERVERS = "spark.marketflow.kafka.servers"
+START = "spark.marketflow.kafka.start"
 BATCH_MESSAGES = "spark.marketflow.kafka.batchMessages"
 
 _MAX_PARTITIONS = 1 << 16
 
-# Producer settings: compression, batch bytes, milliseconds to wait for a batch, and retries.
-_PRODUCER = {"kafka.compression.type": "gzip", "kafka.batch.size": 16384, "kafka.linger.ms": 10, "kafka.retries": 5}
+# Producer settings: compression, batch bytes, milliseconds to wait for a batch, and retries that keep the order.
+_PRODUCER = {
+    "kafka.compression.type": "gzip",
+    "kafka.batch.size": 16384,
+    "kafka.linger.ms": 10,
+    "kafka.retries": 5,
+    "kafka.enable.idempotence": "true",
+}
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
     """Stream a topic as `msg_offset`, `received_at` and `message`; `start` applies until there is a checkpoint."""
+    return as_messages(spark.readStream.format("kafka").options(**reader_options(spark, servers, topic, start)).load())
+
+
+def reader_options(spark: SparkSession, servers: str, topic: str, start: str) -> dict:
+    """The options of Spark's Kafka source."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -24,19 +36,32 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earl
     }
     if batch_messages := spark.conf.get(BATCH_MESSAGES, None):
         options["maxOffsetsPerTrigger"] = batch_messages
-    return as_messages(spark.readStream.format("kafka").options(**options).load())
+    return options
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages whose offsets are unique in the topic and keep each partition's order."""
+    """Turn Kafka records into messages whose offsets are unique in the topic and keep each partition's order.
+
+    Kafka has no order across partitions, so a ticker's messages are in order only if their producer keys them by it.
+    """
     return records.selectExpr(
         f"`offset` * {_MAX_PARTITIONS} + `partition` AS msg_offset",
         f"{utc_time('`timestamp`')} AS received_at",
         "CAST(value AS STRING) AS message",
-    )
+    ).withMetadata("msg_offset", {IN_ORDER: True})
+
+
+def as_records(messages: DataFrame) -> DataFrame:
+    """Turn messages into Kafka records keyed by their ticker, each ticker's in one task and in the order of offsets.
+
+    Messages without a ticker have no key and no order, and stay spread over the tasks.
+    """
+    keyed = messages.selectExpr("get_json_object(message, '$.Ticker') AS key", "message AS value", "msg_offset")
+    spread = keyed.selectExpr("*", "IF(key IS NULL, msg_offset, 0) AS lane").repartition("key", "lane")
+    return spread.sortWithinPartitions("msg_offset").select("key", "value")
 
 
-def topic_writer(messages: DataFrame, servers: str, topic: str) -> DataStreamWriter:
-    """A writer that sends a stream of messages to a topic, at least once each and in no particular order."""
+def send(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send a batch of messages to a topic, at least once each and every ticker's in order."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic, **_PRODUCER}
-    return messages.selectExpr("message AS value").writeStream.format("kafka").options(**options)
+    as_records(messages).write.format("kafka").options(**options).save()

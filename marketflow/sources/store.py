@@ -1,39 +1,32 @@
-"""A job's output tables, which change together or not at all.
+"""A job's output tables: plain folders of Parquet, CSV or text files that change together or not at all.
 
-Spark writes every append or replacement to a new folder `<root>/<table>/write=v<version>-<id>`. A small JSON file
-under `<root>/_commits`, published last, names the folders that make up each table and how far each stream or step
-has come. A job that stops midway thus leaves the previous tables readable, and a restart sees what is already done.
-Files are never changed or removed, so a DataFrame stays valid after its table is replaced.
+Spark's own overwrite mode deletes before it writes, can't read the table that it replaces, and covers one table. So a
+commit writes all its new files aside first, then publishes a small JSON file that says where they go and how far
+each stream or step has come, and only then renames them into the tables. A job that stops before that file has
+changed nothing; after it, whoever opens the store next finishes the renames.
 
-A change to part of a table is written as a further layer of folders, which hides the earlier rows that it replaces.
-
-A store has one writer at a time; a second one fails at its commit.
+Replaced tables and partitions are kept under `<root>/_history`. A store takes one job at a time, and a second writer
+fails at its commit.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketflow.operators.frames import bounds
-from marketflow.operators.keys import absent_rows, clustered, overlay
-from marketflow.session import persist, work_folder
+from marketflow.operators.keys import absent_rows, overlay
+from marketflow.session import partition_period, persist, work_folder
 from marketflow.sources.folders import Folder
 
-# A table is rewritten whole by an upsert at every so many commits, and by a replacement at so many layers.
-REWRITE_EVERY = 100
-MAX_LAYERS = 30
-
-# Every tenth append takes in the nine before it, every hundredth nine such folders too, and so on up to a thousand.
-MERGE_EVERY = 10
-_MERGE_LEVELS = 3
-
 # CSV options under which text, nulls and times read back exactly as they were written.
 _CSV = {
     "header": "true",
@@ -49,6 +42,25 @@ _WRITE_OPTIONS = {"parquet": {}, "text": {}, "csv": _CSV}
 # An empty CSV cell is always read as null. Naming another null marker keeps a quoted empty text from being one too.
 _READ_OPTIONS = _WRITE_OPTIONS | {"csv": _CSV | {"nullValue": "<unused null marker>"}}
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+class Partitioning(NamedTuple):
+    """A folder for each value of a column.
+
+    With an integer `formula` the store derives that column from the others, and leaves it out again when reading.
+    """
+
+    column: str
+    formula: str | None = None
+
+    @classmethod
+    def by_time(cls, spark: SparkSession, moment: str) -> "Partitioning":
+        """A folder for each day, month or year, as the session says: `period=20240305`, `202403` or `2024`."""
+        digits_dropped = {"day": 0, "month": 2, "year": 4}[partition_period(spark)]
+        day = f"year({moment}) * 10000L + month({moment}) * 100 + day({moment})"
+        return cls("period", f"({day}) DIV {10**digits_dropped}")
+
 
 class Store:
     """The tables under one output folder."""
@@ -56,10 +68,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self._state = {"version": 0, "tables": {}, "counters": {}}
-        if latest := self._commits.last("*.json"):
-            self._state = json.loads(self._commits.read_text(latest))
+        self._folder = Folder(spark, self.root)
+        self._state = {"version": 0, "tables": {}, "counters": {}, "draft": None, "modes": {}}
+        self._commit_file = self._folder.last("_commits/*.json")
+        if self._commit_file:
+            self._state = json.loads(self._folder.read_text(f"_commits/{self._commit_file}"))
+            self._move_files_in()
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> "Store":
@@ -73,86 +87,109 @@ class Store:
         """The names of all tables."""
         return sorted(self._state["tables"])
 
-    def counter(self, name: str, default: int = 0) -> int:
+    def counter(self, name: str, default: int | None = 0) -> int | None:
         """A committed counter, such as a stream's last batch or the last id given out."""
         return self._state["counters"].get(name, default)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold a table; none if it is absent or was only declared."""
-        layers = self._state["tables"][table]["layers"] if table in self else []
-        return [f"{self.root}/{table}/{folder}" for layer in layers for folder in layer["folders"]]
+    def has_files(self, table: str) -> bool:
+        """Whether a table was ever written to, rather than being absent or only declared."""
+        return table in self and self._folder.has(table)
 
     def read(self, table: str, if_absent: str | None = None) -> DataFrame:
-        """A table as last committed, with its recorded schema. If it is absent, no rows of the DDL `if_absent`."""
-        if table not in self:
-            if if_absent is None:
-                raise LookupError(f"There is no table {table} in {self.root}.")
-            return self.spark.read.schema(if_absent).parquet()
-        first, *later = self._state["tables"][table]["layers"]
-        rows = self.read_folders(table, first["folders"])
-        for layer in later:
-            newer = self.read_folders(table, layer["folders"])
-            if "key" in layer:
-                rows = overlay(rows, newer, layer["key"])
-            else:
-                rows = _without(rows, layer["condition"]).unionByName(newer)
-        return rows
+        """A table with its recorded schema. If it is absent, no rows of the DDL `if_absent`."""
+        if table in self:
+            return self._load(table, [table])
+        if if_absent is None:
+            raise LookupError(f"There is no table {table} in {self.root}.")
+        return self.spark.read.schema(if_absent).parquet()
 
-    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
-        """All rows in some of a table's folders."""
-        entry, location = self._state["tables"][table], f"{self.root}/{table}"
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).options(**_READ_OPTIONS[entry["format"]])
-        paths = [f"{location}/{folder}" for folder in folders]
-        if not entry["partition_by"]:
-            return reader.load(paths, entry["format"])
-        # Spark finds partitions in several folders only under a common base, which makes `write` a column too.
-        return reader.load(paths, entry["format"], basePath=location).drop("write")
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The partitions of a table into which `rows` would go, or all of one without partitions.
+
+        No other folder is even listed. Rows whose partition would be null are near nothing.
+        """
+        partitioning = self._state["tables"][table]["partitioning"]
+        if partitioning is None:
+            return self.read(table)
+        column, formula = partitioning
+        values = [row.part for row in rows.selectExpr(f"{formula or column} AS part").dropna().distinct().collect()]
+        return self._load(table, (f"{table}/{column}={value}" for value in values), F.col(column).isin(values))
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes to tables and counters, then write them side by side and publish them together."""
-        state = copy.deepcopy(self._state)
-        commit = Commit(self, state["version"] + 1, state["tables"], state["counters"])
+        state, version = copy.deepcopy(self._state), self._state["version"] + 1
+        draft = f"_history/{version:012d}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(self, self._folder.path(f"{draft}/new"), state["tables"], state["counters"])
         try:
             yield commit
             commit.write()
         finally:
             commit.release()
-        if state == self._state:
+        if state == self._state and not commit.modes:
             return
-        state["version"] = commit.version
-        draft = f"{uuid.uuid4().hex}.draft"
-        self._commits.write_text(draft, json.dumps(state))
-        self._commits.publish(draft, f"{commit.version:012d}.json")
-        self._state = state
-
-    def create(self, **tables: DataFrame | str) -> None:
+        state |= {"version": version, "draft": draft, "modes": commit.modes}
+        if self._folder.last("_commits/*.json") != self._commit_file:
+            raise FileExistsError(f"Another writer has changed {self.root}.")
+        self._folder.write_text(f"{draft}/commit", json.dumps(state))
+        self._folder.publish(f"{draft}/commit", f"_commits/{version:012d}.json")
+        if self._commit_file:
+            self._folder.publish(f"_commits/{self._commit_file}", f"{self._state['draft']}/commit")
+        self._state, self._commit_file = state, f"{version:012d}.json"
+        self._move_files_in()
+
+    def create(self, partitions: Mapping[str, Partitioning] | None = None, /, **tables: DataFrame | str) -> None:
         """Create the tables that are absent, each from its first rows or, empty, from a DDL schema."""
         with self.commit() as commit:
-            for table, start in tables.items():
-                if table in self:
-                    continue
+            for table in (table for table in tables if table not in self):
+                start, partitioning = tables[table], (partitions or {}).get(table)
                 if isinstance(start, str):
-                    commit.declare(table, StructType.fromDDL(start))
+                    commit.declare(table, StructType.fromDDL(start), partitioning)
                 else:
-                    commit.replace(table, start)
+                    commit.replace(table, start, partitioning)
 
-    def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> DataFrame:
+    def save(
+        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None, form: str = "parquet"
+    ) -> DataFrame:
         """Replace one table and return it as stored."""
         with self.commit() as commit:
-            commit.replace(table, rows, partition_by, form)
+            commit.replace(table, rows, partitioning, form)
         return self.read(table)
 
+    def _load(self, table: str, folders: Iterable[str], condition: Column | str = "true") -> DataFrame:
+        entry = self._state["tables"][table]
+        schema, (column, formula) = StructType.fromJson(entry["schema"]), entry["partitioning"] or (None, None)
+        reader = self.spark.read.schema(schema.add(column, "long") if formula else schema)
+        paths = [self._folder.path(folder) for folder in folders if self._folder.has(folder)]
+        options = _READ_OPTIONS[entry["format"]] | ({"basePath": self._folder.path(table)} if paths else {})
+        rows = reader.load(paths, entry["format"], **options).where(condition)
+        return rows.drop(column) if formula else rows
+
+    def _move_files_in(self) -> None:
+        """Carry out the last commit's renames. Those that are done already find nothing left to move."""
+        folder, draft = self._folder, self._state["draft"]
+        for table, mode in self._state["modes"].items():
+            written = f"{draft}/new/{table}"
+            if mode == "append":
+                folder.merge(written, table)
+                continue
+            parts = [table] if mode == "replace" else [f"{table}/{name}" for name in folder.names(written)]
+            for part in (part for part in parts if folder.has(f"{draft}/new/{part}")):
+                if folder.has(part):
+                    folder.publish(part, f"{draft}/replaced/{part}")
+                folder.publish(f"{draft}/new/{part}", part)
+
 
 class Commit:
-    """Changes to a store that are not visible yet; `store.read` still gives the tables as they were."""
+    """Changes to a store, at most one per table, that are not visible yet; `store.read` still gives the old tables."""
 
-    def __init__(self, store: Store, version: int, tables: dict, counters: dict[str, int]):
+    def __init__(self, store: Store, draft: str, tables: dict, counters: dict[str, int]):
         self.store = store
-        self.version = version
         self.counters = counters
+        self.modes: dict[str, str] = {}
+        self._draft = draft
         self._tables = tables
-        self._writes: list[tuple[DataFrame, dict, str]] = []
+        self._rows: dict[str, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -162,10 +199,10 @@ class Commit:
         return rows
 
     def absent(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table lacks. A first load needs no lookup."""
-        if not self.store.folders(table):
+        """The rows whose key, which must determine their partition, the table lacks. A first load needs no lookup."""
+        if not self.store.has_files(table):
             return rows
-        return absent_rows(self.cache(rows), self.store.read(table), key)
+        return absent_rows(self.cache(rows), self.store.read_near(table, rows), key)
 
     def reserve_ids(self, counter: str, rows: DataFrame, order: str) -> str:
         """The expression for unused ids that rise with the unique integer column `order`.
@@ -179,74 +216,53 @@ class Commit:
         self.counters[counter] = high + shift
         return f"{order} + {shift}L"
 
-    def declare(self, table: str, schema: StructType, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
-        """Make the table an empty one with this schema."""
-        self._tables[table] = {
-            "schema": schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "format": form,
-            "layers": [{"folders": []}],
-        }
-
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet") -> None:
+    def declare(
+        self, table: str, schema: StructType, partitioning: Partitioning | None = None, form: str = "parquet"
+    ) -> None:
+        """Record a table's schema and layout. A folder that the store didn't make is never taken over."""
+        if table not in self._tables and Folder(self.store.spark, self.store.root).has(table):
+            raise FileExistsError(f"{self.store.root}/{table} exists, but is no table of this output folder.")
+        layout = {"partitioning": partitioning and list(partitioning), "format": form}
+        self._tables[table] = {"schema": schema.jsonValue(), **layout}
+
+    def replace(
+        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None, form: str = "parquet"
+    ) -> None:
         """Make `rows` the whole table."""
-        self.declare(table, rows.schema, partition_by, form)
-        self.append(table, rows)
-
-    def replace_where(self, table: str, condition: str, rows: DataFrame) -> None:
-        """Put `rows` in the place of the stored rows that meet an SQL condition, as a rule without a rewrite."""
-        layers = self._tables[table]["layers"]
-        if len(layers) >= MAX_LAYERS:
-            self.replace(table, _without(self.store.read(table), condition).unionByName(rows))
-            return
-        layers.append({"condition": condition, "folders": []})
-        self.append(table, rows)
+        self.declare(table, rows.schema, partitioning, form)
+        self._plan(table, rows, "replace")
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Set whole rows, at most one per key, whether or not their keys exist.
+    def replace_partitions(self, table: str, rows: DataFrame, sort_by: str | None = None) -> None:
+        """Make `rows` the whole of each partition that they go into. The other partitions keep their files."""
+        self._plan(table, rows, "replace_partitions" if self._tables[table]["partitioning"] else "replace", sort_by)
 
-        Updates spread over all files of a table, so rewriting it for each batch would cost as much as the whole
-        table. They are merged with the other recent updates instead, and only now and then into the table.
-        """
-        if self.version % REWRITE_EVERY == 0:
-            self.replace(table, clustered(overlay(self.store.read(table), self.cache(rows), key), *key))
-            return
-        layers = self._tables[table]["layers"]
-        if "key" in layers[-1]:
-            rows = overlay(self.store.read_folders(table, layers.pop()["folders"]), self.cache(rows), key)
-        layers.append({"key": list(key), "folders": []})
-        self.append(table, rows, sort_by=key[0])
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Set whole rows, at most one per key, by rewriting the partitions that their keys determine."""
+        if self.store.has_files(table):
+            rows = overlay(self.store.read_near(table, self.cache(rows)), rows, key)
+        self.replace_partitions(table, rows, sort_by=key[0])
 
     def append(
         self,
         table: str,
         rows: DataFrame,
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
         form: str = "parquet",
         sort_by: str | None = None,
     ) -> None:
         """Add rows, creating the table or giving it further nullable columns as needed."""
         if table not in self._tables:
-            self.declare(table, rows.schema, partition_by, form)
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        added = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in schema.names]
-        entry["schema"] = StructType(schema.fields + added).jsonValue()
-        layer = entry["layers"][-1]
-        # Other tools read text files directly, and would see merged lines twice.
-        if entry["format"] == "parquet" and (due := _take_folders_due(layer)):
-            rows = self.store.read_folders(table, due).unionByName(rows, allowMissingColumns=True)
-            rows = rows.hint("rebalance", *entry["partition_by"])
-        if sort_by is not None:
-            rows = rows.sortWithinPartitions(*entry["partition_by"], sort_by)
-        folder = f"write=v{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        layer["folders"].append(folder)
-        self._writes.append((rows, entry, f"{self.store.root}/{table}/{folder}"))
+            self.declare(table, rows.schema, partitioning, form)
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        added = [StructField(new.name, new.dataType, True, new.metadata) for new in rows.schema]
+        added = [field for field in added if field.name not in schema.names]
+        self._tables[table]["schema"] = StructType(schema.fields + added).jsonValue()
+        self._plan(table, rows, "append", sort_by)
 
     def write(self) -> None:
         """Run the collected writes as concurrent Spark jobs."""
-        with ThreadPoolExecutor(max_workers=max(len(self._writes), 1)) as pool:
-            jobs = [pool.submit(inheritable_thread_target(self.store.spark)(_write), *write) for write in self._writes]
+        with ThreadPoolExecutor(max_workers=max(len(self._rows), 1)) as pool:
+            jobs = [pool.submit(inheritable_thread_target(self.store.spark)(self._write), name) for name in self._rows]
         for job in jobs:
             job.result()
 
@@ -255,20 +271,18 @@ class Commit:
         for rows in reversed(self._cached):
             rows.unpersist()
 
-
-def _without(rows: DataFrame, condition: str) -> DataFrame:
-    return rows.where(f"({condition}) IS NOT TRUE")
-
-
-def _take_folders_due(layer: dict) -> list[str]:
-    """Count an append, and take out the small folders that it is to merge. The first, often large, always stays."""
-    if not layer["folders"]:
-        return []
-    appends = layer["appends"] = layer.get("appends", 0) + 1
-    levels = sum(appends % MERGE_EVERY**level == 0 for level in range(1, _MERGE_LEVELS + 1))
-    return [layer["folders"].pop() for _ in range(levels * (MERGE_EVERY - 1))]
-
-
-def _write(rows: DataFrame, entry: dict, folder: str) -> None:
-    form = entry["format"]
-    rows.write.save(folder, form, partitionBy=entry["partition_by"] or None, **_WRITE_OPTIONS[form])
+    def _plan(self, table: str, rows: DataFrame, mode: str, sort_by: str | None = None) -> None:
+        if table in self.modes:
+            raise ValueError(f"A commit can change {table} only once.")
+        column, formula = self._tables[table]["partitioning"] or (None, None)
+        if formula:
+            # Otherwise every task would write a file into every partition.
+            rows = rows.withColumn(column, F.expr(f"BIGINT({formula})")).hint("rebalance", column)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, (column, sort_by)))
+        self.modes[table], self._rows[table] = mode, rows
+
+    def _write(self, table: str) -> None:
+        form, partitioning = self._tables[table]["format"], self._tables[table]["partitioning"]
+        writer = self._rows[table].write.options(**_WRITE_OPTIONS[form], **_NO_MARKER)
+        writer.save(f"{self._draft}/{table}", form, partitionBy=partitioning and partitioning[0])

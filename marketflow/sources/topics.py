@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.times import utc_time
 from marketflow.operators.frames import bounds
+from marketflow.schemas import IN_ORDER
 from marketflow.sources.folders import Folder
 from marketflow.sources.store import Store
 
@@ -27,7 +28,12 @@ class Topic:
     @classmethod
     def of(cls, store: Store, name: str) -> "Topic":
         """The topic of this name beside a job's tables."""
-        return cls(store.spark, f"{store.root}/topics/{name}")
+        return cls.under(store.spark, store.root, name)
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, name: str) -> "Topic":
+        """The topic of this name in an output folder, whose job may still be running."""
+        return cls(spark, f"{root}/topics/{name}")
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -58,9 +64,15 @@ class Topic:
         """All messages published so far; a wider `schema` adds headers."""
         return self._read(_SEGMENTS, schema) if self.exists() else self.spark.read.schema(schema).parquet()
 
+    def read_last(self, schema: str = _MESSAGES) -> DataFrame:
+        """The messages of the latest publication, if there is one."""
+        segment = self._folder.last(_SEGMENTS)
+        return self._read(segment, schema) if segment else self.read(schema)
+
     def stream(self) -> DataFrame:
         """Follow the topic from its first message on."""
-        return self.spark.readStream.schema(_MESSAGES).parquet(self._folder.path(_SEGMENTS))
+        messages = self.spark.readStream.schema(_MESSAGES).parquet(self._folder.path(_SEGMENTS))
+        return messages.withMetadata("msg_offset", {IN_ORDER: True})
 
     def _read(self, segments: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._folder.path(segments))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.operators.keys import candidate_matches, first_rows
 from marketflow.schemas import BAR_COLUMNS
 from marketflow.sources.inputs import read_bars, stream_table
-from marketflow.sources.store import Commit, Store
+from marketflow.sources.store import Commit, Partitioning, Store
 from marketflow.streaming.runner import consume
 
 # Deletes, and creates, updates and snapshot reads that carry the new row.
@@ -13,26 +13,41 @@ _USABLE = "change_type = 'd' OR (change_type IN ('c', 'u', 'r') AND new_row IS N
 
 
 def change_apply_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    partition_rows: int = 10_000_000,
 ) -> DataFrame:
     """Keep a replica of the staging table current from its feed of creates, updates and deletes.
 
     The position in the log alone orders changes. A deleted row stays behind as a hidden marker with that
     position, so an older event that comes late can't bring it back.
+
+    The replica is partitioned into ranges of ids with about `partition_rows` rows, and a batch rewrites only the
+    ranges that it changes.
     """
-    snapshot = read_bars(spark, data_dir).sortWithinPartitions("bar_id")
     store = Store.for_job(spark, "change_apply_stream", output_dir)
-    store.create(replica=snapshot.selectExpr("*", "BIGINT(NULL) AS last_change_seq", "false AS deleted"))
+    if "replica" not in store:
+        snapshot = read_bars(spark, data_dir).selectExpr("*", "BIGINT(NULL) AS last_change_seq", "false AS deleted")
+        with store.commit() as commit:
+            commit.append("replica", snapshot, _id_ranges(snapshot, partition_rows), sort_by="bar_id")
 
     def merge(commit: Commit, events: DataFrame) -> None:
         changes = events.where(_USABLE).selectExpr(
             "bar_id", "new_row.*", "change_seq AS last_change_seq", "change_type = 'd' AS deleted"
         )
         latest = commit.cache(first_rows(changes, ["bar_id"], "last_change_seq DESC"))
-        changed = store.read("replica").selectExpr("bar_id", "last_change_seq AS applied").where("applied IS NOT NULL")
-        paired = latest.join(candidate_matches(changed, latest, ["bar_id"]), "bar_id", "left")
+        stored = store.read_near("replica", latest).selectExpr("bar_id", "last_change_seq AS applied")
+        paired = latest.join(candidate_matches(stored.dropna(), latest, ["bar_id"]), "bar_id", "left")
         newer = paired.where("applied IS NULL OR last_change_seq > applied").drop("applied")
         commit.upsert("replica", newer, ["bar_id"])
 
-    consume(stream_table(spark, data_dir, "stock_changes"), store, "changes", merge, every)
+    consume(stream_table(spark, data_dir, "stock_changes"), store, "changes", merge, every, order="change_seq")
     return store.read("replica").where("NOT deleted").selectExpr("bar_id", *BAR_COLUMNS, "last_change_seq")
+
+
+def _id_ranges(bars: DataFrame, rows: int) -> Partitioning:
+    count, low, high = bars.selectExpr("count(*)", "min(bar_id)", "max(bar_id)").first()
+    spacing = max((high - low) // count, 1) if count else 1
+    return Partitioning("id_range", f"bar_id DIV {min(rows * spacing, 2**62)}L")

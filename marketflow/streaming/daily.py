@@ -10,7 +10,7 @@ from marketflow.operators.keys import candidate_matches, first_rows
 from marketflow.operators.ticks import COMPLETE_TICK
 from marketflow.schemas import BAR_VALUE_TYPES, BAR_VALUES, TIME_KEY
 from marketflow.sources.inputs import stream_ticks
-from marketflow.sources.store import Commit, Store
+from marketflow.sources.store import Commit, Partitioning, Store
 from marketflow.streaming.runner import consume_ticks, write_to_folder
 
 _DAY_KEY = ["bar_date", "ticker"]
@@ -30,7 +30,9 @@ def daily_bars_stream(
     and the latest days are in the table at once.
     """
     store = Store.for_job(spark, "daily_bars_stream", output_dir)
-    store.create(daily_bars=_DAILY_BARS)
+    periods = {"daily_bars": "bar_date", "counted_minutes": "bar_time"}
+    partitions = {table: Partitioning.by_time(spark, moment) for table, moment in periods.items()}
+    store.create(partitions, daily_bars=_DAILY_BARS, counted_minutes="bar_time TIMESTAMP_NTZ, ticker STRING")
     totals = {**combined_bar("close_time"), "close_time": "max(close_time)", "bars": "sum(bars)"}
 
     def add_minutes(commit: Commit, ticks: DataFrame) -> None:
@@ -38,8 +40,8 @@ def daily_bars_stream(
         minutes = commit.cache(commit.absent("counted_minutes", first_rows(timely, TIME_KEY, "msg_offset"), TIME_KEY))
         commit.append("counted_minutes", minutes.select(*TIME_KEY), sort_by="bar_time")
         bars = daily_bars(with_columns(minutes, bar_date="DATE(bar_time)")).drop("first_open")
-        if store.folders("daily_bars"):
-            near = candidate_matches(store.read("daily_bars"), commit.cache(bars), _DAY_KEY)
+        if store.has_files("daily_bars"):
+            near = candidate_matches(store.read_near("daily_bars", commit.cache(bars)), bars, _DAY_KEY)
             so_far = near.join(bars.select(*_DAY_KEY), _DAY_KEY, "left_semi")
             bars = aggregate(bars.unionByName(so_far), _DAY_KEY, **totals)
         commit.upsert("daily_bars", bars, _DAY_KEY)

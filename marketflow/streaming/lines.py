@@ -1,10 +1,11 @@
-"""Streams of plain lines: audit logs of topics, and relays between files and topics."""
+"""Streams of plain lines: audit logs and consumer groups of topics, and relays between files and topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.text import one_line
+from marketflow.operators.frames import bounds
 from marketflow.sources import kafka
-from marketflow.sources.inputs import RECORD_TOPIC, stream_messages
+from marketflow.sources.inputs import RECORD_TOPIC, TICK_TOPIC, read_table, stream_messages
 from marketflow.sources.store import Commit, Store
 from marketflow.sources.topics import Topic
 from marketflow.streaming.runner import consume, start, wait_for
@@ -58,8 +59,52 @@ def relay_line_files(
 def forward_topic(spark: SparkSession, output_dir: str, topic: str, servers: str, every: str | None = None) -> None:
     """Send the messages that a job has published under `output_dir` on to the Kafka topic of the same name.
 
-    All tasks send at once, so consumers there must not rely on the order of the messages.
+    Ticks are keyed by their ticker and sent in order, which the consumers' rule for late ticks depends on. The
+    position is kept in a store of its own, so the publishing job may run meanwhile.
     """
-    store = Store(spark, output_dir)
-    name = f"forward_{topic}"
-    wait_for(start(kafka.topic_writer(Topic.of(store, topic).stream(), servers, topic), store, name, every), name)
+    messages, store = Topic.under(spark, output_dir, topic).stream(), Store(spark, f"{output_dir}/forwarded/{topic}")
+    consume(messages, store, "forward", lambda _commit, batch: kafka.send(batch, servers, topic), every)
+
+
+def join_group(
+    spark: SparkSession, data_dir: str, output_dir: str, group: str, start_at: str, topic: str = TICK_TOPIC
+) -> Store:
+    """Give a new consumer group its position, at the `earliest` or `latest` offset, and return the group's store."""
+    if start_at not in ("earliest", "latest"):
+        raise ValueError("A group starts at the earliest or the latest offset.")
+    store = Store(spark, f"{output_dir}/{group}")
+    if not store.counter("joined"):
+        with store.commit() as commit:
+            commit.counters["joined"] = 1
+            if start_at == "latest" and not spark.conf.get(kafka.SERVERS, None):
+                commit.counters["joined_after"] = bounds(read_table(spark, data_dir, topic), "msg_offset")[1]
+    return store
+
+
+def consume_as_group(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    group: str,
+    start_at: str = "earliest",
+    every: str | None = None,
+    topic: str = TICK_TOPIC,
+) -> DataFrame:
+    """Append a topic's messages to the `messages` of a consumer group, each with the `run_no` that received it.
+
+    A group joins at the `earliest` or the `latest` offset. From then on its stored position decides, even if it has
+    received nothing yet. Groups share nothing but the output folder, in which each has a store of its name.
+    """
+    store = join_group(spark, data_dir, output_dir, group, start_at, topic)
+    with store.commit() as commit:
+        run_no = commit.counters["runs"] = store.counter("runs") + 1
+    servers = spark.conf.get(kafka.SERVERS, None)
+    messages = kafka.read_topic(spark, servers, topic, start_at) if servers else stream_messages(spark, data_dir, topic)
+    if store.counter("joined_after", None) is not None:
+        messages = messages.where(f"msg_offset > {store.counter('joined_after')}L")
+
+    def receive(commit: Commit, batch: DataFrame) -> None:
+        commit.append("messages", batch.selectExpr("msg_offset", f"{run_no} AS run_no", "message"))
+
+    consume(messages, store, "group", receive, every)
+    return store.read("messages", if_absent="msg_offset BIGINT, run_no INT, message STRING")

@@ -2,12 +2,17 @@
 
 import logging
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketflow.operators.frames import bounds
+from marketflow.operators.keys import absent_rows, clustered
 from marketflow.operators.skew import spread_scan
 from marketflow.operators.ticks import TickRule
+from marketflow.schemas import IN_ORDER
+from marketflow.session import batch_rows, checkpoint
 from marketflow.sources.store import Commit, Store
 
 REJECTED = "rejected_messages"
@@ -19,27 +24,60 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[Commit, DataFrame], None]
 
 
-def consume(stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: str | None = None) -> None:
-    """Apply each micro-batch to the store in one commit.
+def consume(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    handle: BatchHandler,
+    every: str | None = None,
+    order: str = "msg_offset",
+    in_order: bool = False,
+) -> None:
+    """Apply each micro-batch to the store, with one commit per range of about `batch_rows` rows along `order`.
 
-    The commit includes the batch's number, so a batch that Spark delivers again after a stop is skipped. Numbers
+    A commit records how far its batch has come, so what Spark delivers again after a stop is skipped. Batch numbers
     start over with a new checkpoint, and are therefore kept under the id that Spark gives each checkpoint.
+
+    `in_order` is for handlers whose result depends on the order of arrival. Files promise no order, so the values of
+    `order` that were applied are kept: rows that come again are dropped, and a new one from the past stops the stream.
     """
+    checked = in_order and not stream.schema[order].metadata.get(IN_ORDER)
+    applied = f"{name}_applied"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last_batch = f"{name}-{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_id <= store.counter(last_batch, default=-1):
             log.info("%s: batch %d was already written", name, batch_id)
             return
-        with store.commit() as commit:
-            commit.counters[last_batch] = batch_id
-            handle(commit, batch)
+        reached = f"{last_batch}-reached"
+        if store.counter(reached, None) is not None:
+            batch = batch.where(f"{order} > {store.counter(reached)}L")
+        if checked and store.counter(applied, None) is not None:
+            batch = _without_replays(batch, store.read(applied), order, store.counter(applied))
+        ranges = _ranges(batch, order)
+        for number, (rows, end) in enumerate(ranges, 1):
+            with store.commit() as commit:
+                if number < len(ranges):
+                    commit.counters[reached] = end
+                else:
+                    commit.counters.pop(reached, None)
+                    commit.counters[last_batch] = batch_id
+                if checked and end is not None:
+                    commit.counters[applied] = end
+                    commit.append(applied, rows.select(order))
+                handle(commit, rows)
 
     wait_for(start(stream.writeStream.foreachBatch(apply), store, name, every), name)
 
 
 def consume_ticks(
-    messages: DataFrame, store: Store, name: str, rule: TickRule, handle: BatchHandler, every: str | None = None
+    messages: DataFrame,
+    store: Store,
+    name: str,
+    rule: TickRule,
+    handle: BatchHandler,
+    every: str | None = None,
+    in_order: bool = True,
 ) -> None:
     """Parse each batch once, keep the messages that break `rule` with a reason, and hand on the others as bars."""
 
@@ -48,7 +86,7 @@ def consume_ticks(
         commit.append(REJECTED, rule.rejected(checked))
         handle(commit, rule.accepted(checked))
 
-    consume(messages, store, name, check_and_handle, every)
+    consume(messages, store, name, check_and_handle, every, in_order=in_order)
 
 
 def write_to_folder(stream: DataFrame, store: Store, name: str, every: str | None = None) -> DataFrame:
@@ -77,3 +115,26 @@ def wait_for(query: StreamingQuery, name: str) -> None:
                 log.info("%s: batch %d written in %d ms", name, logged, progress.batchDuration)
                 for label, observed in sorted(progress.observedMetrics.items()):
                     log.info("%s: batch %d, %s: %s", name, logged, label, observed)
+
+
+def _without_replays(batch: DataFrame, applied: DataFrame, order: str, position: int) -> DataFrame:
+    earlier = batch.select(order).where(f"{order} <= {position}L")
+    if not earlier.isEmpty() and (missed := bounds(absent_rows(earlier, applied, [order]), order)[0]) is not None:
+        raise ValueError(
+            f"{order} {missed} arrived after {position} was applied, and this stream's result depends on the order. "
+            "Run it into a new output folder to apply all rows in order."
+        )
+    return batch.where(f"{order} > {position}L")
+
+
+def _ranges(batch: DataFrame, order: str) -> list[tuple[DataFrame, int | None]]:
+    """The batch in consecutive ranges of `order`, each with its upper end. An empty batch is one range without end."""
+    count, low, high = batch.selectExpr("count(*)", f"min({order})", f"max({order})").first()
+    parts = -(-count // batch_rows(batch.sparkSession))
+    if parts <= 1:
+        return [(batch, high)]
+    quantiles = batch.approxQuantile(order, [part / parts for part in range(1, parts)], 0.05 / parts)
+    ends = sorted({low - 1, high, *(int(end) for end in quantiles if low <= end < high)})
+    # Stored in order once, the backlog lets each range skip the files of all others.
+    stored = checkpoint(clustered(batch, order))
+    return [(stored.where(f"{order} BETWEEN {before + 1}L AND {end}L"), end) for before, end in pairwise(ends)]

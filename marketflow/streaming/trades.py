@@ -7,7 +7,7 @@ from marketflow.sources.inputs import stream_table
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming.runner import consume
 from marketflow.tables.dimensions import Dimensions
-from marketflow.tables.trades import add_trades, check_lines
+from marketflow.tables.trades import add_trades, check_lines, with_repeats_marked
 
 _TOTALS = (
     "stock_id STRING, trades BIGINT, price_sum DOUBLE, prices BIGINT, total_volume BIGINT, "
@@ -23,7 +23,7 @@ def stock_summary_stream(
     store = Store.for_job(spark, "stock_summary_stream", output_dir)
 
     def add_batch(commit: Commit, lines: DataFrame) -> None:
-        additions = add_trades(commit, check_lines(lines, dimensions)).selectExpr(
+        additions = add_trades(commit, with_repeats_marked(commit, check_lines(lines, dimensions))).selectExpr(
             "stock_id",
             "1L AS trades",
             "price AS price_sum",
@@ -39,7 +39,8 @@ def stock_summary_stream(
         )
         commit.replace("stock_totals", totals)
 
-    consume(stream_table(spark, data_dir, "market_trades"), store, "trades", add_batch, every)
+    feed = stream_table(spark, data_dir, "market_trades")
+    consume(feed, store, "trades", add_batch, every, order="load_seq", in_order=True)
     return store.read("stock_totals", if_absent=_TOTALS).selectExpr(
         "stock_id", "trades", "try_divide(price_sum, prices) AS avg_price", "total_volume", "last_trade_time"
     )

@@ -7,7 +7,7 @@ from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.keys import first_rows
 from marketflow.operators.skew import lookup
 from marketflow.schemas import BAR_VALUES, PRICES, TIME_KEY
-from marketflow.sources.store import Commit, Store
+from marketflow.sources.store import Commit, Partitioning, Store
 
 # The four tables and the integer column that is unique in each.
 STAR_KEYS = {"dim_stock": "stock_id", "dim_date": "date_id", "dim_price": "price_id", "fact_stock": "price_id"}
@@ -31,6 +31,7 @@ class Star:
 
     The `compact` form has no timeframes and holds the prices in the fact. A `date_id` is the time's epoch second,
     so it needs no lookup and a range of times is a range of ids. Other ids derive from the order of arrival.
+    Facts and times are partitioned by period, so a batch looks for its keys only in its own periods.
     """
 
     def __init__(self, store: Store, compact: bool = False):
@@ -38,7 +39,8 @@ class Star:
         self.store = store
         self._compact = compact
         self._date_columns = ["bar_time"] if compact else ["bar_time", "timeframe"]
-        store.create(**(_COMPACT_TABLES if compact else _FULL_TABLES))
+        by_time = Partitioning.by_time(store.spark, "date_from_unix_date(INT(floor(date_id / 86400)))")
+        store.create({"dim_date": by_time, "fact_stock": by_time}, **(_COMPACT_TABLES if compact else _FULL_TABLES))
 
     def insert(self, commit: Commit, bars: DataFrame, arrival: str = "msg_offset") -> None:
         """Add to all tables what they lack of these bars, whose order is the unique integer column `arrival`."""
@@ -58,7 +60,7 @@ class Star:
         commit.append("dim_date", commit.absent("dim_date", dates, ["date_id"]), sort_by="date_id")
 
         facts = lookup(bars, self.store.read("dim_stock").unionByName(new_stocks), "ticker", "inner")
-        if self.store.folders("fact_stock"):
+        if self.store.has_files("fact_stock"):
             bars = facts = commit.cache(commit.absent("fact_stock", facts, ["date_id", "stock_id"]))
         if not self._compact:
             commit.append("dim_price", bars.selectExpr("price_id", *PRICES))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.operators.frames import with_columns
-from marketflow.operators.keys import first_rows
-from marketflow.sources.store import Commit
+from marketflow.operators.frames import aggregate, with_columns
+from marketflow.operators.keys import candidate_matches, first_rows
+from marketflow.operators.skew import lookup
+from marketflow.sources.store import Commit, Partitioning
 from marketflow.tables.dimensions import PARENTS, RANGES, Dimensions, out_of_range
 
 FACT = "fact_stock_market"
@@ -37,23 +38,43 @@ def check_lines(lines: DataFrame, dimensions: Dimensions, years: Sequence[int] =
 def loadable_trades(checked: DataFrame) -> DataFrame:
     """The first faultless line of each trade, with its `partition_year`."""
     faultless = checked.where("reason IS NULL").drop("reason", "unknown")
-    return first_rows(faultless, TIME_FIRST_KEY, "load_seq").selectExpr("*", "year(transaction_time) AS partition_year")
+    return _with_year(first_rows(faultless, TIME_FIRST_KEY, "load_seq"))
 
 
-def refused_lines(checked: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The checked lines that aren't among the loaded trades; faultless ones get the reason 'duplicate_key'.
+def with_repeats_marked(commit: Commit, checked: DataFrame) -> DataFrame:
+    """Give the reason 'duplicate_key' to faultless lines whose trade the fact or an earlier such line has already.
 
-    The match includes the line number, so even a trade with countless copies is spread over all tasks.
+    `is_new` marks the lines that the fact has yet to take. Only the trades' keys are shuffled to find those with
+    copies, and only these few are joined back.
     """
-    line = ["load_seq", *TRADE_KEY]
-    others = checked.join(loaded.select(*line), line, "left_anti")
+    trade = "concat(transaction_time, '|', transaction_id)"
+    keys = commit.cache(checked).where("reason IS NULL").select(*TIME_FIRST_KEY, "load_seq")
+    claims = with_columns(keys, stored="false")
+    if commit.store.has_files(FACT):
+        stored = candidate_matches(commit.store.read_near(FACT, _with_year(keys)), keys, TIME_FIRST_KEY)
+        claims = claims.unionByName(with_columns(stored.select(keys.columns), stored="true"))
+    holder = "coalesce(min(load_seq) FILTER (WHERE stored), min(load_seq))"
+    trades = aggregate(claims, TIME_FIRST_KEY, claims="count(*)", holder=holder, stored="any(stored)")
+    contested = trades.where("claims > 1").selectExpr(f"{trade} AS trade", "holder", "stored")
     return with_columns(
-        others, reason="coalesce(reason, 'duplicate_key')", unknown_references="array_remove(split(unknown, ','), '')"
-    ).drop("unknown")
+        lookup(with_columns(checked, trade=f"IF(reason IS NULL, {trade}, NULL)"), commit.cache(contested), "trade"),
+        reason="IF(load_seq != holder, 'duplicate_key', reason)",
+        is_new="reason IS NULL AND (holder IS NULL OR load_seq = holder AND NOT stored)",
+    ).drop("trade", "holder", "stored")
 
 
-def add_trades(commit: Commit, checked: DataFrame) -> DataFrame:
-    """Append the loadable trades that the fact lacks, one partition per year, and return them."""
-    new = commit.cache(commit.absent(FACT, loadable_trades(checked), TIME_FIRST_KEY))
-    commit.append(FACT, new, ["partition_year"], sort_by="transaction_time")
+def refused_lines(marked: DataFrame) -> DataFrame:
+    """The marked lines that have a `reason`, with their `unknown_references`."""
+    listed = with_columns(marked, unknown_references="array_remove(split(unknown, ','), '')")
+    return listed.where("reason IS NOT NULL").drop("unknown", "is_new")
+
+
+def add_trades(commit: Commit, marked: DataFrame) -> DataFrame:
+    """Append the new ones of the marked lines to the fact, one partition per year, and return them."""
+    new = _with_year(marked.where("is_new").drop("reason", "unknown", "is_new"))
+    commit.append(FACT, new, Partitioning("partition_year"), sort_by="transaction_time")
     return new
+
+
+def _with_year(trades: DataFrame) -> DataFrame:
+    return with_columns(trades, partition_year="year(transaction_time)")

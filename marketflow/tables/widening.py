@@ -1,5 +1,7 @@
 """Tables that gain a column whenever their records bring a new field."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,33 +9,40 @@ from marketflow.functions.text import quoted_name
 from marketflow.operators.frames import aggregate
 from marketflow.sources.store import Commit
 
-# Fields that can't have a column of their own stay in this map, so that no value is lost.
-OTHER_FIELDS = "_other_fields"
-MAX_COLUMNS = 1600
+# A feed with more fields than this is using its keys as data, and stops the job before anything is written.
+MAX_FIELDS = 10_000
 
 
-def append_widening(commit: Commit, table: str, records: DataFrame, max_columns: int = MAX_COLUMNS) -> None:
-    """Append records, turning each key of their map `fields` into a nullable text column.
+def append_widening(
+    commit: Commit, table: str, records: DataFrame, expected: Sequence[str] = (), max_fields: int = MAX_FIELDS
+) -> None:
+    """Append records, turning each key of their map `fields` into a nullable text column. Other columns stay.
 
-    Other columns are stored as they are. Column names ignore case, so a key gets a column only if it is in lower
-    case, isn't empty, names none of those other columns and the table isn't full.
+    A column is named like its key, which its metadata records. Names ignore case, so a key that is empty, or that
+    clashes with another column or an `expected` key, gets underscores appended.
     """
     fixed = [name for name in records.columns if name != "fields"]
-    reserved = [*fixed, OTHER_FIELDS]
-    stored = commit.store.read(table).columns if table in commit.store else []
-    known = [name for name in stored if name not in reserved]
-    keys = records.selectExpr("explode(map_keys(fields)) AS name").where("name = lower(name) AND name != ''").distinct()
-    room = max(max_columns - len(known), 0)
-    new = [name for (name,) in keys.where(~F.col("name").isin(reserved + known)).orderBy("name").limit(room).collect()]
-    names = known + new
-    rest = F.map_filter("fields", lambda name, _: ~name.isin(names)).alias(OTHER_FIELDS)
-    commit.append(table, records.select(*fixed, *(F.col("fields")[name].alias(name) for name in names), rest))
+    columns = _field_columns(commit.store.read(table)) if table in commit.store else {}
+    keys = {key for (key,) in records.selectExpr("explode(map_keys(fields))").distinct().take(max_fields + 1)}
+    if len(keys | columns.keys()) > max_fields:
+        raise ValueError(f"The records for {table} have more than {max_fields} different fields.")
+    taken = {name.lower() for name in ("", *fixed, *expected, *columns.values())}
+    for key in sorted(keys - columns.keys()):
+        columns[key] = key
+        while key not in expected and columns[key].lower() in taken:
+            columns[key] += "_"
+        taken.add(columns[key].lower())
+    values = (F.col("fields")[key].alias(name, metadata={"key": key}) for key, name in columns.items() if key in keys)
+    commit.append(table, records.select(*fixed, *values))
 
 
 def field_usage(table: DataFrame, offset: str) -> DataFrame:
-    """Per field of a table whose only other column is `offset`: where it first had a value, and in how many rows."""
-    names = [name for name in table.columns if name not in (offset, OTHER_FIELDS)]
-    filled = F.array(*(F.when(F.col(quoted_name(name)).isNotNull(), name) for name in names)).cast("array<string>")
-    cells = table.select(offset, F.explode(F.concat(filled, F.map_keys(OTHER_FIELDS))).alias("column_name"))
+    """Per field of a widened table: the lowest `offset` at which it has a value, and in how many rows it has one."""
+    filled = (F.when(F.col(quoted_name(name)).isNotNull(), key) for key, name in _field_columns(table).items())
+    cells = table.select(offset, F.explode(F.array(*filled).cast("array<string>")).alias("column_name"))
     usage = aggregate(cells.dropna(), ["column_name"], first_offset=f"min({offset})", filled_rows="count(*)")
     return usage.selectExpr("*", f"{table.count()}L AS table_rows")
+
+
+def _field_columns(table: DataFrame) -> dict[str, str]:
+    return {field.metadata["key"]: field.name for field in table.schema if "key" in field.metadata}

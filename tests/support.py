@@ -35,6 +35,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in _sorted(table).to_pylist()]
 
 
+def files_of(output_dir: str, folder: str) -> set[Path]:
+    """The data files below a folder, of which there must be some."""
+    files = set(Path(output_dir, folder).rglob("part-*"))
+    assert files
+    return files
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")

@@ -51,7 +51,7 @@ def test_a_streamed_star_can_be_exported_and_sent_to_a_database(spark, data_dir,
     assert "|1.75|" in capsys.readouterr().out
 
     tables = dict(rows_of(upkeep.list_tables(spark, output_dir)))
-    assert tables.keys() == {*STAR_KEYS, "rejected_messages", "moving_averages"}
+    assert tables.keys() == {*STAR_KEYS, "rejected_messages", "star_load_applied", "moving_averages"}
     assert spark.read.csv(tables["moving_averages"], header=True).count() == 2
 
     database = Database.from_settings(spark)

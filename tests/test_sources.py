@@ -1,16 +1,22 @@
 """Stored tables, topics, databases and text files."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketflow import session
+from marketflow.plans.upkeep import compact_table
 from marketflow.sources import databases, kafka
 from marketflow.sources.databases import Database
-from marketflow.sources.store import Store
+from marketflow.sources.folders import Folder
+from marketflow.sources.inputs import stream_messages
+from marketflow.sources.store import Partitioning, Store
 from marketflow.sources.topics import Topic
-from tests.support import rows_of
+from marketflow.streaming.lines import forward_topic
+from tests.support import files_of, rows_of
 
 
 def test_a_failed_write_changes_no_table(spark, output_dir):
@@ -32,44 +38,48 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, output_dir):
     assert Store(spark, output_dir).read("numbers").count() == 1
 
 
-def test_replacements_take_effect_before_and_after_a_rewrite(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("marketflow.sources.store.MAX_LAYERS", 2)
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_a_stop_between_any_two_renames_is_completed_by_the_next_job(spark, output_dir, renames):
+    store, publish, done = Store(spark, output_dir), Folder.publish, []
+    store.create({"numbers": Partitioning("tens", "id DIV 10")}, numbers=spark.range(5, 25), log=spark.range(1))
+
+    def publish_or_stop(folder: Folder, draft: str, name: str) -> None:
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(publish(folder, draft, name))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError), store.commit() as commit:
+        patch.setattr(Folder, "publish", publish_or_stop)
+        commit.replace_partitions("numbers", spark.range(19, 21))
+        commit.append("log", spark.range(1, 2, numPartitions=1))
+    reopened = Store(spark, output_dir)
+    assert (reopened.read("log").count(), rows_of(reopened.read("numbers"))[4:]) == (2, [(9,), (19,), (20,)])
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, output_dir):
     store = Store(spark, output_dir)
-    original = store.save("numbers", spark.sql("SELECT explode(array(1, 2, NULL)) AS id"))
-    with store.commit() as commit:
-        commit.replace_where("numbers", "id > 1", spark.sql("SELECT 3 AS id"))
-        commit.append("numbers", spark.sql("SELECT 4 AS id, 'new' AS note"))
-    expected = [(1, None), (3, None), (4, "new"), (None, None)]
-    assert rows_of(store.read("numbers")) == expected
+    store.create({"numbers": Partitioning("tens", "id DIV 10")}, numbers=spark.range(20).selectExpr("id", "0 AS batch"))
+    untouched = files_of(output_dir, "numbers/tens=0")
     with store.commit() as commit:
-        commit.replace_where("numbers", "id = 1", spark.sql("SELECT 0 AS id, 'last' AS note"))
-    assert (rows_of(store.read("numbers")), len(store.folders("numbers"))) == ([(0, "last"), *expected[1:]], 1)
-    assert rows_of(original) == [(1,), (2,), (None,)]
+        commit.upsert("numbers", spark.range(19, 21).selectExpr("id", "1 AS batch"), ["id"])
+    assert rows_of(spark.read.parquet(f"{output_dir}/numbers")) == [(at, int(at >= 19), at // 10) for at in range(21)]
+    assert files_of(output_dir, "numbers/tens=0") == untouched
 
 
-def test_small_appends_merge_as_they_go(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("marketflow.sources.store.MERGE_EVERY", 3)
-    store, folders = Store(spark, output_dir), []
-    for number in range(11):
-        with store.commit() as commit:
-            commit.append("numbers", spark.sql(f"SELECT {number} AS id, {number % 2} AS odd"), ["odd"], sort_by="id")
-        folders.append(store.folders("numbers"))
-    assert [len(current) for current in folders] == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
-    assert folders[-1][0] == folders[0][0]
-    assert rows_of(store.read("numbers")) == [(number, number % 2) for number in range(11)]
-
-
-def test_upserts_take_effect_before_and_after_a_rewrite(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("marketflow.sources.store.REWRITE_EVERY", 4)
-    store, expected, folders = Store(spark, output_dir), dict.fromkeys(range(3), 0), []
-    store.create(numbers=spark.range(3).selectExpr("id", "0 AS batch"))
-    for batch in (1, 2, 3, 4):
+def test_compacting_merges_the_files_of_the_chosen_partitions(spark, output_dir):
+    store = Store(spark, output_dir)
+    for number in range(6):
         with store.commit() as commit:
-            commit.upsert("numbers", spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"), ["id"])
-        expected |= dict.fromkeys((batch, batch + 1), batch)
-        assert rows_of(store.read("numbers")) == sorted(expected.items())
-        folders.append(len(store.folders("numbers")))
-    assert folders == [2, 2, 1, 2]
+            commit.append("numbers", spark.range(number, number + 1), Partitioning("odd", "id % 2"))
+    compact_table(spark, output_dir, "numbers", where="id = 1")
+    assert [len(files_of(output_dir, f"numbers/odd={odd}")) for odd in (0, 1)] == [3, 1]
+    assert Store(spark, output_dir).read("numbers").count() == 6
+
+
+def test_a_folder_of_other_origin_is_not_replaced(spark, output_dir):
+    Path(output_dir, "notes").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no table"):
+        Store(spark, output_dir).save("notes", spark.range(1))
 
 
 def test_an_absent_table_is_an_error_unless_a_schema_is_given(spark, output_dir):
@@ -99,6 +109,36 @@ def test_kafka_offsets_are_unique_and_keep_each_partitions_order(spark):
     assert [row[1:] for row in rows_of(messages)] == [(datetime(1970, 1, 1, 0, 1), text) for text in "abc"]
 
 
+def test_outgoing_records_are_keyed_by_ticker_and_in_order(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    message = "to_json(struct(STRING(id % 7) AS Ticker, id)) AS message"
+    messages = spark.range(200).selectExpr("id AS msg_offset", message)
+    records = kafka.as_records(messages.orderBy(F.hash("message")).repartition(5))
+    sent = records.selectExpr("*", "spark_partition_id() AS task").collect()
+    for ticker in range(7):
+        own = [record for record in sent if record.key == str(ticker)]
+        assert [json.loads(record.value)["id"] for record in own] == list(range(ticker, 200, 7))
+        assert len({record.task for record in own}) == 1
+    assert len({record.task for record in sent}) > 1
+
+
+def test_a_forwarded_topic_sends_each_publication_once(spark, output_dir, monkeypatch):
+    sent = []
+    monkeypatch.setattr(kafka, "send", lambda batch, *address: sent.append((rows_of(batch, "message"), address)))
+    for text in ("first", "second"):
+        Topic.under(spark, output_dir, "ticks").publish(spark.sql(f"SELECT 1L AS id, '{text}' AS message"), "id")
+        forward_topic(spark, output_dir, "ticks", "broker")
+    assert sent == [([(text,)], ("broker", "ticks")) for text in ("first", "second")]
+
+
+def test_a_kafka_consumer_can_start_at_the_latest_offset(spark, setting, monkeypatch):
+    monkeypatch.setattr(kafka, "read_topic", kafka.reader_options)
+    for name, value in {kafka.SERVERS: "broker", kafka.START: "latest", kafka.BATCH_MESSAGES: "500"}.items():
+        setting(name, value)
+    options = stream_messages(spark, "unused", "ticks")
+    assert options.items() >= {"subscribe": "ticks", "startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}.items()
+
+
 def test_a_database_write_is_completed_without_doubles(spark):
     values = [(-(2**62), "Ünï  ", datetime(2024, 3, 10, 2, 30), 0.1), (5, None, None, None), (2**62, "", None, 1e300)]
     rows = spark.createDataFrame(values, "id BIGINT, ticker STRING, bar_time TIMESTAMP_NTZ, price DOUBLE").coalesce(1)

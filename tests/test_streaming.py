@@ -1,14 +1,18 @@
 """Streams give what SQL gives on all their input, however it is cut into batches and wherever they stop."""
 
 import logging
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from marketflow.sources.inputs import BATCH_BYTES
+from marketflow.schemas import INPUT_SCHEMAS
+from marketflow.session import BATCH_ROWS, PARTITION_PERIOD
 from marketflow.sources.store import Commit, Store
 from marketflow.streaming import changes, daily, indicators, lines, records, sql, ticks, trades
 from marketflow.tables.star import STAR_KEYS
@@ -16,7 +20,9 @@ from tests.support import (
     assert_ids_match_keys,
     assert_matches_sql,
     deliveries,
+    files_of,
     job_name,
+    plan_of,
     rows_of,
     stopping_at_commit,
     tick,
@@ -93,10 +99,11 @@ def test_a_stream_without_its_checkpoint_replays_and_misses_nothing_new(spark, d
     assert rows_of(ticks.staging_load_stream(spark, data_dir, str(restored)), "ticker") == [("AAA",), ("BBB",)]
 
 
-def test_a_small_batch_makes_few_files_however_many_shuffle_partitions(spark, small_sample, output_dir, setting):
+def test_a_small_batch_makes_one_file_per_folder_however_many_tasks(spark, small_sample, output_dir, setting):
     setting("spark.sql.shuffle.partitions", "200")
     ticks.star_load_stream(spark, small_sample, output_dir)
-    assert [len(Store(spark, output_dir).read(table).inputFiles()) for table in STAR_KEYS] == [1, 1, 1, 1]
+    files = [file for table in STAR_KEYS for file in files_of(output_dir, table)]
+    assert len(files) == len({file.parent for file in files})
 
 
 def test_a_stream_with_a_period_keeps_running(spark, data_dir, output_dir):
@@ -117,12 +124,77 @@ def test_a_stream_with_a_period_keeps_running(spark, data_dir, output_dir):
     assert rows_of(running.result(), "msg_offset") == [(0,), (1,)]
 
 
-def test_a_backlog_can_be_cut_into_batches(spark, data_dir, output_dir, setting):
-    for offset in range(3):
-        write_messages(data_dir, "tick_messages", [tick()], offset)
-    setting(BATCH_BYTES, "1")
-    assert ticks.tick_flat_append_stream(spark, data_dir, output_dir).count() == 3
-    assert len(Store(spark, output_dir).folders("flat_ticks")) == 3
+@pytest.mark.parametrize(
+    "job, expected, source",
+    [
+        (indicators.moving_averages_stream, sql.TICK_AVERAGES_SQL, "tick_messages"),
+        (indicators.late_tick_filter_stream, sql.MARKED_TICKS_SQL, "tick_messages"),
+        (ticks.star_load_stream, sql.STAR_ROWS_SQL, "tick_messages"),
+        (ticks.compact_star_load_stream, sql.COMPACT_STAR_ROWS_SQL, "tick_messages"),
+        (ticks.staging_load_stream, sql.INSERTED_TICKS_SQL, "tick_messages"),
+        (daily.daily_bars_stream, sql.DAILY_TICK_BARS_SQL, "tick_messages"),
+        (trades.stock_summary_stream, sql.STOCK_TOTALS_SQL, "market_trades"),
+    ],
+    ids=job_name,
+)
+def test_a_backlog_in_shuffled_files_is_cut_by_its_order(spark, small_sample, data_dir, setting, job, expected, source):
+    for name in INPUT_SCHEMAS:
+        rows = pq.read_table(f"{small_sample}/{name}.parquet")
+        for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3 if name == source else 1):
+            write_table(data_dir, name, rows.take(part))
+    setting(BATCH_ROWS, "250")
+    assert_matches_sql(job(spark, data_dir), expected, small_sample)
+
+
+def test_a_stop_inside_a_cut_backlog_resumes_at_the_next_range(spark, data_dir, output_dir, setting):
+    write_messages(data_dir, "tick_messages", [tick()] * 3)
+    setting(BATCH_ROWS, "1")
+    with stopping_at_commit(skip=1):
+        ticks.tick_flat_append_stream(spark, data_dir, output_dir)
+    assert Store(spark, output_dir).read("flat_ticks").count() == 1
+    assert rows_of(ticks.tick_flat_append_stream(spark, data_dir, output_dir), "msg_offset") == [(0,), (1,), (2,)]
+
+
+def test_an_ordered_stream_drops_replays_but_refuses_an_unseen_lower_offset(spark, data_dir, output_dir):
+    for _ in range(2):
+        write_messages(data_dir, "tick_messages", [tick()], first_offset=5)
+        assert indicators.late_tick_filter_stream(spark, data_dir, output_dir).count() == 1
+    write_messages(data_dir, "tick_messages", [tick()], first_offset=4)
+    with pytest.raises(Exception, match="msg_offset 4 arrived after 5"):
+        indicators.late_tick_filter_stream(spark, data_dir, output_dir)
+
+
+@pytest.mark.parametrize(
+    "job, table", [(ticks.staging_load_stream, "stock_data"), (ticks.star_load_stream, "fact_stock")], ids=job_name
+)
+def test_a_batch_looks_only_at_its_own_days(spark, data_dir, output_dir, setting, monkeypatch, job, table):
+    setting(PARTITION_PERIOD, "day")
+    days = [tick(Datetime=f"2024-03-0{day} 10:00:00") for day in (1, 2, 3)]
+    write_messages(data_dir, "tick_messages", days)
+    job(spark, data_dir, output_dir)
+    untouched, read_near, plans = files_of(output_dir, f"{table}/period=20240302"), Store.read_near, {}
+
+    def recorded(store: Store, name: str, rows):
+        near = read_near(store, name, rows)
+        plans[name] = plan_of(near)
+        return near
+
+    monkeypatch.setattr(Store, "read_near", recorded)
+    write_messages(data_dir, "tick_messages", [days[2], tick(Ticker="BBB")], first_offset=3)
+    assert job(spark, data_dir, output_dir).count() == 4
+    assert set(re.findall(r"2024\d{4}", re.search("PartitionFilters: .*", plans[table])[0])) == {"20240301", "20240303"}
+    assert files_of(output_dir, f"{table}/period=20240302") == untouched
+
+
+def test_a_groups_stored_position_overrides_its_start(spark, data_dir, output_dir):
+    def received(group: str, start_at: str) -> list[tuple]:
+        return rows_of(lines.consume_as_group(spark, data_dir, output_dir, group, start_at))
+
+    write_messages(data_dir, "tick_messages", ["old"])
+    assert received("loader", "latest") == []
+    write_messages(data_dir, "tick_messages", [None], first_offset=1)
+    assert received("loader", "latest") == [(1, 2, None)]
+    assert received("verifier", "earliest") == [(0, 1, "old"), (1, 1, None)]
 
 
 def test_averages_of_a_busy_ticker_are_computed_in_blocks(spark, sample, small_blocks):

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
+import pytest
+
 from marketflow.operators.ticks import parse_ticks
 from marketflow.plans.ingestion.audits import tick_quarantine
 from marketflow.schemas import BAR_COLUMNS
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
 from marketflow.streaming.ticks import tick_sink_evolving_stream
-from marketflow.tables.widening import OTHER_FIELDS, append_widening
+from marketflow.tables.widening import append_widening
 from tests.support import plan_of, rows_of, tick, write_messages
 
 GOOD = [
@@ -80,8 +82,8 @@ def test_the_schemaless_sink_gains_columns_and_loses_no_value(spark, data_dir, o
     assert rows_of(store.read("rejected_messages")) == [(1, "not_json_object", "[]")]
 
 
-def test_a_full_table_keeps_further_fields_in_a_map(spark, output_dir):
+def test_too_many_fields_stop_the_job_before_it_writes(spark, output_dir):
     store = Store(spark, output_dir)
-    with store.commit() as commit:
-        append_widening(commit, "wide", spark.sql("SELECT 1 AS id, map('a', '1', 'b', '2') AS fields"), max_columns=1)
-    assert store.read("wide").first().asDict() == {"id": 1, "a": "1", OTHER_FIELDS: {"b": "2"}}
+    with pytest.raises(ValueError, match="more than 1 different fields"), store.commit() as commit:
+        append_widening(commit, "wide", spark.sql("SELECT 1 AS id, map('a', '1', 'b', '2') AS fields"), max_fields=1)
+    assert "wide" not in store

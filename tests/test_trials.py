@@ -54,3 +54,9 @@ def test_the_report_lists_only_the_layers_in_use(spark, tuning_dir, output_dir):
     assert rows_of(best) == [("A B", 2, 1, 0.2, 2, [64, None], 1.0)]
     (report,) = Path(output_dir).rglob("ticker=A B/part-*")
     assert "Layer 1: 64 units\nLayer 2: unknown units\nLearning rate: 1.0" in report.read_text()
+
+
+def test_a_losing_trial_may_claim_any_number_of_layers(spark, tuning_dir):
+    absurd = Path(tuning_dir, "lstm_stock_model_A B", "trial_00", "trial.json")
+    absurd.write_text(json.dumps(trial(0.9, num_layers=2**31 - 1)))
+    assert rows_of(best_trial_report(spark, "unused", tuning_dir=tuning_dir), "candidates", "trial_no") == [(3, 1)]

@@ -1,5 +1,6 @@
 """Loading, checking and reporting from the market warehouse."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +9,8 @@ import pytest
 from marketflow.plans.warehouse import cascade, loads, quality, reports, sql
 from marketflow.sources.inputs import read_table
 from marketflow.sources.store import Store
-from marketflow.tables.dimensions import MEMBER_KINDS, PARENTS
-from marketflow.tables.trades import FACT
+from marketflow.tables.dimensions import MEMBER_KINDS, PARENTS, Dimensions
+from marketflow.tables.trades import FACT, check_lines, refused_lines, with_repeats_marked
 from tests.support import assert_matches_sql, deliveries, job_name, plan_of, rows_of, run_sql, write_table
 
 
@@ -75,6 +76,14 @@ def test_lines_are_refused_by_the_first_rule_they_break(spark, data_dir):
     ]
 
 
+def test_rejects_are_found_by_shuffling_only_the_keys(spark, small_sample, output_dir):
+    checked = check_lines(read_table(spark, small_sample, "market_trades"), Dimensions.read(spark, small_sample))
+    with Store(spark, output_dir).commit() as commit:
+        plan = plan_of(refused_lines(with_repeats_marked(commit, checked)))
+    shuffled = re.findall(r"\) Exchange\n(.*)", plan)
+    assert shuffled and not any("price" in columns for columns in shuffled) and "LeftAnti" not in plan
+
+
 def test_rejections_cascade_through_chains_and_cycles(spark, data_dir):
     members = (
         dict(dim_kind="sector", member_id="a", sector_id="c", measure=-1.0),
