@@ -6,6 +6,9 @@ _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 # Text that could be the spelling of an object, an array, a boolean or a number.
 _LIKE_OTHER_TYPE = r"\A([\[{]|(true|false|-?\d[\d.eE+-]*)\z)"
 
+# A string with the colon that makes it a key, a bracket or comma, or what lies between these.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\[\]{},]|[^"\[\]{},]++'
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'faulty')"
 
 
@@ -57,3 +60,20 @@ def json_number(variant: str) -> str:
 def json_line(struct: str) -> str:
     """One line of JSON in which null fields are written as `null` instead of being left out."""
     return f"to_json({struct}, map('ignoreNullFields', 'false'))"
+
+
+def value_span(text: str, key: str) -> str:
+    """Where the value of a top-level key lies in the text of a valid JSON object.
+
+    `start` characters come before it, and it ends with character number `end`. Both are 0 if there is no such key.
+    """
+    spelling = "left(token, length(token) - 1)"
+    is_key = f"endswith(token, ':') AND from_json(concat('[', {spelling}, ']'), 'ARRAY<STRING>')[0] = {key}"
+    step = f"""named_struct(
+        'read', at.read + length(token),
+        'depth', at.depth + CASE WHEN token IN ('{{', '[') THEN 1 WHEN token IN ('}}', ']') THEN -1 ELSE 0 END,
+        'start', IF(at.depth = 1 AND at.start = 0 AND {is_key}, at.read + length(token), at.start),
+        'end', IF(at.depth = 1 AND at.start > 0 AND token IN (',', '}}'), at.read, 0))"""
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    nothing_read = "named_struct('read', 0, 'depth', 0, 'start', 0, 'end', 0)"
+    return f"aggregate({tokens}, {nothing_read}, (at, token) -> IF(at.end > 0, at, {step}))"

@@ -9,3 +9,8 @@ def one_line(text: str) -> str:
 def quoted_name(name: str) -> str:
     """A column name made safe for an SQL expression, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """A string constant for an SQL expression, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

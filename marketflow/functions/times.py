@@ -3,8 +3,13 @@
 Nothing here passes through the session's time zone, so a bar stamped in a daylight-saving gap keeps its time.
 """
 
+import re
 from datetime import date, datetime, time
 
+from marketflow.functions.text import quoted_text
+
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -31,10 +36,23 @@ def parse_time(text: str) -> str:
     return rf"IF({text} RLIKE r'\A{_DATE} {_CLOCK}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_iso_time(text: str) -> str:
-    """A real time written exactly like `2024-03-05T14:30:00.000Z`, else null."""
-    pattern = rf"\A{_DATE}T{_CLOCK}\.\d\d\dZ\z"
-    return f"IF({text} RLIKE r'{pattern}', try_cast(left({text}, 23) AS TIMESTAMP_NTZ), NULL)"
+def parse_pattern(text: str, pattern: str) -> str:
+    """A real time written exactly in a Spark datetime pattern, else null. One with a zone is given in UTC.
+
+    Spark's parser also takes short fractions and literals in another case, so the text's shape is checked first.
+    """
+    shape, has_zone = "", False
+    for quoted, letters, letter, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*)|(.)", pattern):
+        has_zone |= letter in set("OVXZxz")
+        if not letters:
+            shape += "".join(rf"\x{{{ord(character):x}}}" for character in quoted or other or "'")
+        elif letter in "yDdHKhkmsS" or letters in ("M", "MM"):
+            shape += rf"\d{{{len(letters)}}}" if len(letters) > 1 or letter == "S" else r"\d+"
+        else:
+            shape += ".+"
+    zoned, pattern = (text, pattern) if has_zone else (f"concat({text}, ' Z')", f"{pattern} X")
+    micros = f"unix_micros(try_to_timestamp({zoned}, {quoted_text(pattern)}))"
+    return rf"IF({text} RLIKE r'\A{shape}\z', {_EPOCH} + INTERVAL '0.000001' SECOND * {micros}, NULL)"
 
 
 def parse_us_date(text: str) -> str:

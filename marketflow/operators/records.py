@@ -5,9 +5,9 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_text import json_integer, json_line, json_object
-from marketflow.functions.text import quoted_name
-from marketflow.functions.times import epoch_millis
+from marketflow.functions.json_text import json_integer, json_line, json_object, value_span
+from marketflow.functions.text import quoted_name, quoted_text
+from marketflow.functions.times import epoch_millis, from_epoch_millis
 from marketflow.operators.frames import with_columns
 
 SENTINEL_MILLIS = 9_999_999_999_999
@@ -26,12 +26,13 @@ _FIELD_TYPES = {
 }
 
 _OBJECT = "MAP<STRING, VARIANT>"
+_MAX_SCHEMAS = 100
 
 
-def with_records(messages: DataFrame) -> DataFrame:
+def with_records(messages: DataFrame, nan_as: str | None = None) -> DataFrame:
     """Add the parsed `document` of each `message` and its `record`, as maps of variants; null if not an object."""
     record = f"IF(map_contains_key(document, 'payload'), try_cast(document['payload'] AS {_OBJECT}), document)"
-    return with_columns(with_columns(messages, document=json_object("message", _OBJECT)), record=record)
+    return with_columns(with_columns(messages, document=json_object("message", _OBJECT, nan_as)), record=record)
 
 
 def with_envelope(rows: DataFrame, name: str, key: str) -> DataFrame:
@@ -52,8 +53,9 @@ def shift_epoch_field(messages: DataFrame, field: str, amount: int) -> DataFrame
     """
     if not field or not isinstance(amount, int):
         raise ValueError("Shifting needs a field name and a whole number of milliseconds.")
-    records = with_records(messages).withColumn("field", F.lit(field))
-    return _with_field_set(records, f"try_subtract({json_integer('record[field]')}, {amount}L)").selectExpr(
+    old_value = json_integer(f"record[{quoted_text(field)}]")
+    records = with_columns(with_records(messages), new_value=f"try_subtract({old_value}, {amount}L)")
+    return with_field_set(records, field, "STRING(new_value)").selectExpr(
         "msg_offset",
         "new_value IS NOT NULL AS shifted",
         f"new_value + {amount}L AS old_millis",
@@ -66,20 +68,41 @@ def replace_field(messages: DataFrame, field: str, sentinel: int = SENTINEL_MILL
     """Set `field` to the sentinel in each record that has it, whatever its value; adds `replaced` and `new_date`."""
     if not field:
         raise ValueError("Replacing needs a field name.")
-    records = with_records(messages).withColumn("field", F.lit(field))
-    replaced = _with_field_set(records, f"IF(map_contains_key(record, field), {sentinel}L, NULL)")
+    new_value = f"IF(map_contains_key(record, {quoted_text(field)}), {sentinel}L, NULL)"
+    replaced = with_field_set(with_columns(with_records(messages), new_value=new_value), field, "STRING(new_value)")
     return replaced.selectExpr("msg_offset", "new_value IS NOT NULL AS replaced", "new_value AS new_date", "message")
 
 
+def with_field_set(records: DataFrame, field: str, new_json: str) -> DataFrame:
+    """Put JSON text, unless it is null, in the place of a field's value in `message`. No other character changes."""
+    record = f"IF(map_contains_key(document, 'payload'), {value_span('message', quoted_text('payload'))}.start, 0)"
+    value = value_span("substr(message, skipped + 1)", quoted_text(field))
+    edited = f"concat(left(message, skipped + old.start), {new_json}, substr(message, skipped + old.end + 1))"
+    found = f"transform(array({record}), skipped -> transform(array({value}), old -> {edited})[0])[0]"
+    applies = f"{new_json} IS NOT NULL AND map_contains_key(record, {quoted_text(field)})"
+    return with_columns(records, message=f"IF({applies}, {found}, message)")
+
+
+def envelope_rows(messages: DataFrame) -> DataFrame | None:
+    """The payloads of envelopes, with the columns and types that their schemas name; None if there is no schema."""
+    described = "from_json(message, 'schema STRUCT<fields: ARRAY<STRUCT<field: STRING, type: STRING, name: STRING>>>')"
+    schemas = messages.selectExpr(f"{described}.schema.fields AS fields").dropna().distinct().take(_MAX_SCHEMAS + 1)
+    if len(schemas) > _MAX_SCHEMAS:
+        raise ValueError(f"One batch of envelopes has more than {_MAX_SCHEMAS} different schemas.")
+    kinds = {(spelling["type"], spelling.get("name")): kind for kind, spelling in _FIELD_TYPES.items()}
+    columns = {}
+    for field, *spelling in (field for (fields,) in sorted(schemas, key=str) for field in fields):
+        if tuple(spelling) not in kinds or columns.setdefault(field, kinds[tuple(spelling)]) != kinds[tuple(spelling)]:
+            raise ValueError(f"The envelopes give {field} an unknown type, or two different ones.")
+    if not columns:
+        return None
+    sent = ", ".join(f"{quoted_name(name)} {kind.replace('timestamp_ntz', 'bigint')}" for name, kind in columns.items())
+    rows = messages.selectExpr(f"inline(array(from_json(message, {quoted_text(f'payload STRUCT<{sent}>')}).payload))")
+    times = {name: from_epoch_millis(quoted_name(name)) for name, kind in columns.items() if kind == "timestamp_ntz"}
+    return with_columns(rows, **times)
+
+
 def _payload_value(column: str, kind: str) -> str:
     if kind == "timestamp_ntz":
         return epoch_millis(column)
     return column if kind in _FIELD_TYPES else f"STRING({column})"
-
-
-def _with_field_set(records: DataFrame, new_value: str) -> DataFrame:
-    """Add `new_value`, and wherever it isn't null rewrite `message` with the record's `field` set to it."""
-    record = "transform_values(record, (name, old) -> IF(name = field, CAST(new_value AS VARIANT), old))"
-    wrapped = f"transform_values(document, (name, old) -> IF(name = 'payload', to_variant_object({record}), old))"
-    edited = f"to_json(IF(map_contains_key(document, 'payload'), {wrapped}, {record}))"
-    return with_columns(with_columns(records, new_value=new_value), message=f"IF(new_value IS NULL, message, {edited})")

@@ -1,4 +1,7 @@
-"""Named record transforms, which a job's configuration strings into a chain."""
+"""Named record transforms, which a job's configuration strings into a chain.
+
+A field is a typed column, or a variant column with the JSON value of a record, which is null if it lacks the field.
+"""
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
@@ -9,31 +12,34 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.json_text import json_integer, json_string
 from marketflow.functions.text import quoted_name
-from marketflow.functions.times import epoch_millis, from_epoch_millis, parse_epoch_millis, parse_iso_time
+from marketflow.functions.times import ISO_PATTERN, epoch_millis, from_epoch_millis, parse_epoch_millis, parse_pattern
 from marketflow.operators.frames import with_columns
 from marketflow.operators.records import SENTINEL_MILLIS
 
 NINE_HOURS_MILLIS = 32_400_000
 
 
-def convert_time(records: DataFrame, field: str, target: str | None = None, first_year: int = 1) -> DataFrame:
-    """Turn a JSON value, integer UTC epoch milliseconds or text like `2024-03-05T14:30:00.000Z`, into a time.
+def convert_time(
+    records: DataFrame, field: str, target: str | None = None, first_year: int = 1, pattern: str = ISO_PATTERN
+) -> DataFrame:
+    """Turn integer UTC epoch milliseconds, or text written exactly in a Spark datetime `pattern`, into a time.
 
     Anything else, or a time outside the years `first_year` to 9999, gives null.
     """
-    value = quoted_name(field)
+    value = f"CAST({quoted_name(field)} AS VARIANT)"
     parts = with_columns(records, _millis=json_integer(value), _text=json_string(value))
-    timed = with_columns(parts, _time=f"coalesce({parse_epoch_millis('_millis')}, {parse_iso_time('_text')})")
-    converted = timed.withColumn(target or field, F.expr(f"IF(year(_time) >= {first_year:d}, _time, NULL)"))
-    return converted.drop("_millis", "_text", "_time")
+    timed = with_columns(parts, _time=f"coalesce({parse_epoch_millis('_millis')}, {parse_pattern('_text', pattern)})")
+    in_calendar = F.expr(f"IF(year(_time) BETWEEN {first_year:d} AND 9999, _time, NULL)")
+    return timed.withColumn(target or field, in_calendar).drop("_millis", "_text", "_time")
 
 
 def subtract_millis(records: DataFrame, field: str, amount: int, target: str | None = None) -> DataFrame:
-    """Move back a time, cut to the millisecond, or a 64-bit epoch. Absent fields and other types pass unchanged."""
+    """Move back a time, cut to the millisecond, or a 64-bit epoch. Absent fields and other values pass unchanged."""
     value = quoted_name(field)
     by_type = {
         "bigint": f"try_subtract({value}, {amount:d}L)",
         "timestamp_ntz": from_epoch_millis(f"{epoch_millis(value)} - {amount:d}L"),
+        "variant": f"coalesce(CAST(try_subtract({json_integer(value)}, {amount:d}L) AS VARIANT), {value})",
     }
     moved = by_type.get(dict(records.dtypes).get(field))
     return records if moved is None else records.withColumn(target or field, F.expr(moved))
@@ -41,7 +47,10 @@ def subtract_millis(records: DataFrame, field: str, amount: int, target: str | N
 
 def set_sentinel(records: DataFrame, field: str, sentinel: int = SENTINEL_MILLIS) -> DataFrame:
     """Overwrite a field with a fixed epoch. Records without the field pass unchanged."""
-    return records.withColumn(field, F.lit(sentinel).cast("bigint")) if field in records.columns else records
+    kind, value = dict(records.dtypes).get(field), f"{sentinel:d}L"
+    if kind == "variant":
+        value = f"IF({quoted_name(field)} IS NULL, NULL, CAST({value} AS VARIANT))"
+    return records if kind is None else records.withColumn(field, F.expr(value))
 
 
 def log_range(records: DataFrame, field: str, name: str) -> DataFrame:

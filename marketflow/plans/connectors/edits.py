@@ -1,16 +1,26 @@
-"""Editing one field of connector records while leaving the rest of each message alone."""
+"""Editing or converting one field of a feed's records while leaving the rest alone."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.records import replace_field, shift_epoch_field
+from marketflow.functions.text import quoted_name, quoted_text
+from marketflow.functions.times import ISO_PATTERN
+from marketflow.operators.frames import union_all
+from marketflow.operators.records import replace_field, shift_epoch_field, with_records
 from marketflow.operators.skew import spread_scan
-from marketflow.operators.transforms import NINE_HOURS_MILLIS
-from marketflow.sources.inputs import RECORD_TOPIC, read_table
+from marketflow.operators.transforms import convert_time
+from marketflow.sources.inputs import RECORD_TOPIC, TICK_TOPIC, read_table
+
+# Where each feed keeps its time, and how it writes it.
+FEED_TIMES = (
+    {"feed": RECORD_TOPIC, "field": "date", "pattern": ISO_PATTERN},
+    {"feed": TICK_TOPIC, "field": "Datetime", "pattern": "yyyy-MM-dd HH:mm:ss"},
+    {"feed": "price_history", "field": "date_text", "pattern": "MM/dd/yyyy"},
+)
 
 
-def record_epoch_shift(
-    spark: SparkSession, data_dir: str, field: str = "date", amount: int = NINE_HOURS_MILLIS
-) -> DataFrame:
+def record_epoch_shift(spark: SparkSession, data_dir: str, field: str, amount: int) -> DataFrame:
     """Subtract a number of milliseconds from an epoch field, to undo a time zone that the source applied."""
     return shift_epoch_field(_messages(spark, data_dir), field, amount)
 
@@ -20,5 +30,25 @@ def record_sentinel_replace(spark: SparkSession, data_dir: str, field: str = "da
     return replace_field(_messages(spark, data_dir), field)
 
 
+def feed_time_conversion(spark: SparkSession, data_dir: str, feeds: Sequence[Mapping] = FEED_TIMES) -> DataFrame:
+    """Convert the time of every row of several feeds, each given with the `field` and `pattern` that it uses.
+
+    The `status` is `converted`, `missing` if there is no value, or else `invalid`.
+    """
+    return union_all(_converted_times(read_table(spark, data_dir, feed["feed"]), **feed) for feed in feeds)
+
+
+def _converted_times(rows: DataFrame, feed: str, field: str, pattern: str) -> DataFrame:
+    row_id, value = rows.columns[0], f"CAST({quoted_name(field)} AS VARIANT)"
+    if "message" in rows.columns:
+        # A bare NaN is read as a value that is there, but is no time.
+        rows, value = with_records(spread_scan(rows, row_id), nan_as="false"), f"record[{quoted_text(field)}]"
+    times = convert_time(rows.selectExpr(f"{row_id} AS row_id", f"{value} AS value"), "value", "time", pattern=pattern)
+    status = "CASE WHEN value IS NULL OR is_variant_null(value) THEN 'missing' WHEN time IS NULL THEN 'invalid' END"
+    return times.selectExpr(
+        f"{quoted_text(feed)} AS feed", "row_id", f"coalesce({status}, 'converted') AS status", "time AS converted_time"
+    )
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, RECORD_TOPIC), "msg_offset")

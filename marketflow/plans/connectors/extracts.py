@@ -21,14 +21,16 @@ def snapshot_tables(
     store: Store,
     topic_prefix: str,
     chain: Sequence[Mapping] = (),
+    label: str | None = None,
 ) -> dict[str, DataFrame]:
     """Publish every row of the tables, given with their integer keys, after a chain of transforms.
 
-    `read` gets a table's name and key. Returns each table's published rows with their `message`.
+    `read` gets a table's name and key. Returns each table's published rows with their `message`. A snapshot with a
+    `label` is published only once.
     """
     transform = build_chain(chain)
     return {
-        table: _publish(transform(read(table, key)), table, key, Topic.of(store, topic_prefix + table))
+        table: _publish(transform(read(table, key)), table, key, Topic.of(store, topic_prefix + table), label)
         for table, key in tables.items()
     }
 

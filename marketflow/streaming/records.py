@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.json_text import json_integer, json_string
-from marketflow.operators.records import with_records
+from marketflow.functions.text import quoted_name, quoted_text
+from marketflow.functions.times import epoch_millis
+from marketflow.operators.frames import with_columns
+from marketflow.operators.records import with_field_set, with_records
 from marketflow.operators.skew import spread_scan
 from marketflow.operators.transforms import NINE_HOURS_MILLIS, build_chain, convert_time
 from marketflow.sources.inputs import RECORD_TOPIC, stream_messages
@@ -24,6 +27,8 @@ SHIFT_CHAIN = (
 # Fields that count only as JSON strings; any other new field is kept as text whatever its type.
 _TEXT_FIELDS = ("timeframe", "session")
 
+_OWN_COLUMNS = {"msg_offset", "message", "document", "record"}
+
 
 def date_sink_stream(
     spark: SparkSession,
@@ -49,7 +54,8 @@ def date_sink_stream(
         records = commit.cache(convert_time(unwrapped, "date_time"))
         reason = "IF(has_record, 'no_date_id', 'no_record') AS reason"
         commit.append(REJECTED, records.where("date_id IS NULL").selectExpr("msg_offset", reason, "message"))
-        append_widening(commit, "dim_date", records.where("date_id IS NOT NULL").drop("message", "has_record"))
+        accepted = records.where("date_id IS NOT NULL").drop("message", "has_record")
+        append_widening(commit, "dim_date", accepted, expected=_TEXT_FIELDS)
 
     consume(stream_messages(spark, data_dir, topic), store, "date_sink", sink, every)
     table = store.read("dim_date", if_absent="msg_offset BIGINT, date_id BIGINT, date_time TIMESTAMP_NTZ")
@@ -67,17 +73,27 @@ def record_transform_chain_stream(
 ) -> DataFrame:
     """Run connector records through a chain of named transforms into the folder `transformed_records`.
 
-    The default chain converts the date to a time and moves it back nine hours.
+    The default chain converts the date to a time and moves it back nine hours. Each record is written as its whole
+    `message`, in which only the fields that the chain edits in place differ, with times as epoch milliseconds.
+    Beside it, and in the result, stand these fields and the chain's targets as columns.
     """
     transform = build_chain(chain)
+    targets = list(dict.fromkeys(step["target"] for step in chain if step.get("target")))
+    fields = {step["field"] for step in chain} - set(targets)
+    if clashes := _OWN_COLUMNS & {*fields, *targets}:
+        raise ValueError(f"A chain can't use the names {', '.join(sorted(clashes))}.")
+    in_place = {step["field"] for step in chain if step["type"] != "log_range" and not step.get("target")}
+    edited = sorted(fields & in_place)
+
     records = with_records(stream_messages(spark, data_dir, topic)).where("record IS NOT NULL")
-    fields = records.selectExpr(
-        "msg_offset",
-        f"{json_integer('record.date_id')} AS date_id",
-        f"{json_string('record.timeframe')} AS timeframe",
-        "record.date AS date",
-    )
-    transformed = transform(fields)
-    typed = transformed.select(*(name for name, kind in transformed.dtypes if kind != "variant"))
+    records = transform(with_columns(records, **{field: f"record[{quoted_text(field)}]" for field in fields}))
+    for field, kind in (column for column in records.dtypes if column[0] in edited):
+        value = quoted_name(field)
+        new_json = f"to_json({value})" if kind == "variant" else f"coalesce(STRING({epoch_millis(value)}), 'null')"
+        records = with_field_set(records, field, f"nullif({new_json}, to_json(record[{quoted_text(field)}]))")
+
+    keys = {"date_id": json_integer("record.date_id"), "timeframe": json_string("record.timeframe")}
+    columns = [f"{sql} AS {name}" for name, sql in keys.items() if name not in (*edited, *targets)]
+    written = records.selectExpr("msg_offset", *columns, *map(quoted_name, edited + targets), "message")
     store = Store.for_job(spark, "record_transform_chain_stream", output_dir)
-    return write_to_folder(typed, store, "transformed_records", every)
+    return write_to_folder(written, store, "transformed_records", every).drop("message")

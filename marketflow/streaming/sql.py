@@ -3,7 +3,7 @@
 Generated ids are left out, since only their one-to-one match with the natural keys matters.
 """
 
-from marketflow.plans.analysis.sql import COMBINED_BAR
+from marketflow.plans.analysis.sql import CLOSES, COMBINED_BAR
 from marketflow.plans.warehouse.sql import FACT
 
 VALUES = "open_price, high_price, low_price, close_price, volume"
@@ -123,14 +123,28 @@ REPLICA_SQL = f"""
     FROM ({first_per("SELECT * FROM versions", "bar_id", "change_seq DESC NULLS LAST")})
     WHERE change_type IS DISTINCT FROM 'd'"""
 
+MONITORED_CLOSES_SQL = f"""
+    WITH ends AS (
+        SELECT ticker, max(bar_time) AS last_time, arg_max(close_price, bar_time) AS last_close
+        FROM ({CLOSES}) GROUP BY ticker HAVING count(*) >= 32),
+    accepted AS (
+        FROM ({TICKS}) JOIN ends USING (ticker) WHERE bar_time > last_time AND close_price IS NOT NULL
+        QUALIFY coalesce(bar_time > {earlier_max()}, true))
+    SELECT msg_offset, ticker, bar_time, close_price AS actual,
+        lag(close_price, 1, last_close) OVER (PARTITION BY ticker ORDER BY bar_time) AS previous_close
+    FROM accepted"""
+
 STOCK_TOTALS_SQL = f"""
     SELECT stock_id, count(*) AS trades, avg(price) AS avg_price, sum(volume)::BIGINT AS total_volume,
         max(transaction_time) AS last_trade_time
     FROM ({FACT}) GROUP BY stock_id"""
 
-_UNWRAPPED = f"""
-    (SELECT msg_offset, CASE WHEN json_exists(doc, '$.payload') THEN doc -> '$.payload' ELSE doc END AS message
-    FROM ({_documents("date_records")}))"""
+
+def unwrapped(topic: str) -> str:
+    """Each message's offset and its record as `doc`, which is null unless it is an object."""
+    record = "CASE WHEN json_exists(doc, '$.payload') THEN doc -> '$.payload' ELSE doc END"
+    return _documents(f"(SELECT msg_offset, {record} AS message FROM ({_documents(topic)}))")
+
 
 RECORDS = rf"""
     SELECT msg_offset, doc, {_integer("date_id")} AS date_id, {_integer("date")} AS millis,
@@ -138,7 +152,7 @@ RECORDS = rf"""
             WHEN regexp_full_match({_string("date")}, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ')
             THEN try_strptime({_string("date")}, '%Y-%m-%dT%H:%M:%S.%gZ') END AS date_time,
         {_string("timeframe")} AS timeframe, {_string("session")} AS session
-    FROM ({_documents(_UNWRAPPED)})"""
+    FROM ({unwrapped("date_records")})"""
 
 SUNK_RECORDS_SQL = f"""
     SELECT msg_offset, date_id, date_time, timeframe, session FROM ({RECORDS}) WHERE date_id IS NOT NULL"""

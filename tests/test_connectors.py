@@ -7,15 +7,16 @@ from datetime import datetime
 import pytest
 
 from marketflow.functions.times import epoch_millis
-from marketflow.operators.transforms import build_chain
-from marketflow.plans.connectors import edits, extracts, sql
+from marketflow.operators.transforms import NINE_HOURS_MILLIS, build_chain
+from marketflow.plans.connectors import edits, extracts, replication, sql
 from marketflow.sources.databases import Database
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic
 from marketflow.streaming.records import date_sink_stream, record_transform_chain_stream
-from tests.support import assert_matches_sql, rows_of, stopping_at_commit, write_messages
+from tests.support import assert_matches_sql, rows_of, stopping_at_commit, write_messages, write_table
 
 DATES = "date_id BIGINT, date TIMESTAMP_NTZ, timeframe STRING"
+SHIFT = {"field": "date", "amount": NINE_HOURS_MILLIS}
 
 
 def enveloped(date) -> dict:
@@ -23,7 +24,7 @@ def enveloped(date) -> dict:
 
 
 def test_edits_match_sql(spark, sample):
-    assert_matches_sql(edits.record_epoch_shift(spark, sample), sql.SHIFTED_EPOCHS_SQL, sample)
+    assert_matches_sql(edits.record_epoch_shift(spark, sample, **SHIFT), sql.SHIFTED_EPOCHS_SQL, sample)
     assert_matches_sql(edits.record_sentinel_replace(spark, sample), sql.REPLACED_DATES_SQL, sample)
 
 
@@ -31,12 +32,53 @@ def test_a_shift_changes_nothing_but_the_field(spark, data_dir):
     untouched = [None, '{"date": 1', '{"date": "1"}', '{"date": 1.0}', '{"payload": null, "date": 1}']
     untouched += [f'{{"date": {-(2**63)}}}', '{"payload": "{\\"date\\": 1}"}']
     write_messages(data_dir, "date_records", [json.dumps(enveloped(1704067200000)), '{"date": 0}', *untouched])
-    wrapped, bare, *others = rows_of(edits.record_epoch_shift(spark, data_dir))
+    wrapped, bare, *others = rows_of(edits.record_epoch_shift(spark, data_dir, **SHIFT))
     assert wrapped[1:4] == (True, 1704067200000, 1704034800000)
     assert (json.loads(wrapped[4]), json.loads(bare[4])) == (enveloped(1704034800000), {"date": -32400000})
     assert [row[1:] for row in others] == [(False, None, None, message) for message in untouched]
 
 
+def test_other_values_keep_their_very_spelling(spark, data_dir):
+    before = '{"note": "\\"date\\": 1, }", "payload" : {"a": [7.0, {"date": 5}], "big": ' + "9" * 43 + ', "d\\u0061te":'
+    after = ', "far": 1e400}, "date": 2}'
+    write_messages(data_dir, "date_records", [f"{before} 32400001 {after}"])
+    assert edits.record_epoch_shift(spark, data_dir, **SHIFT).first().message == f"{before}1{after}"
+
+
+def test_a_chain_of_only_the_shift_writes_whole_records(spark, data_dir, output_dir):
+    messages = ['{"date":1704067200000,"date_id":7.0,"session":"open"}', '{"date": "soon"}', '{"other": 1e400}']
+    write_messages(data_dir, "date_records", messages)
+    result = record_transform_chain_stream(spark, data_dir, output_dir, chain=extracts.MOVE_DATE_BACK)
+    assert rows_of(result.selectExpr("msg_offset", "STRING(date)")) == [(0, "1704034800000"), (1, "soon"), (2, None)]
+    written = rows_of(spark.read.parquet(f"{output_dir}/transformed_records"), "msg_offset", "message")
+    assert [text for _, text in written] == [messages[0].replace("1704067200000", "1704034800000"), *messages[1:]]
+
+
+def test_a_chain_converts_in_place_by_its_own_pattern(spark, data_dir, output_dir):
+    write_messages(data_dir, "date_records", ['{"day":"02.01.1970","date":null}', '{"day":"never"}'])
+    chain = [{"type": "convert_time", "field": "day", "pattern": "dd.MM.yyyy"}]
+    chain.append({"type": "set_sentinel", "field": "date"})
+    record_transform_chain_stream(spark, data_dir, output_dir, chain=chain)
+    assert rows_of(spark.read.parquet(f"{output_dir}/transformed_records"), "day", "message") == [
+        (datetime(1970, 1, 2), '{"day":86400000,"date":9999999999999}'),
+        (None, '{"day":null}'),
+    ]
+
+
+def test_feed_times_match_sql(spark, sample):
+    assert_matches_sql(edits.feed_time_conversion(spark, sample), sql.CONVERTED_TIMES_SQL, sample)
+
+
+def test_a_replicated_table_is_the_source_moved_back_also_after_a_stop(spark, data_dir, output_dir):
+    odd = dict(transaction_id=" é\n", price=float("nan"), transaction_time=datetime(2024, 7, 1, 23, 37, 3, 265_200))
+    write_table(data_dir, "market_trades", [odd | dict(load_seq=2**62 + 1, stock_id="", volume=-1), dict(load_seq=1)])
+    with stopping_at_commit():
+        replication.connector_table_replication(spark, data_dir, output_dir)
+    result = replication.connector_table_replication(spark, data_dir, output_dir)
+    times = assert_matches_sql(result, sql.REPLICATED_TRADES_SQL, data_dir)["transaction_time"].drop_null()
+    assert times.to_pylist() == [datetime(2024, 7, 1, 14, 37, 3, 265_000)]
+
+
 def test_the_sentinel_replaces_any_value_but_adds_no_field(spark, data_dir):
     write_messages(data_dir, "date_records", [json.dumps(enveloped(None)), '{"date": "x"}', '{ "DATE": 1 }'])
     wrapped, bare, other = [row[-1] for row in rows_of(edits.record_sentinel_replace(spark, data_dir))]
@@ -45,8 +87,10 @@ def test_the_sentinel_replaces_any_value_but_adds_no_field(spark, data_dir):
 
 
 def test_incomplete_configuration_is_refused(spark, sample):
+    with pytest.raises(TypeError, match="'field' and 'amount'"):
+        edits.record_epoch_shift(spark, sample)
     with pytest.raises(ValueError, match="field name"):
-        edits.record_epoch_shift(spark, sample, amount=None)
+        edits.record_epoch_shift(spark, sample, "date", amount=None)
     with pytest.raises(ValueError, match="Unknown transform 'shuffle'"):
         record_transform_chain_stream(spark, "no such folder", chain=[{"type": "shuffle"}])
     with pytest.raises(ValueError, match="amount"):
@@ -84,6 +128,16 @@ def test_the_date_sink_widens_its_table_and_keeps_rejects(spark, data_dir, outpu
     assert rejected == [(1, "no_date_id"), (2, "no_record")]
 
 
+def test_every_field_gets_a_column_however_many_came_before(spark, data_dir, output_dir):
+    junk = {f"junk{number}": number for number in range(1600)}
+    write_messages(data_dir, "date_records", [json.dumps({"date_id": 1, "Session": "other", **junk})])
+    date_sink_stream(spark, data_dir, output_dir)
+    write_messages(data_dir, "date_records", ['{"date_id": 2, "session": "open", "isHoliday": true}'], first_offset=1)
+    assert rows_of(date_sink_stream(spark, data_dir, output_dir), "date_id", "session") == [(1, None), (2, "open")]
+    stored = Store(spark, output_dir).read("dim_date")
+    assert rows_of(stored, "date_id", "isHoliday", "Session_") == [(1, None, "other"), (2, "true", None)]
+
+
 def test_database_tables_are_published_whole_or_by_their_new_rows(spark, output_dir):
     rows = spark.createDataFrame([(1, datetime(2024, 1, 1), None)], DATES)
     database = Database.from_settings(spark)

@@ -46,7 +46,7 @@ def test_times_must_be_real_and_exactly_spelt(check):
     wrong += ["2024-01-01T10:00:00", "2024-01-01 10:00:00 ", "2024-01-01 10:00:00.5", "0000-01-01 00:00:00"]
     check(times.parse_time("x"), in_clock_change | dict.fromkeys(wrong))
     iso = {"2024-03-05T14:30:00.250Z": datetime(2024, 3, 5, 14, 30, 0, 250_000), "2024-03-05T14:30:00Z": None}
-    check(times.parse_iso_time("x"), iso)
+    check(times.parse_pattern("x", times.ISO_PATTERN), iso)
     check(times.parse_us_date("x"), {"02/29/2024": date(2024, 2, 29), "02/29/2023": None, "2/9/2024": None})
 
 
@@ -84,3 +84,11 @@ def test_line_breaks_become_one_space_each(check):
 
 def test_any_column_name_can_be_quoted(spark):
     assert spark.range(1).toDF("a`b.c").selectExpr(quoted_name("a`b.c")).columns == ["a`b.c"]
+
+
+def test_any_pattern_is_read_exactly(check):
+    wrong = ["2024-03-05T14:30:00.25Z", "2024-03-05t14:30:00.250z", "2024-02-30T14:30:00.250Z", ""]
+    check(times.parse_pattern("x", times.ISO_PATTERN), dict.fromkeys([*wrong, "2024-03-05T24:00:00.000Z"]))
+    spelt_out = {"10 Mar 2024 at 2.30": datetime(2024, 3, 10, 2, 30), "10 Mar 2024 at 2.30 ": None}
+    check(times.parse_pattern("x", "d MMM yyyy 'at' H.mm"), spelt_out)
+    check(times.parse_pattern("x", "yyyyMMdd HHXXX"), {"20240305 09+09:00": datetime(2024, 3, 5)})
