@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from marketflow.operators.frames import aggregate
 from marketflow.operators.series import Series
+from marketflow.operators.skew import lookup
+from marketflow.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -24,8 +26,10 @@ def with_quartiles(series: Series) -> Series:
     """Add the exact, linearly interpolated `q1`, `median` and `q3` of each ticker's closes to its rows."""
     whole = series.whole.selectExpr("*", f"percentile(close_price, {_FRACTIONS}) OVER (PARTITION BY ticker) AS cuts")
     whole = whole.selectExpr("* EXCEPT (cuts)", *(f"cuts[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
-    split = None if series.split is None else series.join_blocks(series.split, _long_series_quartiles(series))
-    return replace(series, whole=whole, split=split)
+    if series.split is None:
+        return replace(series, whole=whole)
+    long = checkpoint(series.split.where("NOT borrowed"))
+    return replace(series, whole=whole, split=lookup(long, checkpoint(_long_series_quartiles(long)), "ticker"))
 
 
 def box_plot(series: Series) -> DataFrame:
@@ -70,20 +74,17 @@ def _with_sides(series: Series) -> Series:
     )
 
 
-def _long_series_quartiles(series: Series) -> DataFrame:
+def _long_series_quartiles(rows: DataFrame) -> DataFrame:
     """Exact quartiles without sorting a long series.
 
     A sketch brackets each quartile. Closes within a bracket are counted by value and all others only by the gap
     they fall in, which leaves about 0.3% of the closes to rank.
     """
-    rows = series.split.where("NOT borrowed")
     edges = ", ".join(f"{fraction - _BRACKET}D, {fraction + _BRACKET}D" for fraction in QUARTILES.values())
-    sketch = aggregate(
-        rows, ["ticker", "n"], edges=f"percentile_approx(close_price, array({edges}), {_SKETCH_ACCURACY})"
-    )
+    sketch = aggregate(rows, ["ticker"], edges=f"percentile_approx(close_price, array({edges}), {_SKETCH_ACCURACY})")
     brackets = [(f"edges[{2 * i}]", f"edges[{2 * i + 1}]") for i in range(len(QUARTILES))]
     bracketed = " OR ".join(f"(close_price >= {low} AND close_price <= {high})" for low, high in brackets)
-    binned = series.join_blocks(rows, sketch).selectExpr(
+    binned = lookup(rows, checkpoint(sketch), "ticker").selectExpr(
         "ticker",
         "n",
         "close_price",
@@ -98,4 +99,4 @@ def _long_series_quartiles(series: Series) -> DataFrame:
         below = f"min(value) FILTER (WHERE closes_so_far > floor({position}))"
         above = f"min(value) FILTER (WHERE closes_so_far > ceil({position}))"
         quartiles[name] = f"{below} + ({position} - floor({position})) * ({above} - {below})"
-    return aggregate(ranked, ["ticker", "n"], **quartiles)
+    return aggregate(ranked, ["ticker", "n"], **quartiles).drop("n")

@@ -44,16 +44,18 @@ class Series:
         lookback: int | Callable[[int], int] = 0,
         arrival: str = "bar_id",
         times: DataFrame | None = None,
+        size: int | None = None,
     ) -> "Series":
         """Order the bars that have a ticker and a time, keeping the lowest `arrival` per ticker and time.
 
         `lookback` is the number of earlier rows that windows will need, or a function of the greatest length.
-        `times` may give the same tickers and times as `bars`, if they are cheaper to count there.
+        `times` may give the same tickers and times as `bars`, if they are cheaper to count there. `size` sets the
+        rows of a block in place of the session, for work whose result depends on them.
         """
         bars = bars.where("ticker IS NOT NULL AND bar_time IS NOT NULL")
         bars = bars.selectExpr("ticker", "bar_time", f"{arrival} AS arrival", *values)
-        times, size = bars if times is None else times, block_rows(bars.sparkSession)
-        long_tickers = find_heavy_keys(times, "ticker")
+        times, size = bars if times is None else times, size or block_rows(bars.sparkSession)
+        long_tickers = find_heavy_keys(times, "ticker", size)
         if long_tickers is None:
             return cls(_as_one_block(bars), None, size, 0)
         short, long = long_tickers.split(bars)
@@ -62,9 +64,9 @@ class Series:
         return cls(_as_one_block(short), _cut_into_blocks(long, days, size), size, long_tickers.most_rows)
 
     @classmethod
-    def of_closes(cls, bars: DataFrame, lookback: int | Callable[[int], int] = 0) -> "Series":
+    def of_closes(cls, bars: DataFrame, lookback: int | Callable[[int], int] = 0, size: int | None = None) -> "Series":
         """The series of non-null closes, all timeframes together."""
-        return cls.of(bars.where("close_price IS NOT NULL"), lookback=lookback)
+        return cls.of(bars.where("close_price IS NOT NULL"), lookback=lookback, size=size)
 
     @property
     def most_blocks(self) -> int:

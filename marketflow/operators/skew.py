@@ -34,12 +34,12 @@ class HeavyKeys(NamedTuple):
         return rows.where(~self.condition), rows.where(self.condition)
 
 
-def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys | None:
-    """The keys that are too much for one task, if there are any. Keys must not be null.
+def find_heavy_keys(rows: DataFrame, key: str, size: int | None = None) -> HeavyKeys | None:
+    """The keys with more rows than `size`, by default than one task may take, if there are any. None may be null.
 
     If there are too many heavy keys to list, all keys count as heavy, a treatment that is right for any key.
     """
-    sizes = _heaviest_keys(rows.groupBy(key).count())
+    sizes = _heaviest_keys(rows.groupBy(key).count(), size)
     if not sizes:
         return None
     condition = F.col(key).isin(list(sizes)) if len(sizes) < MAX_LISTED_KEYS else F.lit(True)
@@ -110,6 +110,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _heaviest_keys(counts: DataFrame) -> dict:
-    heavy = counts.where(f"count > {block_rows(counts.sparkSession)}")
+def _heaviest_keys(counts: DataFrame, size: int | None = None) -> dict:
+    heavy = counts.where(f"count > {size or block_rows(counts.sparkSession)}")
     return dict(heavy.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect())

@@ -15,7 +15,8 @@ from marketflow.operators.frames import aggregate
 from marketflow.operators.rolling import AVERAGE_LOOKBACK, with_moving_averages
 from marketflow.operators.scaling import Scaler
 from marketflow.operators.series import Series
-from marketflow.plans.forecasting.search import SEED, TRIALS, run_search, trial_random
+from marketflow.operators.skew import lookup
+from marketflow.plans.forecasting.search import BEST_TRIALS, SEED, TRIALS, run_search, trial_random
 from marketflow.plans.forecasting.training_set import (
     MODELS,
     SCALERS,
@@ -59,26 +60,41 @@ def sequence_model_search(
 ) -> DataFrame:
     """Try random settings for each ticker's model and mark those with the least validation loss.
 
-    Stores all `trials` and the `best_trials`. A restart skips the trials that are finished.
+    Stores all `trials` and the `best_trials`. A restart skips the trials that are finished, and is refused if the
+    bars or the seed have changed.
     """
     store = Store.for_job(spark, "sequence_model_search", output_dir)
-    data = TrainingSet.resume(store, read_bars(spark, data_dir, timeframe))
+    return _search(store, TrainingSet.resume(store, read_bars(spark, data_dir, timeframe), (seed,)), trials, seed)
 
-    def run_trials(numbers: range) -> DataFrame:
-        def try_settings(training: np.ndarray, validation: np.ndarray, ticker: str) -> Iterable[dict]:
-            for number in numbers:
-                settings = Settings.draw(trial_random(seed, ticker, number))
-                yield {
-                    "trial_no": number,
-                    "n_train": regression.example_count(training),
-                    "n_validation": regression.example_count(validation),
-                    "settings": json.dumps(settings._asdict()),
-                    "val_loss": regression.mean_squared_error(validation, regression.fit(training, settings)),
-                }
 
-        return _from_moments(data, try_settings, _TRIAL)
+def tuned_sequence_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    timeframe: str | None = None,
+    trials: int = TRIALS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Search each ticker's settings, train its model with the best ones, and predict its last fifth.
 
-    return run_search(store, trials, run_trials)
+    Stores all that `sequence_model_search` and `sequence_forecast` do, and restarts like the former.
+    """
+    store = Store.for_job(spark, "tuned_sequence_forecast", output_dir)
+    data = TrainingSet.resume(store, read_bars(spark, data_dir, timeframe), (seed,))
+    _search(store, data, trials, seed)
+    best = store.read(BEST_TRIALS).select("ticker", "trial_no", "settings", "val_loss")
+
+    def keep_moments(training: np.ndarray, _held_out: np.ndarray, _ticker: str) -> list[dict]:
+        return [{"inputs": len(training), "moments": training.ravel()}]
+
+    def train(row: dict) -> list[dict]:
+        moments = row["moments"].reshape(row["inputs"], -1)
+        return [row | {"weights": regression.fit(moments, Settings(**json.loads(row["settings"])))}]
+
+    moments = _from_moments(data, keep_moments, "ticker STRING, n BIGINT, inputs INT, moments ARRAY<DOUBLE>")
+    with store.commit() as commit:
+        data.save_forecast(commit, flat_map(lookup(moments, best, "ticker", "inner"), train, _MODEL))
+    return lookup(store.read("predictions"), best, "ticker", "inner")
 
 
 def sequence_training_history(
@@ -114,14 +130,19 @@ def next_close_scoring(
 ) -> DataFrame:
     """Train and save each ticker's model on all its windows, then predict its next close from the saved files."""
     store = Store.for_job(spark, "next_close_scoring", output_dir)
-    data = TrainingSet.build(store, read_bars(spark, data_dir, timeframe))
+    train_on_all_windows(store, read_bars(spark, data_dir, timeframe))
+    return score_latest_bars(spark, data_dir, store.root, timeframe)
+
+
+def train_on_all_windows(store: Store, bars: DataFrame) -> None:
+    """Save `models` that have learnt from every window of their ticker, and their `scalers`."""
+    data = TrainingSet.build(store, bars)
 
     def train(earlier: np.ndarray, latest: np.ndarray, _ticker: str) -> list[dict]:
         return [{"weights": regression.fit(earlier + latest, Settings())}]
 
     with store.commit() as commit:
         data.save_models(commit, _from_moments(data, train, _MODEL))
-    return score_latest_bars(spark, data_dir, store.root, timeframe)
 
 
 def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str, timeframe: str | None = None) -> DataFrame:
@@ -146,6 +167,24 @@ def score_latest_bars(spark: SparkSession, data_dir: str, model_dir: str, timefr
     return flat_map(windows.join(saved.read(MODELS), "ticker"), score, schema)
 
 
+def _search(store: Store, data: TrainingSet, trials: int, seed: int) -> DataFrame:
+    def run_trials(numbers: range) -> DataFrame:
+        def try_settings(training: np.ndarray, validation: np.ndarray, ticker: str) -> Iterable[dict]:
+            for number in numbers:
+                settings = Settings.draw(trial_random(seed, ticker, number))
+                yield {
+                    "trial_no": number,
+                    "n_train": regression.example_count(training),
+                    "n_validation": regression.example_count(validation),
+                    "settings": json.dumps(settings._asdict()),
+                    "val_loss": regression.mean_squared_error(validation, regression.fit(training, settings)),
+                }
+
+        return _from_moments(data, try_settings, _TRIAL)
+
+    return run_search(store, trials, run_trials)
+
+
 def _from_moments(
     data: TrainingSet, learn: Callable[[np.ndarray, np.ndarray, str], Iterable[dict]], schema: str
 ) -> DataFrame:

@@ -8,11 +8,23 @@ import pandas as pd
 import pytest
 
 from marketflow.models.early_stopping import EarlyStopping
+from marketflow.operators.metrics import error_metrics
 from marketflow.plans.analysis.sql import CLOSES
 from marketflow.plans.forecasting import features, recurrent, sequences, sql
 from marketflow.session import BLOCK_ROWS
 from marketflow.sources.store import Store
-from tests.support import assert_matches_sql, job_name, random_walk, rows_of, run_sql, write_closes
+from marketflow.streaming.forecasts import forecast_monitor_stream
+from marketflow.streaming.sql import MONITORED_CLOSES_SQL
+from tests.support import (
+    assert_matches_sql,
+    deliveries,
+    files_of,
+    job_name,
+    random_walk,
+    rows_of,
+    run_sql,
+    write_closes,
+)
 
 SERIES = {
     "WAVE": 100 + 10 * np.sin(np.arange(280) / 3),
@@ -96,10 +108,10 @@ def test_held_out_labels_never_enter_the_fit(spark, tmp_path):
 
 def test_a_search_resumes_and_marks_the_least_loss(spark, staged, output_dir):
     sequences.sequence_model_search(spark, staged, output_dir, trials=10)
-    finished = Store(spark, output_dir).folders("trials")
+    finished = files_of(output_dir, "trials")
     trials = sequences.sequence_model_search(spark, staged, output_dir).toPandas().sort_values("trial_no")
     store = Store(spark, output_dir)
-    assert store.folders("trials")[:-1] == finished
+    assert files_of(output_dir, "trials") > finished
     assert set(trials["ticker"]) == TRAINABLE
     for ticker, rows in trials.groupby("ticker"):
         assert list(rows["trial_no"]) == list(range(20)) and rows["settings"].is_unique
@@ -110,6 +122,31 @@ def test_a_search_resumes_and_marks_the_least_loss(spark, staged, output_dir):
     assert store.read("best_trials").count() == len(TRAINABLE)
 
 
+def test_the_tuned_forecast_has_the_loss_of_each_tickers_best_trial(spark, staged, small_sample, output_dir):
+    forecast = sequences.tuned_sequence_forecast(spark, staged, output_dir).toPandas()
+    assert_learns_the_wave(forecast)
+    best = sequences.sequence_model_search(spark, staged, output_dir).where("is_best")
+    best_losses, store = dict(rows_of(best, "ticker", "val_loss")), Store(spark, output_dir)
+    assert dict(zip(forecast["ticker"], forecast["val_loss"])) == best_losses
+    _, low, high = rows_of(store.read("scalers"))[0]
+    losses = {name: mse / (high - low) ** 2 for name, mse in rows_of(store.read("metrics"), "ticker", "mse")}
+    assert losses == pytest.approx(best_losses, rel=1e-4)
+    for changed in ({"data_dir": small_sample}, {"data_dir": staged, "seed": 1}):
+        with pytest.raises(ValueError, match="other bars or settings"):
+            sequences.tuned_sequence_forecast(spark, output_dir=output_dir, **changed)
+
+
+def test_the_monitor_carries_windows_and_metrics_across_restarts(spark, sample, data_dir, output_dir):
+    for _ in deliveries(sample, data_dir, "tick_messages"):
+        result = forecast_monitor_stream(spark, data_dir, output_dir)
+    rows = assert_matches_sql(result, MONITORED_CLOSES_SQL, sample).sort_by("msg_offset").to_pandas()
+    at_once = forecast_monitor_stream(spark, sample).toPandas().sort_values("msg_offset")
+    np.testing.assert_allclose(rows["predicted"], at_once["predicted"], rtol=1e-6)
+    assert ((rows["predicted"] / rows["actual"] - 1).abs() < 0.05).mean() >= 0.8
+    kept, recomputed = rows_of(Store(spark, output_dir).read("metrics")), rows_of(error_metrics(result))
+    assert kept == [pytest.approx(row) for row in recomputed]
+
+
 def test_loss_curves_end_where_early_stopping_says(spark, staged):
     history = sequences.sequence_training_history(spark, staged).toPandas().sort_values("epoch")
     assert set(history["ticker"]) == TRAINABLE
@@ -131,8 +168,16 @@ def test_saved_models_predict_the_next_close(spark, staged, any_blocks):
     assert scores["FLAT"].predicted == pytest.approx(50)
 
 
-def test_networks_learn_and_can_be_reloaded(spark, staged, data_dir, output_dir, any_blocks):
-    forecast = recurrent.recurrent_forecast(spark, staged, output_dir, learning_rate=0.03, max_epochs=5).toPandas()
+def test_a_network_does_not_depend_on_the_size_of_tasks(spark, staged, small_blocks):
+    in_small_tasks = recurrent.recurrent_forecast(spark, staged, max_epochs=2)
+    spark.conf.unset(BLOCK_ROWS)
+    assert rows_of(in_small_tasks) == rows_of(recurrent.recurrent_forecast(spark, staged, max_epochs=2))
+
+
+@pytest.mark.parametrize("segment_rows", [recurrent.SEGMENT_ROWS, 70])
+def test_networks_learn_and_can_be_reloaded(spark, staged, data_dir, output_dir, segment_rows):
+    settings = dict(learning_rate=0.03, max_epochs=5, segment_rows=segment_rows)
+    forecast = recurrent.recurrent_forecast(spark, staged, output_dir, **settings).toPandas()
     assert_learns_the_wave(forecast)
 
     write_closes(data_dir, {ticker: values[:-1] for ticker, values in SERIES.items()})

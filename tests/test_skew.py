@@ -7,6 +7,7 @@ import pytest
 from marketflow.operators import skew
 from marketflow.operators.blockwise import Reduction, reduce_blocks
 from marketflow.operators.keys import absent_rows, first_rows
+from marketflow.operators.quartiles import box_plot
 from marketflow.operators.ranking import with_places
 from marketflow.operators.running import with_previous_max
 from marketflow.operators.series import Series
@@ -28,6 +29,17 @@ def test_heavy_keys_are_told_from_light_ones(skewed, small_blocks):
     assert (light.count(), rows_of(heavy.select("name").distinct()), heavy_keys.most_rows) == (600, [("hot",)], 300)
 
 
+def test_well_compressed_files_hide_neither_a_heavy_key_nor_a_large_table(spark, output_dir):
+    spark.range(300_000, numPartitions=1).selectExpr("repeat('A', 300) AS ticker").write.parquet(output_dir)
+    assert skew.find_heavy_keys(spark.read.parquet(output_dir), "ticker").most_rows == 300_000
+    assert not skew.fits_broadcast(spark.read.parquet(output_dir))
+
+
+def test_quartiles_derive_a_long_series_only_once(spark, small_sample, small_blocks):
+    plan = plan_of(box_plot(Series.of_closes(read_bars(spark, small_sample))))
+    assert plan.count("stock_data.parquet") == 1 and "SortMergeJoin" not in plan
+
+
 def test_all_keys_count_as_heavy_if_too_many_are(skewed, small_blocks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     light, heavy = skew.find_heavy_keys(skewed, "name").split(skewed)
