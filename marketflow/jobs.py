@@ -2,11 +2,11 @@
 
 from marketflow.plans import upkeep
 from marketflow.plans.analysis import bars, closes, daily, exports
-from marketflow.plans.connectors import edits, extracts
+from marketflow.plans.connectors import edits, extracts, replication
 from marketflow.plans.forecasting import baselines, features, forests, recurrent, sequences, trials
-from marketflow.plans.ingestion import audits, landing, quotes, staging
+from marketflow.plans.ingestion import audits, landing, platform, quotes, staging
 from marketflow.plans.warehouse import cascade, loads, quality, reports
-from marketflow.streaming import changes, indicators, lines, records, ticks, trades
+from marketflow.streaming import changes, forecasts, indicators, lines, records, ticks, trades
 from marketflow.streaming import daily as daily_streams
 
 JOBS = (
@@ -18,8 +18,10 @@ JOBS = (
     quotes.ingest_all_timeframes,
     quotes.ingest_day_cycle,
     quotes.quotes_to_star,
+    platform.quotes_to_features_run,
     staging.daily_consolidation,
     staging.staging_publish,
+    staging.nightly_ordered_relay,
     staging.staging_to_flat_table,
     staging.staging_to_star_with_marks,
     staging.staging_database_copy,
@@ -40,11 +42,15 @@ JOBS = (
     changes.change_apply_stream,
     extracts.database_snapshot,
     extracts.database_increment,
+    replication.envelope_sink_stream,
+    replication.connector_table_replication,
     edits.record_epoch_shift,
     edits.record_sentinel_replace,
+    edits.feed_time_conversion,
     records.record_transform_chain_stream,
     records.date_sink_stream,
     lines.topic_audit_log_stream,
+    lines.consume_as_group,
     lines.relay_line_files,
     lines.forward_topic,
     loads.warehouse_load,
@@ -91,9 +97,11 @@ JOBS = (
     baselines.linear_forecast_baseline,
     sequences.sequence_forecast,
     sequences.sequence_model_search,
+    sequences.tuned_sequence_forecast,
     sequences.sequence_training_history,
     sequences.next_close_scoring,
     sequences.score_latest_bars,
+    forecasts.forecast_monitor_stream,
     recurrent.recurrent_forecast,
     recurrent.recurrent_network_tuning,
     forests.forest_price_holdout,
@@ -103,6 +111,7 @@ JOBS = (
     trials.best_trial_report,
     upkeep.list_tables,
     upkeep.show_table,
+    upkeep.compact_table,
     upkeep.read_database_table,
     upkeep.tables_to_database,
 )

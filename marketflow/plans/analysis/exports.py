@@ -26,10 +26,14 @@ def moving_average_export(spark: SparkSession, data_dir: str, output_dir: str |
 def export_star(spark: SparkSession, output_dir: str) -> DataFrame:
     """Join the stored star tables, add 30- and 90-row moving averages and replace the CSV export `moving_averages`."""
     star = Star(Store(spark, output_dir))
+    return star.store.save("moving_averages", star_averages(star), form="csv")
+
+
+def star_averages(star: Star) -> DataFrame:
+    """The joined star tables with their 30- and 90-row moving averages."""
     facts, values = star.named_facts(), ["timeframe", *BAR_VALUES]
     series = Series.of(star.with_prices(facts), values, AVERAGE_LOOKBACK, arrival="price_id", times=facts)
-    averaged = with_moving_averages(series).rows().selectExpr(*BAR_COLUMNS, "ma30", "ma90")
-    return star.store.save("moving_averages", averaged, form="csv")
+    return with_moving_averages(series).rows().selectExpr(*BAR_COLUMNS, "ma30", "ma90")
 
 
 def ticker_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

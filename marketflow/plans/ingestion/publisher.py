@@ -29,14 +29,15 @@ class QuotePublisher:
         self.watchlist = read_watchlist(store.spark, data_dir, watchlist_csv)
         self._quotes = read_table(store.spark, data_dir, "quote_bars")
 
-    def backfill(self, now: datetime) -> DataFrame:
-        """Publish the daily bars since the marks, and return them."""
-        return self._publish_and_mark("backfill", self._since_marks("history_start", ["1d"], now), latest_times)
+    def backfill(self, now: datetime, once: bool = False) -> DataFrame:
+        """Publish the daily bars since the marks, and return them. With `once`, not twice for the same `now`."""
+        due = self._since_marks("history_start", ["1d"], now)
+        return self._publish_and_mark("backfill", due, latest_times, now if once else None)
 
-    def poll(self, now: datetime) -> DataFrame:
-        """Publish the hourly to one-minute bars since the marks, and return them."""
+    def poll(self, now: datetime, once: bool = False) -> DataFrame:
+        """Publish the hourly to one-minute bars since the marks, and return them. `once` is as in `backfill`."""
         due = self._since_marks("intraday_start", INTRADAY_TIMEFRAMES, now)
-        return self._publish_and_mark("poll", due, finest_latest_times)
+        return self._publish_and_mark("poll", due, finest_latest_times, now if once else None)
 
     def publish_day(self, day: date) -> DataFrame:
         """Publish the daily bars since the marks up to a day and all minute bars of that day, and return them."""
@@ -59,10 +60,13 @@ class QuotePublisher:
         starts = resume_points(self.watchlist, self.store.read(MARKS), end).selectExpr("ticker", f"{start} AS start")
         return due_quotes(self._quotes, starts, timeframes, end)
 
-    def _publish_and_mark(self, step: str, quotes: DataFrame, marks_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        run = self.store.counter(step) + 1
+    def _publish_and_mark(
+        self, step: str, quotes: DataFrame, marks_of: Callable[[DataFrame], DataFrame], only_at: datetime | None = None
+    ) -> DataFrame:
+        run = int(f"{only_at:%Y%m%d%H%M%S}") if only_at else self.store.counter(step) + 1
         published = self.publish(quotes, f"{step}-{run}")
-        with self.store.commit() as commit:
-            commit.counters[step] = run
-            commit.replace(MARKS, upsert_marks(self.store.read(MARKS), marks_of(published)))
+        if run > self.store.counter(step):
+            with self.store.commit() as commit:
+                commit.counters[step] = run
+                commit.replace(MARKS, upsert_marks(self.store.read(MARKS), marks_of(published)))
         return published

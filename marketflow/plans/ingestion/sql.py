@@ -54,6 +54,25 @@ def _consolidated(table: str) -> str:
 
 CONSOLIDATED_STAGING_SQL = _consolidated("stock_data")
 
+RELAYED_MESSAGES_SQL = f"""
+    SELECT coalesce(ticker, '') AS message_key,
+        row_number() OVER (PARTITION BY message_key ORDER BY consolidated, bar_id) AS key_position, {BAR}, consolidated
+    FROM (
+        SELECT *, false AS consolidated FROM stock_data
+        UNION ALL BY NAME SELECT * FROM ({CONSOLIDATED_STAGING_SQL}) WHERE consolidated)"""
+
+EXPORTED_FEATURES_SQL = f"""
+    WITH relayed AS (
+        SELECT *, false AS is_new FROM ({STAGED_BARS})
+        UNION ALL BY NAME
+        SELECT {BAR}, true AS is_new, list_position(['1d', '1h', '15m', '5m', '1m'], timeframe) AS fineness
+        FROM ({INGESTED_BARS_SQL})),
+    facts AS (FROM relayed QUALIFY coalesce(bar_time > {earlier_max("is_new, bar_id, fineness, bar_time")}, true))
+    SELECT ticker, bar_time, {VALUES}, is_new,
+        avg(close_price) OVER (PARTITION BY ticker ORDER BY bar_time ROWS 29 PRECEDING) AS ma30,
+        avg(close_price) OVER (PARTITION BY ticker ORDER BY bar_time ROWS 89 PRECEDING) AS ma90
+    FROM facts"""
+
 STAGING_AFTER_DAY_SQL = f"""
     WITH published AS (
         ({_BACKFILL} AND bar_time < {_DAY}) UNION ALL ({_OFFERED} AND timeframe = '1m' AND bar_time >= {_DAY})),

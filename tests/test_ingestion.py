@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketflow.operators.ticks import TICK_FIELDS
-from marketflow.plans.ingestion import audits, landing, quotes, sql, staging
+from marketflow.plans.ingestion import audits, landing, platform, quotes, sql, staging
 from marketflow.schemas import PRICES, TIME_KEY
+from marketflow.session import PARTITION_PERIOD
 from marketflow.sources.inputs import TICK_TOPIC
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic
@@ -21,6 +22,7 @@ from tests.support import (
     assert_ids_match_keys,
     assert_matches_sql,
     deliveries,
+    files_of,
     job_name,
     plan_of,
     rows_of,
@@ -141,6 +143,39 @@ def test_the_consolidated_close_is_the_latest_even_if_null(spark, data_dir):
     assert rows_of(result) == [("A", day, "1d", 4.0, None, None, None, None, True)]
 
 
+def test_a_consolidated_bar_goes_downstream_once_and_other_days_keep_their_files(spark, data_dir, tmp_path, setting):
+    setting(PARTITION_PERIOD, "day")
+    times = [datetime(2024, 4, 30), *(datetime(2024, 5, 1, 10, minute) for minute in range(3))]
+    bars = [dict(bar_id=at, ticker="A", bar_time=time, timeframe="1m", volume=5) for at, time in enumerate(times)]
+    write_table(data_dir, STAGING, bars)
+    write_table(data_dir, "watchlist", [{"ticker": "A"}])
+    staged, flat = str(tmp_path / "staged"), str(tmp_path / "flat")
+    staging.daily_consolidation(spark, data_dir, staged, run_date=date(2020, 1, 1))
+    untouched = files_of(staged, f"{STAGING}/period=20240430")
+    assert staging.staging_to_flat_table(spark, staged, flat).count() == 4
+    for _ in range(2):
+        staging.daily_consolidation(spark, data_dir, staged, run_date=date(2024, 5, 2))
+        delivered = staging.staging_to_flat_table(spark, staged, flat)
+        assert rows_of(delivered, "timeframe", "volume") == [("1d", 15), *[("1m", 5)] * 4]
+    assert rows_of(spark.read.parquet(f"{staged}/{STAGING}"), "bar_id", "volume") == [(0, 5), (4, 15)]
+    assert files_of(staged, f"{STAGING}/period=20240430") == untouched
+
+
+@pytest.mark.parametrize(
+    "job, expected, commits",
+    [
+        (staging.nightly_ordered_relay, sql.RELAYED_MESSAGES_SQL, 1),
+        (platform.quotes_to_features_run, sql.EXPORTED_FEATURES_SQL, 2),
+    ],
+    ids=job_name,
+)
+def test_a_whole_route_survives_a_stop_and_a_second_run(spark, sample, output_dir, job, expected, commits):
+    with stopping_at_commit(after=True, skip=commits):
+        job(spark, sample, output_dir)
+    for _ in range(2):
+        assert_matches_sql(job(spark, sample, output_dir), expected, sample)
+
+
 def test_published_bars_parse_back_exactly_and_only_new_ones_are_added(spark, sample, data_dir, output_dir):
     for _ in deliveries(sample, data_dir, STAGING):
         result = staging.staging_publish(spark, data_dir, output_dir)
