@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.quality_features import FEATURES, text_features
-from marketflow.operators.frames import aggregate
 from marketflow.session import checkpoint
 
 # The weights are fitted on at most this many positives, and as many unlabelled rows.
