@@ -16,7 +16,7 @@ from marketflow.operators.skew import broadcast_if_small, lookup
 from marketflow.session import checkpoint
 
 # Lines that differ only in case, spacing or numbers are the same line.
-_NORMAL_LINE = r"lower(trim(regexp_replace(regexp_replace(line, r'\d+', '0'), r'\s{2,}|[\t-\r]', ' ')))"
+_NORMAL_LINE = r"lower(replace(regexp_replace(line, r'[0-9\t-\r]', ''), ' ', ''))"
 
 
 @dataclass(frozen=True)
