@@ -1,7 +1,7 @@
 """Quality rules: lines that many documents of a host share are boilerplate, and documents need text beyond it.
 
 All of it is DataFrame operations. Counting shuffles only hashes, first by line and text together, so neither a large
-host nor a ubiquitous line gathers in one task.
+host nor a ubiquitous line gathers in one task. Texts are shuffled once, by document, and only if they are asked for.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketflow.llm.corpus import let, row_key
 from marketflow.llm.text_statistics import with_text_statistics
 from marketflow.operators.frames import aggregate, spare_name, with_columns
-from marketflow.operators.skew import broadcast_if_small, lookup
+from marketflow.operators.skew import lookup, salted_join
 from marketflow.session import checkpoint
 
 # Lines that differ only in case, spacing or numbers are the same line.
@@ -55,9 +55,9 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: Limits
     """
     key, removed = spare_name(docs, "row_key"), spare_name(docs, "removed")
     lines = checkpoint(_hashed_lines(docs, host))
-    boilerplate = lookup(lines, checkpoint(_frequent_lines(lines, limits)), "line", "left_semi")
-    removals = checkpoint(aggregate(boilerplate, ["row_key"], removed="collect_set(struct(position, chars))"))
-    joined = docs.withColumn(key, row_key(host)).join(broadcast_if_small(removals.toDF(key, removed)), key, "left")
+    boilerplate = salted_join(lines, checkpoint(_frequent_lines(lines, limits)), "line", "left_semi", "documents")
+    removals = aggregate(boilerplate, ["row_key"], removed="collect_set(struct(position, chars))")
+    joined = docs.withColumn(key, row_key(host)).join(removals.toDF(key, removed), key, "left")
 
     kept_lines = f"transform(array_except(sequence(0, size(lines) - 1), {removed}.position), i -> lines[i])"
     clean_text = let("lines", r"split(text, '\n')", rf"array_join({kept_lines}, '\n')")
@@ -84,4 +84,4 @@ def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
     hosts = checkpoint(aggregate(lines, ["host"], host_documents="count(DISTINCT body)"))
     counted = aggregate(lines, ["host", "line"], documents="count(DISTINCT body)")
     shared = lookup(counted.where(f"documents > {limits.line_documents}"), hosts, "host", "inner")
-    return shared.where(f"documents > {limits.line_share} * host_documents").select("line")
+    return shared.where(f"documents > {limits.line_share} * host_documents").select("line", "documents")
