@@ -83,7 +83,8 @@ def test_records_are_shifted_as_python_shifts_them(spark, data_dir):
     record = {"date_id": 7, "date": 1704067200000, "note": "é\n", "rate": 2.5, "more": [None, {"date": 1}]}
     messages = damaged([json.dumps(record), json.dumps({"schema": {"optional": False}, "payload": record})])
     write_messages(data_dir, "date_records", messages)
-    for offset, shifted, message in rows_of(record_epoch_shift(spark, data_dir), "msg_offset", "shifted", "message"):
+    result = record_epoch_shift(spark, data_dir, "date", 32_400_000)
+    for offset, shifted, message in rows_of(result, "msg_offset", "shifted", "message"):
         document = parsed(messages[offset]) or {}
         record = document.get("payload", document)
         if isinstance(record, dict) and as_integer(record.get("date")) is not None:
