@@ -149,10 +149,12 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each node of each tile, with its text. `own_bands` marks the bands that lead it into the cell."""
-    entries = nodes.selectExpr("node", "grams", "posexplode(bands) AS (band, bucket)")
+    entries = nodes.selectExpr("node", "explode(bands) AS bucket")
     buckets = aggregate(entries, ["bucket"], cell="min(node)", nodes="count(*)").where("nodes > 1")
-    entries = salted_join(entries, checkpoint(buckets), "bucket", "inner", sizes="nodes")
-    members = checkpoint(aggregate(entries, ["cell", "node", "grams"], own_bands="bit_or(shiftleft(1L, band))"))
+    # Few buckets are shared, so a task can hash its part of them instead of sorting all its entries.
+    entries = salted_join(entries, checkpoint(buckets).hint("shuffle_hash"), "bucket", "inner", sizes="nodes")
+    members = aggregate(entries, ["cell", "node"], own_bands=f"bit_or(shiftleft(1L, INT(bucket & {MAX_BANDS})))")
+    members = checkpoint(members.join(nodes.select("node", "grams"), "node"))
 
     load = f"least(1, greatest(1 / {similarity.block_nodes}, grams / {similarity.block_grams}))"
     large_cells = aggregate(members, ["cell"], blocks=f"INT(ceil(sum({load})))").where("blocks > 1")

@@ -45,17 +45,17 @@ def gram_sets(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
 
 
 def band_hashes(sets: Sequence[np.ndarray], banding: Banding, seed: int) -> np.ndarray:
-    """A row of band hashes for each set, none of which may be empty. Different bands never share a hash in practice."""
+    """A row of band hashes for each set, none of which may be empty. A hash's low six bits are its band's number."""
     grams = np.concatenate([np.empty(0, np.uint64), *sets]).astype(np.uint32)
     starts, permuted = offsets([len(one) for one in sets])[:-1], np.empty_like(grams)
     constants = np.random.default_rng(seed).integers(0, 2**32, (*banding, 2), np.uint32)
     hashes = np.empty((len(sets), banding.bands), np.uint64)
     for band, rows in enumerate(constants):
-        combined = mix(np.full(len(sets), band + 1, np.uint64))
+        combined = np.zeros(len(sets), np.uint64)
         for mask, factor in rows:
             np.multiply(np.bitwise_xor(grams, mask, out=permuted), factor | 1, out=permuted)
             combined = mix(combined + np.minimum.reduceat(permuted, starts))
-        hashes[:, band] = combined
+        hashes[:, band] = combined << MAX_BANDS.bit_length() | band
     return hashes.view(np.int64)
 
 
