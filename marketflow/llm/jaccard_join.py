@@ -1,65 +1,27 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
-1. Documents with equal n-gram sets collapse into one *node*, so exact copies cost next to nothing.
-2. Nodes are shuffled on their band hashes. The shared buckets with the same lowest node form one *cell*, so that near
-   copies, which share most of their buckets, travel a few times and not once per band.
-3. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size for any task.
-4. A tile verifies, on the full n-gram sets, the pairs whose first common band belongs to its cell. Every candidate
-   pair is thus verified exactly once. The tile sends on link counts and a spanning forest, not the pairs.
+Documents with equal n-gram sets collapse into one *node*, so exact copies cost next to nothing. Nodes are shuffled on
+their band hashes and verified on their full sets in `candidate_tiles`. A tile sends on link counts and a spanning
+forest, not its pairs, and the classes are the connected components of these forests.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.candidate_tiles import Links, cell_members, find_hubs, lay_tiles, verify_tiles
 from marketflow.llm.components import connected_components
 from marketflow.llm.corpus import row_key
-from marketflow.llm.minhash import band_hashes, choose_banding, gram_sets, similarities
+from marketflow.llm.minhash import Similarity, band_hashes, choose_banding, gram_sets
 from marketflow.llm.words import offsets, text_function
 from marketflow.operators.frames import aggregate, spare_name, with_columns
 from marketflow.operators.keys import first_rows
-from marketflow.operators.skew import lookup, salted_join
-from marketflow.session import checkpoint, parallelism
-
-_TILE = ("cell", "low_block", "high_block")
-_ROWS_AT_ONCE = 256
-_ROWS_PER_BATCH = 10_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how the links are searched for.
-
-    Texts are linked if their sets of `gram_words` consecutive words have a Jaccard similarity of `threshold` or more.
-    Words are separated by ASCII white space and have A-Z lower-cased; a shorter text is one n-gram. Bands and rows
-    are chosen, within `max_hashes`, to find a pair right at the threshold with the chance `recall`, and any closer
-    pair more surely. A block has about `block_nodes` nodes or `block_grams` n-grams at most, which affects no result.
-    """
-
-    gram_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-    seed: int = 0
-    block_nodes: int = 512
-    block_grams: int = 500_000
-
-
-class _Links(NamedTuple):
-    """The members of a tile, and its verified pairs as positions among them."""
+from marketflow.operators.skew import salted_join
+from marketflow.session import checkpoint
 
-    members: list[dict]
-    left: np.ndarray
-    right: np.ndarray
-    similarity: np.ndarray
+_FOREST = "node BIGINT, root BIGINT, links BIGINT"
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,14 +30,15 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A class holds the rows that links connect, and its id is their lowest `doc_id`, or null if none has one. Null and
     empty texts are linked with nothing. Repeated rows are copies like any other, and ids needn't be unique.
     """
-    rows = _classified(docs, similarity)
+    # Jaccard distance is a metric, so sets within half the greatest distance of one hub are all linked to each other.
+    rows = _classified(docs, similarity, closeness=(1 + similarity.threshold) / 2 + 1e-12)
     return rows.selectExpr("doc_id", "coalesce(keeper.doc_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each of the `similarity_classes`: that with the lowest id, and of ties always the same."""
     key = spare_name(docs, "row_key")
-    linked = _classified(docs, similarity).where("keeper IS NOT NULL")
+    linked = _classified(docs, similarity, closeness=similarity.threshold).where("keeper IS NOT NULL")
     fates = aggregate(linked, [F.col("row_key").alias(key)], stays="bool_or(row_key = keeper.row_key)", rows="count(*)")
     fates, keyed = checkpoint(fates.where("NOT stays OR rows > 1")), docs.withColumn(key, row_key())
     single = keyed.join(fates.select(key), key, "left_anti").drop(key)
@@ -93,22 +56,31 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     `similarity_classes` where the pairs themselves aren't needed.
     """
 
-    def list_pairs(links: _Links) -> list[pa.Array]:
+    def list_pairs(links: Links) -> list[pa.Array]:
         ids = pa.array([member["doc_id"] for member in links.members], pa.int64())
         return [ids.take(links.left), ids.take(links.right), pa.array(links.similarity)]
 
-    tiles = _tiles(docs, _nodes(_sketches(docs, similarity)), similarity)
-    pairs = _verify(tiles, similarity, list_pairs, "one BIGINT, other BIGINT, similarity DOUBLE")
+    nodes = _nodes(_sketches(docs, similarity))
+    members = cell_members(nodes, similarity)
+    no_hubs = nodes.selectExpr("node", "node AS hub").limit(0)
+    tiles = lay_tiles(members, no_hubs, _texts(docs, nodes, members))
+    pairs = verify_tiles(tiles, similarity, list_pairs, "one BIGINT, other BIGINT, similarity DOUBLE")
     ids = pairs.selectExpr("array_sort(array(one, other)) AS ids", "similarity")
     return ids.selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's id and key and, if it has links, their number and the `keeper` of its class."""
+def _classified(docs: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+    """Every row's id and key and, if it has links, the `keeper` of its class and `n_links`.
+
+    All nodes with a similarity of `closeness` to the same hub count as linked with each other.
+    """
     sketches = _sketches(docs, similarity)
     nodes = _nodes(sketches)
-    forests = _verify(_tiles(docs, nodes, similarity), similarity, _summarise, "node BIGINT, root BIGINT, links BIGINT")
-    forests = checkpoint(forests)
+    members = cell_members(nodes, similarity)
+    texts = _texts(docs, nodes, members)
+    hubs = find_hubs(members, texts, similarity, closeness)
+    verified = verify_tiles(lay_tiles(members, hubs, texts), similarity, _summarise, _FOREST)
+    forests = checkpoint(verified.unionByName(_links_around_hubs(hubs.join(texts.select("node", "copies"), "node"))))
     roots = connected_components(forests.select("node", "root"))
     facts = forests.drop("root").unionByName(roots, allowMissingColumns=True)
     linked = nodes.drop("bands").join(aggregate(facts, ["node"], links="sum(links)", root="min(root)"), "node", "left")
@@ -147,69 +119,20 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return checkpoint(with_columns(sets, node="monotonically_increasing_id()"))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each node of each tile, with its text. `own_bands` marks the bands that lead it into the cell."""
-    entries = nodes.selectExpr("node", "explode(bands) AS bucket")
-    buckets = aggregate(entries, ["bucket"], cell="min(node)", nodes="count(*)").where("nodes > 1")
-    # Few buckets are shared, so a task can hash its part of them instead of sorting all its entries.
-    entries = salted_join(entries, checkpoint(buckets).hint("shuffle_hash"), "bucket", "inner", sizes="nodes")
-    members = aggregate(entries, ["cell", "node"], own_bands=f"bit_or(shiftleft(1L, INT(bucket & {MAX_BANDS})))")
-    members = checkpoint(members.join(nodes.select("node", "grams"), "node"))
-
-    load = f"least(1, greatest(1 / {similarity.block_nodes}, grams / {similarity.block_grams}))"
-    large_cells = aggregate(members, ["cell"], blocks=f"INT(ceil(sum({load})))").where("blocks > 1")
-    placed = lookup(members.drop("grams"), checkpoint(large_cells), "cell").fillna(1, "blocks")
-
+def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each node that has candidates. It is smaller than the node's set, which tasks derive from it."""
     wanted = nodes.join(members, "node", "left_semi").select("node", "first.doc_id", "first.row_key", "copies", "bands")
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("binary"))
-    texts = first_rows(texts.join(wanted, "row_key").drop("row_key"), ["node"], "node")
-
-    placed = with_columns(placed.join(texts, "node"), block="INT(pmod(xxhash64(node), blocks))")
-    paired = with_columns(placed, partner="explode(sequence(0, blocks - 1))")
-    paired = with_columns(paired, low_block="least(block, partner)", high_block="greatest(block, partner)")
-    # Ranges give every task about as many rows, whereas a hash would let several large tiles meet.
-    tasks = parallelism(docs.sparkSession, tasks_per_core=3)
-    return paired.drop("blocks", "partner").repartitionByRange(tasks, *_TILE).sortWithinPartitions(*_TILE)
-
-
-def _verify(
-    tiles: DataFrame, similarity: Similarity, report: Callable[[_Links], list[pa.Array]], schema: str
-) -> DataFrame:
-    """Verify the tiles one by one, and return the columns that `report` makes of each one's links."""
-    names = [column.split()[0] for column in schema.split(",")]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        reports, waiting = [], 0
-        for _, members in groupby((row for rows in slices for row in rows.to_pylist()), itemgetter(*_TILE)):
-            if links := _links_of_tile(list(members), similarity):
-                reports.append(pa.record_batch(report(links), names))
-                waiting += len(reports[-1])
-            if waiting >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(reports)
-                reports, waiting = [], 0
-        if reports:
-            yield pa.concat_batches(reports)
-
-    return tiles.mapInArrow(verify, schema)
-
-
-def _links_of_tile(members: list[dict], similarity: Similarity) -> _Links | None:
-    blocks, bands, own_bands = (np.array([one[name] for one in members]) for name in ("block", "bands", "own_bands"))
-    low, high = members[0]["low_block"], members[0]["high_block"]
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    agree = bands[left, None] == bands[None, right]
-    candidates = agree.any(axis=2) & (own_bands[left, None] >> agree.argmax(axis=2) & 1 == 1)
-    if low == high:
-        candidates &= left[:, None] < right[None]
-    if not candidates.any():
-        return None
-    exact = similarities(gram_sets([one["text"] for one in members], similarity.gram_words), left, right)
-    rows, columns = np.nonzero(candidates & (exact >= similarity.threshold))
-    return _Links(members, left[rows], right[columns], exact[rows, columns]) if len(rows) else None
-
-
-def _summarise(links: _Links) -> list[pa.Array]:
+    return checkpoint(first_rows(texts.join(wanted, "row_key").drop("row_key"), ["node"], "node"))
+
+
+def _links_around_hubs(spokes: DataFrame) -> DataFrame:
+    crowds = aggregate(spokes, ["hub"], all_copies="sum(copies)", nodes="count(*)")
+    joined = salted_join(spokes, crowds, "hub", "inner", sizes="nodes")
+    return joined.selectExpr("node", "hub AS root", "all_copies - copies AS links")
+
+
+def _summarise(links: Links) -> list[pa.Array]:
     """Each linked node of a tile, the lowest node that it is connected with, and the rows that it is linked with."""
     nodes, copies = (np.array([member[name] for member in links.members]) for name in ("node", "copies"))
     one, other = np.concatenate([links.left, links.right]), np.concatenate([links.right, links.left])

@@ -39,9 +39,11 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
+items AS (
+    SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 windows AS (
-    SELECT item, size, unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS run
+    SELECT item, size,
+           unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS run
     FROM items WHERE size > 0),
 sized AS (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM texts),
 runs AS (
@@ -91,7 +93,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 sets AS (
     SELECT doc_id,
-           list_distinct([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS grams
+           list_distinct([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))])
+               AS grams
     FROM texts WHERE len(words) > 0),
 grams AS (SELECT doc_id, len(grams) AS size, unnest(grams) AS gram FROM sets),
 links AS (

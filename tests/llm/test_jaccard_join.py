@@ -5,10 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketflow.llm import queries, sql
+from marketflow.llm import jaccard_join, queries, sql
 from marketflow.llm.components import connected_components
-from marketflow.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
-from marketflow.llm.minhash import Banding, band_hashes, choose_banding
+from marketflow.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from marketflow.llm.minhash import Banding, Similarity, band_hashes, choose_banding
 from tests.llm.support import assert_passed_through, dicts, documents, odd_documents, prose
 from tests.support import assert_matches_sql, rows_of
 
@@ -57,18 +57,29 @@ def test_bands_agree_as_often_as_theory_says():
     assert (one == other).mean() == pytest.approx(0.8**6, abs=0.015)
 
 
-@pytest.mark.parametrize("block_nodes", [512, 16], ids=["whole", "tiled"])
-def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, request, block_nodes):
-    if block_nodes == 16:
-        request.getfixturevalue("no_broadcast"), request.getfixturevalue("small_blocks")
-    copied = [*texts, *[texts[5]] * 80, "TWO \n words"]
-    links, docs, similarity = all_links(copied), documents(spark, copied), Similarity(block_nodes=block_nodes)
+def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, no_broadcast, small_blocks):
+    close = [edited(prose(400, 4), 1 + at % 7, at) for at in range(60)]
+    copied = [*texts, *close, *close[:5], *[texts[5]] * 80, "TWO \n words"]
+    links, docs, similarity = all_links(copied), documents(spark, copied), Similarity(block_nodes=16)
     classes = lowest_connected(len(copied), links)
     counts = np.bincount([end for link in links for end in link[:2]], minlength=len(copied))
     assert rows_of(similarity_classes(docs, similarity)) == list(zip(range(len(copied)), classes, counts))
     assert rows_of(drop_near_duplicates(docs, similarity), "doc_id") == [(one,) for one in sorted(set(classes))]
 
 
+def test_a_flood_of_close_copies_needs_no_tiles(spark, monkeypatch):
+    verify_tiles, tile_rows = jaccard_join.verify_tiles, []
+
+    def counted(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return verify_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counted)
+    docs = documents(spark, [f"{prose(200, 0)} {at}" for at in range(3000)])
+    assert set(rows_of(similarity_classes(docs), "class_id", "n_links")) == {(0, 2999)}
+    assert tile_rows == [0]
+
+
 def test_each_pair_is_listed_once_with_its_exact_similarity(spark, texts):
     links = all_links(texts)
     assert rows_of(similar_pairs(documents(spark, texts), Similarity(block_nodes=16))) == links

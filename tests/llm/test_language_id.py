@@ -53,7 +53,8 @@ def test_mixed_text_is_cut_into_spans(spark, model):
 def test_a_stray_word_makes_a_span_only_if_its_script_forces_one(spark, model):
     around = prose(20, 1, LETTERS["first"])
     texts = [f"{around} {stray} {around}" for stray in ("kl", "ωω", "мир")]
-    spans = [[span["lang"] for span in row["spans"]] for row in dicts(identify_languages(documents(spark, texts), model))]
+    rows = dicts(identify_languages(documents(spark, texts), model))
+    spans = [[span["lang"] for span in row["spans"]] for row in rows]
     assert spans == [["first"], ["first", "greek", "first"], ["first"]]
 
 

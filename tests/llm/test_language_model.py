@@ -79,7 +79,8 @@ def test_averaged_shards_learn_a_distant_dependency_however_the_input_is_split(s
 
 
 def test_the_job_matches_sql_and_its_model_keeps_up_with_the_unigrams(spark, sample):
-    scores = assert_matches_sql(queries.language_model_scores(spark, sample), sql.UNIGRAM_SCORES_SQL, sample).to_pandas()
+    result = queries.language_model_scores(spark, sample)
+    scores = assert_matches_sql(result, sql.UNIGRAM_SCORES_SQL, sample).to_pandas()
     held_out = scores[scores.held_out]
     assert np.isfinite(scores.score).all() and (scores.score < 0).all()
     assert held_out.score.sum() > 1.05 * held_out.base_score.sum()

@@ -72,7 +72,8 @@ def test_pseudonyms_differ_but_keep_format_and_validity(pseudonyms):
             assert int("".join(str(int(c, 36)) for c in (new[4:] + new[:4]).replace(" ", ""))) % 97 == 1
     assert ipaddress.ip_address(pseudonyms["192.0.2.17"])
     assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", pseudonyms["078-05-1120"])
-    assert pseudonyms["+44 20 7946 0958"].startswith("+44") and pseudonyms["Jo.Müller+7@mail.example.com"][-4:] == ".com"
+    assert pseudonyms["+44 20 7946 0958"].startswith("+44")
+    assert pseudonyms["Jo.Müller+7@mail.example.com"].endswith(".com")
 
 
 def test_a_value_stays_linked_across_notations(pseudonyms):

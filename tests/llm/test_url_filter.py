@@ -50,7 +50,8 @@ def test_ranks_are_personalised_pagerank_also_around_a_hub(spark, small_blocks,
     linked[0, :] = linked[:, 1] = True
     np.fill_diagonal(linked, False)
     links = spark.createDataFrame([(str(a), str(b)) for a, b in np.argwhere(linked)], "source STRING, target STRING")
-    seeds = spark.createDataFrame([("0", True), ("5", True), ("5", True), ("1", False), (None, True), ("2", None)], SEEDS)
+    listed = [("0", True), ("5", True), ("5", True), ("1", False), (None, True), ("2", None)]
+    seeds = spark.createDataFrame(listed, SEEDS)
     ranks = propagate(links, seeds, iterations=7).toPandas().astype({"host": int}).sort_values("host")
     for name, edges, origins in (("trust", linked, [0, 5]), ("distrust", linked.T, [1])):
         expected = start = np.isin(np.arange(100), origins).astype(float)
@@ -75,8 +76,8 @@ def test_pointing_to_blocked_hosts_blocks_and_being_pointed_to_does_not(spark):
     ]
     pages += [dict(page_id=7, url="http://farm.org/fr/"), pages[0], dict(page_id=8, html="<a " * 100_000), {}]
     listed = [("portal.org", True), ("spam.org", False), ("both.org", True), ("both.org", False)]
-    judged = judge_urls(with_working_names(table(spark, "pages", pages)), spark.createDataFrame(listed, SEEDS), URL_RULES)
-    rows = dicts(judged, "page_id")
+    seeds = spark.createDataFrame(listed, SEEDS)
+    rows = dicts(judge_urls(with_working_names(table(spark, "pages", pages)), seeds, URL_RULES), "page_id")
     assert [row["page_id"] for row in rows if row["verdict"] == "block"] == [2, 3, 4, 6]
     assert [row["page_id"] for row in rows if row["verdict"] == "allow"] == [0, 0, 1, 5, 7, 8, None]
     assert_passed_through(rows)
