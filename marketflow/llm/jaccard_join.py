@@ -41,7 +41,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linked = _classified(docs, similarity, closeness=similarity.threshold).where("keeper IS NOT NULL")
     fates = aggregate(linked, [F.col("row_key").alias(key)], stays="bool_or(row_key = keeper.row_key)", rows="count(*)")
     fates, keyed = checkpoint(fates.where("NOT stays OR rows > 1")), docs.withColumn(key, row_key())
-    single = keyed.join(fates.select(key), key, "left_anti").drop(key)
+    # Hashing the few keys spares the texts a sort.
+    single = keyed.join(fates.select(key).hint("shuffle_hash"), key, "left_anti").drop(key)
     if fates.where("stays").isEmpty():
         return single
     repeated = keyed.join(fates.where("stays").select(key), key, "left_semi")
