@@ -75,7 +75,8 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: Limits
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     texts = docs.select(row_key(host), F.xxhash64(host), F.xxhash64("text"), F.length("text"), F.split("text", "\n"))
     texts = texts.toDF("row_key", "host", "body", "text_chars", "lines")
-    lines = texts.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)").where(r"line RLIKE r'\S'")
+    # For a plain explode Spark would split every text twice more, just to see that it has lines.
+    lines = texts.selectExpr("*", "posexplode_outer(lines) AS (position, line)").where(r"line RLIKE r'\S'")
     chars = "named_struct('line', length(line), 'text', text_chars) AS chars"
     return lines.selectExpr("row_key", "host", "body", "position", chars, f"xxhash64(host, {_NORMAL_LINE}) AS line")
 
