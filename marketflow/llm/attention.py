@@ -7,13 +7,15 @@ layer, both with residual connections. Its softmax has two levels, first a class
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from marketflow.llm.words import offsets, positions, ranges
 
+# Only logits beyond this are shifted by their maximum before a softmax, for that is slow and seldom needed.
 _SAFE_LOGIT = 60.0
 
 
@@ -80,74 +82,68 @@ class Network:
         network = cls(shape, bounds, np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
         arrays, class_counts = network._arrays, np.add.reduceat(counts, bounds[:-1])
         arrays["distance"][:] = -np.log1p(np.arange(len(arrays["distance"])))
-        arrays["classes"][: len(class_counts), 0] = np.log(class_counts / counts.sum())
-        arrays["members"][:, 0] = np.log(counts / np.repeat(class_counts, np.diff(bounds)))
+        arrays["classes"][: len(class_counts), 0] = np.log2(class_counts / counts.sum())
+        arrays["members"][:, 0] = np.log2(counts / np.repeat(class_counts, np.diff(bounds)))
         return network
 
     def log_probabilities(self, windows: np.ndarray, gradient: "Network | None" = None) -> np.ndarray:
         """The natural log-probability of each scored symbol of the windows, and 0 for padding.
 
-        A `gradient` whose weights are zero receives the derivatives of the negated sum.
+        A `gradient` whose weights are zero receives the derivatives of the negated sum. Arrays are overwritten as
+        soon as they have served, since the time goes into moving them through the processor's cache.
         """
         arrays, context, width = self._arrays, self.shape.context, self.shape.width
-        inputs = windows[:, :-1].astype(np.intp)
+        inputs, by_window = windows[:, :-1].astype(np.intp), (len(windows), self.shape.stride, -1)
         seen = arrays["embedding"].take(inputs, axis=0)
-        own = seen[:, context:].reshape(-1, width)
+        own, keys = seen[:, context:].reshape(-1, width), _transposed(seen)
         # With one head, queries and keys meet only in this product, and values can be projected after mixing.
         pairing = arrays["query"] @ arrays["key"].T / math.sqrt(width)
-        queries, keys = (own @ pairing).reshape(len(windows), -1, width), _transposed(seen)
-        attention, visible = queries @ keys, self._distances >= 0
-        if _may_overflow(attention):
-            attention = np.where(visible, attention, -np.inf)
-            attention -= attention.max(axis=2, keepdims=True)
-        np.exp(attention, out=attention)
-        attention *= np.where(visible, np.exp(arrays["distance"][self._distances]), 0)
-        attention /= _row_sums(attention)
+        queries = (own @ pairing).reshape(by_window)
+        attention = self._attend(queries, keys)
         mixed = (attention @ seen).reshape(-1, width)
         state = mixed @ arrays["value"]
         state += own
         active = state @ arrays["expand"]
-        gate = (active > 0).astype(active.dtype)
-        active *= gate
+        active *= (gate := active > 0)
         output = active @ arrays["contract"]
         output += state
         # A constant feature, whose weights are the softmax's biases.
         output[:, 0] = 1
 
         slopes = {} if gradient is None else gradient._arrays
-        scores, d_output = self._predict(output, windows[:, context + 1 :].ravel(), slopes)
+        scores = self._predict(output, windows[:, context + 1 :].ravel(), slopes).reshape(len(windows), -1)
         if gradient is None:
-            return scores.reshape(len(windows), -1)
+            return scores
 
-        d_output[:, 0] = 0
-        slopes["contract"][:] = active.T @ d_output
-        d_active = d_output @ _transposed(arrays["contract"])
+        d_state = output
+        d_state[:, 0] = 0
+        np.matmul(active.T, d_state, out=slopes["contract"])
+        d_active = np.matmul(d_state, _transposed(arrays["contract"]), out=active)
         d_active *= gate
-        slopes["expand"][:] = state.T @ d_active
-        d_state = d_active @ _transposed(arrays["expand"])
-        d_state += d_output
-        slopes["value"][:] = mixed.T @ d_state
-        d_mixed = (d_state @ _transposed(arrays["value"])).reshape(queries.shape)
+        np.matmul(state.T, d_active, out=slopes["expand"])
+        d_state += np.matmul(d_active, _transposed(arrays["expand"]), out=state)
+        np.matmul(mixed.T, d_state, out=slopes["value"])
+        d_mixed = np.matmul(d_state, _transposed(arrays["value"]), out=state).reshape(by_window)
         d_logits = d_mixed @ keys
-        d_logits -= _row_sums(d_mixed * mixed.reshape(queries.shape))
+        d_logits -= _row_sums(d_logits * attention)
         d_logits *= attention
         np.add.at(slopes["distance"], self._distances.ravel(), d_logits.sum(axis=0).ravel())
-        d_queries = (d_logits @ seen).reshape(-1, width)
+        d_queries = np.matmul(d_logits, seen, out=mixed.reshape(by_window)).reshape(-1, width)
         d_pairing = own.T @ d_queries / math.sqrt(width)
         slopes["query"][:], slopes["key"][:] = d_pairing @ arrays["key"], d_pairing.T @ arrays["query"]
-        d_state += d_queries @ _transposed(pairing)
-        d_seen = attention.mT @ d_mixed
-        d_seen += d_logits.mT @ queries
-        d_seen[:, context:] += d_state.reshape(queries.shape)
+        d_seen = np.matmul(attention.mT, d_mixed, out=seen)
+        d_seen += np.matmul(d_logits.mT, queries, out=keys.reshape(seen.shape))
+        d_state += np.matmul(d_queries, _transposed(pairing), out=state)
+        d_seen[:, context:] += d_state.reshape(by_window)
         _add_rows(slopes["embedding"], inputs, d_seen)
-        return scores.reshape(len(windows), -1)
+        return scores
 
     def train(self, batches: Iterable[tuple[np.ndarray, float]]) -> None:
         """Take one Adam step for each batch of windows, at the learning rate that comes with it."""
         slopes, momentum, variance = np.zeros((3, len(self.weights)), np.float32)
         gradient = Network(self.shape, self.class_bounds, slopes)
         for step, (windows, rate) in enumerate(batches, 1):
-            slopes[:] = 0
+            slopes.fill(0)
             self.log_probabilities(windows, gradient)
             # This trace keeps the moments of unused symbols out of the slow subnormal range.
             slopes += 1e-9
@@ -157,74 +153,102 @@ class Network:
             variance += np.square(slopes, out=slopes)
             spread = np.sqrt(variance, out=slopes)
             spread += 1
-            spread /= rate * math.sqrt(1 - 0.99**step)
-            self.weights -= np.divide(momentum, spread, out=spread)
+            change = np.divide(momentum, spread, out=spread)
+            change *= rate * math.sqrt(1 - 0.99**step)
+            self.weights -= change
+
+    def _attend(self, queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How much each scored position of each window looks at each position up to itself."""
+        attention = queries @ keys
+        if attention.max() > _SAFE_LOGIT or attention.min() < -_SAFE_LOGIT:
+            attention = np.where(self._distances >= 0, attention, -np.inf)
+            attention -= attention.max(axis=2, keepdims=True)
+        np.exp(attention, out=attention)
+        attention *= np.exp(self._arrays["distance"]).take(self._distances) * (self._distances >= 0)
+        attention /= _row_sums(attention)
+        return attention
 
-    def _predict(self, output: np.ndarray, targets: np.ndarray, slopes: dict) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log-probabilities and, if there are `slopes` to fill, the derivatives by the output."""
-        order, back = np.argsort(targets, kind="stable"), np.empty(len(targets), np.intp)
+    def _predict(self, output: np.ndarray, targets: np.ndarray, slopes: dict) -> np.ndarray:
+        """The targets' log-probabilities. If there are `slopes` to fill, `output` is replaced by its derivatives."""
+        order, back = targets.argsort(kind="stable"), np.empty(len(targets), np.intp)
         back[order] = np.arange(len(targets))
         # In this order each class's targets lie together, and the padding comes last.
-        states, symbols = output.take(order, axis=0), targets.take(order).astype(np.intp)
-        symbols = symbols[: np.searchsorted(symbols, self.shape.symbols)]
-        all_classes = np.array([0, len(self.class_bounds) - 1])
-        levels = {"classes": (self._classes.take(symbols), all_classes), "members": (symbols, self.class_bounds)}
-        (scores, d_states), (more_scores, more_d_states) = (
-            _choose(states, *level, self._arrays[name], slopes.get(name)) for name, level in levels.items()
-        )
-        return (scores + more_scores).take(back), (d_states + more_d_states).take(back, axis=0) if slopes else None
+        symbols = targets.take(order).astype(np.intp)
+        edges = symbols.searchsorted(self.class_bounds)
+        count, scores = edges[-1], np.zeros(len(targets), output.dtype)
+        states, classes = output.take(order[:count], axis=0), self._classes.take(symbols[:count])
+        levels = {
+            "classes": _Level(classes, np.array([0, len(edges) - 1]), np.array([0, count])),
+            "members": _Level(symbols[:count], self.class_bounds, edges),
+        }
+        both_ways, d_states = (states, _transposed(states)), np.empty_like(output)
+        for (name, level), d_own in zip(levels.items(), (output, d_states)):
+            scores[:count] += _choose(*both_ways, level, self._arrays[name], slopes.get(name), d_own)
+        if slopes:
+            d_states[count:] = 0
+            d_states[:count] += output[:count]
+            d_states.take(back, axis=0, out=output, mode="clip")
+        return scores.take(back) * math.log(2)
 
 
-def _choose(
-    states: np.ndarray, choices: np.ndarray, bounds: np.ndarray, weights: np.ndarray, slopes: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """A softmax within each group of options between two `bounds`: the log-probabilities of the sorted `choices`.
+class _Level(NamedTuple):
+    """Sorted choices. Those between two `edges` are made among the options between the matching two `bounds`."""
+
+    choices: np.ndarray
+    bounds: np.ndarray
+    edges: np.ndarray
+
 
-    If `slopes` for the weights are to be filled, the derivatives by the states are returned too.
+def _choose(
+    states: np.ndarray,
+    columns: np.ndarray,
+    level: _Level,
+    weights: np.ndarray,
+    slopes: np.ndarray | None,
+    d_states: np.ndarray,
+) -> np.ndarray:
+    """The log2-probabilities of a level's choices, from logits in bits. With `slopes`, it fills `d_states` too.
+
+    `columns` are the transposed states. One array holds a block of logits for each group, with a row per option.
     """
-    edges = np.searchsorted(choices, bounds)
-    starts = offsets(np.repeat(np.diff(edges), np.diff(bounds)))
-    picks = (starts[:-1] - np.repeat(edges[:-1], np.diff(bounds))).take(choices) + np.arange(len(choices))
-    # One array holds a block for each group, with a row per option and a column per state.
-    odds, cuts = np.empty(starts[-1], states.dtype), zip(bounds.tolist(), edges.tolist(), starts[bounds].tolist())
+    choices, bounds, edges = level
+    counts = edges[1:] - edges[:-1]
+    starts = np.array([0, *accumulate((counts * (bounds[1:] - bounds[:-1])).tolist())])
+    picks = choices * counts.repeat(counts) + (starts[:-1] - bounds[:-1] * counts - edges[:-1]).repeat(counts)
+    picks += np.arange(len(picks))
+    odds, totals = np.empty(starts[-1], states.dtype), np.empty(len(states), states.dtype)
     groups = [
         (slice(low, high), slice(first, end), odds[start:stop].reshape(high - low, end - first))
-        for (low, first, start), (high, end, stop) in pairwise(cuts)
+        for (low, first, start), (high, end, stop) in pairwise(zip(bounds.tolist(), edges.tolist(), starts.tolist()))
     ]
     for options, rows, block in groups:
-        np.matmul(weights[options], states[rows].T, out=block)
-    if _may_overflow(odds):
+        np.matmul(weights[options], columns[:, rows], out=block)
+    chosen, ones = odds.take(picks), np.ones(len(weights), states.dtype)
+    if odds.max() > _SAFE_LOGIT or chosen.min() < -_SAFE_LOGIT:
         for _, _, block in groups:
             block -= block.max(axis=0)
-    scores, chosen = np.zeros(len(states), states.dtype), odds.take(picks)
-    np.exp(odds, out=odds)
-    totals = np.concatenate([np.add.reduce(block) for _, _, block in groups])
-    scores[: len(choices)] = chosen - np.log(totals)
-    if slopes is None:
-        return scores, None
-    d_states = np.zeros_like(states)
-    odds[picks] -= totals
+        chosen = odds.take(picks)
     for options, rows, block in groups:
-        block /= totals[rows]
-        np.dot(block, states[rows], out=slopes[options])
-        np.dot(block.T, weights[options], out=d_states[rows])
-    return scores, d_states
-
-
-def _may_overflow(logits: np.ndarray) -> bool:
-    """Whether a softmax needs its logits shifted by their maximum, which is slow and seldom the case."""
-    return logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT
+        np.matmul(ones[options], np.exp2(block, out=block), out=totals[rows])
+    if slopes is not None:
+        np.subtract.at(odds, picks, totals)
+        scales = math.log(2) / totals
+        for options, rows, block in groups:
+            block *= scales[rows]
+            np.matmul(block, states[rows], out=slopes[options])
+            np.matmul(block.T, weights[options], out=d_states[rows])
+    return chosen - np.log2(totals)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A transposed copy, which multiplies several times faster than a transposed view."""
-    return np.ascontiguousarray(matrices.mT)
+    return matrices.mT.copy()
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, as one matrix product because NumPy reduces short rows slowly."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
+    """Each value replaced by the sum of its row. NumPy sums and broadcasts short rows slowly, but multiplies fast."""
+    size = values.shape[-1]
+    return np.matmul(values.reshape(-1, size), np.ones((size, size), values.dtype)).reshape(values.shape)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -13,7 +13,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from marketflow.llm.attention import Architecture, Network
 from marketflow.llm.subwords import END, ID_TYPE, subword_ids
@@ -22,7 +21,7 @@ from marketflow.operators.frames import aggregate, with_columns
 from marketflow.session import checkpoint
 
 _SMOOTHING = 0.1
-_SCORING_WINDOWS = 320
+_SCORING_WINDOWS = 640
 
 
 @dataclass(frozen=True)
@@ -165,4 +164,4 @@ def _batches(windows: np.ndarray, shape: Architecture, schedule: Schedule) -> It
     cuts = range(schedule.batch_windows, len(windows), schedule.batch_windows)
     batches = [rows for _ in range(passes) for rows in np.split(random.permutation(len(windows)), cuts)]
     for step, rows in enumerate(batches):
-        yield windows[rows], schedule.learning_rate * (1 - step / len(batches))
+        yield windows.take(rows, axis=0), schedule.learning_rate * (1 - step / len(batches))
