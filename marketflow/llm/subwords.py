@@ -20,8 +20,8 @@ END = np.iinfo(ID_TYPE).max
 # Words are encoded one by one, and very long ones in pieces because BPE takes quadratic time.
 _PIECES = " ?[^ ]{1,100}"
 
-# Each distinct word of a chunk is encoded only once, so larger chunks pay.
-_CHUNK_BYTES = 8 << 20
+# Each distinct word of a chunk is encoded only once, so larger chunks save time, at the cost of memory.
+_CHUNK_BYTES = 4 << 20
 
 
 def subword_ids(spark: SparkSession, text: str, vocabulary_path: str | None = None) -> Column:
