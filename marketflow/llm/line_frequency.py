@@ -42,7 +42,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     `base_failed` says that the text is too short or too repetitive, as null and empty texts always are. `kept` says
     that it is neither that nor depleted.
     """
-    judged = remove_frequent_lines(with_text_statistics(docs), host, limits)
+    judged = _without_lines(with_text_statistics(docs), _removals(docs, host, limits), host, limits)
     failed = f"n_words < {limits.words} OR 100 * n_repeat_words > {limits.repeat_percent} * n_words"
     return with_columns(judged, base_failed=failed, kept=f"NOT ({failed} OR depleted)")
 
@@ -53,10 +53,18 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: Limits
     Equal texts count as one document, so that exact copies and repeated rows don't erase each other. Rows without a
     host form one host. Blank lines stay, a null text stays null, and ids may be null or repeated.
     """
-    key, removed = spare_name(docs, "row_key"), spare_name(docs, "removed")
+    return _without_lines(docs, _removals(docs, host, limits), host, limits)
+
+
+def _removals(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
+    """For each `row_key` that has boilerplate, the positions and sizes of these lines."""
     lines = checkpoint(_hashed_lines(docs, host))
     boilerplate = salted_join(lines, checkpoint(_frequent_lines(lines, limits)), "line", "left_semi", "documents")
-    removals = aggregate(boilerplate, ["row_key"], removed="collect_set(struct(position, chars))")
+    return aggregate(boilerplate, ["row_key"], removed="collect_set(struct(position, chars))")
+
+
+def _without_lines(docs: DataFrame, removals: DataFrame, host: str, limits: Limits) -> DataFrame:
+    key, removed = spare_name(docs, "row_key"), spare_name(docs, "removed")
     joined = docs.withColumn(key, row_key(host)).join(removals.toDF(key, removed), key, "left")
 
     kept_lines = f"transform(array_except(sequence(0, size(lines) - 1), {removed}.position), i -> lines[i])"
