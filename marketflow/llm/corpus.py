@@ -1,10 +1,12 @@
 """The corpus tables, and expressions that the operators share."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators.frames import spare_name
-from marketflow.operators.skew import spread_scan
+from marketflow.operators.skew import estimated_bytes
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -13,6 +15,10 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
 
+# Spark cuts no file finer than the first size, but the work on texts repays a task from the second on.
+_SPLIT_BYTES = 4 << 20
+_TASK_BYTES = 256 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with its declared schema."""
@@ -20,8 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, dealt out to the cores if their files have too few splits."""
-    return spread_scan(read_table(spark, data_dir, "documents"), "doc_id")
+    """All documents, dealt out to the cores if their files are too few and too small to occupy half of them."""
+    docs = read_table(spark, data_dir, "documents")
+    size = estimated_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    if tasks > 2 * math.ceil(size / _SPLIT_BYTES) and tasks > 2 * len(docs.inputFiles()):
+        return docs.repartition(tasks, "doc_id")
+    return docs
 
 
 def is_held_out(folds: int, fold: int) -> Column:
