@@ -5,7 +5,7 @@ model then minimises the non-negative unbiased risk (Kiryo et al., 2017).
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,8 +50,12 @@ class QualityModel:
 def train_quality_model(positives: DataFrame, unlabelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from the `text` of trusted documents and of the corpus at large, which may include them.
 
-    The prior is estimated from all rows, and the weights from up to `sample_rows` of each table. Null and empty texts
-    teach nothing, and repeated rows count each time. If either table has no text, every text gets a score of one half.
+    The prior is estimated from all rows, and the weights from up to `sample_rows` of each table. Each sampled row
+    stands for the rows that rank like it, since a sample with fewer good texts than the prior says would teach the
+    model to pass junk. The result doesn't depend on how the tables are split.
+
+    Null and empty texts teach nothing, and repeated rows count each time. If either table has no text, every text gets
+    a score of one half.
     """
     trusted, others = (
         checkpoint(docs.select(text_features("text").alias("features"))).dropna() for docs in (positives, unlabelled)
@@ -60,8 +64,10 @@ def train_quality_model(positives: DataFrame, unlabelled: DataFrame, sample_rows
     if not all(map(len, samples)):
         return QualityModel((0.0,) * len(FEATURES), 0.0, 0.5)
     ranker = QualityModel(*_minimise(_separation_slopes, *samples), prior=0.5)
-    prior = best_bin_prior(*(_histogram(rows, ranker) for rows in (trusted, others)))
-    return QualityModel(*_minimise(lambda good, mixed: risk_slopes(good, mixed, prior), *samples), prior)
+    histograms = _histogram(trusted, ranker), _histogram(others, ranker)
+    prior = best_bin_prior(*histograms)
+    shares = [sample_shares(rows @ ranker.weights + ranker.bias, counts) for rows, counts in zip(samples, histograms)]
+    return QualityModel(*_minimise(lambda good, mixed: risk_slopes(good, mixed, prior, shares), *samples), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -81,18 +87,28 @@ def best_bin_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float((mixed / good)[np.argmin((mixed + margin) / good)])
 
 
-def risk_slopes(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def sample_shares(log_odds: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """The share of a table that each sampled row stands for. A bin of its histogram goes to the nearest such rows."""
+    own_bins = np.clip((log_odds + _MAX_LOG_ODDS) * _BINS_PER_UNIT, 0, len(histogram) - 1).astype(int)
+    bins, numbers, sampled = np.unique(own_bins, return_inverse=True, return_counts=True)
+    rows = np.add.reduceat(histogram, [0, *((bins[:-1] + bins[1:]) // 2 + 1)])
+    return (rows / sampled)[numbers] / histogram.sum()
+
+
+def risk_slopes(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, shares: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The derivatives of the non-negative risk with respect to the log-odds of both samples.
 
-    The risk is `prior * P(+) + max(0, U(-) - prior * P(-))`, where P and U are the mean logistic losses of the samples
-    under the given label. The second term estimates the loss on negatives. Only overfitting makes it negative, and the
-    slopes then lead back to zero instead.
+    The risk is `prior * P(+) + max(0, U(-) - prior * P(-))`, where P and U are the logistic losses of the samples under
+    the given label, averaged by their rows' `shares`. The second term estimates the loss on negatives. Only overfitting
+    makes it negative, and the slopes then lead back to zero instead.
     """
-    as_negative = prior * _sigmoid(positives) / len(positives)
-    mixed = _sigmoid(unlabelled) / len(unlabelled)
-    if np.logaddexp(0, unlabelled).mean() < prior * np.logaddexp(0, positives).mean():
+    good_shares, mixed_shares = prior * shares[0], shares[1]
+    as_negative, mixed = good_shares * _sigmoid(positives), mixed_shares * _sigmoid(unlabelled)
+    if mixed_shares @ np.logaddexp(0, unlabelled) < good_shares @ np.logaddexp(0, positives):
         return as_negative, -mixed
-    return -prior * _sigmoid(-positives) / len(positives) - as_negative, mixed
+    return -good_shares * _sigmoid(-positives) - as_negative, mixed
 
 
 def _separation_slopes(positives: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +137,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """Up to `limit` rows drawn evenly, which are all of them if there are no more."""
-    drawn = rows.sample(min(1.0, limit / max(rows.count(), 1)), seed=0).limit(limit).toArrow()["features"]
-    values = drawn.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(np.float64)
-    return values[np.lexsort(values.T)]
+    """Up to `limit` distinct rows, drawn by their hashes, which are all of them if there are no more."""
+    lots = rows.selectExpr("features", "xxhash64(features) AS lot")
+    distinct = lots.selectExpr("greatest(approx_count_distinct(lot), 1)").first()[0]
+    drawn = lots.where(f"pmod(lot, {distinct}) < {2 * limit}").distinct().orderBy("lot").limit(limit).toArrow()
+    return drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(np.float64)
 
 
 def _histogram(rows: DataFrame, ranker: QualityModel) -> np.ndarray:

@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketflow.llm import queries
-from marketflow.llm.quality_classifier import best_bin_prior, risk_slopes, score_quality, train_quality_model
+from marketflow.llm.quality_classifier import (
+    best_bin_prior,
+    risk_slopes,
+    sample_shares,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.support import assert_passed_through, dicts, documents, odd_documents, prose
 
 
@@ -32,6 +38,18 @@ def test_junk_and_its_share_are_found_without_one_bad_label(spark, sample_rows):
     assert is_good[:300].mean() >= 0.97 and not is_good[300:].any()
 
 
+def test_the_model_is_the_same_however_the_rows_are_split(spark):
+    good = [prose(80 + at % 50, at) for at in range(200)]
+    tables = documents(spark, good[:100]), documents(spark, good[100:] + ["buy now! " * 40] * 50)
+    one, other = (train_quality_model(*(docs.repartition(parts) for docs in tables), 40) for parts in (1, 7))
+    assert one == other
+
+
+def test_sampled_rows_stand_for_those_that_rank_nearest():
+    histogram = np.bincount([500, 520, 1400, 1500], [1, 3, 2, 4], 2001)
+    assert sample_shares(np.array([10.0, -10.0, 10.0]), histogram) == pytest.approx([0.3, 0.4, 0.3])
+
+
 def test_the_prior_is_the_ratio_in_the_purest_large_tail():
     assert best_bin_prior(np.array([0, 400, 599, 1]), np.array([3000, 2800, 4200, 0])) == pytest.approx(0.7)
 
@@ -39,13 +57,15 @@ def test_the_prior_is_the_ratio_in_the_purest_large_tail():
 @pytest.mark.parametrize("shift, overfitted", [(0, False), (6, True)])
 def test_slopes_follow_the_risk_or_lead_its_negative_part_back_to_zero(shift, overfitted):
     def objective(log_odds: np.ndarray) -> float:
-        on_negatives = np.logaddexp(0, log_odds[5:]).mean() - 0.7 * np.logaddexp(0, log_odds[:5]).mean()
+        on_negatives = shares[1] @ np.logaddexp(0, log_odds[5:]) - 0.7 * shares[0] @ np.logaddexp(0, log_odds[:5])
         assert (on_negatives < 0) == overfitted
-        return -on_negatives if overfitted else 0.7 * np.logaddexp(0, -log_odds[:5]).mean() + on_negatives
+        return -on_negatives if overfitted else 0.7 * shares[0] @ np.logaddexp(0, -log_odds[:5]) + on_negatives
 
+    shares = np.arange(1, 6) / 15, np.arange(1, 8) / 28
     log_odds = np.random.default_rng(0).normal(size=12) + shift * (np.arange(12) < 5)
     numeric = [(objective(log_odds + step) - objective(log_odds - step)) / 2e-6 for step in 1e-6 * np.eye(12)]
-    np.testing.assert_allclose(np.concatenate(risk_slopes(log_odds[:5], log_odds[5:], 0.7)), numeric, atol=1e-7)
+    slopes = risk_slopes(log_odds[:5], log_odds[5:], 0.7, shares)
+    np.testing.assert_allclose(np.concatenate(slopes), numeric, atol=1e-7)
 
 
 def test_odd_rows(spark):
