@@ -2,6 +2,7 @@
 
 All of it is DataFrame operations. Counting shuffles only hashes, first by line and text together, so neither a large
 host nor a ubiquitous line gathers in one task. Texts are shuffled once, by document, and only if they are asked for.
+Depleted texts are also compared with each other, so that near copies don't erase their common text.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.corpus import let, row_key
+from marketflow.llm.near_copies import near_copy_groups
 from marketflow.llm.text_statistics import with_text_statistics
 from marketflow.operators.frames import aggregate, spare_name, with_columns
-from marketflow.operators.skew import lookup, salted_join
+from marketflow.operators.skew import broadcast_if_small, lookup, salted_join
 from marketflow.session import checkpoint
 
 # Lines that differ only in case, spacing or numbers are the same line.
@@ -24,8 +26,9 @@ class Limits:
     """The limits of the quality rules.
 
     A line is boilerplate if it is in more than `line_documents` of a host's documents and in more than `line_share`
-    of them. A document that loses lines is depleted if it keeps fewer than `kept_chars` characters or less than
-    `kept_share` of them. Whatever its lines, it needs `words` words, and at most `repeat_percent` of them repeated.
+    of them, or in more than `always_documents` however large the host is. A document that loses lines is depleted if
+    it keeps fewer than `kept_chars` characters or less than `kept_share` of them. Whatever its lines, it needs `words`
+    words, and at most `repeat_percent` of them repeated.
     """
 
     line_documents: int = 3
@@ -34,6 +37,7 @@ class Limits:
     kept_share: float = 0.3
     words: int = 50
     repeat_percent: int = 50
+    always_documents: int = 5
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -43,7 +47,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     that it is neither that nor depleted.
     """
     judged = _without_lines(with_text_statistics(docs), _removals(docs, host, limits), host, limits)
-    failed = f"n_words < {limits.words} OR 100 * n_repeat_words > {limits.repeat_percent} * n_words"
+    failed = _base_failed(limits)
     return with_columns(judged, base_failed=failed, kept=f"NOT ({failed} OR depleted)")
 
 
@@ -52,6 +56,10 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: Limits
 
     Equal texts count as one document, so that exact copies and repeated rows don't erase each other. Rows without a
     host form one host. Blank lines stay, a null text stays null, and ids may be null or repeated.
+
+    Of a host's near copies that would be depleted, one stays: that with the lowest id, preferring those that are
+    neither short nor repetitive. It loses only the lines that are boilerplate with its group counted as one document,
+    and none if even that would deplete it.
     """
     return _without_lines(docs, _removals(docs, host, limits), host, limits)
 
@@ -59,8 +67,41 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: Limits
 def _removals(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     """For each `row_key` that has boilerplate, the positions and sizes of these lines."""
     lines = checkpoint(_hashed_lines(docs, host))
-    boilerplate = salted_join(lines, checkpoint(_frequent_lines(lines, limits)), "line", "left_semi", "documents")
-    return aggregate(boilerplate, ["row_key"], removed="collect_set(struct(position, chars))")
+    boilerplate = salted_join(lines, checkpoint(_frequent_lines(lines, limits)), "line", "inner", "documents")
+    removed = "collect_set(struct(position, chars, line, excess))"
+    removals = checkpoint(aggregate(boilerplate, ["row_key"], removed=removed))
+    depleted = _distinct_texts(docs, removals.where(_depleted("removed", limits)), host, limits)
+    joined = removals.join(_keepers(depleted), "row_key", "left")
+    spared = with_columns(joined, removed="filter(removed, one -> own IS NULL OR NOT array_contains(own, one.line))")
+    return spared.where(f"own IS NULL OR (size(removed) > 0 AND NOT ({_depleted('removed', limits)}))").drop("own")
+
+
+def _distinct_texts(docs: DataFrame, removals: DataFrame, host: str, limits: Limits) -> DataFrame:
+    """A `node` for each distinct text of a host among the `removals`, with the `best` of its rows."""
+    keyed = docs.select(row_key(host), "doc_id", F.xxhash64(host), "text").toDF("row_key", "doc_id", "host", "text")
+    rows = with_text_statistics(keyed.join(broadcast_if_small(removals), "row_key"))
+    best = f"min(struct({_base_failed(limits)} AS failed, doc_id IS NULL AS unnamed, doc_id, row_key))"
+    key = ["host", F.xxhash64("host", "text").alias("node")]
+    return checkpoint(aggregate(rows, key, best=best, text="first(text)", removed="first(removed)"))
+
+
+def _keepers(depleted: DataFrame) -> DataFrame:
+    """The `row_key` that stays of each group of near copies, and the `own` lines that only they make frequent."""
+    members = depleted.drop("text").join(near_copy_groups(depleted.select("node", "host", "text")), "node")
+    lines = members.selectExpr("root", "node", "inline(removed)")
+    counted = aggregate(lines, ["root", "line", "excess"], members="count(DISTINCT node)")
+    own = aggregate(counted, ["root"], own="collect_list(IF(members - 1 >= excess, line, NULL))")
+    return checkpoint(aggregate(members, ["root"], row_key="min(best).row_key").join(own, "root").drop("root"))
+
+
+def _base_failed(limits: Limits) -> str:
+    return f"n_words < {limits.words} OR 100 * n_repeat_words > {limits.repeat_percent} * n_words"
+
+
+def _depleted(removed: str, limits: Limits) -> str:
+    lost_chars = f"aggregate({removed}.chars, 0L, (total, chars) -> total + chars.line + 1)"
+    all_chars = f"get({removed}, 0).chars.text"
+    return f"{all_chars} - {lost_chars} < greatest({limits.kept_chars}, {limits.kept_share} * {all_chars})"
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame, host: str, limits: Limits) -> DataFrame:
@@ -69,14 +110,11 @@ def _without_lines(docs: DataFrame, removals: DataFrame, host: str, limits: Limi
 
     kept_lines = f"transform(array_except(sequence(0, size(lines) - 1), {removed}.position), i -> lines[i])"
     clean_text = let("lines", r"split(text, '\n')", rf"array_join({kept_lines}, '\n')")
-    lost_chars = f"aggregate({removed}.chars, 0L, (total, chars) -> total + chars.line + 1)"
-    all_chars = f"{removed}[0].chars.text"
-    least_chars = f"greatest({limits.kept_chars}, {limits.kept_share} * {all_chars})"
     return with_columns(
         joined,
         clean_text=f"IF({removed} IS NULL, text, {clean_text})",
         n_removed_lines=f"BIGINT(coalesce(array_size({removed}), 0))",
-        depleted=f"{removed} IS NOT NULL AND {all_chars} - {lost_chars} < {least_chars}",
+        depleted=f"{removed} IS NOT NULL AND {_depleted(removed, limits)}",
     ).drop(key, removed)
 
 
@@ -90,7 +128,10 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
+    """Each boilerplate `line`, its number of `documents`, and their `excess` over what its host allows."""
     hosts = checkpoint(aggregate(lines, ["host"], host_documents="count(DISTINCT body)"))
     counted = aggregate(lines, ["host", "line"], documents="count(DISTINCT body)")
-    shared = lookup(counted.where(f"documents > {limits.line_documents}"), hosts, "host", "inner")
-    return shared.where(f"documents > {limits.line_share} * host_documents").select("line", "documents")
+    fewest = min(limits.line_documents, limits.always_documents)
+    shared = lookup(counted.where(f"documents > {fewest}"), hosts, "host", "inner")
+    allowed = f"least(greatest({fewest}, floor({limits.line_share} * host_documents)), {limits.always_documents})"
+    return shared.selectExpr("line", "documents", f"BIGINT(documents - {allowed}) AS excess").where("excess > 0")
