@@ -7,11 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marketflow.models import lstm
 from marketflow.models.early_stopping import EarlyStopping
 from marketflow.operators.metrics import error_metrics
 from marketflow.plans.analysis.sql import CLOSES
-from marketflow.plans.forecasting import features, recurrent, sequences, sql
+from marketflow.plans.forecasting import features, network_training, recurrent, sequences, sql
+from marketflow.plans.forecasting.search import trial_random
+from marketflow.plans.forecasting.training_set import TrainingSet, block_examples
 from marketflow.session import BLOCK_ROWS
+from marketflow.sources.inputs import read_bars
 from marketflow.sources.store import Store
 from marketflow.streaming.forecasts import forecast_monitor_stream
 from marketflow.streaming.sql import MONITORED_CLOSES_SQL
@@ -199,3 +203,40 @@ def test_network_tuning_draws_from_its_space_and_keeps_the_best(spark, staged, o
     assert trials["learning_rate"].between(1e-4, 1e-2).all()
     models = Store(spark, output_dir).read("models")
     assert dict(rows_of(models, "ticker", "val_loss")) == trials.groupby("ticker")["val_loss"].min().to_dict()
+
+
+def test_a_network_is_trained_once_however_often_it_is_read(spark, staged, output_dir):
+    data = TrainingSet.build(Store(spark, output_dir), read_bars(spark, staged))
+    starts = spark.sparkContext.accumulator(0)
+
+    def choose(_random: np.random.Generator) -> tuple[list[int], float]:
+        starts.add(1)
+        return [4], 0.01
+
+    networks = network_training.NetworkTrainer(data.scaler, choose, EarlyStopping(1), 1).train(data.blocks, range(1))
+    assert networks.select("ticker").count() == networks.where("val_loss >= 0").count() == len(TRAINABLE)
+    assert starts.value == len(TRAINABLE)
+
+
+def test_training_while_validating_matches_one_epoch_after_another(spark, staged, output_dir):
+    data = TrainingSet.build(Store(spark, output_dir), read_bars(spark, staged), 130)
+    stopping = EarlyStopping(max_epochs=5, patience=2)
+    trainer = network_training.NetworkTrainer(data.scaler, lambda _random: ([4], 0.1), stopping, 1)
+    blocks = [row.asDict() | {"cells": np.array(row["cells"])} for row in data.blocks.union().collect()]
+    networks = trainer.train(data.blocks, range(1)).collect()
+    assert sorted(network["ticker"] for network in networks) == sorted(TRAINABLE)
+    for network in networks:
+        ticker = network["ticker"]
+        parts = {row["block"]: block_examples(row, data.scaler) for row in blocks if row["ticker"] == ticker}
+        weights, val_losses = [lstm.first_weights([4], trial_random(1, ticker, 0))], []
+        while not stopping.is_done(val_losses):
+            copies = [
+                lstm.train_epoch(*training, weights[-1], [4], 0.1, trial_random(1, ticker, 0, len(weights), block))[0]
+                for block, (training, _) in parts.items()
+            ]
+            shares = [len(training.labels) for training, _ in parts.values()]
+            weights.append(np.average(copies, axis=0, weights=shares).astype(np.float32))
+            errors = [lstm.predict(held.windows, weights[-1], [4]) - held.labels for _, held in parts.values()]
+            val_losses.append(np.mean(np.concatenate(errors) ** 2))
+        assert network["val_losses"] == pytest.approx(val_losses, rel=1e-6)
+        np.testing.assert_allclose(network["weights"], weights[1 + np.argmin(val_losses)], atol=1e-6)

@@ -92,6 +92,16 @@ def test_a_network_starts_by_predicting_no_change_and_learns_nothing_from_a_cons
     assert squared_error == 0 and np.array_equal(trained, weights)
 
 
+def test_a_batch_leaves_no_trace_in_the_next():
+    random, units = np.random.default_rng(5), (3, 2)
+    windows, labels = examples_of(random_walk(200, 1))
+    weights = random.normal(scale=0.3, size=len(lstm.first_weights(units, random)))
+    alone = np.concatenate([lstm.predict(window[None], weights, units) for window in windows])
+    np.testing.assert_allclose(lstm.predict(windows, weights, units), alone, rtol=1e-12)
+    _, squared_error = lstm.train_epoch(windows, labels, weights, units, 0, random)
+    assert squared_error == pytest.approx(np.sum((alone - labels) ** 2), rel=1e-9)
+
+
 def test_training_stops_without_a_strictly_lower_loss_or_at_the_limit():
     stopping = EarlyStopping(max_epochs=5, patience=2)
     assert [stopping.is_done([3, 1, 2, 1][:epochs]) for epochs in range(5)] == [False] * 4 + [True]

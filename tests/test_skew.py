@@ -104,3 +104,8 @@ def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, smal
     new = absent_rows(spark.sql(f"SELECT explode(array({known}L, -9L)) AS bar_id"), stored, ["bar_id"])
     assert rows_of(new) == [(-9,)]
     assert f"LessThanOrEqual(bar_id,{known})" in plan_of(new) and "BroadcastHashJoin LeftSemi" in plan_of(new)
+
+
+def test_the_blocks_of_a_key_each_get_a_task_of_their_own(spark):
+    blocks = skew.spread_blocks(spark.range(8).selectExpr("'hot' AS name", "id AS block"), ["name"])
+    assert len(set(rows_of(blocks.selectExpr("spark_partition_id() AS task")))) == 8
