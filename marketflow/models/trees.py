@@ -1,15 +1,137 @@
 """Bagged regression trees, grown to full depth with exact splits on all features."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 # Trees are grown side by side, as many as keep the working arrays at about this length.
 _SAMPLES_AT_ONCE = 30_000
 
-# The gain of a cut between equal values or past a node's end, and the marks of samples that go on to a child.
+# The gain of a cut between equal values or past a node's end.
 _NO_CUT = -1
-_LEFT, _RIGHT = 1, 2
+
+# The marks of the samples that go on to a left and to a right child. The others are marked 0.
+_SIDES = np.array([[1], [2]], np.int8)
+
+
+class _Splits(NamedTuple):
+    """Per node: whether it has a cut, the best one's feature and threshold, and how many samples lie left of it."""
+
+    possible: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_size: np.ndarray
+
+
+class _Grower:
+    """The sorted features and the working arrays that all batches of up to `trees` trees of a forest share.
+
+    A sample is a row that a tree has drawn, numbered `tree * rows + row`. `order[f]` lists the samples of a level's
+    nodes, which have the `sizes`, node by node and each node sorted by feature f.
+    """
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, queries: np.ndarray, trees: int):
+        rows, ascending = len(labels), features.T.argsort(kind="stable")
+        self.ascending = np.hstack([ascending + tree * rows for tree in range(trees)]).copy()
+
+        # A value's rank is its first place in the sorted column. Ranks take far less room in the cache than values.
+        self.columns = np.take_along_axis(features.T, ascending, axis=1).copy()
+        ranks = np.array([column.searchsorted(values) for column, values in zip(self.columns, features.T)])
+        self.ranks = np.tile(ranks.astype(np.min_scalar_type(rows)), trees)
+        self.labels, self.asked, self.queries = np.tile(labels, trees), np.tile(queries.T, trees).copy(), len(queries)
+
+        # A sample's centred label and its weight make one complex number, so one look-up and running sum serve both.
+        self.pairs, self.sums = np.empty((2, trees * rows), complex)
+        self.gains, self.side = np.empty(self.ranks.size), np.empty(trees * rows, np.int8)
+        self.orders = np.empty(self.ranks.size, np.intp)
+
+    def predict(self, counts: np.ndarray) -> np.ndarray:
+        """Predictions by tree and query for one batch of trees."""
+        weight, drawn, sizes = counts.ravel().astype(float), counts.ravel() > 0, np.count_nonzero(counts, axis=1)
+        self.pairs.imag[: len(weight)] = weight
+        order = self._by_feature(self.orders, sizes.sum())
+        for samples, ascending in zip(order, self.ascending[:, : len(weight)]):
+            _at(ascending, _at(drawn, ascending).nonzero()[0], samples)
+
+        predictions = np.empty(len(counts) * self.queries)
+        waiting, reached = np.arange(len(predictions)), np.arange(len(counts)).repeat(self.queries)
+        while True:
+            mean, splits = self._best_splits(weight, order, sizes)
+            goes_on = _at(splits.possible, reached)
+            if not goes_on.all():
+                arrived, others = (~goes_on).nonzero()[0], goes_on.nonzero()[0]
+                predictions[_at(waiting, arrived)] = _at(mean, _at(reached, arrived))
+                waiting, reached = _at(waiting, others), _at(reached, others)
+            if not len(waiting):
+                return predictions.reshape(len(counts), self.queries)
+
+            values = _at(self.asked, _at(splits.feature * self.asked.shape[1], reached) + waiting)
+            child = reached + len(sizes) * (values > _at(splits.threshold, reached))
+            visited = np.zeros(2 * len(sizes), bool)
+            visited[child] = True
+            reached = _at(visited.cumsum() - 1, child)
+            order, sizes = self._next_level(order, sizes, splits, visited)
+
+    def _best_splits(self, weight: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, _Splits]:
+        """Per node: its mean label, and the split that removes most squared error."""
+        ends = sizes.cumsum()
+        starts, lasts = ends - sizes, ends - 1
+        weights, labels = _at(weight, order[0]), _at(self.labels, order[0])
+        totals = np.add.reduceat(weights, starts)
+        mean = np.add.reduceat(weights * labels, starts) / totals
+        varies = _varies(labels, starts, lasts)
+        labels -= mean.repeat(sizes)
+        self.pairs.real[order[0]] = np.multiply(weights, labels, labels)
+        gains = self._gains(order, sizes, totals)
+
+        after_sample = gains.max(axis=0)
+        after_sample[lasts] = _NO_CUT
+        best = np.maximum.reduceat(after_sample, starts)
+        winners = (after_sample == best.repeat(sizes)).nonzero()[0]
+        cut = winners if len(winners) == len(sizes) else winners[winners.searchsorted(starts)]
+        feature = (gains.take(cut, axis=1, mode="wrap") == best).argmax(axis=0)
+
+        beside = _at(order, feature * order.shape[1] + np.array([cut, np.minimum(cut + 1, lasts)]))
+        ranks = _at(self.ranks, feature * self.ranks.shape[1] + beside)
+        below, above = _at(self.columns, feature * self.columns.shape[1] + ranks)
+        middle = (below + above) / 2
+        threshold = np.where(middle < above, middle, below)
+        return mean, _Splits(varies & (best > _NO_CUT), feature, threshold, cut + 1 - starts)
+
+    def _gains(self, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """By feature and place in `order`, the gain of a cut after that sample, unless it is the last of its node."""
+        weight_before, node_weight = (totals.cumsum() - totals).repeat(sizes), totals.repeat(sizes)
+        gains, sums = self._by_feature(self.gains, order.shape[1]), self.sums[: order.shape[1]]
+        label_sums, weight_sums, (left, right) = sums.real, sums.imag, np.empty((2, len(sums)))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for gain, samples, ranks in zip(gains, order, self.ranks):
+                # Centred labels add up to zero in each node, so one running sum serves all nodes.
+                np.add.accumulate(_at(self.pairs, samples), out=sums)
+                np.subtract(weight_sums, weight_before, left)
+                left *= np.subtract(node_weight, left, right)
+                np.divide(np.square(label_sums, right), left, gain)
+                ascending = _at(ranks, samples)
+                gain[(ascending[:-1] == ascending[1:]).nonzero()[0]] = _NO_CUT
+        return gains
+
+    def _next_level(
+        self, order: np.ndarray, sizes: np.ndarray, splits: _Splits, visited: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The order and sizes of all visited left children and then all visited right ones. Overwrites `order`."""
+        length, halves = order.shape[1], np.array([splits.left_size, sizes - splits.left_size])
+        as_cut = _at(order, (splits.feature * length).repeat(sizes) + np.arange(length))
+        self.side[as_cut] = (_SIDES * visited.reshape(2, -1)).T.repeat(halves.T.ravel())
+        sizes = halves.compress(visited)
+        following = self._by_feature(self.orders, sizes.sum())
+        for samples, kept in zip(order, following):
+            # The right side's places come after the left side's, and wrap around to the same samples.
+            places = (_at(self.side, samples) == _SIDES).ravel().nonzero()[0]
+            kept[:] = samples.take(places, mode="wrap")
+        return following, sizes
+
+    def _by_feature(self, space: np.ndarray, samples: int) -> np.ndarray:
+        return space[: len(self.columns) * samples].reshape(-1, samples)
 
 
 def summed_predictions(
@@ -21,11 +143,12 @@ def summed_predictions(
     """
     rows = len(labels)
     total = np.zeros(len(queries))
-    at_once = max(_SAMPLES_AT_ONCE // rows, 1)
+    at_once = max(min(_SAMPLES_AT_ONCE // rows, len(trees)), 1)
+    grower = _Grower(features, labels, queries, at_once)
     for first in range(0, len(trees), at_once):
         randoms = (np.random.default_rng([seed, tree]) for tree in trees[first : first + at_once])
         counts = np.stack([np.bincount(random.integers(rows, size=rows), minlength=rows) for random in randoms])
-        total += grow_and_predict(features, labels, counts, queries).sum(axis=0)
+        total += grower.predict(counts).sum(axis=0)
     return total
 
 
@@ -33,64 +156,19 @@ def grow_and_predict(features: np.ndarray, labels: np.ndarray, counts: np.ndarra
     """Predictions by tree and query, where `counts` tells how often each tree has drawn each row.
 
     All trees advance one level at a time, and the queries move down with them. So no tree is ever stored, and a
-    node that no query reaches is not split further. A sample is a row that a tree has drawn. `order[f]` lists the
-    samples of the level's nodes, which have the `sizes`, node by node and each node sorted by feature f.
+    node that no query reaches is not split further.
     """
-    tree, row = np.nonzero(counts)
-    values, label, weight = features[row].T.copy(), labels[row], counts[tree, row].astype(float)
-    sample = np.where(counts > 0, np.cumsum(counts > 0).reshape(counts.shape) - 1, -1)
-    by_feature = (sample[:, np.argsort(column, kind="stable")].ravel() for column in features.T)
-    order, sizes = np.stack([samples.compress(samples >= 0) for samples in by_feature]), np.bincount(tree)
-
-    predictions = np.empty(len(counts) * len(queries))
-    waiting = np.arange(len(predictions))
-    reached = waiting // len(queries)
-    while len(waiting):
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        mean, splits, feature, threshold = _best_splits(values, label, weight, order, node, np.cumsum(sizes) - sizes)
-
-        predictions[waiting] = mean[reached]
-        waiting, reached = waiting.compress(splits[reached]), reached.compress(splits[reached])
-        child = reached + len(sizes) * (queries[waiting % len(queries), feature[reached]] > threshold[reached])
-        visited = np.bincount(child, minlength=2 * len(sizes)) > 0
-        reached = (np.cumsum(visited) - 1)[child]
-
-        # The next level lists all visited left children and then all visited right ones, which keeps each sorted.
-        goes_right = values.take(feature[node] * len(row) + order[0]) > threshold[node]
-        child = node + len(sizes) * goes_right
-        side = np.empty(len(row), np.int8)
-        side[order[0]] = visited[child] * (_LEFT + goes_right)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == kept).reshape(len(order), -1) for kept in (_LEFT, _RIGHT)])
-        sizes = np.bincount(child, minlength=len(visited)).compress(visited)
-    return predictions.reshape(len(counts), len(queries))
-
-
-def _best_splits(
-    values: np.ndarray, label: np.ndarray, weight: np.ndarray, order: np.ndarray, node: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: its mean label, whether it splits, and the feature and threshold that remove most squared error."""
-    weights, labels = weight.take(order[0]), label.take(order[0])
-    totals = np.add.reduceat(weights, starts)
-    mean = np.add.reduceat(weights * labels, starts) / totals
-    node_weight, weight_before = totals[node], (np.cumsum(totals) - totals)[node]
-
-    # Centred labels add up to zero in each node, so one running sum serves all nodes.
-    centred = np.empty(len(label))
-    centred[order[0]] = weights * (labels - mean[node])
-    gains = np.empty(order.shape)
-    for gain, samples, column in zip(gains, order, values):
-        left, ascending = weight.take(samples).cumsum() - weight_before, column.take(samples)
-        np.divide(centred.take(samples).cumsum() ** 2, np.maximum(left * (node_weight - left), 1), out=gain)
-        gain[:-1][ascending[:-1] == ascending[1:]] = _NO_CUT
-
-    after_sample = gains.max(axis=0)
-    after_sample[starts - 1] = _NO_CUT
-    best = np.maximum.reduceat(after_sample, starts)
-    winners = np.flatnonzero(after_sample == best[node])
-    cut = winners[np.searchsorted(winners, starts)]
-    feature = gains[:, cut].argmax(axis=0)
-    below, above = (values[feature, order[feature, at]] for at in (cut, np.minimum(cut + 1, len(node) - 1)))
-    middle = (below + above) / 2
-    varies = np.logical_or.reduceat(labels != labels[starts][node], starts)
-    return mean, varies & (best > _NO_CUT), feature, np.where(middle < above, middle, below)
+    return _Grower(features, labels, queries, len(counts)).predict(counts)
+
+
+def _varies(labels: np.ndarray, starts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Per node, whether any of its labels differs from the next."""
+    changes = np.empty(len(labels), bool)
+    np.not_equal(labels[:-1], labels[1:], changes[:-1])
+    changes[lasts] = False
+    return np.logical_or.reduceat(changes, starts)
+
+
+def _at(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The values at flat places that are known to exist. Checking their bounds would cost more than fetching them."""
+    return values.take(places, None, out, "wrap")

@@ -53,6 +53,35 @@ def test_a_tree_is_the_same_whichever_task_grows_it():
     np.testing.assert_allclose(sum(shares), trees.summed_predictions(features, labels, features, range(3), 42))
 
 
+def test_a_forest_sorts_its_features_once_however_many_batches_its_trees_take():
+    sorts = []
+
+    class Counted(np.ndarray):
+        def argsort(self, *args, **options) -> np.ndarray:
+            sorts.append(self.size)
+            return np.asarray(self).argsort(*args, **options)
+
+    features = np.random.default_rng(6).normal(size=(1000, 3))
+    trees.summed_predictions(features.view(Counted), features[:, 0], features[:2], range(100), 42)
+    assert sum(sorts) == features.size
+
+
+def test_a_batch_of_trees_leaves_no_trace_in_the_next():
+    random = np.random.default_rng(7)
+    features = random.normal(size=(7000, 1)).round(2)
+    labels, queries = features[:, 0] + random.normal(size=7000), random.normal(size=(20, 1))
+    alone = sum(trees.summed_predictions(features, labels, queries, [tree], 42) for tree in range(10))
+    np.testing.assert_allclose(trees.summed_predictions(features, labels, queries, range(10), 42), alone)
+
+
+@pytest.mark.parametrize("rows", [255, 257, 65_537])
+def test_trees_tell_all_values_apart_in_a_series_of_any_length(rows):
+    features = np.column_stack([np.zeros(rows), np.arange(rows)[::-1]])
+    asked = features[[0, 1, rows // 2, -2, -1]]
+    predicted = trees.grow_and_predict(features, features[:, 1], np.ones((1, rows), int), asked)
+    np.testing.assert_array_equal(predicted[0], asked[:, 1])
+
+
 def test_moments_add_up_and_give_the_error_of_the_predictions():
     windows, labels = examples_of(random_walk(300, 1))
     moments = sum(window_regression.moments(windows[part], labels[part]) for part in (slice(99), slice(99, None)))
