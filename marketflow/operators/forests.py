@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketflow.models.trees import summed_predictions
@@ -28,17 +29,23 @@ def forest_predictions(days: DataFrame, features: Sequence[str], trees: int = TR
     copies = with_columns(shares, first_tree=f"explode(sequence(0, {trees - 1}, share))")
     columns, inputs = days.columns, list(features)
 
-    def grow(rows: pd.DataFrame) -> pd.DataFrame:
-        known, asked = rows[rows["learn"]].sort_values("price_date"), rows[rows["predict"]]
-        if known.empty or asked.empty:
-            return pd.DataFrame()
-        first, share = rows["first_tree"].iat[0], rows["share"].iat[0]
-        prices, numbers = known["price"].to_numpy(), range(first, min(first + share, trees))
-        votes = summed_predictions(known[inputs].to_numpy(float), prices, asked[inputs].to_numpy(float), numbers, seed)
-        return asked[columns].assign(votes=votes, lowest=prices.min(), highest=prices.max())
+    def grow(rows: pa.Table) -> pa.Table:
+        known, asked = rows.filter(rows["learn"]).sort_by("price_date"), rows.filter(rows["predict"])
+        if len(known) and len(asked):
+            first, share = rows["first_tree"][0].as_py(), rows["share"][0].as_py()
+            prices, numbers = _matrix(known, ["price"])[:, 0], range(first, min(first + share, trees))
+            votes = summed_predictions(_matrix(known, inputs), prices, _matrix(asked, inputs), numbers, seed)
+            outputs = votes, np.full_like(votes, prices.min()), np.full_like(votes, prices.max())
+        else:
+            asked, outputs = asked.slice(0, 0), np.empty((3, 0))
+        return pa.table([*asked.select(columns).columns, *outputs], [*columns, "votes", "lowest", "highest"])
 
     group = ("ticker", "fit", "first_tree")
     schema = f"{days.schema.toNullable().toDDL()}, votes DOUBLE, lowest DOUBLE, highest DOUBLE"
-    voted = spread_work(copies, group).groupBy(*group).applyInPandas(grow, schema)
+    voted = spread_work(copies, group).groupBy(*group).applyInArrow(grow, schema)
     # The mean is clipped only against rounding: it can't really leave the range of the labels.
     return aggregate(voted, columns, predicted=f"least(greatest(sum(votes) / {trees}, min(lowest)), max(highest))")
+
+
+def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.array([rows[column].to_numpy() for column in columns], float).T

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from marketflow.models.trees import summed_predictions
+from marketflow.operators.forests import forest_predictions
 from marketflow.plans.forecasting import forests
 from marketflow.sources.store import Store
 from tests.support import rows_of, write_table
@@ -60,6 +61,16 @@ def test_each_fold_is_scored_by_a_forest_of_the_other_four(spark, files):
     assert (rows["accuracy_2024"] > 0.99).all()
 
 
+def test_each_fit_learns_from_its_own_days_without_a_detour_through_pandas(spark):
+    learning = [("A", fit, DATES[at], 10.0 * fit, at, None, True, False) for fit in (1, 2, 3) for at in range(4)]
+    asked = [("A", fit, DATES[4], None, 2, line, False, True) for fit in (1, 2, 4) for line in (None, 2**53 + 1)]
+    ddl = "ticker STRING, fit INT, price_date DATE, price DOUBLE, day INT, line BIGINT, learn BOOLEAN, predict BOOLEAN"
+    predicted = forest_predictions(spark.createDataFrame(learning + asked, ddl).selectExpr("*", "5 AS n"), ["day"])
+    expected = {(fit, line): 10.0 * fit for fit in (1, 2) for line in (None, 2**53 + 1)}
+    assert {(row.fit, row.line): row.predicted for row in predicted.collect()} == expected
+    assert "InPandas" not in predicted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_next_year_carries_the_last_figures_forward(spark, files, output_dir):
     rows = forests.forest_next_year_forecast(spark, files, output_dir).toPandas().sort_values("forecast_date")
     year = pd.bdate_range("2025-01-01", "2025-12-31")
