@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -240,3 +241,26 @@ def test_training_while_validating_matches_one_epoch_after_another(spark, staged
             val_losses.append(np.mean(np.concatenate(errors) ** 2))
         assert network["val_losses"] == pytest.approx(val_losses, rel=1e-6)
         np.testing.assert_allclose(network["weights"], weights[1 + np.argmin(val_losses)], atol=1e-6)
+
+
+def test_a_long_ticker_does_not_wait_for_the_short_ones(spark, data_dir, output_dir, tmp_path):
+    """The long ticker has two blocks, so this takes three cores."""
+    short = {f"S{number}": random_walk(40, number) for number in range(20 * spark.sparkContext.defaultParallelism)}
+    write_closes(data_dir, short | {"LONG": random_walk(200, 1)})
+    data = TrainingSet.build(Store(spark, output_dir), read_bars(spark, data_dir), 130)
+    long_is_done, deadline = tmp_path / "done", time.time() + 120
+
+    class SlowOnShortTickers(network_training.NetworkTrainer):
+        def _recorded(self, run: dict) -> dict:
+            run = super()._recorded(run)
+            if run["ticker"] == "LONG" and run["done"]:
+                long_is_done.touch()
+            while run["ticker"] != "LONG" and not long_is_done.exists():
+                if time.time() > deadline:
+                    raise TimeoutError("The short tickers leave the long one no core.")
+                time.sleep(0.1)
+            return run
+
+    trainer = SlowOnShortTickers(data.scaler, lambda _random: ([4], 0.01), EarlyStopping(2), 1)
+    epochs = trainer.train(data.blocks, range(1)).selectExpr("ticker", "size(losses)")
+    assert sorted(map(tuple, epochs.collect())) == [(ticker, 2) for ticker in sorted([*short, "LONG"])]

@@ -131,6 +131,16 @@ def test_a_batch_leaves_no_trace_in_the_next():
     assert squared_error == pytest.approx(np.sum((alone - labels) ** 2), rel=1e-9)
 
 
+def test_inputs_made_once_serve_every_epoch():
+    windows, labels = examples_of(random_walk(300, 1))
+    afresh = reused = lstm.first_weights([4], np.random.default_rng(6))
+    inputs = lstm.Inputs.of(windows, reused.dtype)
+    for epoch in range(2):
+        afresh, _ = lstm.train_epoch(windows, labels, afresh, [4], 0.01, np.random.default_rng(epoch))
+        reused, _ = lstm.train_epoch(inputs, labels, reused, [4], 0.01, np.random.default_rng(epoch))
+    np.testing.assert_array_equal(lstm.predict(inputs, reused, [4]), lstm.predict(windows, afresh, [4]))
+
+
 def test_training_stops_without_a_strictly_lower_loss_or_at_the_limit():
     stopping = EarlyStopping(max_epochs=5, patience=2)
     assert [stopping.is_done([3, 1, 2, 1][:epochs]) for epochs in range(5)] == [False] * 4 + [True]

@@ -109,3 +109,14 @@ def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, smal
 def test_the_blocks_of_a_key_each_get_a_task_of_their_own(spark):
     blocks = skew.spread_blocks(spark.range(8).selectExpr("'hot' AS name", "id AS block"), ["name"])
     assert len(set(rows_of(blocks.selectExpr("spark_partition_id() AS task")))) == 8
+
+
+def test_the_blocks_of_several_keys_share_no_task_and_leave_none_empty(spark):
+    blocks = skew.spread_blocks(spark.range(8).selectExpr("id DIV 2 AS name", "id % 2 AS block"), ["name"])
+    assert blocks.rdd.glom().map(len).collect() == [1] * 8
+
+
+def test_much_larger_keys_go_to_earlier_tasks(spark):
+    keys = spark.range(40).selectExpr("id", "array(1, 20, 100, 900)[id % 4] AS n")
+    spread = skew.spread_largest_first(keys, ["id"], "n", 800).selectExpr("spark_partition_id() AS task", "n")
+    assert [n for _, n in sorted(spread.collect())] == [900] * 10 + [100] * 10 + [20] * 10 + [1] * 10
