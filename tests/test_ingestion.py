@@ -55,6 +55,14 @@ def test_job_matches_sql(spark, sample, job, expected):
     assert_matches_sql(job(spark, sample), expected, sample)
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_bars_reach_a_database_in_a_shared_folder_given_as_a_uri(spark, data_dir, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr("marketflow.session.shared_folder", lambda _spark: f"{scheme}{tmp_path}")
+    write_table(data_dir, "stock_data", [dict(bar_id=1, ticker="AAA", close_price=2.5), dict(bar_id=2)])
+    assert_matches_sql(staging.staging_database_copy(spark, data_dir), sql.COPIED_STAGING_SQL, data_dir)
+    assert len(list(tmp_path.glob("marketflow/database-*"))) == 1
+
+
 def test_a_backfill_stopped_before_its_marks_publishes_nothing_twice(spark, sample, output_dir):
     with stopping_at_commit(skip=1):
         quotes.quote_backfill_publish(spark, sample, output_dir)
