@@ -230,6 +230,13 @@ def test_ticks_reach_a_database(spark, small_sample):
     assert_matches_sql(ticks.tick_database_stream(spark, small_sample), sql.FLAT_TICKS_SQL, small_sample)
 
 
+def test_ticks_reach_a_database_in_a_shared_folder_given_as_a_uri(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketflow.session.shared_folder", lambda _spark: f"file://{tmp_path}")
+    write_messages(data_dir, "tick_messages", [tick(), tick(), None])
+    stored = ticks.tick_database_stream(spark, data_dir)
+    assert rows_of(stored, "msg_offset", "ticker", "volume") == [(0, "AAA", 7), (1, "AAA", 7), (2, None, None)]
+
+
 def test_the_audit_files_hold_exactly_the_returned_lines(spark, sample, data_dir, output_dir, caplog):
     caplog.set_level(logging.INFO, "marketflow")
     for _ in deliveries(sample, data_dir, "date_records"):
