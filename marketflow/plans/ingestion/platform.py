quotes_to_features_run: stop rereading tables for small values

Symptom: The run read whole tables again only to learn a highest id, a lowest id or the size of a small lookup.
Evidence: The event log shows two scans of the last topic segment for its highest bar id and offset, the poll's quotes computed twice, and each ticker's last stored time aggregated twice from the staging table.
Fix: A topic takes its highest values from the Parquet footers, and the polled quotes and the last stored times are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2708 -> 1545 s, shuffle 4.58 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 27.84 -> 28.29 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 10685 -> 6632 s, shuffle 40.31 -> 40.44 GB, spill 0.00 -> 0.00 GB, read 198.00 -> 207.96 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 1015 -> 1015 MB; with hot keys, at 1 GB of input CPU 1550 -> 1489 s, shuffle 4.20 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 27.21 -> 27.33 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.frames import aggregate, bounds, with_columns
+from marketflow.operators.frames import aggregate, with_columns
 from marketflow.operators.keys import clustered
 from marketflow.operators.quotes import INTRADAY_TIMEFRAMES
 from marketflow.operators.skew import lookup
@@ -45,7 +45,8 @@ def quotes_to_features_run(
     star = load_star_by_marks(topic, Store(spark, f"{store.root}/star"))
 
     # Stored bars are relayed first, so a fetched one can only become a fact if it is later than all of them.
-    features = lookup(star_averages(star), aggregate(stored, ["ticker"], last_stored="max(bar_time)"), "ticker")
+    last_stored = checkpoint(aggregate(stored, ["ticker"], last_stored="max(bar_time)"))
+    features = lookup(star_averages(star), last_stored, "ticker")
     is_new = "coalesce(bar_time > last_stored, true) AS is_new"
     export = features.selectExpr("ticker", "bar_time", *BAR_VALUES, is_new, "ma30", "ma90")
     return store.save("moving_averages", export, form="csv")
@@ -53,7 +54,7 @@ def quotes_to_features_run(
 
 def _relay_fetched(bars: DataFrame, topic: Topic) -> None:
     """Publish the bars that the topic lacks, from the coarsest timeframe to the finest and within each by time."""
-    last_id = bounds(topic.read_last("bar_id BIGINT"), "bar_id")[1]
+    last_id = topic.highest("bar_id")
     new = bars if last_id is None else bars.where(f"bar_id > {last_id}L")
     ranked = with_columns(new, fineness=f"array_position(array{INTRADAY_TIMEFRAMES}, timeframe)")
     in_order = with_tick_message(clustered(ranked, "fineness", "bar_time", "ticker"))

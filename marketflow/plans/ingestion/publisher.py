@@ -1,6 +1,7 @@
 """Publishing the vendor's quotes for the watched tickers to the tick topic."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from marketflow.functions.times import in_period, time_literal
 from marketflow.operators.marks import latest_times, resume_points, upsert_marks, watched_tickers
 from marketflow.operators.quotes import INTRADAY_TIMEFRAMES, due_quotes, finest_latest_times
 from marketflow.operators.ticks import with_tick_message
+from marketflow.session import kept_on_disk
 from marketflow.sources.inputs import TICK_TOPIC, read_table
 from marketflow.sources.store import Store
 from marketflow.sources.text_files import read_watchlist
@@ -54,7 +56,9 @@ class QuotePublisher:
 
     def publish(self, quotes: DataFrame, label: str) -> DataFrame:
         """Publish quotes as tick messages in the order of their ids, without touching the marks."""
-        return self.topic.publish(with_tick_message(quotes), "quote_id", label)
+        # To follow earlier messages, the topic looks up the quotes' lowest id before it writes them.
+        with kept_on_disk(quotes) if self.topic.exists() else nullcontext():
+            return self.topic.publish(with_tick_message(quotes), "quote_id", label)
 
     def _since_marks(self, start: str, timeframes: Sequence[str], end: date | datetime) -> DataFrame:
         starts = resume_points(self.watchlist, self.store.read(MARKS), end).selectExpr("ticker", f"{start} AS start")

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = "spark.marketflow.batchRows"
@@ -78,7 +81,7 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/marketflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def persist(rows: DataFrame) -> DataFrame:
+def persist(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> DataFrame:
     """Cache `rows` in partitions sized by their data.
 
     By default Spark keeps every shuffle partition of a cached plan, so that a small batch becomes hundreds of files.
@@ -87,11 +90,20 @@ def persist(rows: DataFrame) -> DataFrame:
     before = settings.get(_COALESCE_CACHES)
     settings.set(_COALESCE_CACHES, "true")
     try:
-        return rows.persist()
+        return rows.persist(level)
     finally:
         settings.set(_COALESCE_CACHES, before)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` at most once within the block. Like shuffle files, they take the executors' disks, not memory."""
+    try:
+        yield persist(rows, StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, which cuts their lineage and outlives any executor.
 

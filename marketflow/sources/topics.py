@@ -8,6 +8,7 @@ from marketflow.functions.times import utc_time
 from marketflow.operators.frames import bounds
 from marketflow.schemas import IN_ORDER
 from marketflow.sources.folders import Folder
+from marketflow.sources.footers import stored_bounds
 from marketflow.sources.store import Store
 
 _MESSAGES = "msg_offset BIGINT, message STRING"
@@ -52,7 +53,7 @@ class Topic:
             number, highest, shift = 0, 0, 0
             if previous := self._folder.last(_SEGMENTS):
                 number, earlier = map(int, previous.split("_")[1:3])
-                highest = max(earlier, bounds(self._read(previous, _MESSAGES), "msg_offset")[1] or 0)
+                highest = max(earlier, self.highest("msg_offset") or 0)
                 shift = max(highest + 1 - (bounds(rows, order)[0] or 0), 0)
             draft, segment = f"_draft-{uuid.uuid4().hex}", f"segment_{number + 1:012d}_{highest}_{label}"
             writer = rows.selectExpr("*", f"{order} + {shift}L AS msg_offset").write
@@ -69,6 +70,14 @@ class Topic:
         segment = self._folder.last(_SEGMENTS)
         return self._read(segment, schema) if segment else self.read(schema)
 
+    def highest(self, column: str) -> int | None:
+        """The highest `msg_offset`, or value of an integer header, in the latest publication."""
+        segment = self._folder.last(_SEGMENTS)
+        if segment is None:
+            return None
+        location, schema = self._folder.location, self.spark.read.parquet(self._folder.path(segment)).schema.toDDL()
+        return stored_bounds(self.spark, lambda spark: Topic(spark, location).read_last(schema), column)[1]
+
     def stream(self) -> DataFrame:
         """Follow the topic from its first message on."""
         messages = self.spark.readStream.schema(_MESSAGES).parquet(self._folder.path(_SEGMENTS))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The input records that Spark's tasks report while `action` runs. A whole batch of cached rows is one record."""
+    context = spark.sparkContext._jsc.sc()
+
+    def records_by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = (found.apply(at) for at in range(found.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    earlier = records_by_stage()
+    action()
+    return sum(records for stage, records in records_by_stage().items() if stage not in earlier)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
