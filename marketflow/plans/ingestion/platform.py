@@ -46,10 +46,11 @@ def quotes_to_features_run(
 
     # Stored bars are relayed first, so a fetched one can only become a fact if it is later than all of them.
     last_stored = checkpoint(aggregate(stored, ["ticker"], last_stored="max(bar_time)"))
-    features = lookup(star_averages(star), last_stored, "ticker")
     is_new = "coalesce(bar_time > last_stored, true) AS is_new"
-    export = features.selectExpr("ticker", "bar_time", *BAR_VALUES, is_new, "ma30", "ma90")
-    return store.save("moving_averages", export, form="csv")
+    with star_averages(star) as averages:
+        features = lookup(averages, last_stored, "ticker")
+        export = features.selectExpr("ticker", "bar_time", *BAR_VALUES, is_new, "ma30", "ma90")
+        return store.save("moving_averages", export, form="csv")
 
 
 def _relay_fetched(bars: DataFrame, topic: Topic) -> None:

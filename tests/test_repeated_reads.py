@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from marketflow.plans.analysis import exports
+from marketflow.plans.analysis.sql import STAR_AVERAGES_SQL
 from marketflow.plans.ingestion import platform, sql
 from marketflow.plans.ingestion.publisher import QuotePublisher
 from marketflow.plans.ingestion.quotes import DEFAULT_NOW
@@ -97,7 +99,7 @@ def test_a_poll_after_a_backfill_reads_the_quotes_once(spark, data_dir, output_d
 
 
 def test_the_whole_route_limits_its_passes(spark, data_dir, many_bars, few_quotes):
-    assert BARS <= rows_read(spark, lambda: platform.quotes_to_features_run(spark, data_dir)) < 11 * BARS
+    assert BARS <= rows_read(spark, lambda: platform.quotes_to_features_run(spark, data_dir)) < 10 * BARS
 
 
 def test_the_whole_route_takes_odd_rows(spark, data_dir, odd_bars, few_quotes):
@@ -107,3 +109,18 @@ def test_the_whole_route_takes_odd_rows(spark, data_dir, odd_bars, few_quotes):
 def test_the_whole_route_starts_from_an_empty_staging_table(spark, data_dir, few_quotes):
     write_table(data_dir, STAGING, [])
     assert_matches_sql(platform.quotes_to_features_run(spark, data_dir), sql.EXPORTED_FEATURES_SQL, data_dir)
+
+
+def test_the_export_reads_facts_and_prices_once_and_keeps_nothing(spark, data_dir, output_dir, many_bars, small_blocks):
+    cached = cached_tables(spark)
+    read = rows_read(spark, lambda: exports.moving_average_export(spark, data_dir, output_dir))
+    # One pass each over the staged bars, the facts and the prices.
+    assert 3 * BARS <= read < 3.5 * BARS
+    assert cached_tables(spark) <= cached
+    assert_matches_sql(Store(spark, output_dir).read("moving_averages"), STAR_AVERAGES_SQL, data_dir)
+
+
+def test_the_export_takes_no_rows_and_then_odd_ones(spark, data_dir, output_dir, odd_bars, tmp_path):
+    write_table(str(tmp_path / "empty"), STAGING, [])
+    assert exports.moving_average_export(spark, str(tmp_path / "empty"), output_dir).isEmpty()
+    assert_matches_sql(exports.moving_average_export(spark, data_dir, output_dir), STAR_AVERAGES_SQL, data_dir)
