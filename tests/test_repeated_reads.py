@@ -1,18 +1,21 @@
 """Jobs pass over their tables no more often than their steps need, and odd rows come out as ever."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from marketflow.plans.analysis import exports
 from marketflow.plans.analysis.sql import STAR_AVERAGES_SQL
-from marketflow.plans.ingestion import platform, sql
+from marketflow.plans.ingestion import platform, sql, staging
 from marketflow.plans.ingestion.publisher import QuotePublisher
 from marketflow.plans.ingestion.quotes import DEFAULT_NOW
 from marketflow.schemas import PRICES
+from marketflow.session import BATCH_ROWS
 from marketflow.sources.footers import stored_bounds
 from marketflow.sources.store import Store
 from marketflow.sources.topics import Topic
+from marketflow.streaming.runner import REJECTED
 from marketflow.tables.staging import MARKS, STAGING, Staging
 from tests.support import BAR_SPACING, FIRST_TIME, assert_matches_sql, rows_of, rows_read, write_table
 
@@ -99,7 +102,7 @@ def test_a_poll_after_a_backfill_reads_the_quotes_once(spark, data_dir, output_d
 
 
 def test_the_whole_route_limits_its_passes(spark, data_dir, many_bars, few_quotes):
-    assert BARS <= rows_read(spark, lambda: platform.quotes_to_features_run(spark, data_dir)) < 10 * BARS
+    assert BARS <= rows_read(spark, lambda: platform.quotes_to_features_run(spark, data_dir)) < 9 * BARS
 
 
 def test_the_whole_route_takes_odd_rows(spark, data_dir, odd_bars, few_quotes):
@@ -124,3 +127,23 @@ def test_the_export_takes_no_rows_and_then_odd_ones(spark, data_dir, output_dir,
     write_table(str(tmp_path / "empty"), STAGING, [])
     assert exports.moving_average_export(spark, str(tmp_path / "empty"), output_dir).isEmpty()
     assert_matches_sql(exports.moving_average_export(spark, data_dir, output_dir), STAR_AVERAGES_SQL, data_dir)
+
+
+def test_the_star_load_reads_its_messages_once(spark, data_dir, many_bars):
+    # One pass each over the staged bars and their messages.
+    assert 2 * BARS <= rows_read(spark, lambda: staging.staging_to_star_with_marks(spark, data_dir)) < 2.5 * BARS
+
+
+@pytest.mark.parametrize("limit, commits", [(11, 1), (10, 2)])
+def test_odd_rows_reach_the_star_and_a_backlog_is_cut(spark, data_dir, output_dir, odd_bars, setting, limit, commits):
+    setting(BATCH_ROWS, str(limit))
+    result = staging.staging_to_star_with_marks(spark, data_dir, output_dir)
+    assert_matches_sql(result, sql.MARKED_STAR_ROWS_SQL, data_dir)
+    assert Store(spark, output_dir).read(REJECTED).count() == 4
+    # Two more commits create the marks and the star.
+    assert Path(output_dir, "_commits", f"{commits + 2:012d}.json").exists()
+
+
+def test_the_star_load_takes_an_empty_topic(spark, data_dir):
+    write_table(data_dir, STAGING, [])
+    assert staging.staging_to_star_with_marks(spark, data_dir).isEmpty()
